@@ -1,6 +1,7 @@
 """Fields of a raw line, which is split at every comma with nothing trimmed or unquoted."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,17 +12,34 @@ MISSING = "NA"
 SENTINEL = -9999
 
 # Nine digits always fit a 32-bit integer, so text that matches can be cast without failing.
-INTEGER = "[+-]?[0-9]{1,9}"
+_INTEGER = r"\A[+-]?[0-9]{1,9}\z"
 
+# No line holds a line feed, so one can stand for a field that a line does not reach.
+_BEYOND_LINE = "\n"
 
-def split_fields(line: Column | str, last_position: int | None = None) -> Column:
-    """The fields of a line. The text after `last_position` is left in one piece, to save work."""
-    return F.split(line, ",", -1 if last_position is None else last_position + 2)
+
+def fields(line: Column | str, positions: Sequence[int]) -> list[Column]:
+    """The fields at positions counted from 0; null where the line is too short.
+
+    Each is cut out of the line's bytes from the nearer end. That is faster than `split`, which
+    decodes the line and copies all its fields.
+    """
+    if not positions or min(positions) < 0:
+        raise ValueError("name at least one position, counting from 0")
+    count = max(positions) + 1
+    leading = F.substring_index(F.concat(line, F.lit(f",{_BEYOND_LINE}" * count)), ",", count)
+
+    def cut(position: int) -> Column:
+        if position < count / 2:
+            return F.substring_index(F.substring_index(leading, ",", position + 1), ",", -1)
+        return first_field(F.substring_index(leading, ",", position - count))
+
+    return [F.nullif(cut(position), F.lit(_BEYOND_LINE)) for position in positions]
 
 
 def field(line: Column | str, position: int) -> Column:
     """The field at a position counted from 0, or null if the line is too short."""
-    return F.get(split_fields(line, position), position)
+    return fields(line, [position])[0]
 
 
 def first_field(line: Column | str) -> Column:
@@ -30,24 +48,26 @@ def first_field(line: Column | str) -> Column:
 
 
 def field_contains(line: Column | str, position: int, text: str) -> Column:
-    """Whether a field contains `text`. Lines that hold it nowhere are never split."""
+    """Whether a field contains `text`. Lines that hold it nowhere are not taken apart."""
     return F.contains(line, F.lit(text)) & field(line, position).contains(text)
 
 
 def as_integer(text: Column) -> Column:
     """An optional sign and one to nine ASCII digits as an int; null for any other text."""
-    return F.when(text.rlike(rf"\A{INTEGER}\z"), text.cast("int"))
+    return F.when(text.rlike(_INTEGER), text.cast("int"))
 
 
 def replace_token(line: Column | str, token: str, replacement: str) -> Column:
     """The line with every field that equals `token` replaced, neighbouring fields included."""
     if "," in token + replacement:
         raise ValueError("a token or replacement with a comma would change the number of fields")
-    whole_field = f"(?<![^,]){re.escape(token)}(?![^,])"
+    escaped = re.escape(token)
+    # The token comes first, so that the look behind is tried only where the token stands.
+    whole_field = f"{escaped}(?![^,])(?<![^,]{escaped})"
     return F.regexp_replace(line, whole_field, re.sub(r"([\\$])", r"\\\1", replacement))
 
 
-def label(columns: list[str], separator: str = "-") -> Column:
+def label(columns: Sequence[str], separator: str = "-") -> Column:
     """Values joined into one label, with `NA` for a null.
 
     Different values can give the same label, so group by the columns and label afterwards.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import all_of, computed_once
-from tarmac.functions.fields import SENTINEL, as_integer, first_field, split_fields
+from tarmac.functions.fields import SENTINEL, as_integer, fields, first_field
 
 
 def drop_headers(lines: DataFrame, header: str) -> DataFrame:
@@ -21,17 +21,15 @@ def select_fields(
     integers: Collection[str] = (),
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The `keep` columns and named fields of `line`, each line being split once.
+    """The `keep` columns and named fields of `line`, each line being taken apart once.
 
     A position that a line does not reach gives null. Fields stay text as written, except for those
     named in `integers`, which become ints, or null if they hold anything else.
     """
-    if not positions or min(positions.values()) < 0:
-        raise ValueError("name at least one position, counting from 0")
-    split = lines.withColumn("_fields", split_fields("line", max(positions.values())))
-    columns = {name: F.get("_fields", position) for name, position in positions.items()}
+    texts = lines.withColumns(dict(zip(positions, fields("line", list(positions.values())))))
+    columns = {name: F.col(name) for name in positions}
     columns.update({name: as_integer(columns[name]) for name in integers})
-    return split.select(*keep, computed_once(**columns))
+    return texts.select(*keep, computed_once(**columns))
 
 
 @dataclass(frozen=True)
@@ -46,6 +44,11 @@ class Screen:
     within: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     strictly_within: Mapping[str, tuple[float, float]] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the screen looks at."""
+        return list(dict.fromkeys([*self.required, *self.within, *self.strictly_within]))
+
     def passes(self) -> Column:
         present = [F.col(name).isNotNull() for name in self.required]
         closed = [F.col(name).between(*bounds) for name, bounds in self.within.items()]
@@ -64,8 +67,7 @@ class Screen:
         The reasons are `incomplete`, then `<column> outside` for `within`, then `<column> low` and
         `<column> high` for `strictly_within`.
         """
-        used = dict.fromkeys([*self.required, *self.within, *self.strictly_within])
-        verdict = F.when(~all_of(F.col(name).isNotNull() for name in used), "incomplete")
+        verdict = F.when(~all_of(F.col(name).isNotNull() for name in self.columns), "incomplete")
         for name, bounds in self.within.items():
             verdict = verdict.when(~F.col(name).between(*bounds), f"{name} outside")
         for name, (low, high) in self.strictly_within.items():

@@ -5,6 +5,7 @@ task.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +17,37 @@ class CountMismatchError(RuntimeError):
     """Counts per key do not add up to the number of rows."""
 
 
+class CheckedCounts(NamedTuple):
+    """Stored counts per key that, with the skipped rows, add up to `n_rows`."""
+
+    counts: DataFrame
+    n_rows: int
+    n_skipped: int
+
+
 def count_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of rows `n` of each key."""
     return rows.groupBy(*keys).agg(F.count("*").alias("n"))
 
 
-def checked_count_by_key(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """The stored counts per key and the number of rows, once they are known to agree.
+def checked_count_by_key(rows: DataFrame, keys: Sequence[str], skip: Column) -> CheckedCounts:
+    """Count the rows per key, except where `skip` is true, and check that none went astray.
 
-    The rows are counted while they are scanned. Repeated tasks can inflate that figure, so a
-    disagreement is settled by a separate count before it raises.
+    All rows and the skipped ones are tallied during the scan. Repeated tasks can inflate those
+    tallies, so a disagreement is settled by a separate count before it raises.
     """
-    watched, scanned = observe(rows, n=F.count("*"))
-    counts = checkpoint(count_by_key(watched, keys))
+    tallies = {"n_rows": F.count("*"), "n_skipped": F.count_if(skip)}
+    watched, scanned = observe(rows, **tallies)
+    counts = checkpoint(count_by_key(watched.where(~skip.eqNullSafe(True)), keys))
     total = counts.agg(F.sum("n")).first()[0] or 0
-    if total != scanned.get["n"] and total != (n_rows := rows.count()):
-        raise CountMismatchError(f"the counts add up to {total:,}, but there are {n_rows:,} rows")
-    return counts, total
+    n_rows, n_skipped = scanned["n_rows"], scanned["n_skipped"]
+    if total + n_skipped != n_rows:
+        n_rows, n_skipped = rows.agg(*tallies.values()).first()
+    if total + n_skipped != n_rows:
+        raise CountMismatchError(
+            f"{total:,} counted and {n_skipped:,} skipped rows do not add up to {n_rows:,}"
+        )
+    return CheckedCounts(counts, n_rows, n_skipped)
 
 
 def lookup_count(counts: DataFrame, key: str, value: object) -> int:

@@ -28,7 +28,8 @@ def row_function(function: Callable, columns: Sequence[str], result_type: str) -
     @F.arrow_udf(spark_type)
     def apply(rows: pa.Array) -> pa.Array:
         distinct, positions = _distinct_rows(rows)
-        return pa.array([function(*row) for row in _to_python(distinct)], arrow_type).take(positions)
+        results = pa.array([function(*row) for row in _to_python(distinct)], arrow_type)
+        return results.take(positions)
 
     return apply(F.struct(*columns))
 
@@ -64,41 +65,35 @@ def reduce_by_key(
     """Merge each key's non-null values into one, or all values if there are no keys.
 
     `merge(a, b)` must be associative and commutative, and must not change its arguments. Each task
-    merges its own values first, so the last step sees at most one value per task and key.
+    merges its own values first, so the shuffle carries one value per task and key, and no step
+    holds more than a batch of values.
 
     Where few values are distinct, `count_copies` lets Spark count equal values beforehand. Python
     then merges n copies by doubling, in about log2(n) calls.
     """
     values = rows.select(*keys, column).where(F.col(column).isNotNull())
     schema = values.schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
-    if count_copies:
-        counted = values.groupBy(*keys, column).agg(F.count("*").alias("_copies"))
-    else:
-        counted = values.withColumn("_copies", F.lit(1))
+    row_type = pa.struct(to_arrow_schema(schema))
 
-    def merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (row for batch in batches for row in zip(*map(_to_python, batch.columns)))
         merged = (
             (*key, reduce(merge, (_merge_copies(merge, *row[-2:]) for row in run)))
             for key, run in groupby(records, key=itemgetter(slice(-2)))
         )
         while chunk := list(islice(merged, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(arrow_schema)))
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
-    @F.arrow_udf(schema[column].dataType)
-    def merge_tasks(partials: pa.Array) -> pa.Array:
-        merged = [reduce(merge, values) for values in _lists(partials)]
-        return pa.array(merged, arrow_schema.field(column).type)
+    def merge_within_tasks(counted: DataFrame) -> DataFrame:
+        ordered = counted.sortWithinPartitions(*keys) if keys else counted
+        return ordered.mapInArrow(merge_runs, schema)
 
-    ordered = counted.sortWithinPartitions(*keys) if keys else counted
-    # A constant key gives no row for no input, where an aggregate without keys would give one.
-    return (
-        ordered.mapInArrow(merge_within_task, schema)
-        .groupBy(*keys or [F.lit(True)])
-        .agg(F.collect_list(column).alias(column))
-        .select(*keys, merge_tasks(column).alias(column))
-    )
+    if count_copies:
+        partial = merge_within_tasks(values.groupBy(*keys, column).count())
+    else:
+        partial = merge_within_tasks(values.select("*", F.lit(1)))
+    gathered = partial.repartition(*keys) if keys else partial.repartition(1)
+    return merge_within_tasks(gathered.select("*", F.lit(1)))
 
 
 def apply_to_groups(

@@ -79,7 +79,7 @@ def _spell_out(runs: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
         F.raise_error("a group's values exceed 2 GB of text; list them in pages instead")
     )
     return (
-        runs.withColumn("_text", label(list(columns), ":"))
+        runs.withColumn("_text", label(columns, ":"))
         .groupBy(*keys)
         .agg(F.sum("_copies").alias("n"), text.alias("values"))
     )

@@ -31,7 +31,7 @@ def join_lookup(
         raise ValueError(f"a lookup cannot be a {how} join")
     lookup, measured = observe(lookup, size=F.sum(_row_bytes(lookup.schema)))
     lookup = checkpoint(lookup)
-    if (measured.get["size"] or 0) <= max_broadcast_bytes:
+    if measured["size"] <= max_broadcast_bytes:
         return _null_safe_join(rows, F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 

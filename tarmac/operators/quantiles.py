@@ -107,7 +107,7 @@ def continuous_quantiles(
     while True:
         ranges, seen = observe(ranges, fullest=F.max(F.when(is_open, F.col("_size"))))
         ranges = checkpoint(ranges)
-        fullest = seen.get["fullest"] or 0
+        fullest = seen["fullest"]
         if fullest:
             narrower = _split_ranges(values, ranges.where(is_open), keys, max_sorted)
             ranges = ranges.where(~is_open).unionByName(narrower.where(is_wanted))
@@ -122,12 +122,29 @@ def continuous_quantiles(
     )
 
 
-def approximate_quantile(column: str, q: float | list[float], rank_error: float) -> Column:
-    """An aggregate for a value whose rank is within `rank_error` of the quantile's, as a share.
+def approximate_quantiles(
+    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], rank_error: float
+) -> DataFrame:
+    """Per key: `n_<column>` non-null values of each column, and estimates of the quantiles.
 
-    Its mergeable sketch stays small for any group. It is asked for half of the allowed error.
+    An estimate's rank is off by at most the share `rank_error` of the values. Each task sends on
+    one small sketch per key and column, which is asked for half of that error.
     """
-    return F.percentile_approx(column, q, int(2 / rank_error))
+    columns = _columns_of(wanted)
+    estimates = {}
+    for name in columns:
+        fractions = {result: q for result, (column, q) in wanted.items() if column == name}
+        sketch = F.percentile_approx(name, list(fractions.values()), int(2 / rank_error))
+        estimates.update({result: sketch[index] for index, result in enumerate(fractions)})
+    # With many keys Spark sorts each task's rows, which is faster if a hash leads the keys.
+    return (
+        rows.groupBy(F.xxhash64(F.lit(0), *keys).alias("_hash"), *keys)
+        .agg(
+            *[F.count(name).alias(f"n_{name}") for name in columns],
+            *[estimates[result].cast("double").alias(result) for result in wanted],
+        )
+        .drop("_hash")
+    )
 
 
 def _first_ranges(values: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The flight analyses: jobs that take `(spark, data_dir)` and return a DataFrame.
+"""The flight analyses: jobs that take `(spark, source)` and return a DataFrame.
+
+`source` is a data folder with the Parquet tables that `inputs` describes. Jobs on raw lines also
+take a folder of text files. A job that writes takes an `output` path, and uses a new folder under
+`spark.checkpoint.dir` if none is given.
 
 A module `x_sql` states the results of module `x` in DuckDB's SQL, which the tests compare with.
 """

@@ -11,11 +11,12 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.regression.least_squares import NotUniqueError
 from tarmac.regression.products import MAX_DENSE_TERMS, Products
 from tarmac.regression.vectors import VectorDesign, sum_block_products, vector_products
+from tarmac.runtime import local_frame
 from tarmac.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,11 @@ class Sweep:
     change: float | None = None
     converged: bool = False
 
+    def to_frame(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        """Each term's coefficient, with the number of sweeps run and whether they converged."""
+        rows = [(name, coef, self.number, self.converged) for name, coef in zip(names, self.coefs)]
+        return local_frame(spark, rows, "term string, coef double, sweeps int, converged boolean")
+
 
 def coordinate_steps(products: Products, coefs: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
     """The numerator and denominator of each term's best value while the others stay at `coefs`."""

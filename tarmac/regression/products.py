@@ -128,7 +128,7 @@ def product_entries(
 
 def design_products(rows: DataFrame, design: Design, summands: Summands | None = None) -> Products:
     """The cross-products of all complete rows."""
-    return collect_products(product_entries(rows, design, (), summands), design)
+    return products_from_cells(cell_sums(rows, design, (), summands), design)
 
 
 def products_with_found_levels(rows: DataFrame, design: Design) -> tuple[Design, Products]:
@@ -140,10 +140,12 @@ def products_with_found_levels(rows: DataFrame, design: Design) -> tuple[Design,
         found = collect_bounded(distinct, MAX_DENSE_TERMS, f"levels of {factor.column}")
         factors.append(replace(factor, levels=tuple(sorted(found.column(0).to_pylist()))))
     design = replace(design, factors=tuple(factors))
-    return design, collect_products(entries_from_cells(cells, design), design)
+    return design, products_from_cells(cells, design)
 
 
-def collect_products(entries: DataFrame, design: Design) -> Products:
+def products_from_cells(cells: DataFrame, design: Design) -> Products:
+    """The cross-products of all rows behind the output of `cell_sums`."""
+    entries = entries_from_cells(cells, design)
     return Products(design.names, collect_matrix(entries, len(design.terms) + 1), design.units)
 
 

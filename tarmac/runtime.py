@@ -1,14 +1,19 @@
 """What jobs need from the cluster: a shared folder, checkpoints and size-checked transfers."""
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -43,15 +48,39 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+class Tallies:
+    """Figures from `observe`, by name. Reading one waits for the action that computes it."""
+
+    def __init__(self, observation: Observation):
+        self._observation = observation
+
+    def __getitem__(self, name: str) -> int:
+        return self._observation.get.get(name) or 0
+
+
+def observe(rows: DataFrame, **tallies: Column) -> tuple[DataFrame, Tallies]:
     """Attach aggregates that the next action on the returned rows computes as it scans them.
 
     Work that is repeated after an executor is lost can be counted twice, so observed figures
     are for reports and upper bounds, not for results.
     """
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return rows.observe(observation, *named), observation
+    named = [tally.alias(name) for name, tally in tallies.items()]
+    return rows.observe(observation, *named), Tallies(observation)
+
+
+def preview(rows: DataFrame, count: int = 5) -> DataFrame:
+    """Log any `count` rows of a stored result, and pass the whole result on."""
+    for row in rows.take(count):
+        log.info("%s", row)
+    return rows
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent actions at once, so that one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
 
 
 def task_slots(spark: SparkSession) -> int:

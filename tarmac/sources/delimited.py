@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac.functions.columns import computed_once
-from tarmac.functions.fields import INTEGER, MISSING, split_fields
+from tarmac.functions.fields import MISSING
 
 HEADER, GOOD, BAD = "header", "good", "bad"
 
+# The text of each numeric type. All that matches can be cast, and the usual form comes first.
 _NUMBERS = {
-    "int": INTEGER,
-    "bigint": "[+-]?[0-9]{1,18}",
-    "double": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,3})?",
+    "int": r"\d{1,9}+|[+-]\d{1,9}+",
+    "bigint": r"\d{1,18}+|[+-]\d{1,18}+",
+    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?",
 }
 # One field and its closing comma; the group holds the field without its quotes.
 _UNQUOTED_FIELD = '"?((?<=")[^"]*+|[^,"]*+)"?,'
@@ -46,7 +47,8 @@ class Layout:
         line = F.col("line")
         fits = line.rlike(self._pattern(quotes=False))
         if self.quoting:
-            fits = F.when(line.contains('"'), line.rlike(self._pattern(quotes=True))).otherwise(fits)
+            fits_with_quotes = line.rlike(self._pattern(quotes=True))
+            fits = F.when(line.contains('"'), fits_with_quotes).otherwise(fits)
         return F.when(self.is_header(), HEADER).when(fits, GOOD).otherwise(BAD)
 
     def classify(self, lines: DataFrame) -> DataFrame:
@@ -56,23 +58,26 @@ class Layout:
     def typed(self, classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns and the typed columns, which are null unless `status` is good."""
         line = F.col("line")
-        fields = split_fields(line)
+        fields = F.split(line, ",")
         if self.quoting:
             unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_UNQUOTED_FIELD))
             fields = F.when(line.contains('"'), unquoted).otherwise(fields)
-        nulls = f"'{MISSING}', ''" if self.quoting else f"'{MISSING}'"
-        casts = [
-            f"CAST(IF(_fields[{position}] IN ({nulls}), NULL, _fields[{position}])"
-            f" AS {column.dataType.simpleString()}) AS `{column.name}`"
-            for position, column in enumerate(self.schema)
-        ]
         split = classified.withColumn("_fields", F.when(F.col("status") == GOOD, fields))
-        return split.selectExpr(*keep, *casts)
+        return split.selectExpr(*keep, *map(self._cast, range(len(self.schema))))
 
     def parse(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """One typed row for each good line."""
         return self.typed(self.classify(lines).where(F.col("status") == GOOD), keep)
 
+    def _cast(self, position: int) -> str:
+        # `nullif` generates half the code of a CASE. With some thirty columns, that keeps the
+        # generated method below the size at which the JVM stops compiling it.
+        text = f"nullif(get(_fields, {position}), '{MISSING}')"
+        if self.quoting:
+            text = f"nullif({text}, '')"
+        column = self.schema[position]
+        return f"CAST({text} AS {column.dataType.simpleString()}) AS `{column.name}`"
+
     def _pattern(self, quotes: bool) -> str:
         fields = [self._field_pattern(c.dataType.simpleString(), quotes) for c in self.schema]
         return rf"\A{','.join(fields)}\z"
@@ -82,5 +87,5 @@ class Layout:
             return '(?:"[^"]*+"|[^,"]*+)' if quotes else "[^,]*+"
         if kind not in _NUMBERS:
             raise ValueError(f"a line cannot hold a column of type {kind}")
-        number = f"(?:{_NUMBERS[kind]}|{MISSING}{'|' if self.quoting else ''})"
+        number = f"(?:{MISSING}|{_NUMBERS[kind]}{'|' if self.quoting else ''})"
         return f'(?:"{number}"|{number})' if quotes else number

@@ -1,67 +1,33 @@
 """Streaming sinks whose result does not depend on arrival order, batch sizes or restarts.
 
-A job keeps its checkpoint and its output under one folder. Starting it again on that folder
-resumes it. Spark may deliver the last batch a second time after a stop, and every sink here takes
-that without doubling a row.
+Spark may deliver the last batch a second time after a stop, and every sink here takes that without
+doubling a row.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tarmac.sources.folders import Folder, Versions, read_parquet
-
-# Superseded snapshots are retained for a while, for readers that are still at work on them.
-SNAPSHOTS_KEPT = 10
+from tarmac.streaming.job import StreamJob
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class StreamJob:
-    """The folder of a streaming job and its pace.
-
-    With an `interval` such as `"1 minute"` the job runs until it is stopped. Without one it takes
-    in what has arrived so far and ends.
-    """
-
-    spark: SparkSession
-    folder: str
-    interval: str | None = None
-
-    @property
-    def output(self) -> str:
-        return f"{self.folder}/output"
-
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
-
-    def snapshots(self) -> Versions:
-        return Versions(Folder(self.spark, self.output), keep=SNAPSHOTS_KEPT)
-
-    def latest(self, schema: StructType | str) -> DataFrame:
-        """The `result` of the newest snapshot, which has no rows before the first one."""
-        newest = [f"{path}/result" for path in self.snapshots().paths()[-1:]]
-        return read_parquet(self.spark, newest, schema)
-
-
 def append_files(
     stream: DataFrame, job: StreamJob, file_format: str, partition_by: Sequence[str] = ()
-) -> StreamingQuery:
+) -> DataStreamWriter:
     """Append rows to `job.output`. Spark's log in that folder hides uncommitted files from it."""
     writer = stream.writeStream.format(file_format).partitionBy(*partition_by)
-    return job.start(writer.option("path", job.output))
+    return writer.option("path", job.output)
 
 
 def publish_aggregate(
     aggregate: DataFrame, job: StreamJob, finish: Transform = lambda state: state
-) -> StreamingQuery:
+) -> DataStreamWriter:
     """After each batch, publish `finish` of a streaming aggregate that has few groups."""
     snapshots = job.snapshots()
 
@@ -69,7 +35,7 @@ def publish_aggregate(
         with snapshots.publishing() as draft:
             finish(state).write.parquet(f"{draft}/result")
 
-    return job.start(aggregate.writeStream.outputMode("complete").foreachBatch(publish))
+    return aggregate.writeStream.outputMode("complete").foreachBatch(publish)
 
 
 class RunningSums:
@@ -112,10 +78,10 @@ class Ledger:
     and the table itself is the memory of which ids have been seen.
     """
 
-    def __init__(self, job: StreamJob, id_column: str):
-        self._spark = job.spark
+    def __init__(self, spark: SparkSession, path: str, id_column: str):
+        self._spark = spark
         self._id = id_column
-        self._batches = Versions(Folder(job.spark, f"{job.folder}/ledger"))
+        self._batches = Versions(Folder(spark, path))
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch whose id is new and return them, also for a repeated batch."""
