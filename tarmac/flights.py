@@ -41,6 +41,7 @@ COLUMNS = (
     "late_aircraft_delay",
 )
 TEXT_COLUMNS = ("unique_carrier", "tail_num", "origin", "dest", "cancellation_code")
+DELAYS = ("arr_delay", "dep_delay")
 DELAY_CAUSES = COLUMNS[COLUMNS.index("carrier_delay") :]
 
 SCHEMA = StructType(

@@ -1,6 +1,6 @@
 """General helpers for building expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -13,6 +13,15 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """A hash to put before the keys wherever Spark sorts rows only to bring equal keys together.
+
+    A sort compares the first eight bytes of the first key quickly and whole rows slowly. Led by a
+    key such as the carrier or the year, nearly all its comparisons would be slow ones.
+    """
+    return F.xxhash64(F.lit(0), *keys)
+
+
 def named_struct(**columns: Column) -> Column:
     """A struct with the given field names."""
     return F.struct(*[column.alias(name) for name, column in columns.items()])

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from tarmac.operators.groups import gather
+
 _ROWS_PER_BATCH = 10_000
 
 
@@ -115,14 +117,9 @@ def apply_to_groups(
     def apply(groups: pa.Array) -> pa.Array:
         return pa.array([function(Counter(dict(pairs))) for pairs in _lists(groups)], arrow_type)
 
-    return (
-        rows.groupBy(*keys, column)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct(column, "_copies")).alias("_values"))
-        .select(*keys, apply("_values").alias("_result"))
-        .select(*keys, "_result.*")
-    )
+    counted = rows.groupBy(*keys, column).agg(F.count("*").alias("_copies"))
+    groups = gather(counted, keys, _values=F.collect_list(F.struct(column, "_copies")))
+    return groups.select(*keys, apply("_values").alias("_result")).select(*keys, "_result.*")
 
 
 def _merge_copies(merge: Callable, value: object, copies: int) -> object:

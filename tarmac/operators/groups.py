@@ -1,15 +1,22 @@
-"""The first rows of each group, and whole groups written out as text."""
+"""Gathering groups, taking their first rows, and writing them out as text."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import key_hash
 from tarmac.functions.fields import label
 
 _MAX_TEXT_BYTES = 2**31 - 2**10
 
 
+def gather(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Group by `keys` for aggregates such as lists and sketches, for which Spark sorts the rows."""
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.groupBy(key_hash(keys).alias("_hash"), *keys).agg(*named).drop("_hash")
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
@@ -22,7 +29,7 @@ def first_per_group(
         raise ValueError("count must be at least 1")
 
     def first(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        place = F.row_number().over(Window.partitionBy(key_hash(group), *group).orderBy(*order))
         return candidates.withColumn("place", place).where(F.col("place") <= count)
 
     if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
@@ -49,7 +56,8 @@ def page_values(
     """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
-    so_far = Window.partitionBy(*keys).orderBy(*columns).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(key_hash(keys), *keys).orderBy(*columns)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end, page = F.col("_end"), F.col("page")
     start = end - F.col("_copies")
     pages = F.sequence(F.floor(start / page_size), F.floor((end - 1) / page_size))
@@ -78,8 +86,5 @@ def _spell_out(runs: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     text = F.when(fits, F.array_join(F.transform(ordered, repeated), ",")).otherwise(
         F.raise_error("a group's values exceed 2 GB of text; list them in pages instead")
     )
-    return (
-        runs.withColumn("_text", label(columns, ":"))
-        .groupBy(*keys)
-        .agg(F.sum("_copies").alias("n"), text.alias("values"))
-    )
+    spelled = runs.withColumn("_text", label(columns, ":"))
+    return gather(spelled, keys, n=F.sum("_copies"), values=text)

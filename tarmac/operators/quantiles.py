@@ -17,7 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import key_hash
 from tarmac.functions.numbers import finite_or_null, to_significant_bits
+from tarmac.operators.groups import gather
 from tarmac.operators.joins import join_lookup
 from tarmac.runtime import checkpoint, observe
 
@@ -53,15 +55,16 @@ def quantiles_from_counts(
     """The result of `exact_quantiles`, from the output of `value_counts`."""
     columns = _columns_of(wanted)
     value = F.col("_value")
-    ordered = Window.partitionBy(*keys).orderBy(value)
+    ordered = Window.partitionBy("_hash", *keys).orderBy(value)
     ranks = {}
     for name in columns:
         observed = F.when(value.isNotNull(), F.col(name)).otherwise(0)
         ranks[f"_through_{name}"] = F.sum(observed).over(_up_to_row(ordered))
         ranks[f"n_{name}"] = F.sum(observed).over(_all_rows(ordered))
     return (
-        counts.withColumns(ranks)
-        .groupBy(*keys)
+        counts.withColumn("_hash", key_hash(keys))
+        .withColumns(ranks)
+        .groupBy("_hash", *keys)
         .agg(
             F.sum(columns[0]).alias("n"),
             *[F.max(f"n_{name}").alias(f"n_{name}") for name in columns],
@@ -70,6 +73,7 @@ def quantiles_from_counts(
                 for result, (name, q) in wanted.items()
             ],
         )
+        .drop("_hash")
     )
 
 
@@ -130,21 +134,13 @@ def approximate_quantiles(
     An estimate's rank is off by at most the share `rank_error` of the values. Each task sends on
     one small sketch per key and column, which is asked for half of that error.
     """
-    columns = _columns_of(wanted)
-    estimates = {}
-    for name in columns:
+    counts, estimates = {}, {}
+    for name in _columns_of(wanted):
+        counts[f"n_{name}"] = F.count(name)
         fractions = {result: q for result, (column, q) in wanted.items() if column == name}
-        sketch = F.percentile_approx(name, list(fractions.values()), int(2 / rank_error))
-        estimates.update({result: sketch[index] for index, result in enumerate(fractions)})
-    # With many keys Spark sorts each task's rows, which is faster if a hash leads the keys.
-    return (
-        rows.groupBy(F.xxhash64(F.lit(0), *keys).alias("_hash"), *keys)
-        .agg(
-            *[F.count(name).alias(f"n_{name}") for name in columns],
-            *[estimates[result].cast("double").alias(result) for result in wanted],
-        )
-        .drop("_hash")
-    )
+        found = F.percentile_approx(name, list(fractions.values()), int(2 / rank_error))
+        estimates.update({result: found[i].cast("double") for i, result in enumerate(fractions)})
+    return gather(rows, keys, **counts, **estimates)
 
 
 def _first_ranges(values: DataFrame, keys: Sequence[str]) -> DataFrame:

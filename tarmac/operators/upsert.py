@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import all_of
 from tarmac.operators.groups import first_per_group
 from tarmac.operators.joins import join_lookup
-from tarmac.runtime import checkpoint
 
 
 def upsert(
@@ -21,6 +20,6 @@ def upsert(
     """
     original = all_of(F.col(name).isNull() for name in order)
     candidates = rows.where(~original).unionByName(updates)
-    winners = checkpoint(first_per_group(candidates, keys, [F.desc(name) for name in order], 1))
-    untouched = join_lookup(rows.where(original), winners.select(*keys), keys, "left_anti")
-    return untouched.unionByName(winners.drop("place"))
+    winners = first_per_group(candidates, keys, [F.desc(name) for name in order], 1).drop("place")
+    updated_keys = updates.select(*keys).distinct()
+    return join_lookup(rows.where(original), updated_keys, keys, "left_anti").unionByName(winners)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.flights import COLUMNS, FLIGHT_KEY, PLAIN_LAYOUT, QUOTED_LAYOUT
 from tarmac.operators.cleaning import fill_nulls
 from tarmac.plans.inputs import LINES, RECORDS, REPORTS, numbered_lines, raw_lines
-from tarmac.runtime import Tallies, observe, scratch_path
+from tarmac.runtime import Tallies, observe, scratch_path, spread
 from tarmac.sources.delimited import BAD, GOOD, HEADER
 from tarmac.sources.folders import write_parquet
 from tarmac.sources.ingest import FileArchive, TriagedTable, load_clean_files
@@ -41,9 +41,9 @@ def text_to_parquet_archive(
 ) -> DataFrame:
     """Convert the raw lines to a Parquet archive without nulls, and reopen it from its folder."""
     output = output or scratch_path(spark, "archive")
-    records, left_out = sentinel_records(raw_lines(spark, source))
+    records, left_out = sentinel_records(spread(raw_lines(spark, source)))
     write_parquet(records, output)
-    log.info("left out %d invalid lines and %d headers", left_out["n_invalid"], left_out["n_headers"])
+    log.info("%d invalid lines and %d headers", left_out["n_invalid"], left_out["n_headers"])
     return spark.read.parquet(output)
 
 
@@ -55,7 +55,7 @@ def typed_ingest_with_quarantine(
     Returns the typed rows. `TriagedTable.quarantine` opens the lines that were set aside.
     """
     table = TriagedTable(spark, output or scratch_path(spark, "ingest"), QUOTED_LAYOUT)
-    table.load(numbered_lines(spark, source))
+    table.load(spread(numbered_lines(spark, source)))
     return table.rows()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.flights import FLIGHT_KEY, LATE_MINUTES, ROUTE_MONTH
+from tarmac.flights import DELAYS, FLIGHT_KEY, LATE_MINUTES, ROUTE_MONTH
 from tarmac.operators.groups import first_per_group, list_values, page_values
 from tarmac.operators.joins import join_lookup
 from tarmac.operators.quantiles import Quantile, approximate_quantiles, exact_quantiles
@@ -11,7 +11,6 @@ from tarmac.plans.inputs import RECORDS
 from tarmac.plans.summaries import DELAY_MEDIANS
 from tarmac.sources.tables import read_table
 
-_DELAY_PAIR = ("arr_delay", "dep_delay")
 _ARRIVAL_MEDIAN = {"median_arr": Quantile("arr_delay")}
 
 
@@ -74,11 +73,11 @@ def group_delay_values(spark: SparkSession, source: str) -> DataFrame:
 
     A list is one value and grows with its group. `group_delay_pages` suits groups of any size.
     """
-    listed = list_values(read_table(spark, source, RECORDS), ROUTE_MONTH, _DELAY_PAIR)
+    listed = list_values(read_table(spark, source, RECORDS), ROUTE_MONTH, DELAYS)
     return listed.withColumnRenamed("values", "delays")
 
 
 def group_delay_pages(spark: SparkSession, source: str, page_size: int = 1000) -> DataFrame:
     """List all delay pairs of each carrier, month and route in numbered pages of bounded size."""
-    paged = page_values(read_table(spark, source, RECORDS), ROUTE_MONTH, _DELAY_PAIR, page_size)
+    paged = page_values(read_table(spark, source, RECORDS), ROUTE_MONTH, DELAYS, page_size)
     return paged.withColumnRenamed("values", "delays")

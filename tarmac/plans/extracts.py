@@ -9,6 +9,7 @@ from tarmac.flights import (
     COLUMNS,
     DEFAULT_AIRPORT,
     DELAY_SAMPLE,
+    DELAYS,
     HEADER_FIELDS,
     HEADER_START,
     ROUTE_MONTH,
@@ -78,7 +79,7 @@ def project_fields(
     spark: SparkSession, source: str, fields: Mapping[str, int] | None = None
 ) -> DataFrame:
     """Cut all lines but headers down to named positions, by default the route and the delays."""
-    fields = fields or positions(*ROUTE_MONTH, "arr_delay", "dep_delay")
+    fields = fields or positions(*ROUTE_MONTH, *DELAYS)
     lines = drop_headers(numbered_lines(spark, source), HEADER_START)
     return select_fields(lines, fields, keep=["line_id"])
 

@@ -8,7 +8,14 @@ again. Without an `interval` it takes in what has arrived and returns the result
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.flights import DEFAULT_AIRPORT, DELAY_MODEL, DELAY_SAMPLE, QUOTED_LAYOUT, ROUTE_MONTH
+from tarmac.flights import (
+    DEFAULT_AIRPORT,
+    DELAY_MODEL,
+    DELAY_SAMPLE,
+    DELAYS,
+    QUOTED_LAYOUT,
+    ROUTE_MONTH,
+)
 from tarmac.functions.numbers import real_date
 from tarmac.operators.quantiles import quantiles_from_counts, value_counts
 from tarmac.plans.extracts import departures
@@ -96,14 +103,14 @@ def stream_route_medians(
     job = StreamJob(spark, output or scratch_path(spark, "route-medians"), interval)
 
     def count_delays(flights: DataFrame) -> DataFrame:
-        return value_counts(flights, ROUTE_MONTH, ["arr_delay", "dep_delay"])
+        return value_counts(flights, ROUTE_MONTH, DELAYS)
 
     def medians(counts: DataFrame) -> DataFrame:
         found = quantiles_from_counts(counts, ROUTE_MONTH, DELAY_MEDIANS)
         return found.select(*ROUTE_MONTH, "n", *DELAY_MEDIANS)
 
     counts = RunningSums(job, [*ROUTE_MONTH, "_value"], finish=medians)
-    flights = stream_table(spark, source, RECORDS, files_per_batch)
+    flights = stream_table(spark, source, RECORDS, files_per_batch).select(*ROUTE_MONTH, *DELAYS)
     job.run_batches(flights, lambda batch, batch_id: counts.add(count_delays(batch), batch_id))
     return job.latest(medians(count_delays(flights)).schema)
 

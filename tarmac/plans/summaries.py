@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.flights import COLUMNS, DEFAULT_AIRPORT, HEADER_START, ROUTE_MONTH
+from tarmac.flights import COLUMNS, DEFAULT_AIRPORT, DELAYS, HEADER_START, ROUTE_MONTH
 from tarmac.functions.fields import field, first_field, label
 from tarmac.operators.counts import checked_count_by_key, lookup_count, total_by_key
 from tarmac.operators.quantiles import Quantile, exact_quantiles
@@ -53,8 +53,7 @@ def route_month_median_delays(spark: SparkSession, source: str) -> DataFrame:
     Each median skips the lines that lack its own delay, and is null if all do. `route_key` labels
     a group as in `Q7-8-QZX-SFO`. A few rows are logged.
     """
-    delays = ["arr_delay", "dep_delay"]
-    flights = line_fields(raw_lines(spark, source), text=ROUTE_MONTH, integers=delays)
+    flights = line_fields(raw_lines(spark, source), text=ROUTE_MONTH, integers=DELAYS)
     medians = exact_quantiles(flights.where(F.isnotnull("dest")), ROUTE_MONTH, DELAY_MEDIANS)
     route_key = label(ROUTE_MONTH).alias("route_key")
     return preview(checkpoint(medians.select(*ROUTE_MONTH, route_key, *DELAY_MEDIANS)))

@@ -4,7 +4,6 @@ A resample takes each row a Poisson(1) number of times, and so takes n equal row
 in all. Draws are therefore made for distinct rows only, however large the table is.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators.arrays import sum_arrays
 from tarmac.regression.design import Design
 from tarmac.regression.least_squares import solve, solve_all
-from tarmac.regression.products import ENTRIES, MAX_DENSE_TERMS, Products, stack_entries
-from tarmac.runtime import TooLargeError, task_slots
+from tarmac.regression.products import Products
+from tarmac.runtime import task_slots
 
 # Each distinct row belongs to one of this many random streams and has a fixed place in it, so its
 # draws do not depend on the cluster or on how the input is partitioned.
@@ -32,11 +32,7 @@ class Bootstrap(NamedTuple):
 
 def bootstrap(rows: DataFrame, design: Design, n_resamples: int, seed: int) -> Bootstrap:
     """Fit all rows and `n_resamples` resamples. With under two usable ones the errors are NaN."""
-    size = len(design.terms) + 1
-    if (n_resamples + 1) * size**2 > MAX_DENSE_TERMS**2:
-        raise TooLargeError(f"{n_resamples:,} resamples of {size - 1:,} terms are too many at once")
-    entries = _resample_entries(rows, design, n_resamples, seed).toArrow()
-    sums = stack_entries(n_resamples + 1, size, np.asarray(entries["resample"]), entries)
+    sums = _resample_sums(rows, design, n_resamples, seed)
     coefs = solve(Products(design.names, sums[0], design.units))
     refits = solve_all(Products(design.names, sums[1:], design.units))
     refits = refits[~np.isnan(refits).any(axis=1)]
@@ -44,39 +40,34 @@ def bootstrap(rows: DataFrame, design: Design, n_resamples: int, seed: int) -> B
     return Bootstrap(coefs, spread, len(refits))
 
 
-def _resample_entries(rows: DataFrame, design: Design, n_resamples: int, seed: int) -> DataFrame:
-    """The entries of each `resample`, where number 0 is the rows as they are."""
-    i, j = (index.astype(np.int32) for index in np.triu_indices(len(design.terms) + 1))
+def _resample_sums(rows: DataFrame, design: Design, n_resamples: int, seed: int) -> np.ndarray:
+    """The cross-products of the rows as they are, and then those of each resample."""
+    size = len(design.terms) + 1
+    i, j = np.triu_indices(size)
+    # Each task fills its own copy of this, so a stream goes on where the last batch left it.
+    generators: dict[int, np.random.Generator] = {}
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((n_resamples + 1, len(i)))
-        generators = {}
-        for batch in batches:
-            streams, copies, *values = (np.asarray(column) for column in batch.columns)
-            taken = np.empty((batch.num_rows, n_resamples + 1))
-            taken[:, 0] = copies
-            starts = np.flatnonzero(np.diff(streams, prepend=-1))
-            for start, stop in zip(starts, [*starts[1:], len(streams)]):
-                stream = int(streams[start])
-                if stream not in generators:
-                    generators = {stream: np.random.default_rng([seed % 2**64, stream])}
-                shape = (stop - start, n_resamples)
-                taken[start:stop, 1:] = generators[stream].poisson(copies[start:stop, None], shape)
-            z = np.column_stack(values)
-            sums += taken.T @ (z[:, i] * z[:, j])
-        resample, entry = np.indices(sums.shape, dtype=np.int32).reshape(2, -1)
-        yield pa.record_batch(
-            {"resample": resample, "i": i[entry], "j": j[entry], "value": sums.ravel()}
-        )
+    def resample(batch: pa.RecordBatch) -> np.ndarray:
+        streams, copies, *values = (np.asarray(column) for column in batch.columns)
+        taken = np.empty((batch.num_rows, n_resamples + 1))
+        taken[:, 0] = copies
+        for stream, start, n in zip(*np.unique(streams, return_index=True, return_counts=True)):
+            if stream not in generators:
+                generators[stream] = np.random.default_rng([seed % 2**64, int(stream)])
+            run = slice(start, start + n)
+            taken[run, 1:] = generators[stream].poisson(copies[run, None], (n, n_resamples))
+        z = np.column_stack(values)
+        return taken.T @ (z[:, i] * z[:, j])
 
     values = [value.alias(f"z{index}") for index, value in enumerate(design.raw_values())]
-    return (
+    in_streams = (
         design.patterns(rows)
         .withColumn("_stream", F.pmod(F.xxhash64(*design.columns), _STREAMS))
         .repartition(task_slots(rows.sparkSession), "_stream")
         .sortWithinPartitions("_stream", *design.columns)
         .select("_stream", "copies", *values)
-        .mapInArrow(draw, f"resample int, {ENTRIES}")
-        .groupBy("resample", "i", "j")
-        .agg(F.sum("value").alias("value"))
     )
+    triangles = sum_arrays(in_streams, resample, (n_resamples + 1, len(i)))
+    sums = np.empty((n_resamples + 1, size, size))
+    sums[:, i, j] = sums[:, j, i] = triangles
+    return sums

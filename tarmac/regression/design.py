@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,10 +50,18 @@ class Factor:
         return (F.nullif(position, F.lit(0)) - 1).cast("int")
 
     def checked_position(self) -> Column:
-        """Like `position`, but an undeclared level fails the job instead of joining the baseline."""
+        """Like `position`, but an undeclared level fails the job."""
         problem = F.concat(F.lit(f"undeclared level of {self.column}: "), F.col(self.column))
         return F.coalesce(self.position(), F.raise_error(problem))
 
+    def positions_of(self, levels: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Like `checked_position`, for levels in an Arrow array."""
+        positions = pc.index_in(levels, pa.array(self.levels, levels.type))
+        if positions.null_count:
+            example = levels.filter(positions.is_null())[0]
+            raise ValueError(f"undeclared level of {self.column}: {example}")
+        return np.asarray(positions)
+
 
 @dataclass(frozen=True)
 class Design:
@@ -83,6 +93,10 @@ class Design:
         """The columns that the model reads, the response last."""
         return [*(part.column for part in (*self.numeric, *self.factors)), self.response]
 
+    @property
+    def factor_columns(self) -> list[str]:
+        return [factor.column for factor in self.factors]
+
     def factor_offsets(self) -> list[int]:
         """For each factor, the number to add to a level's position to get its term's index."""
         sizes = [len(self.numeric), *(len(factor.terms) for factor in self.factors)]

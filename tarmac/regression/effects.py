@@ -2,31 +2,34 @@
 
 No row has two levels of one factor, so all coefficients of a factor can be updated at once with the
 same result as one after the other. Those updates need only the sparse cross-products, which say how
-often two levels occur together, and one scan finds them.
+often two levels occur together, so the table is scanned once whatever the number of sweeps.
 
-The entries of the factor with the most levels stay in Spark, where each sweep updates it with one
-job. The entries among the other terms are fetched, after a check of their number.
+The *wide* factor, the one with the most levels, never leaves Spark, and each sweep updates it with
+one job. Only the coefficients of the other, *narrow* terms are held on one machine.
 """
 
 import logging
 from collections.abc import Iterator, Sequence
-from itertools import combinations, combinations_with_replacement
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators.arrays import sum_arrays
+from tarmac.operators.groups import gather
 from tarmac.operators.joins import join_lookup
 from tarmac.regression.descent import StopRule
 from tarmac.regression.design import INTERCEPT, Design
 from tarmac.regression.least_squares import NotUniqueError
-from tarmac.regression.products import dense_sums
-from tarmac.runtime import checkpoint, collect_bounded, local_frame
+from tarmac.regression.sparse import sparse_products
+from tarmac.runtime import TooLargeError, checkpoint, collect_bounded, local_frame
 
 log = logging.getLogger(__name__)
 
-MAX_LOCAL_ENTRIES = 5_000_000
+MAX_NARROW_TERMS = 2_000_000
+MAX_FETCHED_ENTRIES = 500_000
 
 
 def fit_effects(
@@ -34,206 +37,146 @@ def fit_effects(
     design: Design,
     rule: StopRule = StopRule(),
     bundles: Sequence[Sequence[str]] = (),
+    max_fetched: int = MAX_FETCHED_ENTRIES,
 ) -> DataFrame:
     """One row per term: `predictor`, `level`, `coef` and the number of `sweeps` run.
 
-    The levels are those that occur. Null and each factor's smallest level get no indicator.
-    `bundles` is a hint for speed: sets of factors with few combinations, which are counted together
-    instead of pair by pair.
+    See `sparse_products` for the levels and for `bundles`. If the narrow terms have more than
+    `max_fetched` cross-products among them, those stay in Spark too, at one job per update.
     """
-    if not design.factors:
-        raise ValueError("the design has no factor")
     spark = rows.sparkSession
     predictors = [INTERCEPT, *design.columns[:-1]]
-    entries, widest = _sparse_entries(rows, design, bundles)
-    wide = predictors.index(widest)
-    touches_wide = (F.col("a") == wide) | (F.col("b") == wide)
-    narrow = _NarrowTerms(entries.where(~touches_wide), predictors)
-    levels = _wide_levels(entries.where(touches_wide), wide, len(predictors), narrow.frame(spark))
-
-    # The wide coefficients follow from the narrow ones that they were fitted to, so only those are
-    # kept. `pull` is what the wide coefficients explain of each narrow term's X'y.
-    fitted_to, pull = None, np.zeros(len(narrow.coefs))
+    entries, widest = sparse_products(rows, design, bundles)
+    is_wide = F.col("left").startswith(f"{widest}:") | F.col("right").startswith(f"{widest}:")
+    narrow = _NarrowTerms(entries.where(~is_wide), predictors, max_fetched)
+    wide = _WideFactor(entries.where(is_wide), widest, narrow.labels)
+
     for sweeps in range(1, rule.max_sweeps + 1):
-        change = 0.0
-        for block in range(len(predictors)):
-            if block == wide:
-                previous, fitted_to = fitted_to, narrow.coefs.copy()
-                pull, moved = _update_wide(levels, fitted_to, previous)
-                change += moved
-            else:
-                change += narrow.update(block, pull)
+        change = sum(
+            wide.update(narrow.coefs) if block == widest else narrow.update(block, wide.explained)
+            for block in range(len(predictors))
+        )
         log.info("sweep %d changed the coefficients by %.6g", sweeps, change)
         if change <= rule.tolerance:
             break
 
-    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"level": batch["level"], "coef": _best_coefs(batch, fitted_to)})
-
-    known = [(predictors[b], level, c) for (b, level), c in zip(narrow.terms, narrow.coefs)]
-    fitted = levels.mapInArrow(final, "level string, coef double")
-    return (
-        local_frame(spark, known, "predictor string, level string, coef double")
-        .unionByName(fitted.withColumn("predictor", F.lit(widest)))
-        .withColumn("sweeps", F.lit(sweeps))
+    known = local_frame(spark, zip(narrow.labels[:-1], narrow.coefs), "label string, coef double")
+    block, level = (F.split("label", ":", 2)[part] for part in (0, 1))
+    return known.union(wide.coefs()).select(
+        F.lit(predictors)[block.cast("int")].alias("predictor"),
+        level.alias("level"),
+        "coef",
+        F.lit(sweeps).alias("sweeps"),
     )
 
 
-def _sparse_entries(
-    rows: DataFrame, design: Design, bundles: Sequence[Sequence[str]]
-) -> tuple[DataFrame, str]:
-    """The non-zero cross-products, and the factor with the most levels.
+class _NarrowTerms:
+    """The terms outside the wide factor.
 
-    An entry has `a`, `level_a`, `b`, `level_b` and `value`, where a <= b number the intercept, the
-    numeric columns, the factors and the response in this order.
+    The response stands last among them with the coefficient -1. A term's cross-products times
+    `coefs` then give the slope of the squared error, which an update brings to zero.
     """
-    factors = [factor.column for factor in design.factors]
-    sets = _covering_sets(factors, bundles)
-    present = rows.dropna(subset=[name for name in design.columns if name not in factors])
-    weighted, sums = dense_sums(present, design)
-    cells = checkpoint(
-        weighted.groupingSets(sets, *factors).agg(F.grouping_id().alias("_set"), *sums)
-    )
-    found = cells.agg(
-        F.array(*[F.min(name).cast("string") for name in factors]).alias("baselines"),
-        F.array(*[F.approx_count_distinct(name, 0.2) for name in factors]).alias("n_levels"),
-    ).first()
-    levels = {
-        f"_level_{name}": F.nullif(F.col(name).cast("string"), F.lit(baseline))
-        for name, baseline in zip(factors, found.baselines)
-    }
-
-    # Each block as its factor, if it is one, and its number in `dense_sums`.
-    dense = len(design.numeric) + 1
-    blocks = [*((None, number) for number in range(dense)), *((f, 0) for f in factors), (None, dense)]
-    taken_from: dict[int, list[str]] = {}
-    for (a, (first, m)), (b, (second, n)) in combinations_with_replacement(enumerate(blocks), 2):
-        owner = next(members for members in sets if {first, second} <= {None, *members})
-        level_a, level_b = (f"`_level_{name}`" if name else "''" for name in (first, second))
-        taken_from.setdefault(_grouping_id(factors, owner), []).append(
-            f"struct({a} AS a, {level_a} AS level_a, {b} AS b, {level_b} AS level_b,"
-            f" s_{min(m, n)}_{max(m, n)} AS value)"
-        )
-    cases = " ".join(f"WHEN {key} THEN array({', '.join(e)})" for key, e in taken_from.items())
-    entries = (
-        cells.withColumns(levels)
-        .selectExpr(f"inline(CASE _set {cases} END)")
-        .dropna(subset=["level_a", "level_b"])
-        .groupBy("a", "level_a", "b", "level_b")
-        .agg(F.sum("value").alias("value"))
-    )
-    return entries, factors[int(np.argmax(found.n_levels))]
-
-
-def _covering_sets(factors: list[str], bundles: Sequence[Sequence[str]]) -> list[list[str]]:
-    """Distinct grouping sets such that every pair of factors is within one."""
-    sets = []
-    for members in (*bundles, *combinations(factors, min(2, len(factors)))):
-        if not any(set(members) <= set(earlier) for earlier in sets):
-            sets.append(list(members))
-    return sets
 
+    def __init__(self, entries: DataFrame, predictors: list[str], max_fetched: int):
+        entries = entries.groupBy("left", "right").agg(F.sum("value").alias("value"))
+        try:
+            self._entries = fetched = collect_bounded(entries, max_fetched, "cross-products")
+        except TooLargeError:
+            self._entries = checkpoint(entries)
+            own = self._entries.where(F.col("left") == F.col("right"))
+            fetched = collect_bounded(own, MAX_NARROW_TERMS, "terms outside the widest factor")
+        if not fetched.num_rows:
+            raise NotUniqueError("there are no usable rows")
+
+        terms = fetched.to_pandas().query("left == right")
+        terms = terms.assign(block=terms["left"].str.partition(":")[0].astype(int))
+        terms = terms.sort_values(["block", "left"])
+        self.labels = pd.Index(terms["left"])
+        self.coefs = np.append(np.zeros(len(terms) - 1), -1.0)
+        self._blocks, self._squares = terms["block"].to_numpy(), terms["value"].to_numpy()
+        if not self._squares[:-1].all():
+            name = predictors[self._blocks[np.argmin(self._squares[:-1])]]
+            raise NotUniqueError(f"the term {name} is zero in every row")
+
+    def update(self, block: int, explained_by_wide: np.ndarray) -> float:
+        """Set the coefficients of a block to their best values and return how far they moved."""
+        members = self._blocks == block
+        moves = (self._slopes() + explained_by_wide)[members] / self._squares[members]
+        self.coefs[members] -= moves
+        return float(np.abs(moves).sum())
 
-def _grouping_id(factors: list[str], members: list[str]) -> int:
-    return int("".join("0" if name in members else "1" for name in factors), 2)
+    def _slopes(self) -> np.ndarray:
+        labels, coefs = self.labels, self.coefs
 
+        def multiply(entries: pa.Table | pa.RecordBatch) -> np.ndarray:
+            i, j = (labels.get_indexer(np.asarray(entries[side])) for side in ("left", "right"))
+            values = np.asarray(entries["value"])
+            mirrored = np.bincount(j, values * coefs[i] * (i != j), len(coefs))
+            return np.bincount(i, values * coefs[j], len(coefs)) + mirrored
 
-class _NarrowTerms:
-    """All terms outside the widest factor, with their coefficients and their cross-products."""
-
-    def __init__(self, entries: DataFrame, predictors: list[str]):
-        what = "pairs of levels outside the factor with the most levels"
-        table = collect_bounded(entries, MAX_LOCAL_ENTRIES, what).to_pydict()
-        left = list(zip(table["a"], table["level_a"]))
-        right = list(zip(table["b"], table["level_b"]))
-        response = (len(predictors), "")
-        self.terms = sorted({(0, ""), *left} - {response})
-        self.coefs = np.zeros(len(self.terms))
-
-        index = {term: number for number, term in enumerate([*self.terms, response])}
-        i, j = (np.array([index[term] for term in side], dtype=int) for side in (left, right))
-        values, size = np.array(table["value"]), len(self.terms)
-        self._squares = np.bincount(i[i == j], values[i == j], size + 1)[:size]
-        self._moments = np.bincount(i[j == size], values[j == size], size + 1)[:size]
-        off = (i < j) & (j < size)
-        self._rows, self._columns = np.r_[i[off], j[off]], np.r_[j[off], i[off]]
-        self._values = np.r_[values[off], values[off]]
-        self._blocks = np.array([block for block, _ in self.terms])
-        for block in self._blocks[self._squares == 0]:
-            raise NotUniqueError(f"the term {predictors[block]} is zero in every row")
-
-    def frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(block, level, number) for number, (block, level) in enumerate(self.terms)]
-        return local_frame(spark, rows, "other int, other_level string, term int")
-
-    def update(self, block: int, pull: np.ndarray) -> float:
-        """Set the coefficients of a block to their best values and return how far they moved."""
-        explained = np.bincount(self._rows, self._values * self.coefs[self._columns], len(pull))
-        members = self._blocks == block
-        best = ((self._moments - explained - pull) / self._squares)[members]
-        moved = float(np.abs(best - self.coefs[members]).sum())
-        self.coefs[members] = best
-        return moved
+        if isinstance(self._entries, DataFrame):
+            return sum_arrays(self._entries, multiply, coefs.shape)
+        return multiply(self._entries)
 
 
-def _wide_levels(entries: DataFrame, wide: int, response: int, terms: DataFrame) -> DataFrame:
-    """Per level of the widest factor: its X'X, its X'y and its `links` to narrow terms.
+class _WideFactor:
+    """A factor as one stored row per level, with its cross-products with the narrow terms.
 
-    A level has at most one link per narrow term, however many rows it has.
+    Its coefficients follow from the narrow ones that they were last fitted to, so only those are
+    kept. `explained` is what the coefficients add to each narrow term's slope.
     """
-    is_first = F.col("a") == wide
-    other = F.col("other")
-    oriented = entries.select(
-        F.when(is_first, F.col("level_a")).otherwise(F.col("level_b")).alias("level"),
-        F.when(is_first, F.col("b")).otherwise(F.col("a")).alias("other"),
-        F.when(is_first, F.col("level_b")).otherwise(F.col("level_a")).alias("other_level"),
-        "value",
-    )
-    link = F.when(F.col("term").isNotNull(), F.struct("term", "value"))
-    return checkpoint(
-        join_lookup(oriented, terms, ["other", "other_level"])
-        .groupBy("level")
-        .agg(
-            F.sum(F.when(other == wide, F.col("value"))).alias("square"),
-            F.sum(F.when(other == response, F.col("value"))).alias("moment"),
-            F.collect_list(link).alias("links"),
-        )
-    )
 
-
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def __init__(self, entries: DataFrame, block: int, narrow_labels: pd.Index):
+        left, right = F.col("left"), F.col("right")
+        is_left = left.startswith(f"{block}:")
+        oriented = entries.select(
+            F.when(is_left, left).otherwise(right).alias("label"),
+            F.when(is_left, right).otherwise(left).alias("other"),
+            "value",
+        )
+        terms = local_frame(entries.sparkSession, enumerate(narrow_labels), "term int, other string")
+        # A level's list grows with the number of narrow terms, not with its number of rows.
+        links = F.collect_list(F.when(F.isnotnull("term"), F.struct("term", "value")))
+        square = F.sum(F.when(F.isnull("term"), F.col("value")))
+        numbered = join_lookup(oriented, terms, ["other"])
+        self._levels = checkpoint(gather(numbered, ["label"], links=links, square=square))
+        self._fitted_to = np.zeros(len(narrow_labels))
+        self.explained = np.zeros(len(narrow_labels))
+
+    def update(self, narrow: np.ndarray) -> float:
+        """Set all coefficients to their best values and return how far they moved."""
+        before = self._fitted_to
+
+        def refit(levels: pa.RecordBatch) -> np.ndarray:
+            coefs = _best_coefs(levels, narrow)
+            owners, terms, values = _links(levels)
+            explained = np.bincount(terms, values * coefs[owners], len(narrow))
+            return np.append(explained, np.abs(coefs - _best_coefs(levels, before)).sum())
+
+        sums = sum_arrays(self._levels.drop("label"), refit, (len(narrow) + 1,))
+        self._fitted_to, self.explained = narrow.copy(), sums[:-1]
+        return float(sums[-1])
+
+    def coefs(self) -> DataFrame:
+        """Each level's `label` and `coef`."""
+        narrow = self._fitted_to
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for levels in batches:
+                coefs = _best_coefs(levels, narrow)
+                yield pa.record_batch({"label": levels["label"], "coef": coefs})
+
+        return self._levels.mapInArrow(fit, "label string, coef double")
+
+
+def _links(levels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each link: its level's row in the batch, its narrow term and its value."""
-    owners = np.repeat(np.arange(batch.num_rows), np.asarray(batch["links"].value_lengths()))
-    terms, values = (np.asarray(part) for part in batch["links"].flatten().flatten())
+    owners = np.repeat(np.arange(levels.num_rows), np.asarray(levels["links"].value_lengths()))
+    terms, values = (np.asarray(part) for part in levels["links"].flatten().flatten())
     return owners, terms, values
 
 
-def _best_coefs(batch: pa.RecordBatch, narrow: np.ndarray | None) -> np.ndarray:
-    """The best coefficient of each level given the narrow ones; 0 before the first update."""
-    if narrow is None:
-        return np.zeros(batch.num_rows)
-    owners, terms, values = _links(batch)
-    explained = np.bincount(owners, values * narrow[terms], batch.num_rows)
-    return (np.asarray(batch["moment"]) - explained) / np.asarray(batch["square"])
-
-
-def _update_wide(
-    levels: DataFrame, narrow: np.ndarray, previous: np.ndarray | None
-) -> tuple[np.ndarray, float]:
-    """Refit the widest factor. Return its pull on each narrow term, and how far it moved."""
-    size = len(narrow)
-
-    def refit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size + 1)
-        for batch in batches:
-            coefs = _best_coefs(batch, narrow)
-            owners, terms, values = _links(batch)
-            sums[:size] += np.bincount(terms, values * coefs[owners], size)
-            sums[size] += np.abs(coefs - _best_coefs(batch, previous)).sum()
-        yield pa.record_batch({"slot": np.arange(size + 1), "value": sums})
-
-    totals = levels.mapInArrow(refit, "slot long, value double").groupBy("slot").sum("value")
-    slots, values = (np.asarray(column) for column in totals.toArrow().columns)
-    sums = np.bincount(slots, values, size + 1)
-    return sums[:size], float(sums[size])
+def _best_coefs(levels: pa.RecordBatch, narrow: np.ndarray) -> np.ndarray:
+    owners, terms, values = _links(levels)
+    slopes = np.bincount(owners, values * narrow[terms], levels.num_rows)
+    return -slopes / np.asarray(levels["square"])

@@ -8,16 +8,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tarmac.operators.groups import gather
 from tarmac.regression.design import Design
-from tarmac.regression.products import Products, product_entries, stack_entries
+from tarmac.regression.products import (
+    MAX_FETCHED_CELLS,
+    Products,
+    add_up_cells,
+    cell_sums,
+    most_cells,
+)
+from tarmac.runtime import TooLargeError
 
 # With X'X scaled to a unit diagonal, an eigenvalue below this is taken for zero. Exact sums leave
 # only the error of the decomposition; other sums carry that of their many additions too.
 _ZERO_FOR_EXACT_SUMS = 2e-15
 _ZERO_FOR_INEXACT_SUMS = 1e-12
 
+# A task solves as many keys at once as have this many cross-products together.
+_SUMS_PER_STEP = 1_000_000
+
 
 class NotUniqueError(ValueError):
     """The data do not determine the coefficients."""
@@ -102,32 +112,39 @@ def infer(products: Products) -> Inference:
 def fit_by_key(rows: DataFrame, design: Design, keys: Sequence[str]) -> DataFrame:
     """Per key and `term`: `coef`, null if the key's fit is not unique, and the key's rows `n`.
 
-    The rows of a key are summed by all tasks. Only its small matrix is gathered, and tasks solve
+    The rows of a key are summed by all tasks. Only its few cells are gathered, and tasks solve
     those in batches, so neither a huge key nor millions of keys are a problem.
     """
-    names, units = design.names, design.units
-    schema = StructType([rows.schema[key] for key in keys])
-    schema = schema.add("term", "string").add("coef", "double").add("n", "long")
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if most_cells(design) > MAX_FETCHED_CELLS:
+        raise TooLargeError("the factors have too many combinations of levels for a fit per key")
+    names = design.names
+    keys_per_step = max(1, _SUMS_PER_STEP // len(names) ** 2)
+
+    def fit(groups: pa.RecordBatch) -> pa.RecordBatch:
+        numbers = np.arange(groups.num_rows)
+        layers = np.repeat(numbers, np.asarray(groups["_cells"].value_lengths()))
+        cells = pa.RecordBatch.from_struct_array(groups["_cells"].flatten())
+        sums = add_up_cells(cells, design, layers, groups.num_rows)
+        coefs = solve_all(Products(names, sums, design.units)).ravel()
+        of_term = np.repeat(numbers, len(names))
+        return pa.record_batch(
+            {
+                **{key: groups[key].take(of_term) for key in keys},
+                "term": names * groups.num_rows,
+                "coef": pa.array(coefs, mask=np.isnan(coefs)),
+                "n": sums[of_term, 0, 0].astype(np.int64),
+            }
+        )
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch["entries"]
-            layers = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
-            entries = pa.RecordBatch.from_struct_array(lists.flatten())
-            sums = stack_entries(len(lists), len(names) + 1, layers, entries)
-            coefs = solve_all(Products(names, sums, units)).ravel()
-            of_term = np.repeat(np.arange(len(lists)), len(names))
-            yield pa.record_batch(
-                {
-                    **{key: batch[key].take(of_term) for key in keys},
-                    "term": pa.array(names * len(lists), pa.string()),
-                    "coef": pa.array(coefs, mask=np.isnan(coefs)),
-                    "n": sums[of_term, 0, 0].astype(np.int64),
-                }
-            )
-
-    gathered = F.collect_list(F.struct("i", "j", "value")).alias("entries")
-    return product_entries(rows, design, keys).groupBy(*keys).agg(gathered).mapInArrow(fit, schema)
+            for start in range(0, batch.num_rows, keys_per_step):
+                yield fit(batch.slice(start, keys_per_step))
+
+    cells = cell_sums(rows, design, keys)
+    schema = f"{cells.select(*keys).schema.toDDL()}, term string, coef double, n long"
+    groups = gather(cells, keys, _cells=F.collect_list(F.struct(*cells.columns)))
+    return groups.mapInArrow(fit_all, schema)
 
 
 def nan_to_none(values: np.ndarray) -> list[float | None]:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tarmac.regression.design import Design
 from tarmac.regression.least_squares import nan_to_none, solve_all
-from tarmac.regression.products import ENTRIES, Products, collect_products_by, product_entries
+from tarmac.regression.products import Products, cell_sums, products_by
 from tarmac.regression.scoring import score
-from tarmac.runtime import checkpoint, local_frame
-from tarmac.sources.folders import Folder, Versions, read_parquet
+from tarmac.runtime import local_frame
+from tarmac.sources.folders import Folder, Versions
 
 
 class ModelHistory:
@@ -29,15 +29,14 @@ class ModelHistory:
     def add(self, rows: DataFrame) -> None:
         """Take in the periods of `rows` that are new. Each must come whole."""
         period = F.col(self._period)
-        known = self._stored()[0] if self._additions.numbers() else []
-        new = rows.where(period.isNotNull() & ~period.isin(known))
-        entries = checkpoint(product_entries(new, self._design, [self._period]))
-        if not entries.isEmpty():
+        is_first = not self._additions.numbers()
+        new = rows.where(period.isNotNull() & ~period.isin([] if is_first else self._stored()[0]))
+        if is_first or not new.isEmpty():
             with self._additions.publishing() as draft:
-                entries.write.parquet(draft)
+                cell_sums(new, self._design, [self._period]).write.parquet(draft)
 
     def fits(self) -> DataFrame:
-        """Per period and `term`, the fit on that period and all earlier ones; null if not unique."""
+        """Per period and `term`, the fit on all rows up to that period; null if not unique."""
         periods, products = self._stored()
         so_far = replace(products, sums=np.cumsum(products.sums, axis=0))
         rows = [
@@ -49,9 +48,8 @@ class ModelHistory:
         return local_frame(self._spark, rows, schema)
 
     def _stored(self) -> tuple[list, Products]:
-        schema = f"`{self._period}` int, {ENTRIES}"
-        entries = read_parquet(self._spark, self._additions.paths(), schema)
-        return collect_products_by(entries, self._design, self._period)
+        cells = self._spark.read.parquet(*self._additions.paths())
+        return products_by(cells, self._design, self._period)
 
 
 def cross_validate(rows: DataFrame, design: Design, fold: str) -> DataFrame:
@@ -61,7 +59,7 @@ def cross_validate(rows: DataFrame, design: Design, fold: str) -> DataFrame:
     that fit is not unique, and rows with a null fold are left out. It takes two scans in all.
     """
     rows = design.complete(rows).where(F.col(fold).isNotNull())
-    folds, products = collect_products_by(product_entries(rows, design, [fold]), design, fold)
+    folds, products = products_by(cell_sums(rows, design, [fold]), design, fold)
     # Adding the folds before and after, unlike subtracting from the total, keeps zeros exact.
     others = np.zeros_like(products.sums)
     others[1:] += np.cumsum(products.sums, axis=0)[:-1]
@@ -73,7 +71,7 @@ def cross_validate(rows: DataFrame, design: Design, fold: str) -> DataFrame:
     ]
     fold_type = rows.schema[fold].dataType.simpleString()
     schema = f"`{fold}` {fold_type}, _coefs array<double>, _mean double"
-    # There is one row per fold, and `collect_products_by` has checked how many folds there are.
+    # There is one row per fold, and `products_by` has checked how many folds there are.
     paired = rows.join(F.broadcast(local_frame(rows.sparkSession, fits, schema)), fold, "left")
     residual, deviation = F.col("residual"), F.col(design.response) - F.col("_mean")
     return (

@@ -1,12 +1,17 @@
 """Cross-products: the sums of z_i * z_j over all rows, where z is the terms and then the response.
 
 They hold X'X, X'y and y'y, which is all that least squares needs, and those of two sets of rows
-add up. In Spark they are *entries*: rows of `i`, `j` and `value` with i <= j and zeros optional.
+add up.
+
+Spark computes them per *cell*, a combination of levels. Indicators are constant within a cell, so
+only the products of the *measures* are summed: the intercept, the numeric columns and the response.
+A row thus costs a few additions however many levels there are.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -14,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.arrays import sum_arrays
 from tarmac.regression.design import Design
 from tarmac.runtime import TooLargeError, checkpoint, collect_bounded, local_frame
 
 # A dense matrix for this many terms takes 128 MB.
 MAX_DENSE_TERMS = 4096
 
-ENTRIES = "i int, j int, value double"
+# Up to this many cells are fetched; more are turned into a matrix by the executors.
+MAX_FETCHED_CELLS = 100_000
 
 
 @dataclass(frozen=True)
@@ -47,8 +54,8 @@ class Products:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """Every `i`, `j` and `value` of `matrix`, zeros included."""
-        entries = [(i, j, value) for (i, j), value in np.ndenumerate(self.matrix)]
-        return local_frame(spark, entries, ENTRIES)
+        i, j = np.indices(self.sums.shape, dtype=np.int32).reshape(2, -1)
+        return spark.createDataFrame(pa.table({"i": i, "j": j, "value": self.matrix.ravel()}))
 
 
 class Summands(NamedTuple):
@@ -59,25 +66,41 @@ class Summands(NamedTuple):
     corner: Column
 
 
+def design_products(rows: DataFrame, design: Design, summands: Summands | None = None) -> Products:
+    """The cross-products of all complete rows, from one scan."""
+    return products_from_cells(cell_sums(rows, design, summands=summands), design)
+
+
+def products_with_found_levels(rows: DataFrame, design: Design) -> tuple[Design, Products]:
+    """Give each factor the levels that occur, in ascending order, and sum up in the same scan."""
+    if not design.factors:
+        return design, design_products(rows, design)
+    cells = checkpoint(cell_sums(rows, design))
+    columns = design.factor_columns
+    each_alone = cells.groupingSets([[name] for name in columns], *columns).count()
+    found = collect_bounded(each_alone, MAX_DENSE_TERMS, f"levels of {', '.join(columns)}")
+    factors = tuple(
+        replace(factor, levels=tuple(sorted(found[factor.column].drop_null().to_pylist())))
+        for factor in design.factors
+    )
+    design = replace(design, factors=factors)
+    return design, products_from_cells(cells, design)
+
+
 def cell_sums(
     rows: DataFrame, design: Design, keys: Sequence[str] = (), summands: Summands | None = None
 ) -> DataFrame:
-    """Per key and combination of levels, the products of the intercept, numerics and response.
-
-    Indicators are constant within such a cell, so a row costs a few additions however many levels
-    there are. This is a plain aggregation, which also works on a stream.
-    """
-    factors = [factor.column for factor in design.factors]
-    weighted, sums = dense_sums(design.complete(rows), design, summands)
-    return weighted.groupBy(*dict.fromkeys([*keys, *factors])).agg(*sums)
+    """The `measure_sums` per key and cell. This is a plain aggregation, so it suits streams too."""
+    weighted, sums = measure_sums(design.complete(rows), design, summands)
+    return weighted.groupBy(*dict.fromkeys([*keys, *design.factor_columns])).agg(*sums)
 
 
-def dense_sums(
+def measure_sums(
     rows: DataFrame, design: Design, summands: Summands | None = None
 ) -> tuple[DataFrame, list[Column]]:
-    """The rows prepared for, and the aggregates that give, `s_a_b`: the sum of product a by b.
+    """The rows prepared for, and the aggregates that give, the summed product of any two measures.
 
-    The intercept is number 0, the numeric columns follow, and the response is last.
+    The intercept is measure 0, the numeric columns follow, and the response is last.
     """
     if summands is None:
         response = F.col(design.response).cast("double")
@@ -85,91 +108,63 @@ def dense_sums(
     values = ["1", *(f"`{numeric.column}`" for numeric in design.numeric)]
     last = len(values)
 
-    def product(a: int, b: int) -> str:
+    def summand(a: int, b: int) -> str:
         if b < last:
             return f"_weight * {values[a]} * {values[b]}"
         return f"_border * {values[a]}" if a < last else "_corner"
 
     pairs = combinations_with_replacement(range(last + 1), 2)
-    sums = [F.expr(f"sum({product(a, b)}) AS s_{a}_{b}") for a, b in pairs]
+    sums = [F.expr(f"sum({summand(a, b)}) AS {sum_name(a, b)}") for a, b in pairs]
     return rows.withColumns({f"_{name}": c for name, c in summands._asdict().items()}), sums
 
 
-def entries_from_cells(cells: DataFrame, design: Design, keys: Sequence[str] = ()) -> DataFrame:
-    """The entries of each key, from the output of `cell_sums`."""
-    indexes = {}
-    for number, (factor, offset) in enumerate(zip(design.factors, design.factor_offsets())):
-        indexes[f"_term_{number}"] = F.nullif(factor.checked_position(), F.lit(0)) + offset
-    # A cell's non-zero terms, each as its index and its number in `dense_sums`. An indicator has
-    # the sums of the intercept, and a baseline has no index.
-    dense = len(design.numeric) + 1
-    active = [(str(number), number) for number in range(dense)]
-    active += [(name, 0) for name in indexes]
-    active += [(str(len(design.terms)), dense)]
-    entries = ", ".join(
-        f"struct({i} AS i, {j} AS j, s_{min(a, b)}_{max(a, b)} AS value)"
-        for (i, a), (j, b) in combinations_with_replacement(active, 2)
-    )
-    return (
-        cells.withColumns(indexes)
-        .select(*keys, F.expr(f"inline(array({entries}))"))
-        .where("i IS NOT NULL AND j IS NOT NULL")
-        .groupBy(*keys, "i", "j")
-        .agg(F.sum("value").alias("value"))
-    )
-
-
-def product_entries(
-    rows: DataFrame, design: Design, keys: Sequence[str] = (), summands: Summands | None = None
-) -> DataFrame:
-    """The entries of each key over the complete rows, in one scan."""
-    return entries_from_cells(cell_sums(rows, design, keys, summands), design, keys)
-
-
-def design_products(rows: DataFrame, design: Design, summands: Summands | None = None) -> Products:
-    """The cross-products of all complete rows."""
-    return products_from_cells(cell_sums(rows, design, (), summands), design)
+def sum_name(a: int, b: int) -> str:
+    """The column that holds the summed product of two measures."""
+    return f"sum_{min(a, b)}_{max(a, b)}"
 
 
-def products_with_found_levels(rows: DataFrame, design: Design) -> tuple[Design, Products]:
-    """Give each factor the levels that occur, in ascending order, and sum up in the same scan."""
-    cells = checkpoint(cell_sums(rows, design))
-    factors = []
-    for factor in design.factors:
-        distinct = cells.select(factor.column).distinct()
-        found = collect_bounded(distinct, MAX_DENSE_TERMS, f"levels of {factor.column}")
-        factors.append(replace(factor, levels=tuple(sorted(found.column(0).to_pylist()))))
-    design = replace(design, factors=tuple(factors))
-    return design, products_from_cells(cells, design)
+def products_from_cells(
+    cells: DataFrame, design: Design, max_fetched: int = MAX_FETCHED_CELLS
+) -> Products:
+    """The cross-products of all rows behind the output of `cell_sums` without keys."""
+    if most_cells(design) <= max_fetched:
+        sums = add_up_cells(cells.toArrow(), design)[0]
+    else:
+        size = len(design.terms) + 1
+        sums = sum_arrays(cells, lambda batch: add_up_cells(batch, design), (size, size))
+    return Products(design.names, sums, design.units)
 
 
-def products_from_cells(cells: DataFrame, design: Design) -> Products:
-    """The cross-products of all rows behind the output of `cell_sums`."""
-    entries = entries_from_cells(cells, design)
-    return Products(design.names, collect_matrix(entries, len(design.terms) + 1), design.units)
-
-
-def collect_products_by(entries: DataFrame, design: Design, key: str) -> tuple[list, Products]:
+def products_by(cells: DataFrame, design: Design, key: str) -> tuple[list, Products]:
     """The sorted values of a key that has few, such as the year, and their stack of matrices."""
-    size = len(design.terms) + 1
-    table = collect_bounded(entries, MAX_DENSE_TERMS**2 // 2, f"cross-products by {key}")
+    table = collect_bounded(cells, 10 * MAX_FETCHED_CELLS, f"cells by {key}")
     values, layers = np.unique(np.array(table[key].to_pylist(), dtype=object), return_inverse=True)
-    sums = stack_entries(len(values), size, layers, table)
+    sums = add_up_cells(table, design, layers, len(values))
     return values.tolist(), Products(design.names, sums, design.units)
 
 
-def collect_matrix(entries: DataFrame, size: int) -> np.ndarray:
-    """The dense symmetric matrix of entries that have no key."""
-    if size > MAX_DENSE_TERMS + 1:
-        raise TooLargeError(f"a model of {size - 1:,} terms is too wide for a dense matrix")
-    return stack_entries(1, size, 0, entries.toArrow())[0]
+def most_cells(design: Design) -> int:
+    """How many combinations of levels there can be."""
+    return math.prod(len(factor.levels) for factor in design.factors)
 
 
-def stack_entries(
-    depth: int, size: int, layers: np.ndarray | int, entries: pa.Table | pa.RecordBatch
+def add_up_cells(
+    cells: pa.Table | pa.RecordBatch, design: Design, layers: np.ndarray | int = 0, depth: int = 1
 ) -> np.ndarray:
-    """Symmetric matrices from entries, each of which goes to its layer of the stack."""
-    i, j, value = (np.asarray(entries[name]) for name in ("i", "j", "value"))
-    sums = np.zeros((depth, size, size))
-    sums[layers, i, j] = sums[layers, j, i] = value
-    return sums
+    """A stack of `depth` cross-product matrices, where each cell counts in its given layer."""
+    size = len(design.terms) + 1
+    if size > MAX_DENSE_TERMS + 1:
+        raise TooLargeError(f"a model of {size - 1:,} terms is too wide for a dense matrix")
+    # Each term that is not zero in a cell, as its index and its measure. An indicator equals the
+    # intercept there. Baselines go to a spare last row and column.
+    response = len(design.numeric) + 1
+    active = [*((measure, measure) for measure in range(response)), (size - 1, response)]
+    for factor, offset in zip(design.factors, design.factor_offsets()):
+        positions = factor.positions_of(cells[factor.column])
+        active.append((np.where(positions > 0, positions + offset, size), 0))
+
+    sums = np.zeros((depth, size + 1, size + 1))
+    layers = np.broadcast_to(layers, cells.num_rows)
+    for (i, a), (j, b) in product(active, repeat=2):
+        np.add.at(sums, (layers, i, j), np.asarray(cells[sum_name(a, b)]))
+    return sums[:, :size, :size]

@@ -1,17 +1,22 @@
 """Stored models, which are rows of `term` and `coef`, and their errors on a table."""
 
-import json
 from collections.abc import Sequence
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import named_struct
 from tarmac.regression.design import Design
 from tarmac.runtime import collect_bounded, local_frame
 from tarmac.sources.folders import write_parquet
 
 MAX_MODELS = 100_000
 
+# Each model takes three sums, and Spark generates code for aggregations of up to a hundred.
+_MODELS_PER_SCAN = 32
+
 _MODEL = "term string, coef double"
 
 
@@ -42,26 +47,34 @@ def score(rows: DataFrame, design: Design, coefs: Sequence[float] | Column) -> D
 def compare_models(rows: DataFrame, design: Design, models: DataFrame, name: str) -> DataFrame:
     """Per model, as told apart by the text column `name`: `n`, `bias`, `mae` and `rmse`.
 
-    All models are judged in one scan. Their coefficients, whose number is checked, are a constant
-    of the query, and each task passes on four sums per model.
+    A model's coefficients become constants of a plain aggregation, so nothing is joined or
+    shuffled. One scan judges up to `_MODELS_PER_SCAN` models.
     """
     terms = [F.sum(F.when(F.col("term") == term, F.col("coef"))) for term in design.names]
-    coefs = F.array(*[F.coalesce(term, F.lit(0.0)) for term in terms]).alias("coefs")
-    catalog = collect_bounded(models.groupBy(name).agg(coefs), MAX_MODELS, "models")
-    all_coefs = F.from_json(F.lit(json.dumps(catalog["coefs"].to_pylist())), "array<array<double>>")
-
-    tried = design.complete(rows).select(*design.columns, F.posexplode(all_coefs))
-    residual = F.col("residual")
-    errors = (
-        score(tried, design, F.col("col"))
-        .groupBy("pos")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(residual).alias("bias"),
-            F.avg(F.abs(residual)).alias("mae"),
-            F.sqrt(F.avg(residual * residual)).alias("rmse"),
+    catalog = models.groupBy(name).agg(F.array(*terms).alias("coefs"))
+    fetched = collect_bounded(catalog, MAX_MODELS, "models")
+    errors = [
+        _errors(design.matrix(rows), fetched.slice(first, _MODELS_PER_SCAN))
+        for first in range(0, fetched.num_rows, _MODELS_PER_SCAN)
+    ]
+    schema = f"`{name}` string, n long, bias double, mae double, rmse double"
+    return reduce(DataFrame.union, errors, local_frame(rows.sparkSession, [], schema))
+
+
+def _errors(matrix: DataFrame, models: pa.Table) -> DataFrame:
+    """The errors on a design matrix of a few models, each a name and a list of coefficients."""
+    residuals, summaries = [], []
+    for number, (name, coefs) in enumerate(zip(*models.to_pydict().values())):
+        fitted = " + ".join(f"{coef or 0.0!r}D * x{index}" for index, coef in enumerate(coefs))
+        residual = f"residual_{number}"
+        residuals.append(f"y - ({fitted}) AS {residual}")
+        means = (
+            f"try_divide(sum({value}), count(*))"
+            for value in (residual, f"abs({residual})", f"{residual} * {residual}")
+        )
+        bias, mae, mse = map(F.expr, means)
+        summaries.append(
+            named_struct(name=F.lit(name), n=F.count("*"), bias=bias, mae=mae, rmse=F.sqrt(mse))
         )
-    )
-    names = enumerate(catalog[name].to_pylist())
-    listed = local_frame(rows.sparkSession, names, f"pos int, `{name}` string")
-    return listed.join(errors, "pos", "left").drop("pos").fillna(0, subset=["n"])
+    summed = matrix.selectExpr(*residuals).agg(F.array(*summaries).alias("models"))
+    return summed.select(F.inline("models"))

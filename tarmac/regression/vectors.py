@@ -4,7 +4,7 @@ Each task multiplies whole Arrow batches with NumPy and sends on a single matrix
 up entry by entry.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.numbers import is_finite
+from tarmac.operators.arrays import sum_arrays
 from tarmac.regression.design import INTERCEPT
-from tarmac.regression.products import ENTRIES, Products, collect_matrix
+from tarmac.regression.products import Products
 
 
 @dataclass(frozen=True)
@@ -46,21 +47,15 @@ def sum_block_products(
     size: int,
 ) -> np.ndarray:
     """The sum of B'B over all batches, where B is `prepare` of the batch's usable z vectors."""
-    width = design.width
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size, size))
-        for batch in batches:
-            rows = np.ones((batch.num_rows, width + 2))
-            rows[:, 1:-1] = np.asarray(batch.column(0).flatten()).reshape(len(rows), width)
-            rows[:, -1] = np.asarray(batch.column(1))
-            block = prepare(rows[np.isfinite(rows).all(axis=1)])
-            sums += block.T @ block
-        i, j = (index.astype(np.int32) for index in np.triu_indices(size))
-        yield pa.record_batch({"i": i, "j": j, "value": sums[i, j]})
-
-    partial = candidates.mapInArrow(multiply, ENTRIES)
-    return collect_matrix(partial.groupBy("i", "j").agg(F.sum("value").alias("value")), size)
+
+    def multiply(batch: pa.RecordBatch) -> np.ndarray:
+        rows = np.ones((batch.num_rows, design.width + 2))
+        rows[:, 1:-1] = np.asarray(batch.column(0).flatten()).reshape(len(rows), design.width)
+        rows[:, -1] = np.asarray(batch.column(1))
+        block = prepare(rows[np.isfinite(rows).all(axis=1)])
+        return block.T @ block
+
+    return sum_arrays(candidates, multiply, (size, size))
 
 
 def vector_products(

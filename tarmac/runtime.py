@@ -88,6 +88,20 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def input_tasks(rows: DataFrame) -> int:
+    """How many tasks read an input. No job runs, as long as `rows` involve no shuffle."""
+    return rows.rdd.getNumPartitions()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out an input that would leave most cores idle, before work that costs more than that.
+
+    A large input is passed on as it is.
+    """
+    slots = task_slots(rows.sparkSession)
+    return rows.repartition(slots) if 2 * input_tasks(rows) < slots else rows
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch all of a small result. A larger one raises; it is never cut short."""
     table = rows.limit(max_rows + 1).toArrow()

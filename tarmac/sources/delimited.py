@@ -1,7 +1,7 @@
 """Typing comma-separated lines against a declared schema.
 
 Spark's CSV reader checks only the columns that a query reads, and forgives stray quotes. Here one
-pattern checks every field of a line, so a line is good or bad whichever columns are used later.
+pattern checks every field first, so a line is good or bad whichever columns are used later.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tarmac.functions.columns import computed_once
 from tarmac.functions.fields import MISSING
@@ -22,8 +22,18 @@ _NUMBERS = {
     "bigint": r"\d{1,18}+|[+-]\d{1,18}+",
     "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?",
 }
-# One field and its closing comma; the group holds the field without its quotes.
-_UNQUOTED_FIELD = '"?((?<=")[^"]*+|[^,"]*+)"?,'
+
+# The parser drops the character that escapes its escape, so that is one which no line holds.
+_CSV_OPTIONS = {
+    "nullValue": MISSING,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": "\n",
+    "mode": "FAILFAST",
+}
+
+# `from_csv` takes this character for the end of a line, so while it parses, a carriage return,
+# which no line holds, stands in for it.
+_CSV_LINE_END, _STAND_IN = "\uffff", "\r"
 
 
 @dataclass(frozen=True)
@@ -57,27 +67,21 @@ class Layout:
 
     def typed(self, classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns and the typed columns, which are null unless `status` is good."""
-        line = F.col("line")
-        fields = F.split(line, ",")
-        if self.quoting:
-            unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_UNQUOTED_FIELD))
-            fields = F.when(line.contains('"'), unquoted).otherwise(fields)
-        split = classified.withColumn("_fields", F.when(F.col("status") == GOOD, fields))
-        return split.selectExpr(*keep, *map(self._cast, range(len(self.schema))))
+        line = _replace(F.col("line"), _CSV_LINE_END, _STAND_IN)
+        good = F.when(F.col("status") == GOOD, line if self.quoting else _protected(line))
+        options = {**_CSV_OPTIONS, "emptyValue": MISSING if self.quoting else ""}
+        row = F.from_csv(good, self.schema.toDDL(), options)
+        texts = [column.name for column in self.schema if column.dataType == StringType()]
+        return (
+            classified.withColumn("_row", row)
+            .select(*keep, "_row.*")
+            .withColumns({name: _replace(F.col(name), _STAND_IN, _CSV_LINE_END) for name in texts})
+        )
 
     def parse(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """One typed row for each good line."""
         return self.typed(self.classify(lines).where(F.col("status") == GOOD), keep)
 
-    def _cast(self, position: int) -> str:
-        # `nullif` generates half the code of a CASE. With some thirty columns, that keeps the
-        # generated method below the size at which the JVM stops compiling it.
-        text = f"nullif(get(_fields, {position}), '{MISSING}')"
-        if self.quoting:
-            text = f"nullif({text}, '')"
-        column = self.schema[position]
-        return f"CAST({text} AS {column.dataType.simpleString()}) AS `{column.name}`"
-
     def _pattern(self, quotes: bool) -> str:
         fields = [self._field_pattern(c.dataType.simpleString(), quotes) for c in self.schema]
         return rf"\A{','.join(fields)}\z"
@@ -89,3 +93,14 @@ class Layout:
             raise ValueError(f"a line cannot hold a column of type {kind}")
         number = f"(?:{MISSING}|{_NUMBERS[kind]}{'|' if self.quoting else ''})"
         return f'(?:"{number}"|{number})' if quotes else number
+
+
+def _protected(line: Column) -> Column:
+    """The line with all fields quoted, if it has quotes or empty text that must stay as they are."""
+    quoted = F.concat(F.lit('"'), _replace(_replace(line, '"', '""'), ",", '","'), F.lit('"'))
+    has_empty_field = F.concat(F.lit(","), line, F.lit(",")).contains(",,")
+    return F.when(line.contains('"') | has_empty_field, quoted).otherwise(line)
+
+
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))

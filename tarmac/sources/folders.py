@@ -4,6 +4,7 @@ Publishing needs an atomic rename of folders, as HDFS and POSIX file systems hav
 per folder at a time. Nothing here overwrites or removes what an earlier run left behind.
 """
 
+import copy
 import json
 import posixpath
 import re
@@ -22,29 +23,33 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._new_path = self._hadoop.fs.Path
-        given = self._new_path(str(path))
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(str(path))
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._location = self._files.makeQualified(given)
-        self.path: str = self._location.toString()
+        self.path: str = self._files.makeQualified(given).toString()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        other = copy.copy(self)
+        other.path = self._entry(name).toString()
+        return other
+
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path)
 
     def exists(self) -> bool:
-        return self._files.exists(self._location)
+        return self._files.exists(self._entry())
 
     def names(self) -> list[str]:
         """The sorted names of the data files and subfolders, without markers and checksums."""
         if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._files.listStatus(self._location))
+        found = (status.getPath().getName() for status in self._files.listStatus(self._entry()))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match a pattern with wildcards."""
-        matches = self._files.globStatus(self._child(pattern)) or []
+        matches = self._files.globStatus(self._entry(pattern)) or []
         return sorted(status.getPath().toString() for status in matches)
 
     def patterns(self, names: list[str]) -> list[str]:
@@ -53,49 +58,49 @@ class Folder:
 
     def read_note(self, name: str) -> str:
         """The text of a small file."""
-        with closing(self._files.open(self._child(name))) as stream:
+        with closing(self._files.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_note(self, name: str, text: str) -> None:
         """Add a small text file, which appears only once it is complete."""
         draft = _hidden_name()
-        with closing(self._files.create(self._child(draft), False)) as stream:
+        with closing(self._files.create(self._entry(draft), False)) as stream:
             stream.write(text.encode())
         self.rename(draft, name)
 
     def rename(self, source: str, target: str) -> None:
         """Give an entry of this folder a name that is not yet taken."""
-        if self._files.exists(self._child(target)):
+        if self._files.exists(self._entry(target)):
             raise FileExistsError(f"{self.path}/{target} already exists")
-        if not self._files.rename(self._child(source), self._child(target)):
+        if not self._files.rename(self._entry(source), self._entry(target)):
             raise OSError(f"could not rename {source} to {target} in {self.path}")
 
     @contextmanager
     def workspace(self) -> Iterator["Folder"]:
         """A new hidden subfolder, which is removed with whatever is left in it afterwards."""
-        name = _hidden_name()
-        self._files.mkdirs(self._child(name))
+        workspace = self / _hidden_name()
+        self._files.mkdirs(workspace._entry())
         try:
-            yield self / name
+            yield workspace
         finally:
-            self._files.delete(self._child(name), True)
+            workspace._discard()
 
     @contextmanager
     def publishing(self) -> Iterator[str]:
         """Yield a path to write to, which becomes this folder if the block ends without error."""
         if self.exists():
             raise FileExistsError(f"{self.path} already exists")
-        parent = Folder(self.spark, self._location.getParent().toString())
+        parent = self / ".."
         with parent.workspace() as workspace:
             yield f"{workspace.path}/draft"
             parent.rename(f"{workspace.name}/draft", self.name)
 
-    @property
-    def name(self) -> str:
-        return posixpath.basename(self.path)
+    def _entry(self, name: str = ""):
+        return self._hadoop_path(f"{self.path}/{name}")
 
-    def _child(self, name: str):
-        return self._new_path(f"{self.path}/{name}")
+    def _discard(self) -> None:
+        """Remove a folder that this module has itself made in this run."""
+        self._files.delete(self._entry(), True)
 
 
 class Versions:
@@ -114,7 +119,7 @@ class Versions:
         return sorted(int(name[1:]) for name in self.folder.names() if re.fullmatch(r"v\d+", name))
 
     def path(self, number: int) -> str:
-        return f"{self.folder.path}/v{number:08d}"
+        return f"{self.folder.path}/{_version_name(number)}"
 
     def paths(self) -> list[str]:
         """The paths of all versions, oldest first."""
@@ -125,14 +130,13 @@ class Versions:
         """Yield a path to write a version to, by default the next one."""
         if number is None:
             number = max(self.numbers(), default=-1) + 1
-        version = Folder(self.folder.spark, self.path(number))
+        version = self.folder / _version_name(number)
         with version.publishing() as draft:
             yield draft
         if self._keep is not None:
             self._published.append(version)
             if len(self._published) > self._keep:
-                superseded = self._published.pop(0)
-                superseded._files.delete(superseded._location, True)
+                self._published.pop(0)._discard()
 
 
 def read_parquet(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
@@ -157,5 +161,9 @@ def read_schema(folder: Folder) -> StructType:
     return StructType.fromJson(json.loads(folder.read_note(_SCHEMA_NOTE)))
 
 
+def _version_name(number: int) -> str:
+    return f"v{number:08d}"
+
+
 def _hidden_name() -> str:
     return f"_draft-{uuid.uuid4().hex}"

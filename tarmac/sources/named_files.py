@@ -11,12 +11,18 @@ from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.runtime import task_slots
+from tarmac.runtime import input_tasks, task_slots
 from tarmac.sources.folders import Folder
+from tarmac.sources.text import BYTE_ORDER_MARK
+
+# Blocks of 200 kB stay in the processor's cache. They are read about 40% faster than the largest
+# ones, for files that are about 15% larger.
+_LEVEL = 2
 
 # Spark's text writer must put a separator after each piece. An empty stream adds no text.
 _EMPTY_STREAM = bz2.compress(b"")
@@ -25,21 +31,12 @@ _EMPTY_STREAM = bz2.compress(b"")
 def write_named_files(lines: DataFrame, folder: str) -> None:
     """Publish one bzip2 file per `file_name`, with its lines in `line_id` order.
 
-    Characters that a file system would refuse, or that would hide the file, are percent-encoded;
-    `original_name` undoes that.
+    Names are encoded so that any file system takes them and none is hidden; `original_name` undoes
+    that.
     """
     spark = lines.sparkSession
-    tasks = max(task_slots(spark), lines.rdd.getNumPartitions())
-    pieces = (
-        lines.select("file_name", "line_id", "line")
-        .repartitionByRange(tasks, "file_name", "line_id")
-        .sortWithinPartitions("file_name", "line_id")
-        .mapInArrow(_compress, "file string, line_id long, piece binary")
-        .repartition(tasks, "file")
-        .sortWithinPartitions("file", "line_id")
-        .select("file", F.col("piece").cast("string"))
-    )
-    writer = pieces.write.partitionBy("file").option("encoding", "ISO-8859-1")
+    # Latin-1 maps every byte to itself, so the separator is written as it is, like the pieces.
+    writer = _pieces_in_order(lines).write.partitionBy("file").option("encoding", "ISO-8859-1")
     with Folder(spark, folder).publishing() as path:
         draft = Folder(spark, path)
         with draft.workspace() as workspace:
@@ -51,22 +48,41 @@ def write_named_files(lines: DataFrame, folder: str) -> None:
 
 def original_name(file_name: Column | str) -> Column:
     """The name that a file written by `write_named_files` had in the table."""
-    return F.url_decode(file_name)
+    return F.url_decode(F.ltrim(file_name, F.lit("+")))
 
 
 def _stored_name(file_name: str) -> str:
-    name = quote(file_name, safe="")
-    if name.startswith(("_", ".")):
-        name = f"%{ord(name[0]):02X}{name[1:]}"
-    return f"{name}.bz2"
+    name = f"{quote(file_name, safe='')}.bz2"
+    return f"+{name}" if name.startswith(("_", ".")) else name
+
+
+def _pieces_in_order(lines: DataFrame) -> DataFrame:
+    tasks = max(task_slots(lines.sparkSession), input_tasks(lines))
+    # Readers drop a byte order mark at the start of a file, so one of the text's own gets a second.
+    opens_file = F.row_number().over(Window.partitionBy("file").orderBy("line_id")) == 1
+    mark = F.lit(bz2.compress(BYTE_ORDER_MARK.encode()))
+    piece = F.when(opens_file & F.col("marked"), F.concat(mark, "piece")).otherwise(F.col("piece"))
+    return (
+        lines.select("file_name", "line_id", "line")
+        .repartitionByRange(tasks, "file_name", "line_id")
+        .sortWithinPartitions("file_name", "line_id")
+        .mapInArrow(_compress, "file string, line_id long, marked boolean, piece binary")
+        .repartition(tasks, "file")
+        .sortWithinPartitions("file", "line_id")
+        .select("file", piece.cast("string").alias("piece"))
+    )
 
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = zip(*(column.to_pylist() for column in batch.columns))
+        rows = zip(*(np.asarray(column).tolist() for column in batch.columns))
         for file_name, run in groupby(rows, key=itemgetter(0)):
             _, line_ids, texts = zip(*run)
-            piece = bz2.compress("\n".join([*texts, ""]).encode())
             yield pa.record_batch(
-                {"file": [_stored_name(file_name)], "line_id": line_ids[:1], "piece": [piece]}
+                {
+                    "file": [_stored_name(file_name)],
+                    "line_id": [line_ids[0]],
+                    "marked": [texts[0].startswith(BYTE_ORDER_MARK)],
+                    "piece": [bz2.compress("\n".join([*texts, ""]).encode(), _LEVEL)],
+                }
             )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.fields import MISSING
 from tarmac.operators.joins import join_lookup
-from tarmac.runtime import task_slots
+from tarmac.runtime import spread
 from tarmac.sources.folders import Folder
 
 COMPRESSION_SUFFIXES = ("bz2", "gz", "deflate", "lz4", "snappy", "zst")
@@ -110,16 +110,12 @@ def write_delimited(
     Null is `NA`, empty text is an empty field, and line breaks inside text become spaces so that a
     row stays one line. Text is quoted only if it holds a comma or a double quote.
     """
-    spark = rows.sparkSession
     fields = [
         (_on_one_line(F.col(name)) if kind == "string" else F.col(name)).alias(title)
         for (name, kind), title in zip(rows.dtypes, header, strict=True)
     ]
-    if compression and rows.rdd.getNumPartitions() < task_slots(spark):
-        # Compressing costs far more than a shuffle, so a small input is spread over all cores.
-        rows = rows.repartition(task_slots(spark))
-    with Folder(spark, folder).publishing() as draft:
-        rows.select(*fields).write.csv(
+    with Folder(rows.sparkSession, folder).publishing() as draft:
+        spread(rows).select(*fields).write.csv(
             draft,
             header=True,
             compression=compression,
