@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,5 +101,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=type(default), **with_default)
     elif isinstance(default, tuple):
         command.add_argument(flag, type=type(default[0]), nargs="*", **with_default)
-    elif parameter.annotation == str | None:
-        command.add_argument(flag)
+    elif parameter.annotation in (str | None, int | None):
+        command.add_argument(flag, type=get_args(parameter.annotation)[0])

@@ -40,9 +40,9 @@ def checked_count_by_key(rows: DataFrame, keys: Sequence[str], skip: Column) ->
     watched, scanned = observe(rows, **tallies)
     counts = checkpoint(count_by_key(watched.where(~skip.eqNullSafe(True)), keys))
     total = counts.agg(F.sum("n")).first()[0] or 0
-    n_rows, n_skipped = scanned["n_rows"], scanned["n_skipped"]
-    if total + n_skipped != n_rows:
-        n_rows, n_skipped = rows.agg(*tallies.values()).first()
+    if total and total + scanned["n_skipped"] == scanned["n_rows"]:
+        return CheckedCounts(counts, scanned["n_rows"], scanned["n_skipped"])
+    n_rows, n_skipped = rows.agg(*tallies.values()).first()
     if total + n_skipped != n_rows:
         raise CountMismatchError(
             f"{total:,} counted and {n_skipped:,} skipped rows do not add up to {n_rows:,}"

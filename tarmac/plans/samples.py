@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.flights import LATE_MINUTES
+from tarmac.flights import LATE_MINUTES, positions
+from tarmac.operators.cleaning import select_fields
 from tarmac.operators.sampling import estimate_share, sample_per_group, sample_rows, with_draws
 from tarmac.plans.inputs import line_fields, numbered_lines
 
@@ -35,7 +36,7 @@ def sampled_share_estimate(
     those without an arrival delay do not count.
     """
     drawn = sample_rows(numbered_lines(spark, source), ["line_id"], chance, seed)
-    arrivals = line_fields(drawn, integers=["arr_delay"]).dropna()
+    arrivals = select_fields(drawn, positions("arr_delay"), integers=["arr_delay"]).dropna()
     return estimate_share(arrivals, F.expr(test), scale)
 
 

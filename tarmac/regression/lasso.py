@@ -7,9 +7,12 @@ import numpy as np
 
 from tarmac.regression.products import Products
 
-_MAX_SWEEPS = 100_000
+_MAX_SWEEPS = 10_000
 _TOLERANCE = 1e-10
 
+# Keeps a step finite where terms depend on each other. It shortens steps but moves no minimum.
+_DAMPING = 1e-11
+
 
 class LassoFit(NamedTuple):
     penalty: float
@@ -50,8 +53,8 @@ def _minimise(
 ) -> np.ndarray:
     """Coordinate descent with soft thresholds, until the conditions for a minimum hold.
 
-    Descent finds the signs quickly but crawls among correlated terms, so after each sweep the exact
-    solution for the current signs is tried as well.
+    Descent quickly finds which terms matter but crawls among correlated ones, so each sweep is
+    followed by a direct solution for the terms that it has kept.
     """
 
     def is_minimum(weights: np.ndarray) -> bool:
@@ -64,11 +67,24 @@ def _minimise(
         for index, row in enumerate(correlation):
             free = weights[index] + with_response[index] - row @ weights
             weights[index] = free - min(max(free, -penalty), penalty)
-        active = np.flatnonzero(weights)
-        target = with_response[active] - penalty * np.sign(weights[active])
-        solved = np.zeros_like(weights)
-        solved[active] = np.linalg.lstsq(correlation[np.ix_(active, active)], target, rcond=None)[0]
-        for candidate in (solved, weights):
-            if is_minimum(candidate):
-                return candidate
+        _solve_for_kept(correlation, with_response, penalty, weights)
+        if is_minimum(weights):
+            return weights
     raise RuntimeError(f"the fit with penalty {penalty} did not converge")
+
+
+def _solve_for_kept(
+    correlation: np.ndarray, with_response: np.ndarray, penalty: float, weights: np.ndarray
+) -> None:
+    """Move the weights to the minimum for their signs, dropping any that reach 0 on the way."""
+    while len(kept := np.flatnonzero(weights)):
+        pull = (with_response - correlation @ weights - penalty * np.sign(weights))[kept]
+        curvature = correlation[np.ix_(kept, kept)] + _DAMPING * np.eye(len(kept))
+        step = np.linalg.solve(curvature, pull)
+        shrinkage = -step / weights[kept]
+        first = np.argmax(shrinkage)
+        if shrinkage[first] < 1:
+            weights[kept] += step
+            return
+        weights[kept] += step / shrinkage[first]
+        weights[kept[first]] = 0.0

@@ -28,11 +28,12 @@ class SparseProducts(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """A block's number, its factor if it is one, and the measure whose sums its terms have."""
+    """A block's number, the measure whose sums its terms have, and its unit or its factor."""
 
     number: int
-    factor: str | None
     measure: int
+    unit: float = 1.0
+    factor: str | None = None
 
 
 def sparse_products(
@@ -70,13 +71,12 @@ def sparse_products(
 
 
 def _blocks(design: Design) -> list[_Block]:
-    response = len(design.numeric) + 1
-    parts = [
-        *((None, measure) for measure in range(response)),
-        *((name, 0) for name in design.factor_columns),
-        (None, response),
-    ]
-    return [_Block(number, *part) for number, part in enumerate(parts)]
+    blocks = [_Block(0, measure=0)]
+    for measure, numeric in enumerate(design.numeric, 1):
+        blocks.append(_Block(len(blocks), measure, unit=numeric.unit))
+    for name in design.factor_columns:
+        blocks.append(_Block(len(blocks), measure=0, factor=name))
+    return [*blocks, _Block(len(blocks), measure=len(design.numeric) + 1)]
 
 
 def _covering_sets(factors: list[str], bundles: Sequence[Sequence[str]]) -> list[list[str]]:
@@ -100,7 +100,7 @@ def _entries_of_cell(blocks: list[_Block], factors: list[str], sets: list[list[s
         grouping_id = int("".join("0" if name in owner else "1" for name in factors), 2)
         by_set.setdefault(grouping_id, []).append(
             f"named_struct('left', {label(left)}, 'right', {label(right)},"
-            f" 'value', {sum_name(left.measure, right.measure)})"
+            f" 'value', {sum_name(left.measure, right.measure)} / {left.unit * right.unit}D)"
         )
     cases = " ".join(f"WHEN {key} THEN array({', '.join(own)})" for key, own in by_set.items())
     return f"inline(CASE _set {cases} END)"

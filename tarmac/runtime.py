@@ -55,14 +55,15 @@ class Tallies:
         self._observation = observation
 
     def __getitem__(self, name: str) -> int:
-        return self._observation.get.get(name) or 0
+        return self._observation.get[name] or 0
 
 
 def observe(rows: DataFrame, **tallies: Column) -> tuple[DataFrame, Tallies]:
     """Attach aggregates that the next action on the returned rows computes as it scans them.
 
     Work that is repeated after an executor is lost can be counted twice, so observed figures
-    are for reports and upper bounds, not for results.
+    are for reports and upper bounds, not for results. Spark keeps none if a later shuffle of the
+    same query turns out empty.
     """
     observation = Observation()
     named = [tally.alias(name) for name, tally in tallies.items()]

@@ -73,7 +73,7 @@ class Layout:
         row = F.from_csv(good, self.schema.toDDL(), options)
         texts = [column.name for column in self.schema if column.dataType == StringType()]
         return (
-            classified.withColumn("_row", row)
+            classified.select(*keep, computed_once(_row=row))
             .select(*keep, "_row.*")
             .withColumns({name: _replace(F.col(name), _STAND_IN, _CSV_LINE_END) for name in texts})
         )
