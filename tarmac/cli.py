@@ -81,8 +81,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     result = jobs()[name](spark, **options)
     if save:
-        write_parquet(result, save)
-        result = spark.read.parquet(save)
+        result = write_parquet(result, save)
     result.show(show, truncate=60)
 
 

@@ -1,12 +1,13 @@
-"""Exact medians and quantiles of groups of any size.
+"""Medians and quantiles of groups of any size.
 
 A quantile is the value at position q * (n - 1) in ascending order, interpolated between its
-neighbours. No group is gathered to find it. There are two routes:
+neighbours. No group is gathered to find it. There are three routes:
 
 * `exact_quantiles` counts how often each value occurs and walks along those counts. It needs one
   pass and suits measures with few distinct values, such as whole minutes.
 * `continuous_quantiles` counts ranges of values and narrows down the ranges that hold the wanted
   positions. It needs two passes or a few more, and suits measures where hardly a value repeats.
+* `approximate_quantiles` merges sketches. It needs one pass for any measure, but only estimates.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -36,58 +37,36 @@ class Quantile(NamedTuple):
     q: float = 0.5
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key and value, null included, how often each of the columns holds that value.
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile]
+) -> DataFrame:
+    """Per key: its rows `n`, `n_<column>` non-null values of each column, and the quantiles.
 
-    Such counts can be added up across batches of rows, which makes exact quantiles incremental.
+    Each column skips its own nulls, and a group without values stays with null quantiles. A task
+    sees one row per distinct value of a group, however many rows the group has.
     """
-    if len(columns) == 1:
-        (name,) = columns
-        return rows.groupBy(*keys, F.col(name).alias("_value")).agg(F.count("*").alias(name))
-    stacked = rows.select(*keys, F.posexplode(F.array(*columns)).alias("_column", "_value"))
-    counts = [F.count_if(F.col("_column") == i).alias(name) for i, name in enumerate(columns)]
-    return stacked.groupBy(*keys, "_value").agg(*counts)
-
-
-def quantiles_from_counts(
-    counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile]
-) -> DataFrame:
-    """The result of `exact_quantiles`, from the output of `value_counts`."""
-    columns = _columns_of(wanted)
-    value = F.col("_value")
+    columns, value = _columns_of(wanted), F.col("_value")
     ordered = Window.partitionBy("_hash", *keys).orderBy(value)
     ranks = {}
     for name in columns:
         observed = F.when(value.isNotNull(), F.col(name)).otherwise(0)
         ranks[f"_through_{name}"] = F.sum(observed).over(_up_to_row(ordered))
         ranks[f"n_{name}"] = F.sum(observed).over(_all_rows(ordered))
+    sizes = [F.max(f"n_{name}").alias(f"n_{name}") for name in columns]
+    quantiles = [
+        _interpolate(value, F.col(f"_through_{name}"), F.col(f"n_{name}"), q).alias(result)
+        for result, (name, q) in wanted.items()
+    ]
     return (
-        counts.withColumn("_hash", key_hash(keys))
+        _value_counts(rows, keys, columns)
+        .withColumn("_hash", key_hash(keys))
         .withColumns(ranks)
         .groupBy("_hash", *keys)
-        .agg(
-            F.sum(columns[0]).alias("n"),
-            *[F.max(f"n_{name}").alias(f"n_{name}") for name in columns],
-            *[
-                _interpolate(value, F.col(f"_through_{name}"), F.col(f"n_{name}"), q).alias(result)
-                for result, (name, q) in wanted.items()
-            ],
-        )
+        .agg(F.sum(columns[0]).alias("n"), *sizes, *quantiles)
         .drop("_hash")
     )
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile]
-) -> DataFrame:
-    """Per key: its rows `n`, `n_<column>` non-null values of each column, and the quantiles.
-
-    Each column skips its own nulls, and a group without values stays with null quantiles. A task
-    sees one row per distinct value of a group, however many rows the group has.
-    """
-    return quantiles_from_counts(value_counts(rows, keys, _columns_of(wanted)), keys, wanted)
-
-
 def continuous_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -143,6 +122,16 @@ def approximate_quantiles(
     return gather(rows, keys, **counts, **estimates)
 
 
+def _value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key and `_value`, null included, how often each of the columns holds that value."""
+    if len(columns) == 1:
+        (name,) = columns
+        return rows.groupBy(*keys, F.col(name).alias("_value")).agg(F.count("*").alias(name))
+    stacked = rows.select(*keys, F.posexplode(F.array(*columns)).alias("_column", "_value"))
+    counts = [F.count_if(F.col("_column") == i).alias(name) for i, name in enumerate(columns)]
+    return stacked.groupBy(*keys, "_value").agg(*counts)
+
+
 def _first_ranges(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Ranges with their bounds, their size, and `_through`, the group's values up to their end."""
     ordered = Window.partitionBy(*keys).orderBy("_low")

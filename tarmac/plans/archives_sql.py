@@ -1,7 +1,7 @@
 """What the archives hold, stated in DuckDB SQL."""
 
 from tarmac.flights import FLIGHT_KEY
-from tarmac.plans.inputs_sql import GOOD_LINES, JUDGED_LINES, SENTINEL_RECORDS
+from tarmac.plans.inputs_sql import GOOD_LINES, CLASSIFIED_LINES, SENTINEL_RECORDS
 
 SENTINEL_ARCHIVE = f"SELECT * FROM {SENTINEL_RECORDS}"
 
@@ -13,7 +13,7 @@ SELECT file_name,
        count(*) FILTER (status = 'bad') AS n_bad,
        min(line_id) FILTER (status = 'bad') AS first_bad_line_id,
        n_bad = 0 AS accepted
-FROM {JUDGED_LINES}
+FROM {CLASSIFIED_LINES}
 GROUP BY file_name
 """
 

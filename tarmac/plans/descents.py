@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.flights import DELAY_MODEL
-from tarmac.plans.fits import flight_design, products_of_lines
-from tarmac.plans.inputs import DEFAULT_MODEL, sample_of_records, stored_coefficients
+from tarmac.plans.fits import flight_design
+from tarmac.plans.inputs import (
+    DEFAULT_MODEL,
+    raw_lines,
+    sample_of_lines,
+    sample_of_records,
+    stored_coefficients,
+)
 from tarmac.regression.descent import StopRule, coordinate_steps, descend, descend_resumably
 from tarmac.regression.effects import fit_effects
-from tarmac.regression.products import Products, design_products
+from tarmac.regression.products import design_products
 from tarmac.runtime import local_frame, scratch_path
 from tarmac.sources.folders import Folder
 
@@ -17,12 +23,6 @@ from tarmac.sources.folders import Folder
 _SCHEDULE = ("day_of_week", "unique_carrier", "origin", "dest")
 
 
-def descent_table(spark: SparkSession, products: Products, rule: StopRule) -> DataFrame:
-    """Each term's coefficient where descent from zero stops, whether or not it has converged."""
-    *_, last = descend(products, rule)
-    return last.to_frame(spark, products.names)
-
-
 def delay_regression_coordinate_descent(
     spark: SparkSession,
     source: str,
@@ -30,7 +30,13 @@ def delay_regression_coordinate_descent(
     max_sweeps: int = StopRule.max_sweeps,
 ) -> DataFrame:
     """Fit the delay model on the raw lines by coordinate descent. One scan serves all sweeps."""
-    return descent_table(spark, products_of_lines(spark, source), StopRule(tolerance, max_sweeps))
+    return descent_fit(sample_of_lines(raw_lines(spark, source)), StopRule(tolerance, max_sweeps))
+
+
+def descent_fit(sample: DataFrame, rule: StopRule = StopRule()) -> DataFrame:
+    """Each term's coefficient where descent from zero stops, whether or not it has converged."""
+    *_, last = descend(design_products(sample, DELAY_MODEL), rule)
+    return last.to_frame(sample.sparkSession, DELAY_MODEL.names)
 
 
 def descent_trace(
@@ -39,7 +45,7 @@ def descent_trace(
     tolerance: float = StopRule.tolerance,
     max_sweeps: int = StopRule.max_sweeps,
 ) -> DataFrame:
-    """Record the coefficients and their summed change after each sweep, to judge convergence."""
+    """Record the coefficients and their summed change after each sweep, to watch convergence."""
     products = design_products(sample_of_records(spark, source), DELAY_MODEL)
     rows = [
         (sweep.number, name, coef, sweep.change)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.flights import (
@@ -30,9 +30,14 @@ from tarmac.sources.folders import Folder
 from tarmac.sources.tables import read_table
 
 
+def origin_contains(airport: str) -> Column:
+    """Whether the origin field of `line` contains the text `airport`."""
+    return field_contains("line", COLUMNS.index("origin"), airport)
+
+
 def departures(lines: DataFrame, airport: str) -> DataFrame:
     """The unchanged lines whose origin contains `airport`."""
-    return lines.where(field_contains("line", COLUMNS.index("origin"), airport)).select("line")
+    return lines.where(origin_contains(airport)).select("line")
 
 
 def origin_subset_to_text(

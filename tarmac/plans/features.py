@@ -13,6 +13,7 @@ from tarmac.plans.inputs import FEATURES
 from tarmac.regression.descent import StopRule, descend_vectors
 from tarmac.regression.lasso import lasso_path
 from tarmac.regression.least_squares import residual_sum_squares, solve
+from tarmac.regression.products import MAX_DENSE_TERMS
 from tarmac.regression.vectors import (
     VectorDesign,
     shifted_vector_products,
@@ -81,10 +82,14 @@ def wide_regression_descent(
     width: int = DEFAULT_WIDTH,
     tolerance: float = StopRule.tolerance,
     max_sweeps: int = StopRule.max_sweeps,
+    block_size: int = MAX_DENSE_TERMS,
 ) -> DataFrame:
-    """Fit the delay on all predictors by coordinate descent, which suits vectors of any width."""
+    """Fit the delay on all predictors by coordinate descent, which suits vectors of any width.
+
+    Up to `block_size` terms take one scan in all; more take one scan per block and sweep.
+    """
     design, rule = _design(width), StopRule(tolerance, max_sweeps)
-    sweeps = descend_vectors(read_table(spark, source, FEATURES), design, rule)
+    sweeps = descend_vectors(read_table(spark, source, FEATURES), design, rule, block_size)
     return sweeps[-1].to_frame(spark, design.names)
 
 

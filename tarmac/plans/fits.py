@@ -13,7 +13,7 @@ from tarmac.regression.design import Design, Factor, Numeric
 from tarmac.regression.least_squares import fit_by_key, infer, nan_to_none, solve
 from tarmac.regression.newton import LossFit, fit_huber, fit_logistic
 from tarmac.regression.periods import ModelHistory, cross_validate
-from tarmac.regression.products import Products, design_products, products_with_found_levels
+from tarmac.regression.products import design_products, products_with_found_levels
 from tarmac.runtime import local_frame, scratch_path
 from tarmac.sources.tables import read_table
 
@@ -27,20 +27,16 @@ def flight_design(response: str, numeric: Sequence[str], categorical: Sequence[s
     return Design(response, slopes, tuple(Factor(name) for name in categorical))
 
 
-def products_of_lines(spark: SparkSession, source: str) -> Products:
-    """The delay model's cross-products over the screened raw lines, from one scan."""
-    return design_products(sample_of_lines(raw_lines(spark, source)), DELAY_MODEL)
+def delay_regression_least_squares(spark: SparkSession, source: str) -> DataFrame:
+    """Fit the delay model on the raw lines by least squares; refuse a fit that is not unique."""
+    return least_squares_fit(sample_of_lines(raw_lines(spark, source)))
 
 
-def least_squares_table(spark: SparkSession, products: Products) -> DataFrame:
-    """Each term's least-squares coefficient, with the sample size."""
+def least_squares_fit(sample: DataFrame) -> DataFrame:
+    """Each term's least-squares coefficient and the size of the sample, from one scan."""
+    products = design_products(sample, DELAY_MODEL)
     rows = [(name, coef, products.n) for name, coef in zip(products.names, solve(products))]
-    return local_frame(spark, rows, FIT_SCHEMA)
-
-
-def delay_regression_least_squares(spark: SparkSession, source: str) -> DataFrame:
-    """Fit the delay model on the raw lines by least squares; refuse a fit that is not unique."""
-    return least_squares_table(spark, products_of_lines(spark, source))
+    return local_frame(sample.sparkSession, rows, FIT_SCHEMA)
 
 
 def design_matrix(spark: SparkSession, source: str, design: Design = DELAY_MODEL) -> DataFrame:

@@ -2,96 +2,90 @@
 
 import logging
 from collections.abc import Callable
-from functools import cache, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.flights import DEFAULT_AIRPORT
-from tarmac.plans import summaries
-from tarmac.plans.descents import descent_table
-from tarmac.plans.extracts import departures
-from tarmac.plans.fits import least_squares_table, products_of_lines
+from tarmac.flights import (
+    DEFAULT_AIRPORT,
+    DELAY_SAMPLE,
+    DELAYS,
+    HEADER_START,
+    ROUTE_MONTH,
+    positions,
+)
+from tarmac.operators.cleaning import select_fields
+from tarmac.plans.descents import descent_fit
+from tarmac.plans.extracts import origin_contains
+from tarmac.plans.fits import least_squares_fit
 from tarmac.plans.inputs import raw_lines
-from tarmac.regression.descent import StopRule
+from tarmac.plans.summaries import delay_totals, flight_counts, median_delays
 from tarmac.runtime import run_together, scratch_path
 from tarmac.sources.folders import Folder, write_parquet
-from tarmac.sources.text import read_lines, write_lines, write_single_file
+from tarmac.sources.text import write_lines, write_single_file
 
 log = logging.getLogger(__name__)
 
+# Each result's folder, and how it is written.
+WRITERS = {
+    "origin_flight_counts": write_parquet,
+    "origin_delay_totals": write_parquet,
+    "origin_subset_to_text": write_lines,
+    "origin_subset_to_single_file": write_single_file,
+    "route_month_median_delays": write_parquet,
+    "delay_regression_least_squares": write_parquet,
+    "delay_regression_coordinate_descent": write_parquet,
+}
+
 
 def full_analysis_run(
     spark: SparkSession, source: str, output: str | None = None, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
     """Store the counts, totals, subsets, medians and both fits, each in a folder under `output`.
 
-    A folder appears only once its result is complete, so a run that is started again keeps the
-    finished results and redoes the others. Returns the number of rows that each folder holds.
+    The text is read once for all of them. A folder appears only when its result is complete, so a
+    run that is started again keeps the finished results and redoes the others. Returns the number
+    of rows that each folder holds.
     """
-    results = _Results(Folder(spark, output or scratch_path(spark, "analysis")))
-
-    def counts() -> None:
-        results.table(
-            "origin_flight_counts", lambda: summaries.origin_flight_counts(spark, source, airport)
-        )
-        results.table("origin_delay_totals", lambda: summaries.origin_delay_totals(spark, source))
-
-    def subsets() -> None:
-        subset = results.text(
-            "origin_subset_to_text", lambda: departures(raw_lines(spark, source), airport)
-        )
-        results.text("origin_subset_to_single_file", lambda: subset, write_single_file)
-
-    def medians() -> None:
-        results.table(
-            "route_month_median_delays", lambda: summaries.route_month_median_delays(spark, source)
-        )
-
-    def fits() -> None:
-        products = cache(lambda: products_of_lines(spark, source))
-        results.table(
-            "delay_regression_least_squares", lambda: least_squares_table(spark, products())
-        )
-        results.table(
-            "delay_regression_coordinate_descent",
-            lambda: descent_table(spark, products(), StopRule()),
-        )
-
-    run_together(spark, counts, subsets, medians, fits)
-    return results.sizes()
-
-
-class _Results:
-    """Named results in a folder. Each is computed only if an earlier run has not stored it."""
-
-    def __init__(self, folder: Folder):
-        self._folder = folder
-        self._stored: dict[str, DataFrame] = {}
-
-    def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        self._stored[name] = self._folder.spark.read.parquet(self._store(name, compute))
-        return self._stored[name]
-
-    def text(
-        self, name: str, compute: Callable[[], DataFrame], write: Callable = write_lines
-    ) -> DataFrame:
-        self._stored[name] = read_lines(self._folder.spark, self._store(name, compute, write))
-        return self._stored[name]
-
-    def sizes(self) -> DataFrame:
-        counts = [
-            rows.agg(F.lit(name).alias("job"), F.count("*").alias("n_rows"))
-            for name, rows in sorted(self._stored.items())
-        ]
-        return reduce(DataFrame.union, counts)
-
-    def _store(
-        self, name: str, compute: Callable[[], DataFrame], write: Callable = write_parquet
-    ) -> str:
-        result = self._folder / name
-        if result.exists():
-            log.info("keeping the finished result %s", name)
-        else:
-            write(compute(), result.path)
-        return result.path
+    folder = Folder(spark, output or scratch_path(spark, "analysis"))
+    finished = folder.names()
+    if missing := [name for name in WRITERS if name not in finished]:
+        log.info("computing %s", ", ".join(missing))
+        with folder.workspace() as workspace:
+            extract = _extract(raw_lines(spark, source), airport)
+            results = _results(write_parquet(extract, f"{workspace.path}/extract"), airport)
+
+            def store(name: str) -> None:
+                WRITERS[name](results[name](), f"{folder.path}/{name}")
+
+            run_together(spark, *[partial(store, name) for name in missing])
+    return reduce(DataFrame.union, [_size(folder, name) for name in WRITERS])
+
+
+def _extract(lines: DataFrame, airport: str) -> DataFrame:
+    """The fields that any result needs, and the whole `line` where it belongs to the subset."""
+    integers = [*DELAYS, *DELAY_SAMPLE.columns]
+    fields = select_fields(lines, positions("year", *ROUTE_MONTH, *integers), integers, ["line"])
+    return fields.withColumn("line", F.when(origin_contains(airport), F.col("line")))
+
+
+def _results(extract: DataFrame, airport: str) -> dict[str, Callable[[], DataFrame]]:
+    flights = extract.where(F.col("year") != HEADER_START)
+    subset = extract.select("line").dropna()
+    sample = DELAY_SAMPLE.apply(flights)
+    return {
+        "origin_flight_counts": lambda: flight_counts(extract, airport),
+        "origin_delay_totals": lambda: delay_totals(flights),
+        "origin_subset_to_text": lambda: subset,
+        "origin_subset_to_single_file": lambda: subset,
+        "route_month_median_delays": lambda: median_delays(flights),
+        "delay_regression_least_squares": lambda: least_squares_fit(sample),
+        "delay_regression_coordinate_descent": lambda: descent_fit(sample),
+    }
+
+
+def _size(folder: Folder, name: str) -> DataFrame:
+    file_format = "parquet" if WRITERS[name] is write_parquet else "text"
+    rows = folder.spark.read.load(f"{folder.path}/{name}", file_format)
+    return rows.agg(F.lit(name).alias("job"), F.count("*").alias("n_rows"))

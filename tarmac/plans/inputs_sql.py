@@ -40,7 +40,7 @@ SENTINEL_RECORDS = f"""(
 )"""
 
 # A line is well formed if the fields found in it, each with its comma, make up all of it.
-JUDGED_LINES = f"""(
+CLASSIFIED_LINES = f"""(
   SELECT *,
          CASE WHEN starts_with(line, 'Year,') THEN 'header'
               WHEN array_to_string(found, '') = line || ',' AND len(f) = 29 AND {_NUMBERS_FIT}
@@ -52,7 +52,7 @@ JUDGED_LINES = f"""(
   )
 )"""
 GOOD_LINES = f"""(
-  SELECT line_id, file_name, {typed_columns("NULL")} FROM {JUDGED_LINES} WHERE status = 'good'
+  SELECT line_id, file_name, {typed_columns("NULL")} FROM {CLASSIFIED_LINES} WHERE status = 'good'
 )"""
 
 _SCREEN = """

@@ -8,16 +8,9 @@ again. Without an `interval` it takes in what has arrived and returns the result
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.flights import (
-    DEFAULT_AIRPORT,
-    DELAY_MODEL,
-    DELAY_SAMPLE,
-    DELAYS,
-    QUOTED_LAYOUT,
-    ROUTE_MONTH,
-)
+from tarmac.flights import DEFAULT_AIRPORT, DELAY_MODEL, DELAY_SAMPLE, QUOTED_LAYOUT, ROUTE_MONTH
 from tarmac.functions.numbers import real_date
-from tarmac.operators.quantiles import quantiles_from_counts, value_counts
+from tarmac.operators.groups import gather
 from tarmac.plans.extracts import departures
 from tarmac.plans.fits import FIT_SCHEMA
 from tarmac.plans.inputs import (
@@ -25,9 +18,10 @@ from tarmac.plans.inputs import (
     RECORDS,
     REPORTS,
     arriving_lines,
+    line_fields,
     stored_coefficients,
 )
-from tarmac.plans.summaries import DELAY_MEDIANS, delay_totals
+from tarmac.plans.summaries import delay_totals
 from tarmac.regression.least_squares import nan_to_none, solve_all
 from tarmac.regression.products import cell_sums, products_from_cells
 from tarmac.regression.scoring import score
@@ -36,7 +30,13 @@ from tarmac.sources.ingest import TriagedTable, triage
 from tarmac.sources.tables import stream_table
 from tarmac.sources.text import read_lines
 from tarmac.streaming.job import StreamJob
-from tarmac.streaming.sinks import Ledger, RunningSums, append_files, publish_aggregate
+from tarmac.streaming.sinks import (
+    Ledger,
+    RunningSums,
+    append_files,
+    publish_aggregate,
+    publish_changes,
+)
 
 # A report counts for its flight date if it comes in within this many days from the date's start.
 REPORTING_DAYS = 3
@@ -55,8 +55,9 @@ def stream_origin_totals(
 ) -> DataFrame:
     """Keep each origin's flight count and total departure delay current as raw lines arrive."""
     job = StreamJob(spark, output or scratch_path(spark, "origin-totals"), interval)
-    totals = delay_totals(arriving_lines(spark, source, files_per_batch))
-    job.run(publish_aggregate(totals, job))
+    lines = arriving_lines(spark, source, files_per_batch)
+    totals = delay_totals(line_fields(lines, ["origin"], integers=["dep_delay"]))
+    job.run(publish_changes(totals, job, ["origin"]))
     return job.latest(totals.schema)
 
 
@@ -98,21 +99,19 @@ def stream_route_medians(
 ) -> DataFrame:
     """Keep the exact median delays per carrier, month and route current as flights arrive.
 
-    Earlier flights are remembered only by how often each delay has occurred on each route.
+    A route's state is how often each delay has occurred, which stops growing with its flights.
+    Tasks count their own flights first, and a batch updates only the routes that occur in it.
     """
     job = StreamJob(spark, output or scratch_path(spark, "route-medians"), interval)
-
-    def count_delays(flights: DataFrame) -> DataFrame:
-        return value_counts(flights, ROUTE_MONTH, DELAYS)
-
-    def medians(counts: DataFrame) -> DataFrame:
-        found = quantiles_from_counts(counts, ROUTE_MONTH, DELAY_MEDIANS)
-        return found.select(*ROUTE_MONTH, "n", *DELAY_MEDIANS)
-
-    counts = RunningSums(job, [*ROUTE_MONTH, "_value"], finish=medians)
-    flights = stream_table(spark, source, RECORDS, files_per_batch).select(*ROUTE_MONTH, *DELAYS)
-    job.run_batches(flights, lambda batch, batch_id: counts.add(count_delays(batch), batch_id))
-    return job.latest(medians(count_delays(flights)).schema)
+    medians = gather(
+        stream_table(spark, source, RECORDS, files_per_batch),
+        ROUTE_MONTH,
+        n=F.count("*"),
+        median_arr=F.median("arr_delay"),
+        median_dep=F.median("dep_delay"),
+    )
+    job.run(publish_changes(medians, job, ROUTE_MONTH))
+    return job.latest(medians.schema)
 
 
 def stream_regression(

@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.flights import COLUMNS, DEFAULT_AIRPORT, DELAYS, HEADER_START, ROUTE_MONTH
-from tarmac.functions.fields import field, first_field, label
+from tarmac.flights import DEFAULT_AIRPORT, DELAYS, HEADER_START, ROUTE_MONTH, positions
+from tarmac.functions.fields import first_field, label
+from tarmac.operators.cleaning import select_fields
 from tarmac.operators.counts import checked_count_by_key, lookup_count, total_by_key
 from tarmac.operators.quantiles import Quantile, exact_quantiles
 from tarmac.plans.inputs import LINES, line_fields, raw_lines
@@ -28,22 +29,27 @@ def origin_flight_counts(
     Headers and lines too short to name an origin are skipped. The tallies, the count of `airport`
     and a few rows are logged.
     """
-    origin = F.when(first_field("line") != HEADER_START, field("line", COLUMNS.index("origin")))
-    origins = raw_lines(spark, source).select(origin.alias("origin"))
-    counts, n_lines, n_skipped = checked_count_by_key(origins, ["origin"], F.isnull("origin"))
+    fields = select_fields(raw_lines(spark, source), positions("year", "origin"))
+    return preview(flight_counts(fields, airport))
+
+
+def flight_counts(fields: DataFrame, airport: str) -> DataFrame:
+    """The checked counts per origin, from the `year` and `origin` fields of all lines."""
+    skip = (F.col("year") == HEADER_START) | F.isnull("origin")
+    needed = fields.select("year", "origin")
+    counts, n_lines, n_skipped = checked_count_by_key(needed, ["origin"], skip)
     log.info("the counts and %d skipped lines add up to all %d lines", n_skipped, n_lines)
     log.info("%d flights left from %s", lookup_count(counts, "origin", airport), airport)
-    return preview(counts)
+    return counts
 
 
 def origin_delay_totals(spark: SparkSession, source: str) -> DataFrame:
     """Total each origin's departure delay, and count its flights and those with a known delay."""
-    return delay_totals(raw_lines(spark, source))
+    return delay_totals(line_fields(raw_lines(spark, source), ["origin"], integers=["dep_delay"]))
 
 
-def delay_totals(lines: DataFrame) -> DataFrame:
-    """The result of `origin_delay_totals` for any lines, also a stream of them."""
-    flights = line_fields(lines, text=["origin"], integers=["dep_delay"])
+def delay_totals(flights: DataFrame) -> DataFrame:
+    """The totals per origin, from the output of `line_fields`, which may be a stream."""
     return total_by_key(flights.where(F.isnotnull("origin")), ["origin"], "dep_delay")
 
 
@@ -53,10 +59,14 @@ def route_month_median_delays(spark: SparkSession, source: str) -> DataFrame:
     Each median skips the lines that lack its own delay, and is null if all do. `route_key` labels
     a group as in `Q7-8-QZX-SFO`. A few rows are logged.
     """
-    flights = line_fields(raw_lines(spark, source), text=ROUTE_MONTH, integers=DELAYS)
+    flights = line_fields(raw_lines(spark, source), ROUTE_MONTH, integers=DELAYS)
+    return preview(checkpoint(median_delays(flights)))
+
+
+def median_delays(flights: DataFrame) -> DataFrame:
+    """The medians per carrier, month and route, from the output of `line_fields`."""
     medians = exact_quantiles(flights.where(F.isnotnull("dest")), ROUTE_MONTH, DELAY_MEDIANS)
-    route_key = label(ROUTE_MONTH).alias("route_key")
-    return preview(checkpoint(medians.select(*ROUTE_MONTH, route_key, *DELAY_MEDIANS)))
+    return medians.select(*ROUTE_MONTH, label(ROUTE_MONTH).alias("route_key"), *DELAY_MEDIANS)
 
 
 def text_folder_scan(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -5,18 +5,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.flights import COLUMNS, DEFAULT_AIRPORT
-from tarmac.functions.fields import field_contains
+from tarmac.flights import DEFAULT_AIRPORT
 from tarmac.plans.archives import sentinel_records
+from tarmac.plans.extracts import origin_contains
 from tarmac.plans.inputs import RECORDS, raw_lines
-from tarmac.runtime import observe, preview, scratch_path
-from tarmac.sources.folders import read_parquet, write_parquet
+from tarmac.runtime import observe, preview, scratch_path, spread
+from tarmac.sources.folders import write_parquet
 from tarmac.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-VIEW = "records"
-
 _DEPARTURES = """
 SELECT year, month, day_of_week, crs_dep_time, dep_delay, arr_delay, dest
 FROM records
@@ -46,6 +44,12 @@ GROUP BY ALL
 """
 
 
+def query_records(records: DataFrame, statement: str, **parameters: object) -> DataFrame:
+    """Offer `records` to SQL under that name, and run a statement with `:named` parameters."""
+    records.createOrReplaceTempView("records")
+    return records.sparkSession.sql(statement, args=parameters)
+
+
 def sql_origin_subset(
     spark: SparkSession, source: str, airport: str = DEFAULT_AIRPORT, output: str | None = None
 ) -> DataFrame:
@@ -55,14 +59,10 @@ def sql_origin_subset(
     whose origin contains `airport`, and tells how many lines were invalid. All take one scan.
     """
     output = output or scratch_path(spark, "departures")
-    mentions_airport = field_contains("line", COLUMNS.index("origin"), airport)
-    lines, raw = observe(raw_lines(spark, source).select("line"), n=F.count_if(mentions_airport))
+    lines = spread(raw_lines(spark, source).select("line"))
+    lines, raw = observe(lines, n=F.count_if(origin_contains(airport)))
     records, left_out = sentinel_records(lines)
-    records.createOrReplaceTempView(VIEW)
-
-    selected = spark.sql(_DEPARTURES, args={"airport": airport})
-    write_parquet(selected, output)
-    stored = read_parquet(spark, [output], selected.schema)
+    stored = write_parquet(query_records(records, _DEPARTURES, airport=airport), output)
     log.info("%d flights left from %s; %d raw lines name it", stored.count(), airport, raw["n"])
     log.info("%d lines were invalid", left_out["n_invalid"])
     return preview(stored)
@@ -72,5 +72,4 @@ def sql_delay_by_weekday_hour(
     spark: SparkSession, source: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
     """Query the archive in SQL for one airport's delays by weekday and scheduled hour."""
-    read_table(spark, source, RECORDS).createOrReplaceTempView(VIEW)
-    return spark.sql(_WEEKDAY_HOUR_DELAYS, args={"airport": airport})
+    return query_records(read_table(spark, source, RECORDS), _WEEKDAY_HOUR_DELAYS, airport=airport)

@@ -134,7 +134,8 @@ class _WideFactor:
             F.when(is_left, right).otherwise(left).alias("other"),
             "value",
         )
-        terms = local_frame(entries.sparkSession, enumerate(narrow_labels), "term int, other string")
+        spark = entries.sparkSession
+        terms = local_frame(spark, enumerate(narrow_labels), "term int, other string")
         # A level's list grows with the number of narrow terms, not with its number of rows.
         links = F.collect_list(F.when(F.isnotnull("term"), F.struct("term", "value")))
         square = F.sum(F.when(F.isnull("term"), F.col("value")))

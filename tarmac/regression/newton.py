@@ -18,6 +18,15 @@ from tarmac.runtime import checkpoint
 
 _MAX_PASSES = 300
 
+# A logistic fit is done when no term moves the log odds by more than this; as each step squares the
+# error, the result is far closer still. If instead long steps gain next to nothing, the
+# coefficients are running off to infinity.
+_SHORT_STEP, _LONG_STEP, _NO_GAIN = 1e-5, 0.1, 1e-7
+_NO_MAXIMUM = "the likelihood has no finite maximum: the terms separate the two outcomes"
+
+# The share of a summed loss that may be lost to the error of its additions.
+_LOSS_PRECISION = 1e-12
+
 # Far residuals have no curvature, which could leave a step undefined. They get this share of the
 # weight that reweighted least squares would give them.
 _FAR_CURVATURE = 0.01
@@ -45,19 +54,11 @@ def fit_logistic(rows: DataFrame, design: Design) -> LossFit:
     is then no unique finite maximum.
     """
     patterns = checkpoint(design.patterns(rows))
-    linear = design_products(patterns, design, _squared_loss(design))
-    share = linear.matrix[0, -1] / max(linear.n, 1)
-    start = solve(linear)
-    no_maximum = "the likelihood has no finite maximum: the terms separate the two outcomes"
-    if not 0 < share < 1:
-        raise NotUniqueError(no_maximum)
-    # Newton's first step from the constant model is a rescaled linear fit.
-    start[0] -= share
-    start /= share * (1 - share)
-    start[0] += np.log(share / (1 - share))
-    sizes = np.ones(len(start))
+    linear = _linear_products(patterns, design, weight=F.lit(1.0))
+    start = _logistic_start(linear)
+    typical_values = np.ones(len(start))
     numeric = slice(1, 1 + len(design.numeric))
-    sizes[numeric] = np.sqrt(np.diag(linear.matrix)[numeric] / linear.n)
+    typical_values[numeric] = np.sqrt(np.diag(linear.matrix)[numeric] / linear.n)
 
     sign = F.col(design.response).cast("double") * 2 - 1
     margin = sign * F.col("_fitted")
@@ -66,14 +67,14 @@ def fit_logistic(rows: DataFrame, design: Design) -> LossFit:
     summands = _for_all_copies(miss / (1 + F.exp(-margin)), sign * miss, loss)
     try:
         for step in _newton_steps(patterns, design, summands, start, solve):
-            distance = np.abs(step.move * sizes).max()
-            if distance < 1e-5:
+            length = np.abs(step.move * typical_values).max()
+            if length < _SHORT_STEP:
                 return LossFit(step.coefs, linear.n, step.loss / linear.n)
-            if distance > 0.1 and step.gain < 1e-7:
+            if length > _LONG_STEP and step.gain < _NO_GAIN:
                 break
     except NotUniqueError as flat:
-        raise NotUniqueError(no_maximum) from flat
-    raise NotUniqueError(no_maximum)
+        raise NotUniqueError(_NO_MAXIMUM) from flat
+    raise NotUniqueError(_NO_MAXIMUM)
 
 
 def fit_huber(rows: DataFrame, design: Design, threshold: float) -> LossFit:
@@ -84,18 +85,35 @@ def fit_huber(rows: DataFrame, design: Design, threshold: float) -> LossFit:
     if threshold <= 0:
         raise ValueError("the threshold must be positive")
     patterns = checkpoint(design.patterns(rows))
-    linear = design_products(patterns, design, _squared_loss(design))
-    if linear.n == 0:
+    response, limit = F.col(design.response).cast("double"), F.lit(float(threshold))
+    # The start is a linear fit that damps large responses, so no outlier can drag it far away.
+    damped = _linear_products(patterns, design, limit / F.greatest(F.abs(response), limit))
+    n = int(damped.sums[-1, -1])
+    if n == 0:
         return LossFit(np.zeros(len(design.terms)), 0, None)
 
-    residual = F.col(design.response) - F.col("_fitted")
-    size, limit = F.abs(residual), F.lit(float(threshold))
+    residual = response - F.col("_fitted")
+    size = F.abs(residual)
     capped = F.least(size, limit)
     curvature = F.when(size <= limit, 1.0).otherwise(_FAR_CURVATURE * limit / size)
     summands = _for_all_copies(curvature, F.signum(residual) * capped, capped * (size - capped / 2))
-    steps = _newton_steps(patterns, design, summands, _shortest_solution(linear), _shortest_solution)
-    last = next(step for step in steps if step.gain <= 1e-12 * max(step.loss, threshold**2))
-    return LossFit(last.coefs, linear.n, max(last.loss, 0.0) / linear.n)
+    start = _shortest_solution(damped)
+    for step in _newton_steps(patterns, design, summands, start, _shortest_solution):
+        if step.gain <= _LOSS_PRECISION * max(step.loss, threshold**2):
+            break
+    return LossFit(step.coefs, n, max(step.loss, 0.0) / n)
+
+
+def _logistic_start(linear: Products) -> np.ndarray:
+    """Newton's first step from the model without predictors, which is a rescaled linear fit."""
+    coefs = solve(linear)
+    share = linear.matrix[0, -1] / linear.n
+    if not 0 < share < 1:
+        raise NotUniqueError(_NO_MAXIMUM)
+    coefs[0] -= share
+    coefs /= share * (1 - share)
+    coefs[0] += np.log(share / (1 - share))
+    return coefs
 
 
 def _for_all_copies(curvature: Column, pull: Column, loss: Column) -> Summands:
@@ -103,9 +121,10 @@ def _for_all_copies(curvature: Column, pull: Column, loss: Column) -> Summands:
     return Summands(copies * curvature, copies * pull, copies * loss)
 
 
-def _squared_loss(design: Design) -> Summands:
+def _linear_products(patterns: DataFrame, design: Design, weight: Column) -> Products:
+    """The sums for a weighted least-squares fit, with the number of rows in place of y'y."""
     response = F.col(design.response).cast("double")
-    return _for_all_copies(F.lit(1.0), response, response * response)
+    return design_products(patterns, design, _for_all_copies(weight, weight * response, F.lit(1)))
 
 
 def _shortest_solution(products: Products) -> np.ndarray:
@@ -126,7 +145,7 @@ def _newton_steps(
         scored = patterns.withColumn("_fitted", design.predict(coefs + move))
         expansion = design_products(scored, design, summands)
         loss = float(expansion.matrix[-1, -1])
-        if loss * (1 - 1e-12) > best - 0.1 * slope:
+        if loss * (1 - _LOSS_PRECISION) > best - 0.1 * slope:
             move, slope = move / 2, slope / 2
             continue
         coefs, best, move = coefs + move, loss, solver(expansion)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.arrays import sum_arrays
 from tarmac.regression.design import Design
-from tarmac.runtime import TooLargeError, checkpoint, collect_bounded, local_frame
+from tarmac.runtime import TooLargeError, checkpoint, collect_bounded
 
 # A dense matrix for this many terms takes 128 MB.
 MAX_DENSE_TERMS = 4096

@@ -48,7 +48,7 @@ def compare_models(rows: DataFrame, design: Design, models: DataFrame, name: str
     """Per model, as told apart by the text column `name`: `n`, `bias`, `mae` and `rmse`.
 
     A model's coefficients become constants of a plain aggregation, so nothing is joined or
-    shuffled. One scan judges up to `_MODELS_PER_SCAN` models.
+    shuffled. One scan serves up to `_MODELS_PER_SCAN` models.
     """
     terms = [F.sum(F.when(F.col("term") == term, F.col("coef"))) for term in design.names]
     catalog = models.groupBy(name).agg(F.array(*terms).alias("coefs"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tarmac.functions.columns import computed_once
-from tarmac.functions.fields import MISSING
+from tarmac.functions.fields import MISSING, fields
 
 HEADER, GOOD, BAD = "header", "good", "bad"
 
@@ -23,16 +23,11 @@ _NUMBERS = {
     "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?",
 }
 
-# The parser drops the character that escapes its escape, so that is one which no line holds.
-_CSV_OPTIONS = {
-    "nullValue": MISSING,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": "\n",
-    "mode": "FAILFAST",
-}
+# No line holds a line feed, so naming one as the quote or the escape switches that feature off.
+_PLAIN_CSV = {"nullValue": MISSING, "quote": "\n", "escape": "\n", "mode": "FAILFAST"}
+_QUOTED_CSV = {**_PLAIN_CSV, "quote": '"', "emptyValue": MISSING}
 
-# `from_csv` takes this character for the end of a line, so while it parses, a carriage return,
-# which no line holds, stands in for it.
+# `from_csv` takes this character for the end of a line, so a carriage return stands in for it.
 _CSV_LINE_END, _STAND_IN = "\uffff", "\r"
 
 
@@ -67,24 +62,25 @@ class Layout:
 
     def typed(self, classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns and the typed columns, which are null unless `status` is good."""
-        line = _replace(F.col("line"), _CSV_LINE_END, _STAND_IN)
-        good = F.when(F.col("status") == GOOD, line if self.quoting else _protected(line))
-        options = {**_CSV_OPTIONS, "emptyValue": MISSING if self.quoting else ""}
-        row = F.from_csv(good, self.schema.toDDL(), options)
-        texts = [column.name for column in self.schema if column.dataType == StringType()]
-        return (
-            classified.select(*keep, computed_once(_row=row))
-            .select(*keep, "_row.*")
-            .withColumns({name: _replace(F.col(name), _STAND_IN, _CSV_LINE_END) for name in texts})
-        )
+        line = F.when(F.col("status") == GOOD, F.col("line"))
+        options = _QUOTED_CSV if self.quoting else _PLAIN_CSV
+        row = F.from_csv(_replace(line, _CSV_LINE_END, _STAND_IN), self.schema.toDDL(), options)
+        places = {c.name: i for i, c in enumerate(self.schema) if c.dataType == StringType()}
+        if self.quoting:
+            texts = [_replace(F.col(name), _STAND_IN, _CSV_LINE_END) for name in places]
+        else:
+            # Cut from the line, empty text stays empty, and a filter on text runs before parsing.
+            texts = [F.nullif(text, F.lit(MISSING)) for text in fields(line, [*places.values()])]
+        parsed = classified.select("*", computed_once(_row=row)).select("*", "_row.*")
+        return parsed.withColumns(dict(zip(places, texts))).select(*keep, *self.schema.names)
 
     def parse(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """One typed row for each good line."""
         return self.typed(self.classify(lines).where(F.col("status") == GOOD), keep)
 
     def _pattern(self, quotes: bool) -> str:
-        fields = [self._field_pattern(c.dataType.simpleString(), quotes) for c in self.schema]
-        return rf"\A{','.join(fields)}\z"
+        parts = [self._field_pattern(c.dataType.simpleString(), quotes) for c in self.schema]
+        return rf"\A{','.join(parts)}\z"
 
     def _field_pattern(self, kind: str, quotes: bool) -> str:
         if kind == "string":
@@ -95,12 +91,5 @@ class Layout:
         return f'(?:"{number}"|{number})' if quotes else number
 
 
-def _protected(line: Column) -> Column:
-    """The line with all fields quoted, if it has quotes or empty text that must stay as they are."""
-    quoted = F.concat(F.lit('"'), _replace(_replace(line, '"', '""'), ",", '","'), F.lit('"'))
-    has_empty_field = F.concat(F.lit(","), line, F.lit(",")).contains(",,")
-    return F.when(line.contains('"') | has_empty_field, quoted).otherwise(line)
-
-
 def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))

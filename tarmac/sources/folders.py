@@ -146,10 +146,11 @@ def read_parquet(spark: SparkSession, paths: list[str], schema: StructType | str
     return spark.read.schema(schema).parquet(*paths)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Publish rows as a new Parquet folder."""
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Publish rows as a new Parquet folder, and return them as they are stored there."""
     with Folder(rows.sparkSession, path).publishing() as draft:
         rows.write.parquet(draft, partitionBy=partition_by)
+    return read_parquet(rows.sparkSession, [path], rows.schema)
 
 
 def write_schema(folder: Folder, schema: StructType) -> None:

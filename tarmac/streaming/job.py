@@ -45,6 +45,5 @@ class StreamJob:
         return Versions(Folder(self.spark, self.output), keep=SNAPSHOTS_KEPT)
 
     def latest(self, schema: StructType | str) -> DataFrame:
-        """The `result` of the newest snapshot, which has no rows before the first one."""
-        newest = [f"{path}/result" for path in self.snapshots().paths()[-1:]]
-        return read_parquet(self.spark, newest, schema)
+        """The newest snapshot, which has no rows before the first one is published."""
+        return read_parquet(self.spark, self.snapshots().paths()[-1:], schema)

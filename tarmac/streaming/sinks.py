@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tarmac.operators.groups import first_per_group
 from tarmac.sources.folders import Folder, Versions, read_parquet
 from tarmac.streaming.job import StreamJob
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def append_files(
     stream: DataFrame, job: StreamJob, file_format: str, partition_by: Sequence[str] = ()
@@ -26,48 +25,54 @@ def append_files(
 
 
 def publish_aggregate(
-    aggregate: DataFrame, job: StreamJob, finish: Transform = lambda state: state
+    aggregate: DataFrame, job: StreamJob, finish: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
-    """After each batch, publish `finish` of a streaming aggregate that has few groups."""
+    """After each batch, publish `finish` of a whole streaming aggregate that has few groups."""
     snapshots = job.snapshots()
 
-    def publish(state: DataFrame, _batch_id: int) -> None:
+    def publish(groups: DataFrame, _batch_id: int) -> None:
         with snapshots.publishing() as draft:
-            finish(state).write.parquet(f"{draft}/result")
+            finish(groups).write.parquet(draft)
 
     return aggregate.writeStream.outputMode("complete").foreachBatch(publish)
 
 
-class RunningSums:
-    """Sums per key over all batches so far, kept as one Parquet snapshot per batch.
+def publish_changes(aggregate: DataFrame, job: StreamJob, keys: Sequence[str]) -> DataStreamWriter:
+    """After each batch, publish the groups that it changed together with those that it did not.
 
-    This is for sums with too many keys for the memory of a state store. A snapshot holds the sums
-    as its `result`, or beside a result that `finish` derives from them.
+    Only the state of the changed groups is read; the others are copied from the last snapshot.
     """
+    snapshots = job.snapshots()
+
+    def publish(groups: DataFrame, _batch_id: int) -> None:
+        if snapshots.numbers():
+            earlier = job.latest(groups.schema).withColumn("_age", F.lit(1))
+            both = earlier.union(groups.withColumn("_age", F.lit(0)))
+            groups = first_per_group(both, keys, ["_age"], 1).drop("_age", "place")
+        with snapshots.publishing() as draft:
+            groups.write.parquet(draft)
 
-    def __init__(self, job: StreamJob, keys: Sequence[str], finish: Transform | None = None):
-        self._spark = job.spark
+    return aggregate.writeStream.outputMode("update").foreachBatch(publish)
+
+
+class RunningSums:
+    """Sums per key over all batches so far, for rows that are known only inside `foreachBatch`."""
+
+    def __init__(self, job: StreamJob, keys: Sequence[str]):
+        self._job = job
         self._snapshots = job.snapshots()
         self._keys = list(keys)
-        self._finish = finish
-        self._part = "sums" if finish else "result"
 
     def add(self, sums: DataFrame, batch_id: int) -> None:
-        """Add a batch's sums, unless this batch has been added before."""
+        """Publish the sums with those of a batch added, unless it has been added before."""
         done = self._snapshots.numbers()
         if done and done[-1] >= batch_id:
             return
         if done:
             measures = [F.sum(name).alias(name) for name in sums.columns if name not in self._keys]
-            earlier = self._read(self._snapshots.path(done[-1]), sums.schema)
-            sums = earlier.unionByName(sums).groupBy(*self._keys).agg(*measures)
+            sums = self._job.latest(sums.schema).union(sums).groupBy(*self._keys).agg(*measures)
         with self._snapshots.publishing(batch_id) as draft:
-            sums.write.parquet(f"{draft}/{self._part}")
-            if self._finish:
-                self._finish(self._read(draft, sums.schema)).write.parquet(f"{draft}/result")
-
-    def _read(self, snapshot: str, schema: StructType) -> DataFrame:
-        return read_parquet(self._spark, [f"{snapshot}/{self._part}"], schema)
+            sums.write.parquet(draft)
 
 
 class Ledger:

@@ -15,7 +15,9 @@ from tarmac.flights import COLUMNS, TEXT_COLUMNS
 _FLIGHT = [(name, pa.string() if name in TEXT_COLUMNS else pa.int32()) for name in COLUMNS]
 SCHEMAS = {
     "flight_records": pa.schema(_FLIGHT),
-    "flight_reports": pa.schema([("report_id", "int64"), ("received_at", "timestamp[us]"), *_FLIGHT]),
+    "flight_reports": pa.schema(
+        [("report_id", "int64"), ("received_at", "timestamp[us]"), *_FLIGHT]
+    ),
     "flight_lines": pa.schema([("line_id", "int64"), ("file_name", "string"), ("line", "string")]),
     "delay_features": pa.schema(
         [("obs_id", "int64"), ("features", pa.list_(pa.float64())), ("arr_delay", "double")]
@@ -210,7 +212,8 @@ def _odd_features(draw: random.Random) -> list[dict]:
     numbers = np.random.default_rng(draw.randrange(100))
     measures = numbers.normal(size=(400, 24)) + numbers.normal(size=(400, 1))
     vectors = np.c_[measures * np.logspace(-2, 3, 24) + 50, numbers.random((400, 24)) < 0.3]
-    delays = 9 * measures[:, 3] - 4 * measures[:, 20] + 6 * vectors[:, 30] + numbers.normal(size=400)
+    delays = 9 * measures[:, 3] - 4 * measures[:, 20] + 6 * vectors[:, 30]
+    delays += numbers.normal(size=400)
     rows = list(zip(vectors.tolist(), delays.tolist()))
     first = rows[0][0]
     rows += [rows[0]] * 200

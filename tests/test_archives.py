@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.flights import FLIGHT_KEY, QUOTED_LAYOUT
 from tarmac.plans import archives, archives_sql, views
-from tarmac.plans.inputs_sql import JUDGED_LINES
+from tarmac.plans.inputs_sql import CLASSIFIED_LINES
 from tarmac.sources.ingest import FileArchive, MalformedLineError, TriagedTable
 from tarmac.sources.revised_archive import RevisedArchive
 from tarmac.sources.split_archive import SplitArchive
@@ -18,7 +18,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_s
 from tests.interrupting import stopped_before_publishing
 from tests.made_up import HEADER, flight, line, numbered, report
 
-BAD_LINES = f"SELECT line_id, file_name, line FROM {JUDGED_LINES} WHERE status = 'bad'"
+BAD_LINES = f"SELECT line_id, file_name, line FROM {CLASSIFIED_LINES} WHERE status = 'bad'"
 FILES = {
     "clean.csv": [HEADER, line(arr_delay=3), line(arr_delay=3)],
     "dirty.csv": [HEADER, line(origin="XSFO", arr_delay=None), "cut,short", line(month="x")],
@@ -35,7 +35,7 @@ def three_files(tmp_path) -> str:
     return made_up.write_tables(tmp_path / "source", flight_lines=numbered(FILES))
 
 
-def test_sentinel_archive_reports_what_it_left_out_and_reopens(spark, three_files, tmp_path, caplog):
+def test_archive_reports_what_it_left_out_and_reopens(spark, three_files, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "tarmac"):
         written = archives.text_to_parquet_archive(spark, three_files, str(tmp_path / "out"))
     assert caplog.messages == ["2 invalid lines and 3 headers"]
@@ -45,7 +45,8 @@ def test_sentinel_archive_reports_what_it_left_out_and_reopens(spark, three_file
 def test_typed_lines_stay_open_to_sql_and_the_airport_is_only_a_value(spark, three_files, caplog):
     with caplog.at_level(logging.INFO, "tarmac"):
         views.sql_origin_subset(spark, three_files)
-    assert caplog.messages[:2] == ["2 flights left from SFO; 4 raw lines name it", "2 lines were invalid"]
+    assert caplog.messages[0] == "2 flights left from SFO; 4 raw lines name it"
+    assert caplog.messages[1] == "2 lines were invalid"
     assert spark.sql("SELECT sum(arr_delay) FROM records").first()[0] == 3 + 3 - 9999
     assert views.sql_origin_subset(spark, three_files, "' OR '' = '").count() == 0
 
@@ -82,7 +83,8 @@ def test_each_delivered_file_is_loaded_once_whatever_stops(spark, odd_tables, tm
     assert archive.append(lines).count() == 0
 
     assert earlier.items() <= stored_files(tmp_path).items()
-    assert_matches_sql(archives.archive_contents(archive), odd_tables, archives_sql.ARCHIVE_CONTENTS)
+    contents = archives.archive_contents(archive)
+    assert_matches_sql(contents, odd_tables, archives_sql.ARCHIVE_CONTENTS)
     assert_matches_sql(archive.files(), odd_tables, archives_sql.FILE_VALIDATION)
     assert_matches_sql(archive.quarantine(), odd_tables, BAD_LINES)
 
@@ -101,7 +103,8 @@ def test_a_file_that_comes_again_is_not_even_opened(spark, tmp_path):
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 1, 0)])
 def test_reports_may_come_in_any_order_and_again(spark, odd_tables, tmp_path, order):
-    records, reports = (made_up.read_rows(odd_tables, f"flight_{x}") for x in ("records", "reports"))
+    records = made_up.read_rows(odd_tables, "flight_records")
+    reports = made_up.read_rows(odd_tables, "flight_reports")
     for step, part in enumerate(order):
         source = made_up.write_tables(
             tmp_path / str(step), flight_records=records, flight_reports=reports[part::3]

@@ -25,8 +25,8 @@ VERDICTS = {
 
 def test_screen_gives_the_first_reason_and_passes_only_what_it_keeps(spark):
     rows = local_frame(spark, VERDICTS, "day_of_week int, distance int, arr_delay int")
-    judged = rows_of(rows.select(DELAY_SAMPLE.verdict(), DELAY_SAMPLE.passes()))
-    assert judged == [(verdict, verdict == "kept") for verdict in VERDICTS.values()]
+    found = rows_of(rows.select(DELAY_SAMPLE.verdict(), DELAY_SAMPLE.passes()))
+    assert found == [(verdict, verdict == "kept") for verdict in VERDICTS.values()]
 
 
 def test_sample_of_lines_follows_another_screen(spark, tmp_path):

@@ -66,4 +66,4 @@ def test_parameters_become_options(arguments, expected):
 def test_help_lists_the_jobs_and_none_of_their_helpers():
     listed = cli.build_parser().format_help()
     assert "route_month_median_delays" in listed and "stream_score_reports" in listed
-    assert not {"delay_totals", "products_of_lines", "raw_lines"} & cli.jobs().keys()
+    assert not {"delay_totals", "descent_fit", "raw_lines"} & cli.jobs().keys()

@@ -6,7 +6,6 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
-from pyspark.sql import functions as F
 
 from tarmac.operators import custom
 from tarmac.plans import user_functions
@@ -45,7 +44,8 @@ def test_batch_function_yields_any_number_of_rows(rows):
         large = batch.filter(pc.greater(batch["value"], 20))
         yield from [pa.record_batch({"spare": large["key"], "value": large["value"]})] * 2
 
-    assert_same_rows(custom.map_batches(rows, twice_if_large, "value long"), [(35,), (2**62 + 1,)] * 2)
+    found = custom.map_batches(rows, twice_if_large, "value long")
+    assert_same_rows(found, [(35,), (2**62 + 1,)] * 2)
 
 
 @pytest.mark.parametrize("count_copies", [False, True])
@@ -61,7 +61,7 @@ def test_reduce_of_no_values_has_no_row(rows):
 
 
 def test_reduce_merges_vectors_of_a_dominant_key(spark):
-    vectors = spark.range(100_003, numPartitions=6).select(F.array(F.lit(1), F.col("id") % 2).alias("v"))
+    vectors = spark.range(100_003, numPartitions=6).selectExpr("array(1, id % 2) AS v")
     total = custom.reduce_by_key(vectors, [], "v", lambda a, b: [*map(sum, zip(a, b))], True)
     assert rows_of(total) == [([100_003, 50_001],)]
 
@@ -88,5 +88,7 @@ def test_jobs_take_other_functions(spark, tmp_path):
     as_text = user_functions.user_row_function(spark, source, str, "string")
     assert {row.dep_minute for row in as_text.collect()} == {"735", "None"}
     assert user_functions.user_row_predicate(spark, source, lambda *date: date[3] < 6).count() == 1
-    widest = user_functions.user_group_function(spark, source, lambda v: (max(v) - min(v),), "span int")
-    assert widest.first().span == 6
+    spans = user_functions.user_group_function(
+        spark, source, lambda delays: (max(delays) - min(delays),), "span int"
+    )
+    assert spans.first().span == 6

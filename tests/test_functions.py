@@ -1,4 +1,4 @@
-"""Column expressions, compared with plain Python on generated text and numbers."""
+"""Column\u2028expressions, compared with plain Python on generated text and numbers."""
 
 import datetime
 import itertools
@@ -21,7 +21,7 @@ from tests.made_up import ODD_NUMBER_TEXT
 LINES = [
     "".join(pieces)
     for length in range(6)
-    for pieces in itertools.product([",", "NA", "é", " ", " "], repeat=length)
+    for pieces in itertools.product([",", "NA", "é", " ", "\u2028"], repeat=length)
 ]
 
 

@@ -86,4 +86,5 @@ def test_upsert_replaces_adds_and_ignores_what_is_stale(spark):
     found = upsert(
         local_frame(spark, rows, schema), local_frame(spark, updates, schema), ["key"], ["version"]
     )
-    assert sorted(row.value for row in found.collect()) == ["added", "kept", "kept", "newer", "second"]
+    values = sorted(row.value for row in found.collect())
+    assert values == ["added", "kept", "kept", "newer", "second"]

@@ -27,7 +27,7 @@ def effects_by_brute_force(source: str, factors: list[str], **rule) -> list[tupl
 
 def test_squared_error_never_rises_from_sweep_to_sweep(spark, odd_tables):
     x, y = brute_force.delay_matrix(brute_force.sample(odd_tables))
-    trace = np.reshape([row.coef for row in descents.descent_trace(spark, odd_tables).collect()], (-1, 8))
+    trace = np.reshape(rows_of(descents.descent_trace(spark, odd_tables).select("coef")), (-1, 8))
     assert len(trace) == 11
     assert (np.diff(((y - trace @ x.T) ** 2).sum(axis=1)) <= 0).all()
     assert trace[-1] == pytest.approx(brute_force.descent(x.T, y)[0])

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -51,7 +52,7 @@ def awkward_groups() -> dict:
     return {
         "normal": numbers.normal(size=20_001).tolist(),
         "narrow": (1e9 + numbers.random(5000) * 1e-3).tolist(),
-        "every scale": (numbers.normal(size=3000) * 10.0 ** numbers.integers(-300, 300, 3000)).tolist(),
+        "every scale": (numbers.normal(size=3000) * np.logspace(-300, 300, 3000)).tolist(),
         "one hot value": [*[2.5] * 4000, *numbers.normal(2.5, 1e-9, 4000).tolist()],
         "two values": [0.0, 1.0] * 500,
         "zeros": [0.0, -0.0, 5e-324, -5e-324],
@@ -132,7 +133,7 @@ def test_approximate_feature_quantiles(spark, tables):
             entries[position] += finite([entry])
     found = sorted(rows_of(features.approx_feature_quantiles(spark, tables)))
     positions = [position for position in sorted(entries) if entries[position]]
-    assert [row[:2] for row in found] == [(p, pct) for p in positions for pct in (1, 25, 50, 75, 99)]
+    assert [row[:2] for row in found] == list(product(positions, (1, 25, 50, 75, 99)))
     assert found == sorted(found, key=lambda row: (row[0], row[3]))
     for position, pct, n, estimate in found:
         assert n == len(entries[position])

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tarmac.flights import QUOTED_LAYOUT
+from tarmac.flights import DELAYS, QUOTED_LAYOUT
 from tarmac.plans import (
     archives,
     audits,
@@ -94,7 +94,7 @@ def test_several_percentiles_share_one_sketch(spark, odd_tables):
 def test_airport_and_columns_of_a_statement_reach_the_scan(spark, odd_tables):
     result = views.sql_delay_by_weekday_hour(spark, odd_tables, "QZX")
     assert "EqualTo(origin,QZX)" in plan_of(result)
-    assert columns_read(result) == {"origin", "day_of_week", "crs_dep_time", "arr_delay", "dep_delay"}
+    assert columns_read(result) == {"origin", "day_of_week", "crs_dep_time", *DELAYS}
 
 
 def test_screen_and_columns_of_a_model_reach_the_scan(spark, odd_tables):

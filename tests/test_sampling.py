@@ -24,7 +24,8 @@ def assert_independent_and_uniform(first: np.ndarray, second: np.ndarray) -> Non
 def test_draws_are_uniform_and_unrelated_between_columns_rows_and_seeds(spark, tables):
     ids, u1, u2 = np.array(sorted(rows_of(samples.seeded_draws(spark, tables)))).T
     _, other = np.array(sorted(rows_of(samples.seeded_draws(spark, tables, seed=1, n_draws=1)))).T
-    assert ids.tolist() == sorted(row["line_id"] for row in made_up.read_rows(tables, "flight_lines"))
+    lines = made_up.read_rows(tables, "flight_lines")
+    assert ids.tolist() == sorted(row["line_id"] for row in lines)
     assert 0 <= min(*u1, *u2) and max(*u1, *u2) < 1
     for pair in [(u1, u2), (u1[1:], u1[:-1]), (u1, other), (u2, other)]:
         assert_independent_and_uniform(*pair)

@@ -97,7 +97,7 @@ def test_named_files_hold_their_lines_in_order_and_can_be_read_in_splits(spark,
 
 @pytest.mark.parametrize("compression", [None, "bzip2", "gzip"])
 def test_lines_come_back_as_they_were_written(spark, tmp_path, compression):
-    lines = [(text,) for text in ("﻿marked", *made_up.ODD_TEXT)]
+    lines = [(text,) for text in ("\ufeffmarked", *made_up.ODD_TEXT)]
     folder = str(tmp_path / "out")
     write_lines(local_frame(spark, lines, "line string"), folder, compression)
     assert_same_rows(read_lines(spark, folder).select("line"), lines)
@@ -111,7 +111,7 @@ def test_a_subset_never_overwrites_a_folder(spark, odd_tables, tmp_path):
 
 
 @pytest.mark.parametrize("airport", ["XLM", "nowhere"])
-def test_single_file_holds_the_whole_subset_even_if_it_is_empty(spark, odd_tables, tmp_path, airport):
+def test_single_file_holds_the_subset_even_if_it_is_empty(spark, odd_tables, tmp_path, airport):
     extracts.origin_subset_to_single_file(spark, odd_tables, airport, str(tmp_path / "out"))
     [only] = data_files(tmp_path / "out")
     lines = [row["line"] for row in made_up.read_rows(odd_tables, "flight_lines")]
