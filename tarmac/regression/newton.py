@@ -16,20 +16,25 @@ from tarmac.regression.least_squares import NotUniqueError, solve, unit_diagonal
 from tarmac.regression.products import Products, Summands, design_products
 from tarmac.runtime import checkpoint
 
-_MAX_PASSES = 300
+_MAX_STEPS = 100
+_MAX_TRIES = 30
 
 # A logistic fit is done when no term moves the log odds by more than this; as each step squares the
 # error, the result is far closer still. If instead long steps gain next to nothing, the
 # coefficients are running off to infinity.
-_SHORT_STEP, _LONG_STEP, _NO_GAIN = 1e-5, 0.1, 1e-7
+_SHORT_STEP, _LONG_STEP, _NO_GAIN = 1e-5, 0.1, 1e-12
 _NO_MAXIMUM = "the likelihood has no finite maximum: the terms separate the two outcomes"
 
+# A robust fit is done when a step gains less per row than this share of the squared threshold. The
+# loss itself would be no yardstick, since a single outlier can make it as large as it likes.
+_SMALL_GAIN = 1e-13
+
 # The share of a summed loss that may be lost to the error of its additions.
 _LOSS_PRECISION = 1e-12
 
 # Far residuals have no curvature, which could leave a step undefined. They get this share of the
 # weight that reweighted least squares would give them.
-_FAR_CURVATURE = 0.01
+_FAR_CURVATURE = 0.001
 
 
 class LossFit(NamedTuple):
@@ -47,6 +52,14 @@ class _Step(NamedTuple):
     gain: float
 
 
+class _Probe(NamedTuple):
+    """The loss and its slope at some multiple of a step."""
+
+    length: float
+    loss: float
+    slope: float
+
+
 def fit_logistic(rows: DataFrame, design: Design) -> LossFit:
     """Maximise the likelihood of a 0/1 or boolean response, with no penalty.
 
@@ -99,7 +112,7 @@ def fit_huber(rows: DataFrame, design: Design, threshold: float) -> LossFit:
     summands = _for_all_copies(curvature, F.signum(residual) * capped, capped * (size - capped / 2))
     start = _shortest_solution(damped)
     for step in _newton_steps(patterns, design, summands, start, _shortest_solution):
-        if step.gain <= _LOSS_PRECISION * max(step.loss, threshold**2):
+        if step.gain <= _SMALL_GAIN * n * threshold**2:
             break
     return LossFit(step.coefs, n, max(step.loss, 0.0) / n)
 
@@ -139,16 +152,44 @@ def _newton_steps(
     coefs: np.ndarray,
     solver: Callable[[Products], np.ndarray],
 ) -> Iterator[_Step]:
-    """Propose steps for as long as the caller asks; one that does not pay is cut in half."""
-    move, best, slope = np.zeros_like(coefs), np.inf, 0.0
-    for _ in range(_MAX_PASSES):
-        scored = patterns.withColumn("_fitted", design.predict(coefs + move))
-        expansion = design_products(scored, design, summands)
-        loss = float(expansion.matrix[-1, -1])
-        if loss * (1 - _LOSS_PRECISION) > best - 0.1 * slope:
-            move, slope = move / 2, slope / 2
-            continue
-        coefs, best, move = coefs + move, loss, solver(expansion)
-        slope = float(expansion.matrix[:-1, -1] @ move)
-        yield _Step(move, coefs + move, loss - slope / 2, slope / 2)
-    raise RuntimeError(f"the fit did not converge in {_MAX_PASSES} passes")
+    """Propose steps for as long as the caller asks."""
+
+    def expand(at: np.ndarray) -> Products:
+        return design_products(patterns.withColumn("_fitted", design.predict(at)), design, summands)
+
+    expansion = expand(coefs)
+    for _ in range(_MAX_STEPS):
+        move = solver(expansion)
+        here = _probe(0.0, expansion, move)
+        yield _Step(move, coefs + move, here.loss + here.slope / 2, -here.slope / 2)
+        coefs, expansion = _search_line(expand, coefs, move, here)
+    raise RuntimeError(f"the fit did not converge in {_MAX_STEPS} steps")
+
+
+def _probe(length: float, expansion: Products, move: np.ndarray) -> _Probe:
+    return _Probe(length, float(expansion.matrix[-1, -1]), -float(expansion.matrix[:-1, -1] @ move))
+
+
+def _search_line(
+    expand: Callable[[np.ndarray], Products], coefs: np.ndarray, move: np.ndarray, start: _Probe
+) -> tuple[np.ndarray, Products]:
+    """Go along `move` to where the loss has levelled off. Usually that is the whole step.
+
+    After a step that goes too far, the next try is where the tangents on both sides of the minimum
+    meet. That also finds the sharp bend which a single far-out row can cause.
+    """
+    length, short, long = 1.0, start, None
+    for _ in range(_MAX_TRIES):
+        tried = coefs + length * move
+        expansion = expand(tried)
+        here = _probe(length, expansion, move)
+        if abs(here.slope) <= -start.slope / 2 and here.loss * (1 - _LOSS_PRECISION) <= start.loss:
+            break
+        short, long = (here, long) if here.slope < 0 else (short, here)
+        if long is None:
+            length *= 8
+        else:
+            span = long.length - short.length
+            share = ((short.loss - long.loss) / span + long.slope) / (long.slope - short.slope)
+            length = short.length + span * np.clip(share, 0.01, 0.99)
+    return tried, expansion

@@ -132,15 +132,26 @@ def test_lasso_takes_constant_equal_and_nearly_equal_predictors(spark, tmp_path,
     assert_lasso_is_optimal(path, *brute_force.feature_matrix(source, width=7))
 
 
-def test_logistic_fit_has_no_gradient_left(spark, tables):
-    x, delays = brute_force.delay_matrix(brute_force.complete_flights(tables))
-    fit = fits.late_arrival_logistic(spark, tables).collect()
+def assert_logistic_is_optimal(fit: list, records: list[dict]) -> None:
+    x, delays = brute_force.delay_matrix(records)
     late, chance = delays >= 15, 1 / (1 + np.exp(-x @ [row.coef for row in fit]))
     assert x.T @ (late - chance) / len(x) == pytest.approx(np.zeros(8), abs=1e-10)
     log_loss = -np.log(np.where(late, chance, 1 - chance)).mean()
     assert fit[0][2:] == pytest.approx((len(x), log_loss), rel=1e-12)
 
 
+def test_logistic_fit_has_no_gradient_left(spark, tables):
+    fit = fits.late_arrival_logistic(spark, tables).collect()
+    assert_logistic_is_optimal(fit, brute_force.complete_flights(tables))
+
+
+def test_one_absurd_distance_is_not_taken_for_separation(spark, tmp_path):
+    late = [{**record, "arr_delay": 20} for record in exact_flights() if record["distance"] > 500]
+    records = [*exact_flights(), *late, flight(distance=2**31 - 1, arr_delay=20)]
+    source = made_up.write_tables(tmp_path, flight_records=records)
+    assert_logistic_is_optimal(fits.late_arrival_logistic(spark, source).collect(), records)
+
+
 @pytest.mark.parametrize(
     "is_late",
     [
@@ -177,8 +188,9 @@ def test_robust_fit_has_no_gradient_left(spark, tables):
         [*exact_flights(), flight(arr_delay=1400), flight(day_of_week=5, arr_delay=-1400)],
         [flight(arr_delay=delay) for delay in (-1400, 0, 900, 1400)],
         [flight(day_of_week=3, arr_delay=7)],
+        [*exact_flights(), flight(distance=2**31 - 1, arr_delay=900), flight(distance=-(2**31))],
     ],
-    ids=["two outliers", "only outliers", "one flight"],
+    ids=["two outliers", "only outliers", "one flight", "absurd distances"],
 )
 def test_robust_fit_of_few_flights(spark, tmp_path, records):
     source = made_up.write_tables(tmp_path, flight_records=records)
