@@ -173,7 +173,7 @@ def assert_huber_is_optimal(fit: list, records: list[dict]) -> None:
     residuals = brute_force.column(records, "arr_delay") - x @ [row.coef for row in fit]
     sizes = np.abs(residuals)
     loss = np.where(sizes <= 15, sizes**2 / 2, 15 * (sizes - 7.5)).mean()
-    assert x.T @ residuals.clip(-15, 15) / len(x) == pytest.approx(np.zeros(8), abs=1e-5)
+    assert (np.abs(x.T @ residuals.clip(-15, 15)) <= 1e-6 * np.abs(x).sum(axis=0)).all()
     assert fit[0][2:] == pytest.approx((len(x), loss), rel=1e-9, abs=1e-9)
 
 
