@@ -31,7 +31,7 @@ def fields(line: Column | str, positions: Sequence[int]) -> list[Column]:
 
     def cut(position: int) -> Column:
         if position < count / 2:
-            return F.substring_index(F.substring_index(leading, ",", position + 1), ",", -1)
+            return present_field(leading, position)
         return first_field(F.substring_index(leading, ",", position - count))
 
     return [F.nullif(cut(position), F.lit(_BEYOND_LINE)) for position in positions]
@@ -42,6 +42,11 @@ def field(line: Column | str, position: int) -> Column:
     return fields(line, [position])[0]
 
 
+def present_field(line: Column | str, position: int) -> Column:
+    """Like `field`, and cheaper, for a line that is known to reach the position."""
+    return F.substring_index(F.substring_index(line, ",", position + 1), ",", -1)
+
+
 def first_field(line: Column | str) -> Column:
     """The text before the first comma, or the whole line if it has none."""
     return F.substring_index(line, ",", 1)

@@ -24,10 +24,12 @@ from tarmac.operators.groups import gather
 from tarmac.operators.joins import join_lookup
 from tarmac.runtime import checkpoint, observe
 
+# One task puts up to this many values of a range in order.
 MAX_SORTED_VALUES = 500_000
 
-_FIRST_RANGE_BITS = 7
-_RANGES_PER_SPLIT = 4096
+# The first pass tells values apart by their leading bits; later ones cut a range into equal parts.
+_FIRST_RANGE_BITS = 5
+_RANGES_PER_SPLIT = 2**14
 
 
 class Quantile(NamedTuple):

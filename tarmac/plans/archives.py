@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.flights import COLUMNS, FLIGHT_KEY, PLAIN_LAYOUT, QUOTED_LAYOUT
@@ -22,18 +22,20 @@ log = logging.getLogger(__name__)
 REPORT_ORDER = ("received_at", "report_id")
 
 
-def sentinel_records(lines: DataFrame) -> tuple[DataFrame, Tallies]:
+def sentinel_records(lines: DataFrame, **tallies: Column) -> tuple[DataFrame, Tallies]:
     """The valid lines as typed rows, with the sentinel for `NA`.
 
-    The next action on the rows tallies the lines left out, as `n_invalid` and `n_headers`.
+    The next action on the rows tallies the lines left out, as `n_invalid` and `n_headers`, and any
+    further `tallies` over all lines.
     """
     status = F.col("status")
-    classified, left_out = observe(
+    classified, tallied = observe(
         PLAIN_LAYOUT.classify(lines.select("line")),
         n_invalid=F.count_if(status == BAD),
         n_headers=F.count_if(status == HEADER),
+        **tallies,
     )
-    return fill_nulls(PLAIN_LAYOUT.typed(classified.where(status == GOOD))), left_out
+    return fill_nulls(PLAIN_LAYOUT.typed(classified.where(status == GOOD))), tallied
 
 
 def text_to_parquet_archive(
@@ -80,12 +82,19 @@ def archive_append_new_files(
     """
     archive = FileArchive(spark, output or scratch_path(spark, "file-archive"), QUOTED_LAYOUT)
     if has_table(spark, source, LINES):
-        archive.append(read_table(spark, source, LINES))
+        report_bad_lines(archive.append(read_table(spark, source, LINES)))
     else:
-        archive.append_folder(source)
+        report_bad_lines(archive.append_folder(source))
     return archive_contents(archive)
 
 
+def report_bad_lines(files: DataFrame) -> None:
+    """Log each loaded file that had bad lines. The lines themselves are in the quarantine."""
+    damaged = files.where(F.col("n_bad") > 0).select("file_name", "n_bad", "first_bad_line_id")
+    for file in damaged.toLocalIterator():
+        log.info("%s has %d bad lines, of which line %d is the first", *file)
+
+
 def archive_contents(archive: FileArchive) -> DataFrame:
     """The number of flights and their total arrival delay, per source file and year."""
     by_file = archive.rows().groupBy("file_name", "year")

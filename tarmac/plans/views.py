@@ -9,7 +9,7 @@ from tarmac.flights import DEFAULT_AIRPORT
 from tarmac.plans.archives import sentinel_records
 from tarmac.plans.extracts import origin_contains
 from tarmac.plans.inputs import RECORDS, raw_lines
-from tarmac.runtime import observe, preview, scratch_path, spread
+from tarmac.runtime import preview, scratch_path, spread
 from tarmac.sources.folders import write_parquet
 from tarmac.sources.tables import read_table
 
@@ -60,11 +60,11 @@ def sql_origin_subset(
     """
     output = output or scratch_path(spark, "departures")
     lines = spread(raw_lines(spark, source).select("line"))
-    lines, raw = observe(lines, n=F.count_if(origin_contains(airport)))
-    records, left_out = sentinel_records(lines)
+    records, tallies = sentinel_records(lines, n_raw=F.count_if(origin_contains(airport)))
     stored = write_parquet(query_records(records, _DEPARTURES, airport=airport), output)
-    log.info("%d flights left from %s; %d raw lines name it", stored.count(), airport, raw["n"])
-    log.info("%d lines were invalid", left_out["n_invalid"])
+    n_selected, n_raw = stored.count(), tallies["n_raw"]
+    log.info("%d flights left from %s; %d raw lines name it", n_selected, airport, n_raw)
+    log.info("%d lines were invalid", tallies["n_invalid"])
     return preview(stored)
 
 

@@ -29,6 +29,9 @@ MAX_DENSE_TERMS = 4096
 # Up to this many cells are fetched; more are turned into a matrix by the executors.
 MAX_FETCHED_CELLS = 100_000
 
+# A stack of matrices, such as one per year, is built from at most this many cells.
+MAX_STACKED_CELLS = 500_000
+
 
 @dataclass(frozen=True)
 class Products:
@@ -137,7 +140,7 @@ def products_from_cells(
 
 def products_by(cells: DataFrame, design: Design, key: str) -> tuple[list, Products]:
     """The sorted values of a key that has few, such as the year, and their stack of matrices."""
-    table = collect_bounded(cells, 10 * MAX_FETCHED_CELLS, f"cells by {key}")
+    table = collect_bounded(cells, MAX_STACKED_CELLS, f"cells by {key}")
     values, layers = np.unique(np.array(table[key].to_pylist(), dtype=object), return_inverse=True)
     sums = add_up_cells(table, design, layers, len(values))
     return values.tolist(), Products(design.names, sums, design.units)

@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import named_struct
 from tarmac.regression.design import Design
 from tarmac.runtime import collect_bounded, local_frame
 from tarmac.sources.folders import write_parquet
@@ -47,14 +46,15 @@ def score(rows: DataFrame, design: Design, coefs: Sequence[float] | Column) -> D
 def compare_models(rows: DataFrame, design: Design, models: DataFrame, name: str) -> DataFrame:
     """Per model, as told apart by the text column `name`: `n`, `bias`, `mae` and `rmse`.
 
-    A model's coefficients become constants of a plain aggregation, so nothing is joined or
-    shuffled. One scan serves up to `_MODELS_PER_SCAN` models.
+    A model's coefficients become constants of a plain aggregation, so no row is joined or
+    shuffled, and one scan serves some thirty models.
     """
-    terms = [F.sum(F.when(F.col("term") == term, F.col("coef"))) for term in design.names]
+    terms = [F.max(F.when(F.col("term") == term, F.col("coef"))) for term in design.names]
     catalog = models.groupBy(name).agg(F.array(*terms).alias("coefs"))
     fetched = collect_bounded(catalog, MAX_MODELS, "models")
+    matrix = design.matrix(rows)
     errors = [
-        _errors(design.matrix(rows), fetched.slice(first, _MODELS_PER_SCAN))
+        _errors(matrix, fetched.slice(first, _MODELS_PER_SCAN))
         for first in range(0, fetched.num_rows, _MODELS_PER_SCAN)
     ]
     schema = f"`{name}` string, n long, bias double, mae double, rmse double"
@@ -63,18 +63,19 @@ def compare_models(rows: DataFrame, design: Design, models: DataFrame, name: str
 
 def _errors(matrix: DataFrame, models: pa.Table) -> DataFrame:
     """The errors on a design matrix of a few models, each a name and a list of coefficients."""
-    residuals, summaries = [], []
-    for number, (name, coefs) in enumerate(zip(*models.to_pydict().values())):
+    n, residuals, summaries = F.count("*"), [], []
+    for name, coefs in zip(*models.to_pydict().values()):
         fitted = " + ".join(f"{coef or 0.0!r}D * x{index}" for index, coef in enumerate(coefs))
-        residual = f"residual_{number}"
-        residuals.append(f"y - ({fitted}) AS {residual}")
-        means = (
-            f"try_divide(sum({value}), count(*))"
-            for value in (residual, f"abs({residual})", f"{residual} * {residual}")
-        )
-        bias, mae, mse = map(F.expr, means)
+        column = f"residual_{len(residuals)}"
+        residuals.append(f"y - ({fitted}) AS {column}")
         summaries.append(
-            named_struct(name=F.lit(name), n=F.count("*"), bias=bias, mae=mae, rmse=F.sqrt(mse))
+            F.struct(
+                F.lit(name).alias("name"),
+                n.alias("n"),
+                F.expr(f"try_divide(sum({column}), count(*)) AS bias"),
+                F.expr(f"try_divide(sum(abs({column})), count(*)) AS mae"),
+                F.expr(f"sqrt(try_divide(sum({column} * {column}), count(*))) AS rmse"),
+            )
         )
     summed = matrix.selectExpr(*residuals).agg(F.array(*summaries).alias("models"))
     return summed.select(F.inline("models"))

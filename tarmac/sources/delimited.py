@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tarmac.functions.columns import computed_once
-from tarmac.functions.fields import MISSING, fields
+from tarmac.functions.fields import MISSING, present_field
 
 HEADER, GOOD, BAD = "header", "good", "bad"
 
@@ -70,7 +70,7 @@ class Layout:
             texts = [_replace(F.col(name), _STAND_IN, _CSV_LINE_END) for name in places]
         else:
             # Cut from the line, empty text stays empty, and a filter on text runs before parsing.
-            texts = [F.nullif(text, F.lit(MISSING)) for text in fields(line, [*places.values()])]
+            texts = [F.nullif(present_field(line, i), F.lit(MISSING)) for i in places.values()]
         parsed = classified.select("*", computed_once(_row=row)).select("*", "_row.*")
         return parsed.withColumns(dict(zip(places, texts))).select(*keep, *self.schema.names)
 

@@ -35,12 +35,13 @@ def write_named_files(lines: DataFrame, folder: str) -> None:
     that.
     """
     spark = lines.sparkSession
+    writer = _pieces_in_order(lines).write.partitionBy("file").option("maxRecordsPerFile", 0)
     # Latin-1 maps every byte to itself, so the separator is written as it is, like the pieces.
-    writer = _pieces_in_order(lines).write.partitionBy("file").option("encoding", "ISO-8859-1")
+    writer = writer.options(encoding="ISO-8859-1", lineSep=_EMPTY_STREAM.decode("latin-1"))
     with Folder(spark, folder).publishing() as path:
         draft = Folder(spark, path)
         with draft.workspace() as workspace:
-            writer.text(f"{workspace.path}/parts", lineSep=_EMPTY_STREAM.decode("latin-1"))
+            writer.text(f"{workspace.path}/parts")
             for part in workspace.find("parts/file=*/part-*"):
                 name = unquote(part.split("/")[-2].removeprefix("file="))
                 draft.rename(part.removeprefix(f"{draft.path}/"), name)

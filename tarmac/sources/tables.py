@@ -1,9 +1,13 @@
 """Named Parquet tables in a data folder. A table is one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from tarmac.runtime import task_slots
 from tarmac.sources.folders import Folder
 
+_BATCH_BYTES_PER_CORE = 2**31
+
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Folder(spark, f"{data_dir}/{name}.parquet").exists()
@@ -18,8 +22,16 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a table as a stream: the files it has now, then those that are added."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = paced_reader(spark, files_per_batch).schema(read_table(spark, data_dir, name).schema)
     # The file source refuses the path of a single file, but not a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def paced_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes a backlog in batches, so that a stop costs only minutes of work.
+
+    Unless a number of files is given, a batch is sized by the number of cores.
+    """
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", task_slots(spark) * _BATCH_BYTES_PER_CORE)

@@ -9,6 +9,7 @@ from tarmac.functions.fields import MISSING
 from tarmac.operators.joins import join_lookup
 from tarmac.runtime import spread
 from tarmac.sources.folders import Folder
+from tarmac.sources.tables import paced_reader
 
 COMPRESSION_SUFFIXES = ("bz2", "gz", "deflate", "lz4", "snappy", "zst")
 
@@ -24,10 +25,8 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder as a stream of `file_name` and `line`."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).select(_file_name(), F.col("value").alias("line"))
+    arriving = paced_reader(spark, files_per_batch).text(folder)
+    return arriving.select(_file_name(), F.col("value").alias("line"))
 
 
 def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -75,8 +74,9 @@ def write_lines(lines: DataFrame, folder: str, compression: str | None = None) -
     # own gets a second.
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
     mark = F.when(opens_file & F.col("line").startswith(BYTE_ORDER_MARK), F.lit(BYTE_ORDER_MARK))
+    writer = lines.select(F.concat_ws("", mark, "line")).write.option("maxRecordsPerFile", 0)
     with Folder(lines.sparkSession, folder).publishing() as draft:
-        lines.select(F.concat_ws("", mark, "line")).write.text(draft, compression=compression)
+        writer.text(draft, compression=compression)
 
 
 def write_single_file(lines: DataFrame, folder: str) -> None:

@@ -89,6 +89,13 @@ def test_each_delivered_file_is_loaded_once_whatever_stops(spark, odd_tables, tm
     assert_matches_sql(archive.quarantine(), odd_tables, BAD_LINES)
 
 
+def test_bad_lines_are_reported_when_their_file_is_loaded(spark, three_files, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "tarmac"):
+        for _ in range(2):
+            archives.archive_append_new_files(spark, three_files, str(tmp_path / "archive"))
+    assert caplog.messages == ["dirty.csv has 2 bad lines, of which line 6 is the first"]
+
+
 def test_a_file_that_comes_again_is_not_even_opened(spark, tmp_path):
     output = str(tmp_path / "archive")
     monday = made_up.write_text_files(tmp_path / "monday", {"a[1].csv": FILES["clean.csv"]})

@@ -1,5 +1,7 @@
 """Coordinate descent against descent on the rows, and other fits against their optimality."""
 
+import logging
+
 import numpy as np
 import pytest
 
@@ -33,6 +35,12 @@ def test_squared_error_never_rises_from_sweep_to_sweep(spark, odd_tables):
     assert trace[-1] == pytest.approx(brute_force.descent(x.T, y)[0])
 
 
+def test_every_sweep_is_logged(spark, odd_tables, caplog):
+    with caplog.at_level(logging.INFO, "tarmac"):
+        descents.delay_regression_coordinate_descent(spark, odd_tables, max_sweeps=2)
+    assert [message.split(" changed")[0] for message in caplog.messages] == ["sweep 1", "sweep 2"]
+
+
 def test_descent_converges_to_least_squares(spark, odd_tables):
     descended = descents.delay_regression_coordinate_descent(spark, odd_tables, 1e-11, 5000)
     solved = fits.delay_regression_least_squares(spark, odd_tables)
