@@ -57,7 +57,8 @@ PLAIN_LAYOUT = Layout(SCHEMA, HEADER_START, quoting=False)
 
 DEFAULT_AIRPORT = "SFO"
 ROUTE_MONTH = ("unique_carrier", "month", "origin", "dest")
-FLIGHT_KEY = ("year", "month", "day_of_month", "unique_carrier", "flight_num", "origin", "dest")
+FLIGHT_DATE = ("year", "month", "day_of_month")
+FLIGHT_KEY = (*FLIGHT_DATE, "unique_carrier", "flight_num", "origin", "dest")
 
 # A flight counts as late from this many minutes of arrival delay.
 LATE_MINUTES = 15

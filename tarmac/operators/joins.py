@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, StructType
 from tarmac.functions.columns import all_of
 from tarmac.runtime import checkpoint, observe, task_slots
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 _HOT_KEYS = 1000
 _HOT_KEY_SAMPLE = 0.001

@@ -10,7 +10,7 @@ from tarmac.operators.cleaning import fill_nulls
 from tarmac.plans.inputs import LINES, RECORDS, REPORTS, numbered_lines, raw_lines
 from tarmac.runtime import Tallies, observe, scratch_path, spread
 from tarmac.sources.delimited import BAD, GOOD, HEADER
-from tarmac.sources.folders import write_parquet
+from tarmac.sources.folders import Folder, write_parquet
 from tarmac.sources.ingest import FileArchive, TriagedTable, load_clean_files
 from tarmac.sources.revised_archive import RevisedArchive
 from tarmac.sources.split_archive import SplitArchive
@@ -41,11 +41,16 @@ def sentinel_records(lines: DataFrame, **tallies: Column) -> tuple[DataFrame, Ta
 def text_to_parquet_archive(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Convert the raw lines to a Parquet archive without nulls, and reopen it from its folder."""
+    """Convert the raw lines to a Parquet archive without nulls, and reopen it from its folder.
+
+    The log tells which lines were left out and how much space the conversion saves.
+    """
     output = output or scratch_path(spark, "archive")
-    records, left_out = sentinel_records(spread(raw_lines(spark, source)))
+    text_bytes = F.sum(F.octet_length("line") + 1)
+    records, tallies = sentinel_records(spread(raw_lines(spark, source)), n_bytes=text_bytes)
     write_parquet(records, output)
-    log.info("%d invalid lines and %d headers", left_out["n_invalid"], left_out["n_headers"])
+    log.info("left out %d invalid lines and %d headers", tallies["n_invalid"], tallies["n_headers"])
+    log.info("%d bytes as text, %d as Parquet", tallies["n_bytes"], Folder(spark, output).size())
     return spark.read.parquet(output)
 
 

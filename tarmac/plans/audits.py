@@ -1,11 +1,12 @@
-"""Checks of what the archive holds, to run before trusting an analysis of it."""
+"""Checks of what the raw files and the archive hold, to run before trusting an analysis."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.flights import DEFAULT_AIRPORT, DELAY_SAMPLE
+from tarmac.flights import DEFAULT_AIRPORT, DELAY_SAMPLE, QUOTED_LAYOUT
 from tarmac.operators.counts import null_counts, reconcile_counts
-from tarmac.plans.inputs import RECORDS
+from tarmac.plans.inputs import RECORDS, numbered_lines
+from tarmac.sources.delimited import BAD
 from tarmac.sources.tables import read_table
 
 _COUNTS_BY_VERDICT = {
@@ -17,6 +18,19 @@ _COUNTS_BY_VERDICT = {
 }
 
 
+def malformed_line_reasons(spark: SparkSession, source: str) -> DataFrame:
+    """Count each file's malformed lines by what is wrong with them, to tell its supplier.
+
+    These are the lines that the typed ingest sets aside. `first_line_id` points to an example.
+    """
+    lines = QUOTED_LAYOUT.classify(numbered_lines(spark, source))
+    return (
+        lines.where(F.col("status") == BAD)
+        .groupBy("file_name", QUOTED_LAYOUT.fault().alias("reason"))
+        .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
+    )
+
+
 def archive_count_reconcile(
     spark: SparkSession, source: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:

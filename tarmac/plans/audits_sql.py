@@ -1,6 +1,26 @@
-"""The checks of the archive, stated in DuckDB SQL."""
+"""The checks of the raw files and the archive, stated in DuckDB SQL."""
 
-from tarmac.flights import COLUMNS
+from tarmac.flights import COLUMNS, TEXT_COLUMNS
+from tarmac.plans.inputs_sql import CLASSIFIED_LINES, field, is_integer
+
+_MALFORMED_NUMBERS = " ".join(
+    f"WHEN NOT {is_integer(field(name))} THEN 'malformed {name}'"
+    for name in COLUMNS
+    if name not in TEXT_COLUMNS
+)
+
+MALFORMED_LINE_REASONS = f"""
+SELECT file_name,
+       CASE WHEN array_to_string(found, '') <> line || ',' THEN 'stray quote'
+            WHEN len(f) < 29 THEN 'too few fields'
+            WHEN len(f) > 29 THEN 'too many fields'
+            {_MALFORMED_NUMBERS} END AS reason,
+       count(*) AS n_lines,
+       min(line_id) AS first_line_id
+FROM {CLASSIFIED_LINES}
+WHERE status = 'bad'
+GROUP BY ALL
+"""
 
 ARCHIVE_COUNT_RECONCILE = """
 SELECT count(*) AS n_rows,

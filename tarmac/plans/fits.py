@@ -6,11 +6,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.flights import COMPLETE_FLIGHTS, DELAY_MODEL, LATE_MINUTES
+from tarmac.flights import COMPLETE_FLIGHTS, DELAY_MODEL, FLIGHT_DATE, LATE_MINUTES
 from tarmac.plans.inputs import RECORDS, raw_lines, sample_of_lines, sample_of_records
 from tarmac.regression.bootstrap import bootstrap
 from tarmac.regression.design import Design, Factor, Numeric
-from tarmac.regression.least_squares import fit_by_key, infer, nan_to_none, solve
+from tarmac.regression.grouped import fit_by_key, fit_clustered
+from tarmac.regression.least_squares import infer, nan_to_none, solve
 from tarmac.regression.newton import LossFit, fit_huber, fit_logistic
 from tarmac.regression.periods import ModelHistory, cross_validate
 from tarmac.regression.products import design_products, products_with_found_levels
@@ -71,6 +72,19 @@ def regression_bootstrap(
     return local_frame(spark, rows, "term string, coef double, std_error double")
 
 
+def regression_clustered_errors(
+    spark: SparkSession, source: str, clusters: Sequence[str] = FLIGHT_DATE
+) -> DataFrame:
+    """Fit the delay model with standard errors that allow for flights being late together.
+
+    One storm delays a whole day's flights, so errors that take them for independent are too small.
+    """
+    fit = fit_clustered(sample_of_records(spark, source), DELAY_MODEL, clusters)
+    terms = zip(DELAY_MODEL.names, fit.coefs, nan_to_none(fit.std_errors))
+    schema = "term string, coef double, std_error double, n long, n_clusters long"
+    return local_frame(spark, [(*term, fit.n, fit.n_clusters) for term in terms], schema)
+
+
 def regression_with_factors(
     spark: SparkSession,
     source: str,

@@ -1,7 +1,7 @@
 """The final results of the streams that have no batch twin, stated in DuckDB SQL."""
 
 from tarmac.plans.inputs_sql import BASELINE, FITTED
-from tarmac.plans.user_functions_sql import FLIGHT_DATE
+from tarmac.plans.user_functions_sql import REAL_DATE
 
 ROUTE_MEDIANS = """
 SELECT unique_carrier, month, origin, dest,
@@ -22,7 +22,7 @@ SELECT flight_date, origin,
        count(*) AS n_reports,
        count(dep_delay) AS n_observed,
        CAST(sum(dep_delay) AS BIGINT) AS total_dep_delay
-FROM (SELECT DISTINCT *, {FLIGHT_DATE} AS flight_date FROM flight_reports)
+FROM (SELECT DISTINCT *, {REAL_DATE} AS flight_date FROM flight_reports)
 WHERE received_at >= flight_date AND received_at < flight_date + INTERVAL 72 HOURS
 GROUP BY ALL
 """

@@ -14,15 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.flights import DELAY_CAUSES, ROUTE_MONTH
+from tarmac.flights import DELAY_CAUSES, FLIGHT_DATE, ROUTE_MONTH
 from tarmac.functions.columns import named_struct
 from tarmac.operators import custom
 from tarmac.plans.inputs import RECORDS
 from tarmac.runtime import checkpoint
 from tarmac.sources.tables import read_table
 
-_DATE = ["year", "month", "day_of_month"]
-_FLIGHT = [*_DATE, "unique_carrier", "flight_num"]
+_FLIGHT = [*FLIGHT_DATE, "unique_carrier", "flight_num"]
 _CAUSES_SCHEMA = (
     "year int, month int, day_of_month int, unique_carrier string, flight_num int,"
     " cause string, minutes int"
@@ -62,7 +61,7 @@ def user_row_predicate(
     spark: SparkSession, source: str, test: Callable = contradicts_date
 ) -> DataFrame:
     """Keep the flights whose date and weekday pass a Python test; by default, those at odds."""
-    tested = [*_DATE, "day_of_week"]
+    tested = [*FLIGHT_DATE, "day_of_week"]
     flights = read_table(spark, source, RECORDS)
     kept = custom.filter_rows(flights, test, tested)
     return kept.select(*tested, "unique_carrier", "flight_num", "origin")

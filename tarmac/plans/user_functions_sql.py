@@ -2,7 +2,7 @@
 
 from tarmac.flights import DELAY_CAUSES
 
-FLIGHT_DATE = """
+REAL_DATE = """
   CASE WHEN year BETWEEN 1 AND 9999 THEN TRY(make_date(year, month, day_of_month)) END
 """
 
@@ -16,7 +16,7 @@ FROM flight_records
 CONTRADICTED_WEEKDAYS = f"""
 SELECT year, month, day_of_month, day_of_week, unique_carrier, flight_num, origin
 FROM flight_records
-WHERE day_of_week <> isodow({FLIGHT_DATE})
+WHERE day_of_week <> isodow({REAL_DATE})
 """
 
 DELAY_SUMMARIES = """

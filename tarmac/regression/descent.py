@@ -130,7 +130,7 @@ def _sweeps(update: Callable[[np.ndarray], None], sweep: Sweep, rule: StopRule)
         update(coefs)
         change = float(np.abs(coefs - sweep.coefs).sum())
         sweep = Sweep(sweep.number + 1, coefs.tolist(), change, change <= rule.tolerance)
-        log.info("sweep %d changed the coefficients by %.6g to %s", sweep.number, change, coefs)
+        log.info("sweep %d changed the fit by %.6g to %s", sweep.number, change, sweep.coefs)
         yield sweep
 
 

@@ -56,7 +56,7 @@ def fit_effects(
             wide.update(narrow.coefs) if block == widest else narrow.update(block, wide.explained)
             for block in range(len(predictors))
         )
-        log.info("sweep %d changed the coefficients by %.6g", sweeps, change)
+        log.info("sweep %d changed the fit by %.6g", sweeps, change)
         if change <= rule.tolerance:
             break
 

@@ -1,33 +1,17 @@
-"""Unpenalised least squares from cross-products, for one model or one per key."""
+"""Unpenalised least squares from cross-products."""
 
 import math
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tarmac.operators.groups import gather
-from tarmac.regression.design import Design
-from tarmac.regression.products import (
-    MAX_FETCHED_CELLS,
-    Products,
-    add_up_cells,
-    cell_sums,
-    most_cells,
-)
-from tarmac.runtime import TooLargeError
+
+from tarmac.regression.products import Products
 
 # With X'X scaled to a unit diagonal, an eigenvalue below this is taken for zero. Exact sums leave
 # only the error of the decomposition; other sums carry that of their many additions too.
 _ZERO_FOR_EXACT_SUMS = 2e-15
 _ZERO_FOR_INEXACT_SUMS = 1e-12
 
-# A task solves as many keys at once as have this many cross-products together.
-_SUMS_PER_STEP = 1_000_000
-
 
 class NotUniqueError(ValueError):
     """The data do not determine the coefficients."""
@@ -81,6 +65,12 @@ def solve(products: Products) -> np.ndarray:
     return coefs
 
 
+def inverse_gram(products: Products) -> np.ndarray:
+    """The inverse of X'X, for a fit that is known to be unique."""
+    scaled, lengths = unit_diagonal(products.matrix[:-1, :-1])
+    return np.linalg.inv(scaled) / np.outer(lengths, lengths)
+
+
 def residual_sum_squares(products: Products, coefs: np.ndarray) -> float:
     """The summed squared error of any coefficients; 0 if it is below what the sums resolve."""
     direction = np.append(-coefs / products.units, 1.0).astype(np.longdouble)
@@ -91,14 +81,12 @@ def residual_sum_squares(products: Products, coefs: np.ndarray) -> float:
 def infer(products: Products) -> Inference:
     """Fit, and estimate standard errors that assume independent errors of equal variance."""
     coefs = solve(products)
-    matrix = products.matrix
     unexplained = residual_sum_squares(products, coefs)
-    mean_only = np.r_[matrix[0, -1] / products.n, np.zeros(len(coefs) - 1)]
+    mean_only = np.r_[products.sums[0, -1] / products.n, np.zeros(len(coefs) - 1)]
     total = residual_sum_squares(products, mean_only)
     freedom = products.n - len(coefs)
     sigma = math.sqrt(unexplained / freedom) if freedom else None
-    scaled, lengths = unit_diagonal(matrix[:-1, :-1])
-    spreads = (np.sqrt(np.diag(np.linalg.inv(scaled))) / lengths).tolist()
+    spreads = np.sqrt(np.diag(inverse_gram(products))).tolist()
     std_errors = [None if sigma is None else sigma * spread for spread in spreads]
     return Inference(
         coefs=coefs.tolist(),
@@ -109,44 +97,6 @@ def infer(products: Products) -> Inference:
     )
 
 
-def fit_by_key(rows: DataFrame, design: Design, keys: Sequence[str]) -> DataFrame:
-    """Per key and `term`: `coef`, null if the key's fit is not unique, and the key's rows `n`.
-
-    The rows of a key are summed by all tasks. Only its few cells are gathered, and tasks solve
-    those in batches, so neither a huge key nor millions of keys are a problem.
-    """
-    if most_cells(design) > MAX_FETCHED_CELLS:
-        raise TooLargeError("the factors have too many combinations of levels for a fit per key")
-    names = design.names
-    keys_per_step = max(1, _SUMS_PER_STEP // len(names) ** 2)
-
-    def fit(groups: pa.RecordBatch) -> pa.RecordBatch:
-        numbers = np.arange(groups.num_rows)
-        layers = np.repeat(numbers, np.asarray(groups["_cells"].value_lengths()))
-        cells = pa.RecordBatch.from_struct_array(groups["_cells"].flatten())
-        sums = add_up_cells(cells, design, layers, groups.num_rows)
-        coefs = solve_all(Products(names, sums, design.units)).ravel()
-        of_term = np.repeat(numbers, len(names))
-        return pa.record_batch(
-            {
-                **{key: groups[key].take(of_term) for key in keys},
-                "term": names * groups.num_rows,
-                "coef": pa.array(coefs, mask=np.isnan(coefs)),
-                "n": sums[of_term, 0, 0].astype(np.int64),
-            }
-        )
-
-    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, keys_per_step):
-                yield fit(batch.slice(start, keys_per_step))
-
-    cells = cell_sums(rows, design, keys)
-    schema = f"{cells.select(*keys).schema.toDDL()}, term string, coef double, n long"
-    groups = gather(cells, keys, _cells=F.collect_list(F.struct(*cells.columns)))
-    return groups.mapInArrow(fit_all, schema)
-
-
 def nan_to_none(values: np.ndarray) -> list[float | None]:
     return [None if math.isnan(value) else value for value in values.tolist()]
 

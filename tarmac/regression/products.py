@@ -126,15 +126,17 @@ def sum_name(a: int, b: int) -> str:
     return f"sum_{min(a, b)}_{max(a, b)}"
 
 
-def products_from_cells(
-    cells: DataFrame, design: Design, max_fetched: int = MAX_FETCHED_CELLS
-) -> Products:
+def products_from_cells(cells: DataFrame, design: Design) -> Products:
     """The cross-products of all rows behind the output of `cell_sums` without keys."""
-    if most_cells(design) <= max_fetched:
-        sums = add_up_cells(cells.toArrow(), design)[0]
-    else:
-        size = len(design.terms) + 1
-        sums = sum_arrays(cells, lambda batch: add_up_cells(batch, design), (size, size))
+    if most_cells(design) > MAX_FETCHED_CELLS:
+        return products_from_many_cells(cells, design)
+    return Products(design.names, add_up_cells(cells.toArrow(), design)[0], design.units)
+
+
+def products_from_many_cells(cells: DataFrame, design: Design) -> Products:
+    """Like `products_from_cells` for any number of cells, which the executors add up."""
+    size = len(design.terms) + 1
+    sums = sum_arrays(cells, lambda batch: add_up_cells(batch, design), (size, size))
     return Products(design.names, sums, design.units)
 
 

@@ -22,6 +22,7 @@ _NUMBERS = {
     "bigint": r"\d{1,18}+|[+-]\d{1,18}+",
     "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?",
 }
+_QUOTABLE_TEXT = '(?:"[^"]*+"|[^,"]*+)'
 
 # No line holds a line feed, so naming one as the quote or the escape switches that feature off.
 _PLAIN_CSV = {"nullValue": MISSING, "quote": "\n", "escape": "\n", "mode": "FAILFAST"}
@@ -56,6 +57,21 @@ class Layout:
             fits = F.when(line.contains('"'), fits_with_quotes).otherwise(fits)
         return F.when(self.is_header(), HEADER).when(fits, GOOD).otherwise(BAD)
 
+    def fault(self) -> Column:
+        """What is wrong with a bad `line`: its quotes, its length or its first malformed number."""
+        fields = F.split("line", ",")
+        if self.quoting:
+            closed = F.concat("line", F.lit(","))
+            fields = F.regexp_extract_all(closed, F.lit(f"({_QUOTABLE_TEXT}),"))
+        patterns = [rf"\A{pattern}\z" for pattern in self._field_patterns(self.quoting)]
+        malformed = F.array_position(F.zip_with(fields, F.lit(patterns), F.rlike), False)
+        return (
+            F.when(F.array_join(fields, ",") != F.col("line"), "stray quote")
+            .when(F.size(fields) < len(self.schema), "too few fields")
+            .when(F.size(fields) > len(self.schema), "too many fields")
+            .otherwise(F.concat(F.lit("malformed "), F.lit(self.schema.names)[malformed - 1]))
+        )
+
     def classify(self, lines: DataFrame) -> DataFrame:
         """The lines with their `status`."""
         return lines.select("*", computed_once(status=self.status()))
@@ -79,12 +95,14 @@ class Layout:
         return self.typed(self.classify(lines).where(F.col("status") == GOOD), keep)
 
     def _pattern(self, quotes: bool) -> str:
-        parts = [self._field_pattern(c.dataType.simpleString(), quotes) for c in self.schema]
-        return rf"\A{','.join(parts)}\z"
+        return rf"\A{','.join(self._field_patterns(quotes))}\z"
+
+    def _field_patterns(self, quotes: bool) -> list[str]:
+        return [self._field_pattern(c.dataType.simpleString(), quotes) for c in self.schema]
 
     def _field_pattern(self, kind: str, quotes: bool) -> str:
         if kind == "string":
-            return '(?:"[^"]*+"|[^,"]*+)' if quotes else "[^,]*+"
+            return _QUOTABLE_TEXT if quotes else "[^,]*+"
         if kind not in _NUMBERS:
             raise ValueError(f"a line cannot hold a column of type {kind}")
         number = f"(?:{MISSING}|{_NUMBERS[kind]}{'|' if self.quoting else ''})"

@@ -40,6 +40,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._entry())
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._files.getContentSummary(self._entry()).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the data files and subfolders, without markers and checksums."""
         if not self.exists():

@@ -38,7 +38,12 @@ def three_files(tmp_path) -> str:
 def test_archive_reports_what_it_left_out_and_reopens(spark, three_files, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "tarmac"):
         written = archives.text_to_parquet_archive(spark, three_files, str(tmp_path / "out"))
-    assert caplog.messages == ["2 invalid lines and 3 headers"]
+    text_bytes = sum(len(row["line"]) + 1 for row in numbered(FILES))
+    parquet_bytes = sum(path.stat().st_size for path in stored_files(tmp_path / "out"))
+    assert caplog.messages == [
+        "left out 2 invalid lines and 3 headers",
+        f"{text_bytes} bytes as text, {parquet_bytes} as Parquet",
+    ]
     assert_same_rows(spark.newSession().read.parquet(str(tmp_path / "out")), written)
 
 

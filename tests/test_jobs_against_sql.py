@@ -53,6 +53,7 @@ ALWAYS_DEFINED = {
     archives.archive_append_new_files: archives_sql.ARCHIVE_CONTENTS,
     archives.archive_upsert_reports: archives_sql.REVISED_ARCHIVE,
     archives.split_archive_by_origin: archives_sql.ORIGIN_SUBFOLDERS,
+    audits.malformed_line_reasons: audits_sql.MALFORMED_LINE_REASONS,
     audits.archive_count_reconcile: audits_sql.ARCHIVE_COUNT_RECONCILE,
     audits.screen_attrition_counts: audits_sql.SCREEN_ATTRITION_COUNTS,
     audits.missing_values_by_year: audits_sql.MISSING_VALUES_BY_YEAR,
