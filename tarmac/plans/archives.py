@@ -14,7 +14,7 @@ from tarmac.sources.folders import Folder, write_parquet
 from tarmac.sources.ingest import FileArchive, TriagedTable, load_clean_files
 from tarmac.sources.revised_archive import RevisedArchive
 from tarmac.sources.split_archive import SplitArchive
-from tarmac.sources.tables import has_table, read_table
+from tarmac.sources.tables import holds_tables, read_table
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +86,7 @@ def archive_append_new_files(
     repeated.
     """
     archive = FileArchive(spark, output or scratch_path(spark, "file-archive"), QUOTED_LAYOUT)
-    if has_table(spark, source, LINES):
+    if holds_tables(spark, source):
         report_bad_lines(archive.append(read_table(spark, source, LINES)))
     else:
         report_bad_lines(archive.append_folder(source))

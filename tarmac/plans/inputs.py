@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tarmac.flights import DELAY_MODEL, DELAY_SAMPLE, HEADER_START, positions
 from tarmac.operators.cleaning import Screen, drop_headers, select_fields
 from tarmac.regression.scoring import coefficients
-from tarmac.sources.tables import has_table, read_table, stream_table
+from tarmac.sources.tables import holds_tables, read_table, stream_table
 from tarmac.sources.text import read_lines, read_numbered_lines, stream_lines
 
 LINES = "flight_lines"
@@ -31,21 +31,21 @@ DEFAULT_MODEL = "baseline"
 
 def raw_lines(spark: SparkSession, source: str) -> DataFrame:
     """`file_name` and `line`, from the table of lines or from a folder of text files."""
-    if has_table(spark, source, LINES):
+    if holds_tables(spark, source):
         return read_table(spark, source, LINES).select("file_name", "line")
     return read_lines(spark, source)
 
 
 def numbered_lines(spark: SparkSession, source: str) -> DataFrame:
     """Like `raw_lines`, with a unique `line_id`. For text files that takes an extra pass."""
-    if has_table(spark, source, LINES):
+    if holds_tables(spark, source):
         return read_table(spark, source, LINES)
     return read_numbered_lines(spark, source)
 
 
 def arriving_lines(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
     """The raw lines as a stream. Lines of text files have a null `line_id`."""
-    if has_table(spark, source, LINES):
+    if holds_tables(spark, source):
         return stream_table(spark, source, LINES, files_per_batch)
     lines = stream_lines(spark, source, files_per_batch)
     return lines.select(F.lit(None).cast("long").alias("line_id"), "*")

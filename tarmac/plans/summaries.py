@@ -13,7 +13,7 @@ from tarmac.operators.quantiles import Quantile, exact_quantiles
 from tarmac.plans.inputs import LINES, line_fields, raw_lines
 from tarmac.runtime import checkpoint, preview, scratch_path
 from tarmac.sources.named_files import original_name, write_named_files
-from tarmac.sources.tables import has_table, read_table
+from tarmac.sources.tables import holds_tables, read_table
 from tarmac.sources.text import read_lines
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ def text_folder_scan(spark: SparkSession, source: str, output: str | None = None
     A table of lines is first restored to its bzip2 files in `output`. The report then shows what
     those files really hold.
     """
-    if not has_table(spark, source, LINES):
+    if not holds_tables(spark, source):
         return _file_figures(read_lines(spark, source))
     output = output or scratch_path(spark, "text-files")
     write_named_files(read_table(spark, source, LINES), output)

@@ -1,5 +1,6 @@
 """Stored models, which are rows of `term` and `coef`, and their errors on a table."""
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,6 +12,8 @@ from tarmac.regression.design import Design
 from tarmac.runtime import collect_bounded, local_frame
 from tarmac.sources.folders import write_parquet
 
+log = logging.getLogger(__name__)
+
 MAX_MODELS = 100_000
 
 # Each model takes three sums, and Spark generates code for aggregations of up to a hundred.
@@ -34,6 +37,8 @@ def coefficients(model: DataFrame, design: Design) -> list[float]:
     stored = dict(known)
     if len(stored) < len(known):
         raise ValueError("the model has a term twice")
+    if not stored:
+        log.warning("the model has none of the terms %s, so it predicts 0", ", ".join(names))
     return [stored.get(name, 0.0) for name in names]
 
 

@@ -9,8 +9,9 @@ from tarmac.sources.folders import Folder
 _BATCH_BYTES_PER_CORE = 2**31
 
 
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return Folder(spark, f"{data_dir}/{name}.parquet").exists()
+def holds_tables(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is a data folder, and not one of text files."""
+    return bool(Folder(spark, folder).find("*.parquet"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.fields import MISSING
 from tarmac.operators.joins import join_lookup
-from tarmac.runtime import spread
+from tarmac.runtime import spread, task_slots
 from tarmac.sources.folders import Folder
 from tarmac.sources.tables import paced_reader
 
 COMPRESSION_SUFFIXES = ("bz2", "gz", "deflate", "lz4", "snappy", "zst")
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Spark numbers the rows of a partition in the low 33 bits of a monotonically increasing id.
 _ROWS_PER_PARTITION = 2**33
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -34,24 +35,31 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
 
     The ids do not depend on how Spark splits the files. That takes an extra pass, which counts the
     lines of each split; the lines themselves are not shuffled.
+
+    Both passes must split alike, but by default Spark sizes splits by the cores that it has at the
+    moment. That default is therefore fixed for the session at its present value.
     """
-    split = ["_path", "_offset"]
+    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(_MIN_SPLITS_SETTING, task_slots(spark))
+    split = ["file_path", "file_block_start", "file_block_length"]
     lines = spark.read.text(paths).select(
         _file_name(),
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_offset"),
-        F.monotonically_increasing_id().alias("_row"),
+        F.monotonically_increasing_id().alias("row"),
+        *[f"_metadata.{name}" for name in split],
     )
     # The window sees one row per split, and Spark itself lists the splits on one machine.
-    through = F.sum("_lines").over(Window.orderBy(*split))
-    shifts = (
+    through = F.sum(F.col("last") - F.col("first") + 1).over(Window.orderBy(*split))
+    splits = (
         lines.groupBy(*split)
-        .agg(F.count("*").alias("_lines"), F.max("_row").alias("_last"))
-        .select(*split, (through - F.col("_last")).alias("_shift"))
+        .agg(F.min("row").alias("first"), F.max("row").alias("last"))
+        .withColumn("shift", through - F.col("last"))
+    )
+    row = F.col("row")
+    line_id = F.when(row.between(F.col("first"), F.col("last")), row + F.col("shift")).otherwise(
+        F.raise_error("the files are split differently from when their lines were counted")
     )
-    line_id = (F.col("_row") + F.col("_shift")).alias("line_id")
-    return join_lookup(lines, shifts, split).select(line_id, "file_name", "line")
+    return join_lookup(lines, splits, split).select(line_id.alias("line_id"), "file_name", "line")
 
 
 def uncompressed_name(name: Column) -> Column:

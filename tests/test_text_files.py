@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from tarmac.flights import QUOTED_LAYOUT
@@ -83,6 +84,29 @@ def test_line_ids_count_through_the_files_however_they_are_split(spark, tmp_path
         assert sorted(rows_of(found)) == [tuple(row.values()) for row in expected]
 
 
+def test_line_ids_survive_a_change_in_the_number_of_cores_and_are_never_wrong(spark, tmp_path):
+    session, files = spark.newSession(), {"a": noise(3000), "b": noise(10)}
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    found = read_numbered_lines(session, made_up.write_text_files(tmp_path, files))
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", 37)
+    assert_same_rows(found, [row.values() for row in numbered(files)])
+    with settings(session, {"spark.sql.files.maxPartitionBytes": 500}):
+        with pytest.raises(Exception, match="split differently"):
+            found.select("line_id").collect()
+
+
+def test_a_data_folder_without_lines_is_not_read_as_text(spark, tmp_path):
+    source = made_up.write_tables(tmp_path, flight_records=[flight()])
+    with pytest.raises(AnalysisException, match="flight_lines.parquet"):
+        summaries.origin_delay_totals(spark, source)
+
+
+def test_one_file_or_a_pattern_can_stand_for_the_folder(spark, tmp_path):
+    made_up.write_text_files(tmp_path, {f"{year}.csv": [line()] for year in (1999, 2000, 2001)})
+    assert summaries.origin_delay_totals(spark, f"{tmp_path}/1999.csv").first().n == 1
+    assert summaries.origin_delay_totals(spark, f"{tmp_path}/20*.csv").first().n == 2
+
+
 def test_named_files_hold_their_lines_in_order_and_can_be_read_in_splits(spark, tmp_path):
     files = {"large.csv": noise(40_000), "small.csv": ["", "é", ""]}
     rows = [tuple(row.values()) for row in numbered(files)]
