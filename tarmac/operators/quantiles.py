@@ -10,6 +10,7 @@ neighbours. No group is gathered to find it. There are three routes:
 * `approximate_quantiles` merges sketches. It needs one pass for any measure, but only estimates.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -31,6 +32,9 @@ MAX_SORTED_VALUES = 500_000
 _FIRST_RANGE_BITS = 5
 _RANGES_PER_SPLIT = 2**14
 
+# Spark's sketch can be off by twice the error that it is asked for, so it is asked for a quarter.
+_SKETCH_MARGIN = 4
+
 
 class Quantile(NamedTuple):
     """A quantile of a column; the median unless `q` says otherwise."""
@@ -113,13 +117,14 @@ def approximate_quantiles(
     """Per key: `n_<column>` non-null values of each column, and estimates of the quantiles.
 
     An estimate's rank is off by at most the share `rank_error` of the values. Each task sends on
-    one small sketch per key and column, which is asked for half of that error.
+    one small sketch per key and column.
     """
+    accuracy = math.ceil(_SKETCH_MARGIN / rank_error)
     counts, estimates = {}, {}
     for name in _columns_of(wanted):
         counts[f"n_{name}"] = F.count(name)
         fractions = {result: q for result, (column, q) in wanted.items() if column == name}
-        found = F.percentile_approx(name, list(fractions.values()), int(2 / rank_error))
+        found = F.percentile_approx(name, list(fractions.values()), accuracy)
         estimates.update({result: found[i].cast("double") for i, result in enumerate(fractions)})
     return gather(rows, keys, **counts, **estimates)
 

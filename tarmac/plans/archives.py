@@ -74,7 +74,8 @@ def strict_file_validation(
     With `fail_on_bad`, one malformed line fails the whole load before anything is written.
     """
     output = output or scratch_path(spark, "accepted")
-    return load_clean_files(numbered_lines(spark, source), QUOTED_LAYOUT, output, fail_on_bad)
+    lines = spread(numbered_lines(spark, source))
+    return load_clean_files(lines, QUOTED_LAYOUT, output, fail_on_bad)
 
 
 def archive_append_new_files(

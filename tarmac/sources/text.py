@@ -16,8 +16,12 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Spark numbers the rows of a partition in the low 33 bits of a monotonically increasing id.
 _ROWS_PER_PARTITION = 2**33
+
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
+# A table of splits is broadcast up to this size, which is that for several hundred TB of text.
+_MAX_SPLITS_BYTES = 128 * 2**20
+
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """`file_name` and `line` for every line of the files, decompressed as their suffix says."""
@@ -50,16 +54,18 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
     )
     # The window sees one row per split, and Spark itself lists the splits on one machine.
     through = F.sum(F.col("last") - F.col("first") + 1).over(Window.orderBy(*split))
+    split_key = F.xxhash64(*split).alias("split")
     splits = (
         lines.groupBy(*split)
         .agg(F.min("row").alias("first"), F.max("row").alias("last"))
-        .withColumn("shift", through - F.col("last"))
+        .select(split_key, "first", "last", (through - F.col("last")).alias("shift"))
     )
+    placed = join_lookup(lines.select("*", split_key), splits, ["split"], "left", _MAX_SPLITS_BYTES)
     row = F.col("row")
     line_id = F.when(row.between(F.col("first"), F.col("last")), row + F.col("shift")).otherwise(
         F.raise_error("the files are split differently from when their lines were counted")
     )
-    return join_lookup(lines, splits, split).select(line_id.alias("line_id"), "file_name", "line")
+    return placed.select(line_id.alias("line_id"), "file_name", "line")
 
 
 def uncompressed_name(name: Column) -> Column:

@@ -15,6 +15,8 @@ from tarmac.operators.groups import first_per_group
 from tarmac.sources.folders import Folder, Versions, read_parquet
 from tarmac.streaming.job import StreamJob
 
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def append_files(
     stream: DataFrame, job: StreamJob, file_format: str, partition_by: Sequence[str] = ()
@@ -94,13 +96,23 @@ class Ledger:
         if batch_id not in done:
             new = batch.dropDuplicates([self._id])
             if done:
-                # Where ids roughly follow time, their range lets Parquet skip most earlier files.
-                low, high = batch.agg(F.min(self._id), F.max(self._id)).first()
-                seen = self.rows(batch.schema).where(F.col(self._id).between(low, high))
-                new = new.join(seen.select(self._id), self._id, "left_anti")
+                new = new.join(self._ids_seen(batch), self._id, "left_anti")
             with self._batches.publishing(batch_id) as draft:
                 new.write.parquet(draft)
         return read_parquet(self._spark, [self._batches.path(batch_id)], batch.schema)
 
     def rows(self, schema: StructType | str) -> DataFrame:
         return read_parquet(self._spark, self._batches.paths(), schema)
+
+    def _ids_seen(self, batch: DataFrame) -> DataFrame:
+        """The stored ids that may occur in a batch.
+
+        Where ids roughly follow time, their range lets Parquet skip most earlier files. A small
+        batch is sent to the rest, so that they need not be shuffled.
+        """
+        ids = batch.select(self._id)
+        low, high, count = ids.agg(F.min(self._id), F.max(self._id), F.count("*")).first()
+        seen = self.rows(ids.schema).where(F.col(self._id).between(low, high))
+        if count <= MAX_BROADCAST_IDS:
+            return seen.join(F.broadcast(ids), self._id, "left_semi")
+        return seen

@@ -110,6 +110,15 @@ def test_sketches_of_many_tasks_keep_the_rank_error(spark, awkward_groups, rank_
             assert_rank_within(groups[key], estimate, q, rank_error)
 
 
+@pytest.mark.parametrize("tasks", [1, 8, 50])
+def test_sketches_keep_the_rank_error_at_every_size_of_group(spark, tasks):
+    numbers = spark.range(1, 1500).selectExpr("id AS size", "explode(sequence(0, id - 1)) AS x")
+    rows = numbers.repartition(tasks, "size", "x")
+    medians = approximate_quantiles(rows, ["size"], {"median": Quantile("x")}, 0.01)
+    for size, _, median in rows_of(medians):
+        assert_rank_within(range(size), median, 0.5, 0.01)
+
+
 def test_approximate_route_medians(spark, tables):
     routes = defaultdict(list)
     for record in read_rows(tables, "flight_records"):

@@ -9,6 +9,7 @@ import pytest
 from tarmac.flights import QUOTED_LAYOUT
 from tarmac.plans import archives_sql, extracts_sql, fits_sql, streams, streams_sql, summaries_sql
 from tarmac.sources.ingest import TriagedTable
+from tarmac.streaming import sinks
 from tarmac.streaming.job import StreamJob
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -72,7 +73,9 @@ def test_model_has_no_coefficients_until_its_fit_is_unique(spark, tmp_path):
     assert_same_rows(later.where("term = 'day_7'"), [("day_7", 1.0, 28)])
 
 
-def test_untimely_reports_are_set_aside_whole_and_once(spark, tmp_path):
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_untimely_reports_are_set_aside_whole_and_once(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(sinks, "MAX_BROADCAST_IDS", max_broadcast)
     untimely = [report(1, hours=-0.1), report(2, hours=72), report(3, day_of_month=32)]
     for reports in (untimely, [*untimely, report(4, hours=71.9)]):
         source = made_up.write_tables(tmp_path, flight_reports=reports)
