@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.regression.design import Design
@@ -58,16 +58,9 @@ def sparse_products(
         F.array(*[F.min(name).cast("string") for name in factors]),
         F.array(*[F.approx_count_distinct(name, 0.2) for name in factors]),
     ).first()
-    levels = {
-        name: F.nullif(F.col(name).cast("string"), F.lit(baseline))
-        for name, baseline in zip(factors, baselines)
-    }
-    entries = cells.withColumns(levels).selectExpr(_entries_of_cell(blocks, factors, sets))
+    entries = _entries(cells, blocks, sets, dict(zip(factors, baselines)))
     widest = factors[sizes.index(max(sizes))]
-    return SparseProducts(
-        entries.dropna(subset=["left", "right"]),
-        next(block.number for block in blocks if block.factor == widest),
-    )
+    return SparseProducts(entries, next(block.number for block in blocks if block.factor == widest))
 
 
 def _blocks(design: Design) -> list[_Block]:
@@ -88,19 +81,30 @@ def _covering_sets(factors: list[str], bundles: Sequence[Sequence[str]]) -> list
     return sets
 
 
-def _entries_of_cell(blocks: list[_Block], factors: list[str], sets: list[list[str]]) -> str:
-    """SQL for a cell's entries. Each pair of blocks is taken from the first set that has both."""
+def _entries(
+    cells: DataFrame, blocks: list[_Block], sets: list[list[str]], baselines: dict[str, str]
+) -> DataFrame:
+    """The entries of all cells. Each pair of blocks is taken from the first set that has both."""
 
-    def label(block: _Block) -> str:
-        return f"'{block.number}:'" + (f" || `{block.factor}`" if block.factor else "")
+    def label(block: _Block) -> Column:
+        level = F.lit("")
+        if block.factor:
+            level = F.nullif(F.col(block.factor).cast("string"), F.lit(baselines[block.factor]))
+        return F.concat(F.lit(f"{block.number}:"), level)
 
-    by_set: dict[int, list[str]] = {}
+    # For each set, a constant list of its pairs: two blocks, the place of their sum, and its unit.
+    sum_columns = [name for name in cells.columns if name not in ("_set", *baselines)]
+    pairs_by_set: dict[int, list[str]] = {}
     for left, right in combinations_with_replacement(blocks, 2):
         owner = next(members for members in sets if {left.factor, right.factor} <= {None, *members})
-        grouping_id = int("".join("0" if name in owner else "1" for name in factors), 2)
-        by_set.setdefault(grouping_id, []).append(
-            f"named_struct('left', {label(left)}, 'right', {label(right)},"
-            f" 'value', {sum_name(left.measure, right.measure)} / {left.unit * right.unit}D)"
-        )
-    cases = " ".join(f"WHEN {key} THEN array({', '.join(own)})" for key, own in by_set.items())
-    return f"inline(CASE _set {cases} END)"
+        grouping_id = int("".join("0" if name in owner else "1" for name in baselines), 2)
+        place = sum_columns.index(sum_name(left.measure, right.measure))
+        pair = f"struct({left.number}, {right.number}, {place}, {left.unit * right.unit}D)"
+        pairs_by_set.setdefault(grouping_id, []).append(pair)
+    cases = [f"WHEN {key} THEN array({', '.join(pairs)})" for key, pairs in pairs_by_set.items()]
+    return (
+        cells.withColumns({"labels": F.array(*map(label, blocks)), "sums": F.array(*sum_columns)})
+        .selectExpr("labels", "sums", f"inline(CASE _set {' '.join(cases)} END) AS (a, b, s, unit)")
+        .selectExpr("labels[a] AS left", "labels[b] AS right", "sums[s] / unit AS value")
+        .dropna(subset=["left", "right"])
+    )
