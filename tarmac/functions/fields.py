@@ -1,7 +1,7 @@
 """Fields of a raw line, which is split at every comma with nothing trimmed or unquoted."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,10 +72,11 @@ def replace_token(line: Column | str, token: str, replacement: str) -> Column:
     return F.regexp_replace(line, whole_field, re.sub(r"([\\$])", r"\\\1", replacement))
 
 
-def label(columns: Sequence[str], separator: str = "-") -> Column:
+def label(values: Iterable[Column | str], separator: str = "-") -> Column:
     """Values joined into one label, with `NA` for a null.
 
     Different values can give the same label, so group by the columns and label afterwards.
     """
-    pieces = [F.coalesce(F.col(name).cast("string"), F.lit(MISSING)) for name in columns]
+    columns = [F.col(value) if isinstance(value, str) else value for value in values]
+    pieces = [F.coalesce(column.cast("string"), F.lit(MISSING)) for column in columns]
     return F.concat_ws(separator, *pieces)

@@ -78,13 +78,14 @@ def _runs(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataF
 
 def _spell_out(runs: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     def repeated(run: Column) -> Column:
-        others = F.repeat(F.concat(F.lit(","), run["_text"]), (run["_copies"] - 1).cast("int"))
-        return F.concat(run["_text"], others)
+        text, others = label([run[name] for name in columns], ":"), run["_copies"] - 1
+        repeats = F.repeat(F.concat(F.lit(","), text), others.cast("int"))
+        return F.when(others == 0, text).otherwise(F.concat(text, repeats))
 
-    ordered = F.sort_array(F.collect_list(F.struct(*columns, "_copies", "_text")))
-    fits = F.sum(F.col("_copies") * (F.octet_length("_text") + 1)) <= _MAX_TEXT_BYTES
-    text = F.when(fits, F.array_join(F.transform(ordered, repeated), ",")).otherwise(
+    ordered = F.sort_array(F.collect_list(F.struct(*columns, "_copies")))
+    listed = F.array_join(F.transform(ordered, repeated), ",")
+    values = F.when(F.sum("_bytes") <= _MAX_TEXT_BYTES, listed).otherwise(
         F.raise_error("a group's values exceed 2 GB of text; list them in pages instead")
     )
-    spelled = runs.withColumn("_text", label(columns, ":"))
-    return gather(spelled, keys, n=F.sum("_copies"), values=text)
+    sized = runs.withColumn("_bytes", F.col("_copies") * (F.octet_length(label(columns, ":")) + 1))
+    return gather(sized, keys, n=F.sum("_copies"), values=values)

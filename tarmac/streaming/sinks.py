@@ -78,7 +78,9 @@ class RunningSums:
 
 
 class Ledger:
-    """An append-only table that takes each id once, however late or often it is sent.
+    """An append-only table that takes each row once, however late or often it is sent.
+
+    Rows are known by an id, and those with the same id must be copies of each other.
 
     A watermark would drop or double rows that come later than it allows, and Spark's streaming
     deduplication sends all copies of an id to one task. Here copies collapse before the shuffle,
@@ -94,7 +96,7 @@ class Ledger:
         """Store the rows of a batch whose id is new and return them, also for a repeated batch."""
         done = self._batches.numbers()
         if batch_id not in done:
-            new = batch.dropDuplicates([self._id])
+            new = batch.distinct()
             if done:
                 new = new.join(self._ids_seen(batch), self._id, "left_anti")
             with self._batches.publishing(batch_id) as draft:

@@ -43,6 +43,12 @@ def test_values_are_listed_as_numbers_with_nulls_first(spark):
     assert rows_of(listed) == [("k", 6, "NA:NA,-4:0,2:0,2:0,12:NA,12:9")]
 
 
+def test_a_list_too_long_for_one_value_is_refused_and_not_cut_short(skewed, monkeypatch):
+    monkeypatch.setattr("tarmac.operators.groups._MAX_TEXT_BYTES", 10_000)
+    with pytest.raises(Exception, match="list them in pages"):
+        list_values(skewed, ["key"], ["id"]).collect()
+
+
 @pytest.mark.parametrize("page_size", [7, 5000])
 def test_pages_join_up_to_the_whole_list(skewed, page_size):
     rows = skewed.withColumn("value", F.col("id") % 11)
