@@ -19,22 +19,12 @@ _BEYOND_LINE = "\n"
 
 
 def fields(line: Column | str, positions: Sequence[int]) -> list[Column]:
-    """The fields at positions counted from 0; null where the line is too short.
-
-    Each is cut out of the line's bytes from the nearer end. That is faster than `split`, which
-    decodes the line and copies all its fields.
-    """
+    """The fields at positions counted from 0; null where the line is too short."""
     if not positions or min(positions) < 0:
         raise ValueError("name at least one position, counting from 0")
     count = max(positions) + 1
     leading = F.substring_index(F.concat(line, F.lit(f",{_BEYOND_LINE}" * count)), ",", count)
-
-    def cut(position: int) -> Column:
-        if position < count / 2:
-            return present_field(leading, position)
-        return first_field(F.substring_index(leading, ",", position - count))
-
-    return [F.nullif(cut(position), F.lit(_BEYOND_LINE)) for position in positions]
+    return [F.nullif(cut_field(leading, i, count), F.lit(_BEYOND_LINE)) for i in positions]
 
 
 def field(line: Column | str, position: int) -> Column:
@@ -42,9 +32,15 @@ def field(line: Column | str, position: int) -> Column:
     return fields(line, [position])[0]
 
 
-def present_field(line: Column | str, position: int) -> Column:
-    """Like `field`, and cheaper, for a line that is known to reach the position."""
-    return F.substring_index(F.substring_index(line, ",", position + 1), ",", -1)
+def cut_field(line: Column | str, position: int, count: int) -> Column:
+    """A field of a line that is known to have `count` fields.
+
+    It is cut out of the line's bytes from the nearer end. That is faster than `split`, which
+    decodes the line and copies all its fields.
+    """
+    if position < count / 2:
+        return F.substring_index(F.substring_index(line, ",", position + 1), ",", -1)
+    return first_field(F.substring_index(line, ",", position - count))
 
 
 def first_field(line: Column | str) -> Column:

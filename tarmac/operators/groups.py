@@ -22,8 +22,8 @@ def first_per_group(
 ) -> DataFrame:
     """The first `count` rows of each key in `order`, numbered from 1 in `place`.
 
-    Each task passes on only its own first rows of a key, so a large group never meets in one task.
-    Spark does that by itself for small counts.
+    Each task's rows are first cut down to its own first rows of a key, so a large group never meets
+    in one task. For small counts Spark does that by itself, before the shuffle.
     """
     if count < 1:
         raise ValueError("count must be at least 1")

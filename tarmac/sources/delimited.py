@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tarmac.functions.columns import computed_once
-from tarmac.functions.fields import MISSING, present_field
+from tarmac.functions.fields import MISSING, cut_field
 
 HEADER, GOOD, BAD = "header", "good", "bad"
 
@@ -81,14 +81,20 @@ class Layout:
         line = F.when(F.col("status") == GOOD, F.col("line"))
         options = _QUOTED_CSV if self.quoting else _PLAIN_CSV
         row = F.from_csv(_replace(line, _CSV_LINE_END, _STAND_IN), self.schema.toDDL(), options)
-        places = {c.name: i for i, c in enumerate(self.schema) if c.dataType == StringType()}
-        if self.quoting:
-            texts = [_replace(F.col(name), _STAND_IN, _CSV_LINE_END) for name in places]
-        else:
-            # Cut from the line, empty text stays empty, and a filter on text runs before parsing.
-            texts = [F.nullif(present_field(line, i), F.lit(MISSING)) for i in places.values()]
+
+        def text(position: int, name: str) -> Column:
+            if self.quoting:
+                return _replace(F.col(name), _STAND_IN, _CSV_LINE_END)
+            # Cut from the line, empty text stays empty, and a filter on it runs before parsing.
+            return F.nullif(cut_field(line, position, len(self.schema)), F.lit(MISSING))
+
+        texts = {
+            column.name: text(position, column.name)
+            for position, column in enumerate(self.schema)
+            if column.dataType == StringType()
+        }
         parsed = classified.select("*", computed_once(_row=row)).select("*", "_row.*")
-        return parsed.withColumns(dict(zip(places, texts))).select(*keep, *self.schema.names)
+        return parsed.withColumns(texts).select(*keep, *self.schema.names)
 
     def parse(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """One typed row for each good line."""
