@@ -23,7 +23,7 @@ from tarmac.functions.columns import key_hash
 from tarmac.functions.numbers import finite_or_null, to_significant_bits
 from tarmac.operators.groups import gather
 from tarmac.operators.joins import join_lookup
-from tarmac.runtime import checkpoint, observe
+from tarmac.runtime import checkpoint, observe, task_slots
 
 # One task puts up to this many values of a range in order.
 MAX_SORTED_VALUES = 500_000
@@ -32,8 +32,13 @@ MAX_SORTED_VALUES = 500_000
 _FIRST_RANGE_BITS = 5
 _RANGES_PER_SPLIT = 2**14
 
-# Spark's sketch can be off by twice the error that it is asked for, so it is asked for a quarter.
-_SKETCH_MARGIN = 4
+# A sketch of size k keeps all ranks within about 2.8 / k in 99 of 100 runs. It is given three times
+# the size which that would call for, so that none of millions of groups misses its bound.
+_SKETCH_SIZE_TIMES_ERROR = 8
+_MAX_SKETCH_SIZE = 65_535
+
+# A key's sketches are merged in one group for every so many cores before they are merged for good.
+_CORES_PER_MERGE = 64
 
 
 class Quantile(NamedTuple):
@@ -112,21 +117,37 @@ def continuous_quantiles(
 
 
 def approximate_quantiles(
-    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], rank_error: float
+    rows: DataFrame,
+    keys: Sequence[str],
+    wanted: Mapping[str, Quantile],
+    rank_error: float,
+    salts: int | None = None,
 ) -> DataFrame:
     """Per key: `n_<column>` non-null values of each column, and estimates of the quantiles.
 
-    An estimate's rank is off by at most the share `rank_error` of the values. Each task sends on
-    one small sketch per key and column.
+    An estimate's rank is off by at most the share `rank_error` of the values; within that, it can
+    differ from run to run. Each task sends on one KLL sketch (Karnin, Lang and Liberty, 2016) per
+    key and column. On a large cluster those are first merged in `salts` groups side by side.
     """
-    accuracy = math.ceil(_SKETCH_MARGIN / rank_error)
-    counts, estimates = {}, {}
-    for name in _columns_of(wanted):
-        counts[f"n_{name}"] = F.count(name)
-        fractions = {result: q for result, (column, q) in wanted.items() if column == name}
-        found = F.percentile_approx(name, list(fractions.values()), accuracy)
-        estimates.update({result: found[i].cast("double") for i, result in enumerate(fractions)})
-    return gather(rows, keys, **counts, **estimates)
+    if not _SKETCH_SIZE_TIMES_ERROR / _MAX_SKETCH_SIZE <= rank_error <= 1:
+        raise ValueError(f"no sketch has a rank error of {rank_error}; use exact quantiles")
+    size = math.ceil(_SKETCH_SIZE_TIMES_ERROR / rank_error)
+    salts = salts or task_slots(rows.sparkSession) // _CORES_PER_MERGE
+    columns = _columns_of(wanted)
+    sketches = {name: F.kll_sketch_agg_double(F.col(name).cast("double"), size) for name in columns}
+    if salts > 1:
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        rows = gather(salted, [*keys, "_salt"], **sketches)
+        sketches = {name: F.kll_merge_agg_double(name, size) for name in columns}
+
+    sizes = [F.kll_sketch_get_n_double(name).alias(f"n_{name}") for name in columns]
+    estimates = [_estimate(*quantile).alias(result) for result, quantile in wanted.items()]
+    return gather(rows, keys, **sketches).select(*keys, *sizes, *estimates)
+
+
+def _estimate(sketch: str, q: float) -> Column:
+    has_values = F.kll_sketch_get_n_double(sketch) > 0
+    return F.when(has_values, F.kll_sketch_get_quantile_double(sketch, F.lit(float(q))))
 
 
 def _value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -39,7 +39,10 @@ def frame(spark, groups: dict, kind: str):
     return local_frame(spark, rows, f"key string, x {kind}").repartition(5)
 
 
-def assert_rank_within(values, estimate: float, q: float, error: float) -> None:
+def assert_rank_within(values, estimate: float | None, q: float, error: float) -> None:
+    if not values:
+        assert estimate is None
+        return
     values = np.array(values)
     assert values.min() <= estimate <= values.max()
     assert (values < estimate).mean() <= q + error
@@ -100,11 +103,15 @@ def test_quantiles_lie_between_zero_and_one(spark):
 
 
 @pytest.mark.parametrize("rank_error", [0.01, 0.001])
-def test_sketches_of_many_tasks_keep_the_rank_error(spark, awkward_groups, rank_error):
+@pytest.mark.parametrize("salts", [1, 7])
+def test_sketches_of_many_tasks_keep_the_rank_error(spark, awkward_groups, rank_error, salts):
     groups = {key: finite(values) for key, values in awkward_groups.items()}
     wanted = {name: Quantile("x", q) for name, q in FRACTIONS.items()}
-    rows = frame(spark, groups, "double").repartitionByRange(30, "x")
-    for key, n, *estimates in rows_of(approximate_quantiles(rows, ["key"], wanted, rank_error)):
+    with_nulls = {key: [*values, None] for key, values in groups.items()}
+    rows = frame(spark, with_nulls, "double").repartitionByRange(30, "x")
+    found = rows_of(approximate_quantiles(rows, ["key"], wanted, rank_error, salts))
+    assert len(found) == len(groups)
+    for key, n, *estimates in found:
         assert n == len(groups[key])
         for q, estimate in zip(FRACTIONS.values(), estimates):
             assert_rank_within(groups[key], estimate, q, rank_error)
@@ -129,10 +136,7 @@ def test_approximate_route_medians(spark, tables):
         for kind in ("arr", "dep"):
             values = finite(record[f"{kind}_delay"] for record in routes[row[:4]])
             assert row[f"n_{kind}"] == len(values)
-            if values:
-                assert_rank_within(values, row[f"median_{kind}"], 0.5, 0.01)
-            else:
-                assert row[f"median_{kind}"] is None
+            assert_rank_within(values, row[f"median_{kind}"], 0.5, 0.01)
 
 
 def test_approximate_feature_quantiles(spark, tables):

@@ -88,7 +88,7 @@ def test_screening_checks_each_field_of_a_line_once(spark, odd_tables):
 
 def test_several_percentiles_share_one_sketch(spark, odd_tables):
     plan = plan_of(features.approx_feature_quantiles(spark, odd_tables), "simple")
-    assert plan.count("partial_percentile_approx") == 1
+    assert plan.count("partial_kll_sketch_agg") == 1
 
 
 def test_airport_and_columns_of_a_statement_reach_the_scan(spark, odd_tables):
