@@ -31,8 +31,7 @@ def plan_of(result: DataFrame, mode: str = "formatted") -> str:
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _fetch(result).columns)))
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
@@ -54,13 +53,17 @@ def run_sql(source: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, source: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, source: str, statement: str) -> None:
     """The same column names, column types and rows as the statement gives."""
-    actual, expected = result.toArrow(), run_sql(source, statement)
+    actual, expected = _fetch(result), run_sql(source, statement)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, expected, tolerance=1e-8)
 
 
+def _fetch(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(column.name, str(column.type).removeprefix("large_")) for column in table.schema]
 

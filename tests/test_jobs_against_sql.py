@@ -1,5 +1,9 @@
 """Every job whose result SQL can state, compared with DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
+import pyarrow as pa
 import pytest
 
 from tarmac.plans import (
@@ -109,22 +113,38 @@ FITS = {
 STATEMENTS = ALWAYS_DEFINED | SUMS_PER_TERM | FITS
 
 
+@pytest.fixture(scope="module")
+def result_of(spark):
+    """Gives a job's result on a data folder. To save time, all jobs on it run side by side."""
+
+    def run(job, source: str) -> pa.Table:
+        return job(spark.newSession(), source).toArrow()
+
+    @cache
+    def start_all(source: str) -> dict:
+        return {job: pool.submit(run, job, source) for job in STATEMENTS}
+
+    pool = ThreadPoolExecutor(6)
+    yield lambda job, source: start_all(source)[job].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_gives_the_rows_of_its_statement(spark, tables, job):
-    assert_matches_sql(job(spark, tables), tables, STATEMENTS[job])
+def test_job_gives_the_rows_of_its_statement(result_of, tables, job):
+    assert_matches_sql(result_of(job, tables), tables, STATEMENTS[job])
 
 
 @pytest.mark.parametrize("job", ALWAYS_DEFINED)
-def test_job_takes_empty_tables(spark, empty_tables, job):
-    assert_matches_sql(job(spark, empty_tables), empty_tables, STATEMENTS[job])
+def test_job_takes_empty_tables(result_of, empty_tables, job):
+    assert_matches_sql(result_of(job, empty_tables), empty_tables, STATEMENTS[job])
 
 
 @pytest.mark.parametrize("job", SUMS_PER_TERM)
-def test_sums_over_no_rows_are_zero_or_null(spark, empty_tables, job):
-    assert {row[-1] for row in rows_of(job(spark, empty_tables))} in ({0}, {None})
+def test_sums_over_no_rows_are_zero_or_null(result_of, empty_tables, job):
+    assert {row[-1] for row in rows_of(result_of(job, empty_tables))} in ({0}, {None})
 
 
 @pytest.mark.parametrize("job", FITS)
-def test_fit_on_no_rows_is_refused(spark, empty_tables, job):
+def test_fit_on_no_rows_is_refused(result_of, empty_tables, job):
     with pytest.raises(NotUniqueError):
-        job(spark, empty_tables)
+        result_of(job, empty_tables)
