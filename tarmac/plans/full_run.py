@@ -45,8 +45,8 @@ def full_analysis_run(
     """Store the counts, totals, subsets, medians and both fits, each in a folder under `output`.
 
     The text is read once for all of them. A folder appears only when its result is complete, so a
-    run that is started again keeps the finished results and redoes the others. Returns the number
-    of rows that each folder holds.
+    run that is started again keeps the finished results and redoes the others; another source or
+    airport needs another `output`. Returns the number of rows that each folder holds.
     """
     folder = Folder(spark, output or scratch_path(spark, "analysis"))
     finished = folder.names()

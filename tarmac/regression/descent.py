@@ -106,9 +106,11 @@ def descend_resumably(
     The cross-products are saved too, so a restart scans nothing and takes exactly the same steps.
     """
     if "products.json" not in folder.names():
-        fields = asdict(compute_products())
+        fields = {**asdict(compute_products()), "start": list(start)}
         folder.write_note("products.json", json.dumps(fields, default=np.ndarray.tolist))
     stored = json.loads(folder.read_note("products.json"))
+    if stored["start"] != list(start):
+        raise ValueError(f"{folder.path} holds a descent from other coefficients")
     products = Products(stored["names"], np.array(stored["sums"]), np.array(stored["units"]))
 
     saved = [name for name in folder.names() if name.startswith("sweep-")]

@@ -48,8 +48,10 @@ class ModelHistory:
         return local_frame(self._spark, rows, schema)
 
     def _stored(self) -> tuple[list, Products]:
-        cells = self._spark.read.parquet(*self._additions.paths())
-        return products_by(cells, self._design, self._period)
+        paths = self._additions.paths()
+        if not paths:
+            raise FileNotFoundError(f"{self._additions.folder.path} holds no model history")
+        return products_by(self._spark.read.parquet(*paths), self._design, self._period)
 
 
 def cross_validate(rows: DataFrame, design: Design, fold: str) -> DataFrame:

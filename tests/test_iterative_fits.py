@@ -66,6 +66,12 @@ def test_stopping_and_restarting_descent_changes_nothing(spark, odd_tables, tmp_
         assert_same_rows(resumed, unbroken, tolerance=0)
 
 
+def test_a_saved_descent_is_not_passed_off_as_that_of_another_model(spark, odd_tables, tmp_path):
+    descents.descent_resume_to_convergence(spark, odd_tables, "baseline", str(tmp_path))
+    with pytest.raises(ValueError, match="from other coefficients"):
+        descents.descent_resume_to_convergence(spark, odd_tables, "Baseline", str(tmp_path))
+
+
 def test_vectors_too_wide_for_one_matrix_take_the_same_steps_in_blocks(spark, odd_tables):
     rows = spark.read.parquet(f"{odd_tables}/delay_features.parquet")
     design = VectorDesign("arr_delay", "features", 48)
