@@ -99,6 +99,21 @@ def gumbel_top_k(weighed: DataFrame, k: int | None = None) -> DataFrame:
     return weighed.withColumn("selected", F.col("gumbel_key") >= cut)
 
 
+def resample(
+    docs: DataFrame,
+    log_ratios: np.ndarray,
+    k: int | None = None,
+    *,
+    seed: int = 0,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows that `gumbel_top_k` selects, with their own columns unchanged and no others."""
+    packed = docs.select(F.struct("*"), id_column, text_column).toDF("row", "doc_id", "text")
+    marked = gumbel_top_k(with_importance(packed, log_ratios, seed=seed), k)
+    return marked.where("selected").select("row.*")
+
+
 def _buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For portions of the texts: each token's unigram and bigram bucket, and the texts' offsets."""
     shift = np.uint64(64 - _BUCKET_BITS)

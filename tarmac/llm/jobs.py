@@ -10,13 +10,24 @@ from tarmac.llm.columns import text_or_empty
 from tarmac.llm.importance import fit_log_ratios, gumbel_top_k, with_importance
 from tarmac.llm.kd_shards import fit_kd_tree, with_slots
 from tarmac.llm.language import fit_language_model, identify_language
+from tarmac.llm.main_text import (
+    common_layouts,
+    extract_main_text,
+    fit_content_model,
+    label_by_markup,
+)
 from tarmac.llm.mixing import mix_sources, repetition_rates
+from tarmac.llm.near_duplicates import near_duplicate_classes
+from tarmac.llm.piece_scan import PieceTokenizer
 from tarmac.llm.prefix_forest import build_forest, search_forest
 from tarmac.llm.sampling import bounded_sample
 from tarmac.llm.token_files import read_token_files, write_token_files
 from tarmac.runtime import checkpoint, scratch_path
 from tarmac.sources.tables import read_table
 
+WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, or else in the one that `TOKENIZER_DIR` names."""
@@ -42,7 +53,7 @@ def token_plane_files(
     as little-endian 32-bit integers.
     """
     output = output or scratch_path(spark, "token-planes")
-    vocabulary = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
+    vocabulary = tokenizer_path(WORD_VOCABULARY, tokenizer_dir)
     docs = read_table(spark, source, "documents")
     write_token_files(docs, output, vocabulary, end_id=2, by_word=True)
     stored = read_token_files(spark, output, packed=True)
@@ -67,6 +78,15 @@ def poisson_source_mix(
     return mix_sources(docs, rates, seed=seed)
 
 
+def sentence_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, and whether decoding them gives its text back."""
+    tokenizer = PieceTokenizer(spark, tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    restored = F.xxhash64(tokenizer.decode(F.col("ids"))) == F.col("text_hash")
+    return tokenizer.encode(read_table(spark, source, "documents")).select(
+        "doc_id", "n_chunks", F.size("ids").alias("n_tokens"), "ids", restored.alias("round_trip")
+    )
+
+
 def codeword_languages(spark: SparkSession, source: str) -> DataFrame:
     """The language of every document. A fifth of them, by a hash of the id, are never learned from.
 
@@ -80,6 +100,11 @@ def codeword_languages(spark: SparkSession, source: str) -> DataFrame:
     return identify_language(docs, model).drop("text", "lang")
 
 
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's class of near copies, by five-word shingles and a similarity of 0.8."""
+    return near_duplicate_classes(read_table(spark, source, "documents"))
+
+
 def kd_tree_shards(spark: SparkSession, source: str, shards: int = 24) -> DataFrame:
     """Place every document in a shard, by language, source and length, with equal bytes in each.
 
@@ -116,3 +141,16 @@ def bit_sliced_top_k(spark: SparkSession, source: str, k: int = 5, every: int =
     embeddings = read_table(spark, source, "embeddings")
     queries = embeddings.where(F.col("vec_id") % every == 0)
     return search_bit_slices(build_bit_slices(embeddings), queries, k)
+
+
+def page_main_texts(spark: SparkSession, source: str, own_pages: int = 100) -> DataFrame:
+    """The main text of every page.
+
+    The model learns from the built-in layouts, and from those among a sample of `own_pages` pages
+    whose markup says where their article is.
+    """
+    pages = read_table(spark, source, "pages").select("page_id", "url", "html")
+    marked = label_by_markup(bounded_sample(pages, own_pages, ["page_id"], seed=0))
+    model = fit_content_model(common_layouts(spark).union(marked))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extract_main_text(pages, model).select("page_id", "url", "text", n_chars)

@@ -9,11 +9,12 @@ Decoding Process in Ternary Error-Correcting Output Codes", 2010).
 import math
 import unicodedata
 import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.batches import code_points
@@ -95,7 +96,28 @@ def identify_language(
     the model knows no language, is `und` with score 0 and ambiguous. Every row is kept, repeated
     or not, and the three columns replace any that have their names. Nothing is shuffled.
     """
+    return with_fields(docs, _verdicts(text_or_empty(text_column), model, min_lead))
 
+
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Sequence[str] | None = None,
+    *,
+    min_lead: float = 0.1,
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows, unchanged, that are not ambiguous and are in one of `languages` (default: any).
+
+    A model that knows no language cannot tell, and keeps every text that has a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col(text_column).rlike(r"\p{L}"))
+    verdict = _verdicts(text_or_empty(text_column), model, min_lead)
+    return docs.where(~verdict.ambiguous & verdict.lang_pred.isin(*languages or model.languages))
+
+
+def _verdicts(texts: Column, model: LanguageModel, min_lead: float) -> Column:
     def verdict(ngrams: np.ndarray) -> tuple[str, float, bool]:
         if not len(ngrams) or not model.languages:
             return UNDETERMINED, 0.0, True
@@ -108,7 +130,7 @@ def identify_language(
         reader = _NgramReader()
         return pa.array([verdict(reader.ngrams(text.as_py())) for text in texts], _VERDICT)
 
-    return with_fields(docs, verdicts(text_or_empty(text_column)))
+    return verdicts(texts)
 
 
 def codewords(count: int, seed: int = 0) -> np.ndarray:

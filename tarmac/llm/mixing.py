@@ -12,8 +12,6 @@ from tarmac.llm.columns import shuffle_partitions, text_or_empty
 from tarmac.operators.joins import join_lookup
 from tarmac.runtime import checkpoint, local_frame
 
-ADDED_COLUMNS = ("rate", "copy", "shuffle_key")
-
 _COPIES_AT_ONCE = 32
 
 
@@ -56,6 +54,7 @@ def mix_sources(
     rates: DataFrame,
     *,
     seed: int = 0,
+    details: bool = True,
     id_column: str = "doc_id",
     source_column: str = "source",
     text_column: str = "text",
@@ -63,14 +62,17 @@ def mix_sources(
     """Repeat each document a Poisson number of times, and put all copies in one random order.
 
     The mean is the `rate` of the document's `source` in `rates`; other sources are left out. The
-    result has all columns of `docs`, and in place of any of their names `rate`, `copy` (from 0) and
-    `shuffle_key`, by which it is sorted across partitions. Counts and order depend only on the seed
-    and each row's id and text, null or not. So a lost task is redone alike, and repeated rows each
-    get the same count. Texts pass through whole. An empty table gives an empty mix.
+    result has the columns of `docs`. With `details` it also has, in place of any of those names,
+    `rate`, `copy` (from 0) and the `shuffle_key` by which it is sorted across partitions.
+
+    Counts and order depend only on the seed and each row's id and text, null or not. So a lost task
+    is redone alike, and repeated rows each get the same count. Texts pass through whole. An empty
+    table gives an empty mix.
 
-    Nothing is ever grouped by source, so a dominant source spreads as evenly as the rest.
+    No document is grouped by source, so a dominant source spreads as evenly as the rest.
     """
-    kept = [name for name in docs.columns if name.lower() not in ADDED_COLUMNS]
+    added = ("rate", "copy", "shuffle_key") if details else ()
+    kept = [name for name in docs.columns if name.lower() not in added]
     rows = docs.select(
         F.struct(*[F.col(f"`{name.replace('`', '``')}`") for name in kept]).alias("row"),
         F.col(source_column).cast("string").alias("source"),
@@ -94,7 +96,7 @@ def mix_sources(
         # The keys are uniform, so equal ranges of them need no sampling pass.
         .repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))
         .sortWithinPartitions("shuffle_key")
-        .select("row.*", *ADDED_COLUMNS)
+        .select("row.*", *added)
     )
 
 
