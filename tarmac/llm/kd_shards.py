@@ -47,9 +47,11 @@ class KdTree:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add or replace the column `shard`, without a shuffle. Later rows can be placed too."""
-        start = F.lit(0).alias("shard")
-        points = rows.select(F.struct("*").alias("row"), self.sort_keys.alias("keys"), start)
-        for splits in self.levels:
+        points = rows.select(F.struct("*").alias("row"), self.sort_keys.alias("keys"))
+        root = self.levels[0][0] if self.levels else Split(0, 0, math.inf, 0)
+        is_upper = F.col("keys")[root.dimension] >= root.cut
+        points = points.withColumn("shard", F.when(is_upper, root.left_shards).otherwise(0))
+        for splits in self.levels[1:]:
             points = _descend(points, splits)
         return _unpacked(points, "shard")
 
