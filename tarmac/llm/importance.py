@@ -87,14 +87,13 @@ def gumbel_top_k(weighed: DataFrame, k: int | None = None) -> DataFrame:
     """
     if k is not None and k < 0:
         raise ValueError("k must not be negative")
-    likely = (F.col("log_weight") >= 0).alias("likely")
-    keys = checkpoint(weighed.select(F.col("gumbel_key").alias("key"), likely))
-    totals = keys.agg(F.count("*"), F.count_if("likely"), F.min("key"), F.max("key"))
+    points = weighed.select(F.lit(0), "gumbel_key", F.lit(1), F.col("log_weight") >= 0)
+    points = checkpoint(points.toDF("group", "key", "weight", "likely"))
+    totals = points.agg(F.count("*"), F.count_if("likely"), F.min("key"), F.max("key"))
     count, likely_count, low, high = totals.first()
     left_out = count - (likely_count if k is None else k)
     cut = -math.inf
     if left_out > 0:
-        points = keys.select(F.lit(0).alias("group"), "key", F.lit(1).alias("weight"))
         cut = weighted_cuts(points, {0: Search(low, high, left_out)})[0]
     return weighed.withColumn("selected", F.col("gumbel_key") >= cut)
 
