@@ -4,6 +4,9 @@ Two generative models over hashed unigrams and bigrams are counted, one on targe
 raw text. A document's weight is the ratio of its likelihoods, and the k documents with the highest
 log weight plus Gumbel noise are a sample without replacement by those weights (Xie and others,
 "Data Selection for Language Models via Importance Resampling", 2023).
+
+That method compares passages of one length. So a document's log ratio, taken over its whole text, is
+scaled to such a passage; otherwise a long text would lose to junk for the slightest tilt.
 """
 
 import math
@@ -21,6 +24,11 @@ from tarmac.llm.hashing import ODD, mix, words_and_signs
 from tarmac.llm.selection import Search, weighted_cuts
 from tarmac.runtime import checkpoint, collect_bounded, run_together
 
+PASSAGE_TOKENS = 256
+
+# At this log weight, the target model finds a text's tokens half as likely as the raw model does.
+PLAUSIBLE_LOG_WEIGHT = PASSAGE_TOKENS * math.log(0.5)
+
 _BUCKET_BITS = 16
 _PORTION_BYTES = 2**19
 _TEXT_START, _SAME_AGAIN = mix(np.array([1, 2], np.uint64))
@@ -58,7 +66,7 @@ def with_importance(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Add or replace `log_weight`, summed over the whole text, and `gumbel_key`.
+    """Add or replace `log_weight`, the whole text's log ratio per passage, and `gumbel_key`.
 
     A null or empty text has log weight 0. The noise in the key is a hash of the seed, the id and
     the text, null or not, so it is the same on every run and for repeated rows.
@@ -66,11 +74,12 @@ def with_importance(
 
     @F.arrow_udf("double")
     def log_weights(texts: pa.Array) -> pa.Array:
-        sums = [np.empty(0)]
+        means = [np.empty(0)]
         for unigrams, bigrams, offsets in _buckets(texts):
             running = np.cumsum(log_ratios.take(unigrams) + log_ratios.take(bigrams))
-            sums.append(np.diff(np.concatenate([[0.0], running])[offsets]))
-        return pa.array(np.concatenate(sums))
+            sums = np.diff(np.concatenate([[0.0], running])[offsets])
+            means.append(sums / np.maximum(np.diff(offsets), 1))
+        return pa.array(PASSAGE_TOKENS * np.concatenate(means))
 
     chance = F.greatest(uniform([id_column, text_column], seed), F.lit(2.0**-54))
     weighed = docs.withColumn("log_weight", log_weights(text_or_empty(text_column)))
@@ -80,18 +89,19 @@ def with_importance(
 def gumbel_top_k(weighed: DataFrame, k: int | None = None) -> DataFrame:
     """Add or replace `selected`, which marks the `k` rows with the highest `gumbel_key`.
 
-    By default `k` is the number of documents that are at least as likely under the target model as
-    under the raw one, so a corpus that is mostly good is mostly kept. Rows with equal keys, which
-    are repeated rows, are taken or left together, whichever comes nearer to `k`. A table with fewer
-    rows is selected whole. The k-th key is found from histograms; no document is shuffled.
+    By default `k` is the number of documents that reach `PLAUSIBLE_LOG_WEIGHT`, so a corpus that is
+    mostly good is mostly kept. Rows with equal keys, which are repeated rows, are taken or left
+    together, whichever comes nearer to `k`. A table with fewer rows is selected whole. The k-th key
+    is found from histograms; no document is shuffled.
     """
     if k is not None and k < 0:
         raise ValueError("k must not be negative")
-    points = weighed.select(F.lit(0), "gumbel_key", F.lit(1), F.col("log_weight") >= 0)
-    points = checkpoint(points.toDF("group", "key", "weight", "likely"))
-    totals = points.agg(F.count("*"), F.count_if("likely"), F.min("key"), F.max("key"))
-    count, likely_count, low, high = totals.first()
-    left_out = count - (likely_count if k is None else k)
+    plausible = F.col("log_weight") >= PLAUSIBLE_LOG_WEIGHT
+    points = weighed.select(F.lit(0), "gumbel_key", F.lit(1), plausible)
+    points = checkpoint(points.toDF("group", "key", "weight", "plausible"))
+    totals = points.agg(F.count("*"), F.count_if("plausible"), F.min("key"), F.max("key"))
+    count, n_plausible, low, high = totals.first()
+    left_out = count - (n_plausible if k is None else k)
     cut = -math.inf
     if left_out > 0:
         cut = weighted_cuts(points, {0: Search(low, high, left_out)})[0]
