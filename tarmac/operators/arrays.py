@@ -22,8 +22,18 @@ def sum_arrays(
     fetched however many tasks there are.
     """
     size = int(np.prod(shape))
+    totals = array_entries(rows, of_batch, size).groupBy("slot").sum("value").toArrow()
+    sums = np.zeros(size)
+    sums[np.asarray(totals.column(0))] = np.asarray(totals.column(1))
+    return sums.reshape(shape)
+
+
+def array_entries(
+    rows: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> DataFrame:
+    """Each task's sum of `of_batch`, flattened to the `slot` and `value` of all but its zeros."""
     if size > MAX_ARRAY_SIZE:
-        raise TooLargeError(f"an array of shape {shape} is too large for one machine")
+        raise TooLargeError(f"an array of {size:,} numbers is too large for one machine")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(size)
@@ -32,8 +42,4 @@ def sum_arrays(
         slots = np.flatnonzero(sums)
         yield pa.record_batch({"slot": slots, "value": sums[slots]})
 
-    partial = rows.mapInArrow(add_up, "slot long, value double")
-    totals = partial.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-    sums = np.zeros(size)
-    sums[np.asarray(totals["slot"])] = np.asarray(totals["value"])
-    return sums.reshape(shape)
+    return rows.mapInArrow(add_up, "slot long, value double")

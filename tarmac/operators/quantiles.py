@@ -23,7 +23,7 @@ from tarmac.functions.columns import key_hash
 from tarmac.functions.numbers import finite_or_null, to_significant_bits
 from tarmac.operators.groups import gather
 from tarmac.operators.joins import join_lookup
-from tarmac.runtime import checkpoint, observe, task_slots
+from tarmac.runtime import checkpoint, observe
 
 # One task puts up to this many values of a range in order.
 MAX_SORTED_VALUES = 500_000
@@ -37,8 +37,8 @@ _RANGES_PER_SPLIT = 2**14
 _SKETCH_SIZE_TIMES_ERROR = 8
 _MAX_SKETCH_SIZE = 65_535
 
-# A key's sketches are merged in one group for every so many cores before they are merged for good.
-_CORES_PER_MERGE = 64
+# A key's sketches are merged in this many groups side by side before they are merged for good.
+_MERGE_GROUPS = 64
 
 
 class Quantile(NamedTuple):
@@ -84,15 +84,18 @@ def continuous_quantiles(
     column: str,
     wanted: Mapping[str, float],
     max_sorted: int = MAX_SORTED_VALUES,
+    copies: str | None = None,
 ) -> DataFrame:
     """Per key: the number `n` of finite values of `column`, their `mean`, and exact quantiles.
 
     Every pass shuffles only counts per range. A range is put in order once it holds no more than
-    `max_sorted` values, and split again otherwise.
+    `max_sorted` values, and split again otherwise. The column `copies` may say for how many equal
+    rows each row stands.
     """
     _check_fractions(wanted.values())
     value = F.col("_value")
-    values = rows.select(*keys, finite_or_null(F.col(column).cast("double")).alias("_value"))
+    weight = (F.col(copies) if copies else F.lit(1)).alias("_copies")
+    values = rows.select(*keys, finite_or_null(F.col(column).cast("double")).alias("_value"), weight)
     values = values.withColumn("_range", to_significant_bits(value, _FIRST_RANGE_BITS))
     is_wanted = _holds_position(wanted.values())
     is_open = F.coalesce(F.col("_low") < F.col("_high"), F.lit(False))
@@ -121,28 +124,26 @@ def approximate_quantiles(
     keys: Sequence[str],
     wanted: Mapping[str, Quantile],
     rank_error: float,
-    salts: int | None = None,
+    salts: int = _MERGE_GROUPS,
 ) -> DataFrame:
     """Per key: `n_<column>` non-null values of each column, and estimates of the quantiles.
 
     An estimate's rank is off by at most the share `rank_error` of the values; within that, it can
     differ from run to run. Each task sends on one KLL sketch (Karnin, Lang and Liberty, 2016) per
-    key and column. On a large cluster those are first merged in `salts` groups side by side.
+    key and column. Those are first merged in `salts` groups side by side.
     """
     if not _SKETCH_SIZE_TIMES_ERROR / _MAX_SKETCH_SIZE <= rank_error <= 1:
         raise ValueError(f"no sketch has a rank error of {rank_error}; use exact quantiles")
     size = math.ceil(_SKETCH_SIZE_TIMES_ERROR / rank_error)
-    salts = salts or task_slots(rows.sparkSession) // _CORES_PER_MERGE
     columns = _columns_of(wanted)
     sketches = {name: F.kll_sketch_agg_double(F.col(name).cast("double"), size) for name in columns}
-    if salts > 1:
-        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        rows = gather(salted, [*keys, "_salt"], **sketches)
-        sketches = {name: F.kll_merge_agg_double(name, size) for name in columns}
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    partly_merged = gather(salted, [*keys, "_salt"], **sketches)
+    merges = {name: F.kll_merge_agg_double(name, size) for name in columns}
 
     sizes = [F.kll_sketch_get_n_double(name).alias(f"n_{name}") for name in columns]
     estimates = [_estimate(*quantile).alias(result) for result, quantile in wanted.items()]
-    return gather(rows, keys, **sketches).select(*keys, *sizes, *estimates)
+    return gather(partly_merged, keys, **merges).select(*keys, *sizes, *estimates)
 
 
 def _estimate(sketch: str, q: float) -> Column:
@@ -166,7 +167,7 @@ def _first_ranges(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     n = F.sum("_size").over(_all_rows(ordered))
     return (
         values.groupBy(*keys, "_range")
-        .agg(*_range_summary(), F.sum("_value").alias("_total"))
+        .agg(*_range_summary(), F.sum(F.col("_value") * F.col("_copies")).alias("_total"))
         .withColumns(
             {
                 "_through": F.sum("_size").over(_up_to_row(ordered)),
@@ -200,7 +201,7 @@ def _range_summary() -> list[Column]:
     return [
         F.min("_value").alias("_low"),
         F.max("_value").alias("_high"),
-        F.count("_value").alias("_size"),
+        F.sum(F.nvl2("_value", "_copies", F.lit(0))).alias("_size"),
     ]
 
 

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from tarmac.operators.quantiles import Quantile, approximate_quantiles, continuous_quantiles
 from tarmac.operators.vectors import entries, sum_vectors
 from tarmac.plans.inputs import FEATURES
+from tarmac.regression.components import fit_components
 from tarmac.regression.descent import StopRule, descend_vectors
 from tarmac.regression.lasso import lasso_path
 from tarmac.regression.least_squares import residual_sum_squares, solve
 from tarmac.regression.products import MAX_DENSE_TERMS
 from tarmac.regression.vectors import (
     VectorDesign,
+    product_entries,
     shifted_vector_products,
     unshift,
-    vector_products,
 )
-from tarmac.runtime import local_frame
+from tarmac.runtime import local_frame, scratch_path
+from tarmac.sources.folders import write_parquet
 from tarmac.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -57,7 +59,7 @@ def approx_feature_quantiles(
 
 def wide_cross_products(spark: SparkSession, source: str, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Compute the cross-product matrix of the intercept, the predictors and the delay."""
-    return vector_products(read_table(spark, source, FEATURES), _design(width)).to_frame(spark)
+    return product_entries(read_table(spark, source, FEATURES), _design(width))
 
 
 def wide_regression_least_squares(
@@ -109,5 +111,23 @@ def wide_lasso_path(
     return local_frame(spark, rows, "penalty double, term string, coef double, objective double")
 
 
+def wide_principal_components(
+    spark: SparkSession,
+    source: str,
+    width: int = DEFAULT_WIDTH,
+    n_components: int = 4,
+    output: str | None = None,
+) -> DataFrame:
+    """Score every observation on the leading principal components of the standardised predictors.
+
+    Only vectors of `width` finite entries are used. The components are stored in `output`, with
+    their eigenvalues and each position's mean and standard deviation.
+    """
+    observations = read_table(spark, source, FEATURES)
+    components = fit_components(observations, "features", width, n_components)
+    write_parquet(components.to_frame(spark), output or scratch_path(spark, "components"))
+    return components.scores(observations, "obs_id", "features")
+
+
 def _design(width: int) -> VectorDesign:
     return VectorDesign("arr_delay", "features", width)

@@ -6,9 +6,9 @@ from tarmac.flights import DELAY_MODEL
 from tarmac.operators.quantiles import continuous_quantiles
 from tarmac.plans.inputs import DEFAULT_MODEL, MODELS, sample_of_records, stored_coefficients
 from tarmac.regression.least_squares import solve
-from tarmac.regression.products import design_products
+from tarmac.regression.products import design_products, pattern_summands
 from tarmac.regression.scoring import compare_models, load_model, save_model, score
-from tarmac.runtime import scratch_path
+from tarmac.runtime import checkpoint, scratch_path
 from tarmac.sources.tables import read_table
 
 
@@ -32,10 +32,14 @@ def residuals_by_route(spark: SparkSession, source: str, output: str | None = No
     """Find the routes that run later than distance and weekday explain.
 
     The delay model is fitted and stored in `output`, and the flights are scored with that copy.
+    One scan counts each route's distinct rows, which serve both steps.
     """
     output = output or scratch_path(spark, "delay-model")
-    flights = sample_of_records(spark, source)
-    save_model(spark, DELAY_MODEL, solve(design_products(flights, DELAY_MODEL)), output)
-    scored = score(flights, DELAY_MODEL, load_model(spark, DELAY_MODEL, output))
-    routes = continuous_quantiles(scored, ["origin", "dest"], "residual", {"median_residual": 0.5})
+    route = ["origin", "dest"]
+    patterns = checkpoint(DELAY_MODEL.patterns(sample_of_records(spark, source), route))
+    products = design_products(patterns, DELAY_MODEL, pattern_summands(DELAY_MODEL))
+    save_model(spark, DELAY_MODEL, solve(products), output)
+    scored = score(patterns, DELAY_MODEL, load_model(spark, DELAY_MODEL, output))
+    wanted = {"median_residual": 0.5}
+    routes = continuous_quantiles(scored, route, "residual", wanted, copies="copies")
     return routes.withColumnRenamed("mean", "mean_residual")

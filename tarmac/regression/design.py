@@ -106,12 +106,13 @@ class Design:
         """The rows that have a value in every column of the model."""
         return rows.where(all_of(F.col(name).isNotNull() for name in self.columns))
 
-    def patterns(self, rows: DataFrame) -> DataFrame:
-        """The distinct complete rows, cut down to the model's columns, with their `copies`.
+    def patterns(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The distinct complete rows, cut down to `keys` and the model's columns, with `copies`.
 
         For coarse measures such as minutes and miles, their number stops growing with the data.
         """
-        return self.complete(rows).groupBy(*self.columns).agg(F.count("*").alias("copies"))
+        columns = dict.fromkeys([*keys, *self.columns])
+        return self.complete(rows).groupBy(*columns).agg(F.count("*").alias("copies"))
 
     def raw_values(self) -> list[Column]:
         """Each term's value before it is divided by its unit, then the response."""

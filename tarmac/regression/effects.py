@@ -23,14 +23,13 @@ from tarmac.operators.joins import join_lookup
 from tarmac.regression.descent import StopRule
 from tarmac.regression.design import INTERCEPT, Design
 from tarmac.regression.least_squares import NotUniqueError
-from tarmac.regression.sparse import sparse_products
-from tarmac.runtime import TooLargeError, checkpoint, collect_bounded, local_frame
+from tarmac.regression.sparse import named_terms, sparse_products
+from tarmac.regression.sparse_terms import MAX_FETCHED_ENTRIES, MAX_TERMS, SparseTerms
+from tarmac.runtime import TooLargeError, checkpoint, local_frame, scratch_path
+from tarmac.sources.folders import write_parquet
 
 log = logging.getLogger(__name__)
 
-MAX_NARROW_TERMS = 2_000_000
-MAX_FETCHED_ENTRIES = 500_000
-
 
 def fit_effects(
     rows: DataFrame,
@@ -38,85 +37,83 @@ def fit_effects(
     rule: StopRule = StopRule(),
     bundles: Sequence[Sequence[str]] = (),
     max_fetched: int = MAX_FETCHED_ENTRIES,
+    max_narrow: int = MAX_TERMS,
 ) -> DataFrame:
     """One row per term: `predictor`, `level`, `coef` and the number of `sweeps` run.
 
     See `sparse_products` for the levels and for `bundles`. If the narrow terms have more than
-    `max_fetched` cross-products among them, those stay in Spark too, at one job per update.
+    `max_fetched` cross-products among them, those stay in Spark too, at one job per update. If they
+    are more than `max_narrow` themselves, so do all coefficients. The result is the same.
     """
-    spark = rows.sparkSession
     predictors = [INTERCEPT, *design.columns[:-1]]
     entries, widest = sparse_products(rows, design, bundles)
     is_wide = F.col("left").startswith(f"{widest}:") | F.col("right").startswith(f"{widest}:")
-    narrow = _NarrowTerms(entries.where(~is_wide), predictors, max_fetched)
-    wide = _WideFactor(entries.where(is_wide), widest, narrow.labels)
+    try:
+        narrow = SparseTerms(entries.where(~is_wide), predictors, max_fetched, max_narrow)
+    except TooLargeError:
+        coefs, sweeps = _descend_in_spark(entries, predictors, rule)
+    else:
+        wide = _WideFactor(entries.where(is_wide), widest, narrow.labels)
+        coefs, sweeps = _descend(narrow, wide, widest, len(predictors), rule)
+    return named_terms(coefs, predictors).withColumn("sweeps", F.lit(sweeps))
+
+
+def _descend(
+    narrow: SparseTerms, wide: "_WideFactor", widest: int, blocks: int, rule: StopRule
+) -> tuple[DataFrame, int]:
+    """Each term's `label` and `coef`, and the number of sweeps.
+
+    The response stands last among the narrow terms with the coefficient -1. A term's cross-products
+    times the coefficients then give the slope of the squared error, which an update brings to zero.
+    """
+    coefs = np.append(np.zeros(len(narrow.labels) - 1), -1.0)
+
+    def update(block: int) -> float:
+        if block == widest:
+            return wide.update(coefs)
+        members = narrow.blocks == block
+        moves = (narrow.times(coefs) + wide.explained)[members] / narrow.squares[members]
+        coefs[members] -= moves
+        return float(np.abs(moves).sum())
 
     for sweeps in range(1, rule.max_sweeps + 1):
-        change = sum(
-            wide.update(narrow.coefs) if block == widest else narrow.update(block, wide.explained)
-            for block in range(len(predictors))
-        )
-        log.info("sweep %d changed the fit by %.6g", sweeps, change)
-        if change <= rule.tolerance:
+        if _has_settled(sweeps, sum(map(update, range(blocks))), rule):
             break
+    levels, known = wide.coefs(), zip(narrow.labels[:-1], coefs)
+    return local_frame(levels.sparkSession, known, "label string, coef double").union(levels), sweeps
+
+
+def _descend_in_spark(
+    entries: DataFrame, predictors: list[str], rule: StopRule
+) -> tuple[DataFrame, int]:
+    """The same sweeps with every coefficient in a table, at the price of a join per update."""
+    left, right = F.col("left"), F.col("right")
+    entries = entries.groupBy("left", "right").agg(F.sum("value").alias("value"))
+    entries = checkpoint(entries.union(entries.where(left != right).select(right, left, "value")))
+    start = F.when(left == f"{len(predictors)}:", -1.0).otherwise(0.0)
+    terms = entries.where(left == right).select(left, "value", start).toDF("label", "square", "coef")
+    unknown = F.col("label") != f"{len(predictors)}:"
+    if zero := terms.where(unknown & (F.col("square") == 0)).first():
+        raise NotUniqueError(f"the term {predictors[int(zero.label[:-1])]} is zero in every row")
 
-    known = local_frame(spark, zip(narrow.labels[:-1], narrow.coefs), "label string, coef double")
-    block, level = (F.split("label", ":", 2)[part] for part in (0, 1))
-    return known.union(wide.coefs()).select(
-        F.lit(predictors)[block.cast("int")].alias("predictor"),
-        level.alias("level"),
-        "coef",
-        F.lit(sweeps).alias("sweeps"),
-    )
-
-
-class _NarrowTerms:
-    """The terms outside the wide factor.
-
-    The response stands last among them with the coefficient -1. A term's cross-products times
-    `coefs` then give the slope of the squared error, which an update brings to zero.
-    """
-
-    def __init__(self, entries: DataFrame, predictors: list[str], max_fetched: int):
-        entries = entries.groupBy("left", "right").agg(F.sum("value").alias("value"))
-        try:
-            self._entries = fetched = collect_bounded(entries, max_fetched, "cross-products")
-        except TooLargeError:
-            self._entries = checkpoint(entries)
-            own = self._entries.where(F.col("left") == F.col("right"))
-            fetched = collect_bounded(own, MAX_NARROW_TERMS, "terms outside the widest factor")
-        if not fetched.num_rows:
-            raise NotUniqueError("there are no usable rows")
-
-        terms = fetched.to_pandas().query("left == right")
-        terms = terms.assign(block=terms["left"].str.partition(":")[0].astype(int))
-        terms = terms.sort_values(["block", "left"])
-        self.labels = pd.Index(terms["left"])
-        self.coefs = np.append(np.zeros(len(terms) - 1), -1.0)
-        self._blocks, self._squares = terms["block"].to_numpy(), terms["value"].to_numpy()
-        if not self._squares[:-1].all():
-            name = predictors[self._blocks[np.argmin(self._squares[:-1])]]
-            raise NotUniqueError(f"the term {name} is zero in every row")
-
-    def update(self, block: int, explained_by_wide: np.ndarray) -> float:
-        """Set the coefficients of a block to their best values and return how far they moved."""
-        members = self._blocks == block
-        moves = (self._slopes() + explained_by_wide)[members] / self._squares[members]
-        self.coefs[members] -= moves
-        return float(np.abs(moves).sum())
-
-    def _slopes(self) -> np.ndarray:
-        labels, coefs = self.labels, self.coefs
+    for sweeps in range(1, rule.max_sweeps + 1):
+        terms = terms.withColumn("before", F.col("coef"))
+        for block in range(len(predictors)):
+            linked = entries.where(left.startswith(f"{block}:")).withColumnRenamed("right", "label")
+            products = join_lookup(linked, terms.select("label", "coef"), ["label"], "inner")
+            slope = F.sum(F.col("value") * F.col("coef")).alias("slope")
+            slopes = products.groupBy(left.alias("label")).agg(slope)
+            moved = F.col("coef") - F.coalesce(F.col("slope") / F.col("square"), F.lit(0.0))
+            terms = terms.join(slopes, "label", "left").withColumn("coef", moved).drop("slope")
+            terms = write_parquet(terms, scratch_path(entries.sparkSession, "coefs"))
+        if _has_settled(sweeps, terms.agg(F.expr("sum(abs(coef - before))")).first()[0], rule):
+            break
+    return terms.where(unknown).select("label", "coef"), sweeps
 
-        def multiply(entries: pa.Table | pa.RecordBatch) -> np.ndarray:
-            i, j = (labels.get_indexer(np.asarray(entries[side])) for side in ("left", "right"))
-            values = np.asarray(entries["value"])
-            mirrored = np.bincount(j, values * coefs[i] * (i != j), len(coefs))
-            return np.bincount(i, values * coefs[j], len(coefs)) + mirrored
 
-        if isinstance(self._entries, DataFrame):
-            return sum_arrays(self._entries, multiply, coefs.shape)
-        return multiply(self._entries)
+def _has_settled(sweeps: int, change: float, rule: StopRule) -> bool:
+    log.info("sweep %d changed the fit by %.6g", sweeps, change)
+    return change <= rule.tolerance
 
 
 class _WideFactor:

@@ -1,10 +1,11 @@
 """Models that need the cross-products of each key, where there may be millions of keys.
 
-The rows of a key are summed by all tasks. Only its few cells are gathered, and tasks work through
-those in batches, so neither a huge key nor many keys are a problem.
+The rows of a key are summed by all tasks. Only its matrix is gathered, and tasks work through the
+matrices in batches, so neither a huge key nor many keys are a problem.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +18,8 @@ from tarmac.operators.custom import map_batches
 from tarmac.operators.groups import gather
 from tarmac.regression.design import Design
 from tarmac.regression.least_squares import inverse_gram, solve, solve_all
-from tarmac.regression.products import (
-    MAX_FETCHED_CELLS,
-    Products,
-    add_up_cells,
-    cell_sums,
-    most_cells,
-    products_from_many_cells,
-)
-from tarmac.runtime import TooLargeError, checkpoint
+from tarmac.regression.products import Products, cell_sums, products_from_many_cells, sum_name
+from tarmac.runtime import checkpoint
 
 # A task takes as many keys at once as have this many cross-products together.
 _SUMS_PER_STEP = 1_000_000
@@ -55,7 +49,7 @@ def fit_by_key(rows: DataFrame, design: Design, keys: Sequence[str]) -> DataFram
             )
 
     schema = f"{rows.select(*keys).schema.toDDL()}, term string, coef double, n long"
-    return map_batches(_gather_cells(cell_sums(rows, design, keys), design, keys), fit, schema)
+    return map_batches(_gather_entries(cell_sums(rows, design, keys), design, keys), fit, schema)
 
 
 def fit_clustered(rows: DataFrame, design: Design, keys: Sequence[str]) -> ClusteredFit:
@@ -75,26 +69,46 @@ def fit_clustered(rows: DataFrame, design: Design, keys: Sequence[str]) -> Clust
             squares += ((residual_sums @ inverse) ** 2).sum(axis=0)
         return np.append(squares, batch.num_rows)
 
-    sums = sum_arrays(_gather_cells(cells, design, keys), squared_influence, (len(coefs) + 1,))
+    sums = sum_arrays(_gather_entries(cells, design, keys), squared_influence, (len(coefs) + 1,))
     n_clusters = int(sums[-1])
     correction = n_clusters / (n_clusters - 1) if n_clusters > 1 else np.nan
     return ClusteredFit(coefs, np.sqrt(sums[:-1] * correction), overall.n, n_clusters)
 
 
-def _gather_cells(cells: DataFrame, design: Design, keys: Sequence[str]) -> DataFrame:
-    if most_cells(design) > MAX_FETCHED_CELLS:
-        raise TooLargeError("the factors have too many combinations of levels to gather per key")
-    return gather(cells, keys, _cells=F.collect_list(F.struct(*cells.columns)))
+def _gather_entries(cells: DataFrame, design: Design, keys: Sequence[str]) -> DataFrame:
+    """Per key, the entries of its matrix's upper triangle. Any number of cells adds up to those."""
+    size, response = len(design.terms) + 1, len(design.numeric) + 1
+    # Each term that is not zero in a cell, as its index and its measure; a baseline has no index.
+    active = [(F.lit(measure), measure) for measure in range(response)]
+    for factor, offset in zip(design.factors, design.factor_offsets()):
+        active.append((F.nullif(factor.checked_position(), F.lit(0)) + offset, 0))
+    active.append((F.lit(size - 1), response))
+
+    indexed = cells.withColumn("_index", F.array(*[index for index, _ in active]))
+    entries = [
+        f"struct(_index[{i}] * {size} + _index[{j}] AS _slot, {sum_name(a, b)} AS _value)"
+        for (i, (_, a)), (j, (_, b)) in combinations_with_replacement(enumerate(active), 2)
+    ]
+    sums = (
+        indexed.select(*keys, F.expr(f"inline(array({', '.join(entries)}))"))
+        .where(F.isnotnull("_slot"))
+        .groupBy(*keys, "_slot")
+        .agg(F.sum("_value").alias("_value"))
+    )
+    return gather(sums, keys, _entries=F.collect_list(F.struct("_slot", "_value")))
 
 
 def _products_of_groups(
     batch: pa.RecordBatch, design: Design
 ) -> Iterator[tuple[pa.RecordBatch, Products]]:
-    """Slices of a batch of gathered cells, each with one matrix of cross-products per row."""
-    step = max(1, _SUMS_PER_STEP // len(design.terms) ** 2)
+    """Slices of a batch of gathered entries, each with one matrix of cross-products per row."""
+    size = len(design.terms) + 1
+    step = max(1, _SUMS_PER_STEP // size**2)
     for start in range(0, batch.num_rows, step):
         groups = batch.slice(start, step)
-        layers = np.repeat(np.arange(len(groups)), np.asarray(groups["_cells"].value_lengths()))
-        cells = pa.RecordBatch.from_struct_array(groups["_cells"].flatten())
-        sums = add_up_cells(cells, design, layers, len(groups))
+        layers = np.repeat(np.arange(len(groups)), np.asarray(groups["_entries"].value_lengths()))
+        slots, values = (np.asarray(part) for part in groups["_entries"].flatten().flatten())
+        sums = np.zeros((len(groups), size, size))
+        i, j = np.divmod(slots, size)
+        sums[layers, i, j] = sums[layers, j, i] = values
         yield groups, Products(design.names, sums, design.units)

@@ -1,5 +1,6 @@
 """Fits over unions of periods, such as years, from one matrix of cross-products per period."""
 
+import logging
 from dataclasses import replace
 
 import numpy as np
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tarmac.regression.design import Design
 from tarmac.regression.least_squares import nan_to_none, solve_all
-from tarmac.regression.products import Products, cell_sums, products_by
-from tarmac.regression.scoring import score
-from tarmac.runtime import local_frame
+from tarmac.regression.products import Products, cell_sums, pattern_summands, products_by
+from tarmac.regression.scoring import mean_over_copies, score
+from tarmac.runtime import checkpoint, local_frame
 from tarmac.sources.folders import Folder, Versions
 
+log = logging.getLogger(__name__)
+
 
 class ModelHistory:
     """A model that is refreshed as periods are added, without reading earlier periods again.
@@ -27,10 +30,15 @@ class ModelHistory:
         self._additions = Versions(Folder(spark, path))
 
     def add(self, rows: DataFrame) -> None:
-        """Take in the periods of `rows` that are new. Each must come whole."""
+        """Take in the periods of `rows` that are new. Each must come whole.
+
+        A stored period stays as it is. If it comes again with another number of rows, a warning
+        says so.
+        """
         period = F.col(self._period)
         is_first = not self._additions.numbers()
-        new = rows.where(period.isNotNull() & ~period.isin([] if is_first else self._stored()[0]))
+        stored = [] if is_first else self._report_repeats(rows)
+        new = rows.where(period.isNotNull() & ~period.isin(stored))
         if is_first or not new.isEmpty():
             with self._additions.publishing() as draft:
                 cell_sums(new, self._design, [self._period]).write.parquet(draft)
@@ -47,6 +55,17 @@ class ModelHistory:
         schema = f"`through_{self._period}` int, term string, coef double, n long"
         return local_frame(self._spark, rows, schema)
 
+    def _report_repeats(self, rows: DataFrame) -> list:
+        """Log the stored periods that `rows` have too, and return all stored periods."""
+        periods, products = self._stored()
+        sizes = dict(zip(periods, products.sums[:, 0, 0]))
+        again = self._design.complete(rows).where(F.col(self._period).isin(periods))
+        for value, count in sorted(again.groupBy(self._period).count().collect()):
+            level = logging.INFO if count == sizes[value] else logging.WARNING
+            message = "skipped %d rows of the %s %d, which is stored with %d"
+            log.log(level, message, count, self._period, value, sizes[value])
+        return periods
+
     def _stored(self) -> tuple[list, Products]:
         paths = self._additions.paths()
         if not paths:
@@ -58,10 +77,12 @@ def cross_validate(rows: DataFrame, design: Design, fold: str) -> DataFrame:
     """Per value of `fold`: the errors on its `n_test` rows of the fit on all other folds.
 
     `rmse_mean_only` is the error of predicting the other folds' mean instead. Errors are null where
-    that fit is not unique, and rows with a null fold are left out. It takes two scans in all.
+    that fit is not unique, and rows with a null fold are left out. The table is scanned once,
+    for its distinct rows.
     """
-    rows = design.complete(rows).where(F.col(fold).isNotNull())
-    folds, products = products_by(cell_sums(rows, design, [fold]), design, fold)
+    rows = checkpoint(design.patterns(rows.where(F.col(fold).isNotNull()), [fold]))
+    cells = cell_sums(rows, design, [fold], pattern_summands(design))
+    folds, products = products_by(cells, design, fold)
     # Adding the folds before and after, unlike subtracting from the total, keeps zeros exact.
     others = np.zeros_like(products.sums)
     others[1:] += np.cumsum(products.sums, axis=0)[:-1]
@@ -80,9 +101,9 @@ def cross_validate(rows: DataFrame, design: Design, fold: str) -> DataFrame:
         score(paired, design, F.col("_coefs"))
         .groupBy(fold)
         .agg(
-            F.count("*").alias("n_test"),
-            F.sqrt(F.avg(residual * residual)).alias("rmse"),
-            F.avg(F.abs(residual)).alias("mae"),
-            F.sqrt(F.avg(deviation * deviation)).alias("rmse_mean_only"),
+            F.sum("copies").alias("n_test"),
+            F.sqrt(mean_over_copies(residual * residual)).alias("rmse"),
+            mean_over_copies(F.abs(residual)).alias("mae"),
+            F.sqrt(mean_over_copies(deviation * deviation)).alias("rmse_mean_only"),
         )
     )

@@ -16,10 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.arrays import sum_arrays
+from tarmac.operators.arrays import MAX_ARRAY_SIZE, sum_arrays
 from tarmac.regression.design import Design
 from tarmac.runtime import TooLargeError, checkpoint, collect_bounded
 
@@ -29,9 +30,6 @@ MAX_DENSE_TERMS = 4096
 # Up to this many cells are fetched; more are turned into a matrix by the executors.
 MAX_FETCHED_CELLS = 100_000
 
-# A stack of matrices, such as one per year, is built from at most this many cells.
-MAX_STACKED_CELLS = 500_000
-
 
 @dataclass(frozen=True)
 class Products:
@@ -69,6 +67,12 @@ class Summands(NamedTuple):
     corner: Column
 
 
+def pattern_summands(design: Design) -> Summands:
+    """What a row of `Design.patterns` adds for all its copies."""
+    copies, response = F.col("copies").cast("double"), F.col(design.response)
+    return Summands(copies, copies * response, copies * response * response)
+
+
 def design_products(rows: DataFrame, design: Design, summands: Summands | None = None) -> Products:
     """The cross-products of all complete rows, from one scan."""
     return products_from_cells(cell_sums(rows, design, summands=summands), design)
@@ -141,11 +145,23 @@ def products_from_many_cells(cells: DataFrame, design: Design) -> Products:
 
 
 def products_by(cells: DataFrame, design: Design, key: str) -> tuple[list, Products]:
-    """The sorted values of a key that has few, such as the year, and their stack of matrices."""
-    table = collect_bounded(cells, MAX_STACKED_CELLS, f"cells by {key}")
-    values, layers = np.unique(np.array(table[key].to_pylist(), dtype=object), return_inverse=True)
-    sums = add_up_cells(table, design, layers, len(values))
-    return values.tolist(), Products(design.names, sums, design.units)
+    """The sorted values of a key such as the year, and their stack of matrices.
+
+    There may be any number of cells. If they are many, the executors add them up.
+    """
+    try:
+        table = collect_bounded(cells, MAX_FETCHED_CELLS, f"cells by {key}")
+        values = table[key].unique().sort()
+    except TooLargeError:
+        table, most = None, MAX_ARRAY_SIZE // (len(design.terms) + 1) ** 2
+        values = collect_bounded(cells.select(key).distinct(), most, f"{key}s")[key].unique().sort()
+
+    def stacked(some: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return add_up_cells(some, design, np.asarray(pc.index_in(some[key], values)), len(values))
+
+    shape = (len(values), len(design.terms) + 1, len(design.terms) + 1)
+    sums = sum_arrays(cells, stacked, shape) if table is None else stacked(table)
+    return values.to_pylist(), Products(design.names, sums, design.units)
 
 
 def most_cells(design: Design) -> int:

@@ -1,23 +1,20 @@
 """Stored models, which are rows of `term` and `coef`, and their errors on a table."""
 
 import logging
+import math
 from collections.abc import Sequence
-from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.joins import join_lookup
 from tarmac.regression.design import Design
-from tarmac.runtime import collect_bounded, local_frame
+from tarmac.runtime import local_frame, task_slots
 from tarmac.sources.folders import write_parquet
 
 log = logging.getLogger(__name__)
 
-MAX_MODELS = 100_000
-
-# Each model takes three sums, and Spark generates code for aggregations of up to a hundred.
-_MODELS_PER_SCAN = 32
+_MODELS_PER_BLOCK = 1024
 
 _MODEL = "term string, coef double"
 
@@ -48,39 +45,37 @@ def score(rows: DataFrame, design: Design, coefs: Sequence[float] | Column) -> D
     return scored.withColumn("residual", F.col(design.response) - F.col("fitted"))
 
 
+def mean_over_copies(value: Column) -> Column:
+    """The aggregate that averages a value over rows that each stand for their `copies`."""
+    return F.try_divide(F.sum(value * F.col("copies")), F.sum("copies"))
+
+
 def compare_models(rows: DataFrame, design: Design, models: DataFrame, name: str) -> DataFrame:
-    """Per model, as told apart by the text column `name`: `n`, `bias`, `mae` and `rmse`.
+    """Per model, as told apart by the column `name`: `n`, `bias`, `mae` and `rmse`.
 
-    A model's coefficients become constants of a plain aggregation, so no row is joined or
-    shuffled, and one scan serves some thirty models.
+    The table is scanned once, for its distinct rows. Those meet the models block by block, so
+    there can be any number of models.
     """
+    blocks = math.ceil(models.count() / _MODELS_PER_BLOCK / len(design.terms)) or 1
     terms = [F.max(F.when(F.col("term") == term, F.col("coef"))) for term in design.names]
-    catalog = models.groupBy(name).agg(F.array(*terms).alias("coefs"))
-    fetched = collect_bounded(catalog, MAX_MODELS, "models")
-    matrix = design.matrix(rows)
-    errors = [
-        _errors(matrix, fetched.slice(first, _MODELS_PER_SCAN))
-        for first in range(0, fetched.num_rows, _MODELS_PER_SCAN)
-    ]
-    schema = f"`{name}` string, n long, bias double, mae double, rmse double"
-    return reduce(DataFrame.union, errors, local_frame(rows.sparkSession, [], schema))
-
-
-def _errors(matrix: DataFrame, models: pa.Table) -> DataFrame:
-    """The errors on a design matrix of a few models, each a name and a list of coefficients."""
-    n, residuals, summaries = F.count("*"), [], []
-    for name, coefs in zip(*models.to_pydict().values()):
-        fitted = " + ".join(f"{coef or 0.0!r}D * x{index}" for index, coef in enumerate(coefs))
-        column = f"residual_{len(residuals)}"
-        residuals.append(f"y - ({fitted}) AS {column}")
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("name"),
-                n.alias("n"),
-                F.expr(f"try_divide(sum({column}), count(*)) AS bias"),
-                F.expr(f"try_divide(sum(abs({column})), count(*)) AS mae"),
-                F.expr(f"sqrt(try_divide(sum({column} * {column}), count(*))) AS rmse"),
-            )
+    coefs = F.array(*[F.coalesce(term, F.lit(0.0)) for term in terms]).alias("_coefs")
+    catalog = models.groupBy(F.col(name).alias("_model")).agg(coefs)
+    catalog = catalog.withColumn("_block", F.pmod(F.hash("_model"), F.lit(blocks)))
+
+    patterns = design.patterns(rows).repartition(task_slots(rows.sparkSession))
+    copied = patterns.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    scored = score(join_lookup(copied, catalog, ["_block"], "inner"), design, F.col("_coefs"))
+    # A row of no copies keeps each model in the result even if the table is empty.
+    unscored = models.select(name, F.lit(0), F.lit(0.0))
+    residual = F.col("residual")
+    return (
+        scored.select(F.col("_model").alias(name), "copies", "residual")
+        .union(unscored)
+        .groupBy(name)
+        .agg(
+            F.sum("copies").alias("n"),
+            mean_over_copies(residual).alias("bias"),
+            mean_over_copies(F.abs(residual)).alias("mae"),
+            F.sqrt(mean_over_copies(residual * residual)).alias("rmse"),
         )
-    summed = matrix.selectExpr(*residuals).agg(F.array(*summaries).alias("models"))
-    return summed.select(F.inline("models"))
+    )

@@ -63,6 +63,13 @@ def sparse_products(
     return SparseProducts(entries, next(block.number for block in blocks if block.factor == widest))
 
 
+def named_terms(coefs: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """Rows of `label` and `coef` as `predictor`, `level` and `coef`."""
+    block, level = (F.split("label", ":", 2)[part] for part in (0, 1))
+    predictor = F.lit(list(predictors))[block.cast("int")]
+    return coefs.select(predictor.alias("predictor"), level.alias("level"), "coef")
+
+
 def _blocks(design: Design) -> list[_Block]:
     blocks = [_Block(0, measure=0)]
     for measure, numeric in enumerate(design.numeric, 1):

@@ -6,6 +6,7 @@ up entry by entry.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.numbers import is_finite
-from tarmac.operators.arrays import sum_arrays
+from tarmac.operators.arrays import MAX_ARRAY_SIZE, array_entries, sum_arrays
 from tarmac.regression.design import INTERCEPT
 from tarmac.regression.products import Products
 
@@ -39,6 +40,37 @@ class VectorDesign:
         fits = (F.size(self.features) == self.width) & is_finite(response)
         return rows.where(fits).select(F.col(self.features).cast("array<double>"), response)
 
+    def usable_vectors(self, candidates: pa.RecordBatch) -> np.ndarray:
+        """The z vectors, which are 1, the entries and the response, of a batch's usable rows."""
+        rows = np.ones((candidates.num_rows, self.width + 2))
+        rows[:, 1:-1] = np.asarray(candidates.column(0).flatten()).reshape(len(rows), self.width)
+        rows[:, -1] = np.asarray(candidates.column(1))
+        return rows[np.isfinite(rows).all(axis=1)]
+
+
+def product_entries(
+    rows: DataFrame, design: VectorDesign, stripe_size: int = MAX_ARRAY_SIZE
+) -> DataFrame:
+    """Every `i`, `j` and `value` of the cross-products, zeros included, for vectors of any width.
+
+    The matrix is never on one machine. A scan sums a stripe of it, of up to `stripe_size` entries.
+    """
+    size, candidates = design.width + 2, design.candidates(rows)
+    height = max(1, stripe_size // size)
+
+    def stripe(top: int) -> DataFrame:
+        def multiply(batch: pa.RecordBatch) -> np.ndarray:
+            vectors = design.usable_vectors(batch)
+            return vectors[:, top : top + height].T @ vectors
+
+        entries = array_entries(candidates, multiply, min(height, size - top) * size)
+        return entries.select(F.col("slot") + top * size, "value")
+
+    zeros = rows.sparkSession.range(size**2).select("id", F.lit(0.0).alias("value"))
+    entries = reduce(DataFrame.union, map(stripe, range(0, size, height)), zeros)
+    places = [F.expr(f"INT(id DIV {size})").alias("i"), F.expr(f"INT(id % {size})").alias("j")]
+    return entries.groupBy(*places).agg(F.sum("value").alias("value"))
+
 
 def sum_block_products(
     candidates: DataFrame,
@@ -49,10 +81,7 @@ def sum_block_products(
     """The sum of B'B over all batches, where B is `prepare` of the batch's usable z vectors."""
 
     def multiply(batch: pa.RecordBatch) -> np.ndarray:
-        rows = np.ones((batch.num_rows, design.width + 2))
-        rows[:, 1:-1] = np.asarray(batch.column(0).flatten()).reshape(len(rows), design.width)
-        rows[:, -1] = np.asarray(batch.column(1))
-        block = prepare(rows[np.isfinite(rows).all(axis=1)])
+        block = prepare(design.usable_vectors(batch))
         return block.T @ block
 
     return sum_arrays(candidates, multiply, (size, size))

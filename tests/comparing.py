@@ -24,6 +24,25 @@ def settings(spark: SparkSession, changes: dict) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def counting_scans(spark: SparkSession, name: str) -> Iterator[list]:
+    """Yields a list that afterwards has an item for each scan of a path with `name` in the block."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = store.executionsList(max(store.executionsCount() - 60, 0), 60)
+        return {run.executionId(): run for run in map(recent.apply, range(recent.size()))}
+
+    earlier, scans = max(executions(), default=-1), []
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        yield scans
+    for number in (number for number in executions() if number > earlier):
+        nodes = store.planGraph(number).allNodes()
+        described = (nodes.apply(place).desc() for place in range(nodes.size()))
+        scans += [text for text in described if text.startswith("FileScan") and name in text]
+
+
 def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain(mode)

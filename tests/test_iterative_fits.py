@@ -93,11 +93,12 @@ def test_effects_of_other_factors_stop_early_if_they_converge(spark, odd_tables,
     assert_same_rows(found, expected)
 
 
-def test_effects_are_the_same_if_no_cross_products_are_fetched(spark, odd_tables):
+@pytest.mark.parametrize("max_narrow", [1000, 0])
+def test_effects_are_the_same_if_products_or_all_terms_stay_in_spark(spark, odd_tables, max_narrow):
     factors = ["origin", "tail_num", "dest"]
     design = fits.flight_design("arr_delay", ["distance"], factors)
     sample = sample_of_records(spark, odd_tables)
-    found = fit_effects(sample, design, StopRule(max_sweeps=2), max_fetched=0)
+    found = fit_effects(sample, design, StopRule(max_sweeps=2), max_fetched=0, max_narrow=max_narrow)
     assert_same_rows(found, effects_by_brute_force(odd_tables, factors, max_sweeps=2))
 
 

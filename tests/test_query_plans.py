@@ -20,7 +20,7 @@ from tarmac.plans import (
 )
 from tarmac.plans.inputs import numbered_lines
 from tarmac.sources.ingest import triage
-from tests.comparing import plan_of, settings
+from tests.comparing import counting_scans, plan_of, settings
 
 # The JVM interprets a larger method instead of compiling it, which is several times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -40,10 +40,9 @@ SHUFFLES = {
     audits.screen_attrition_counts: 1,
     audits.missing_values_by_year: 1,
     delays.carrier_year_punctuality: 1,
-    delays.approx_route_medians: 1,
+    delays.approx_route_medians: 2,
     features.vector_sum: 1,
-    features.approx_feature_quantiles: 1,
-    scores.candidate_model_errors: 1,
+    features.approx_feature_quantiles: 2,
     delays.origin_delay_quantiles: 2,
     delays.group_delay_values: 2,
     views.sql_delay_by_weekday_hour: 2,
@@ -74,6 +73,22 @@ def test_job_stays_in_compiled_code_with_few_shuffles(spark, odd_tables, job):
     assert largest_method(result) < LARGEST_COMPILED_METHOD
 
 
+@pytest.mark.parametrize(
+    "job",
+    [scores.residuals_by_route, scores.candidate_model_errors, fits.regression_year_cross_validation],
+)
+def test_fitting_and_scoring_share_one_scan(spark, odd_tables, job):
+    with counting_scans(spark, "flight_records") as scans:
+        job(spark, odd_tables).collect()
+    assert len(scans) == 1
+
+
+def test_models_are_compared_in_compiled_code(spark, odd_tables):
+    errors = scores.candidate_model_errors(spark, odd_tables)
+    assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan_of(errors, "simple"))
+    assert largest_method(errors) < LARGEST_COMPILED_METHOD
+
+
 def test_typing_all_columns_stays_in_compiled_code_and_parses_once(spark, odd_tables):
     lines = numbered_lines(spark, odd_tables)
     records, _ = archives.sentinel_records(lines)
