@@ -23,11 +23,13 @@ from tarmac.plans import (
     summaries,
     user_functions,
     views,
+    workflows,
 )
 from tarmac.sources.folders import write_parquet
 
 _MODULES = (
     full_run,
+    workflows,
     summaries,
     extracts,
     archives,
@@ -76,8 +78,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, save, show, spark_ui = (options.pop(key) for key in ("job", "save", "show", "spark_ui"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tarmac").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"tarmac {name}").config("spark.ui.enabled", spark_ui)
-    spark = builder.getOrCreate()
+    settings = {"spark.ui.enabled": spark_ui, "spark.cleaner.referenceTracking.cleanCheckpoints": True}
+    spark = SparkSession.builder.appName(f"tarmac {name}").config(map=settings).getOrCreate()
 
     result = jobs()[name](spark, **options)
     if save:
@@ -102,3 +104,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=type(default[0]), nargs="*", **with_default)
     elif parameter.annotation in (str | None, int | None):
         command.add_argument(flag, type=get_args(parameter.annotation)[0])
+    elif parameter.annotation == Sequence[str] | None:
+        command.add_argument(flag, nargs="+")

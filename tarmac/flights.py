@@ -60,6 +60,12 @@ ROUTE_MONTH = ("unique_carrier", "month", "origin", "dest")
 FLIGHT_DATE = ("year", "month", "day_of_month")
 FLIGHT_KEY = (*FLIGHT_DATE, "unique_carrier", "flight_num", "origin", "dest")
 
+# Of several reports on one flight, the greatest in these columns is right.
+REPORT_ORDER = ("received_at", "report_id")
+
+# Archives keep these beside a flight, to say which line or report it came from.
+PROVENANCE = ("line_id", "file_name", *REPORT_ORDER)
+
 # A flight counts as late from this many minutes of arrival delay.
 LATE_MINUTES = 15
 

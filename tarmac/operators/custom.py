@@ -4,11 +4,10 @@ Data reaches Python in Arrow batches. Functions get plain Python values, with `N
 tuples for structs, and their result must depend on nothing but their arguments.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import chain, groupby, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from tarmac.operators.arrays import sum_arrays
+from tarmac.operators.counted import CountedValues
 from tarmac.operators.groups import gather
 
 _ROWS_PER_BATCH = 10_000
@@ -79,10 +80,8 @@ def reduce_by_key(
 
     def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (row for batch in batches for row in zip(*map(_to_python, batch.columns)))
-        merged = (
-            (*key, reduce(merge, (_merge_copies(merge, *row[-2:]) for row in run)))
-            for key, run in groupby(records, key=itemgetter(slice(-2)))
-        )
+        runs = groupby(records, key=lambda row: _identity(row[:-2]))
+        merged = (_merge_run(merge, run) for _, run in runs)
         while chunk := list(islice(merged, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
@@ -98,30 +97,126 @@ def reduce_by_key(
     return merge_within_tasks(gathered.select("*", F.lit(1)))
 
 
+def map_reduce(
+    rows: DataFrame,
+    test: Callable,
+    mapper: Callable,
+    merge: Callable,
+    key_type: str,
+    value_type: str,
+    batched: bool = False,
+) -> DataFrame:
+    """Filter, map and reduce in one job, to one row per `key` with its merged `value`.
+
+    `mapper(*row)` yields pairs of key and value for each row that `test(*row)` accepts. If
+    `batched`, it gets an Arrow batch of accepted rows instead. Pairs are merged batch by batch
+    where they are made, and then as in `reduce_by_key`; those whose value is `None` are skipped.
+    """
+    schema = StructType.fromDDL(f"key {key_type}, value {value_type}")
+    pair_type = pa.struct(to_arrow_schema(schema))
+
+    def pairs_of(batch: pa.RecordBatch) -> Iterable[tuple]:
+        records = list(zip(*map(_to_python, batch.columns)))
+        if batched:
+            return mapper(batch.filter(pa.array([bool(test(*row)) for row in records], pa.bool_())))
+        return chain.from_iterable(mapper(*row) for row in records if test(*row))
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = (pair for pair in pairs_of(batch) if pair[1] is not None)
+            while chunk := list(islice(pairs, 10 * _ROWS_PER_BATCH)):
+                merged = {}
+                for key, value in chunk:
+                    earlier = merged.get(identity := _identity(key))
+                    merged[identity] = key, merge(earlier[1], value) if earlier else value
+                yield pa.RecordBatch.from_struct_array(pa.array(merged.values(), pair_type))
+
+    return reduce_by_key(rows.mapInArrow(combine, schema), ["key"], "value", merge)
+
+
 def apply_to_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    column: str,
-    function: Callable[[Counter], tuple],
+    measures: str | Sequence[str],
+    function: Callable[[CountedValues], tuple],
     schema: str,
 ) -> DataFrame:
     """Call `function` with all values of each group; it returns a tuple that fits `schema`.
 
-    The values come as a `Counter` of how often each occurs, nulls included, and `elements()` lists
-    them one by one. A group thus takes memory for its distinct values only, whatever its size.
+    The values are those of one column or, if `measures` is a list, tuples of those columns. They
+    come as a sequence with an item per row, nulls and repeats included. It is backed by counts, so
+    a group takes memory for its distinct values only, whatever its size.
     """
     struct = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(struct)
 
     @F.arrow_udf(struct)
     def apply(groups: pa.Array) -> pa.Array:
-        return pa.array([function(Counter(dict(pairs))) for pairs in _lists(groups)], arrow_type)
+        return pa.array([function(CountedValues(pairs)) for pairs in _lists(groups)], arrow_type)
 
-    counted = rows.groupBy(*keys, column).agg(F.count("*").alias("_copies"))
-    groups = gather(counted, keys, _values=F.collect_list(F.struct(column, "_copies")))
+    value = F.col(measures) if isinstance(measures, str) else F.struct(*measures)
+    counted = rows.groupBy(*keys, value.alias("_value")).agg(F.count("*").alias("_copies"))
+    groups = gather(counted, keys, _values=F.collect_list(F.struct("_value", "_copies")))
     return groups.select(*keys, apply("_values").alias("_result")).select(*keys, "_result.*")
 
 
+class Round(NamedTuple):
+    """The parameters after a round and their summed absolute change."""
+
+    number: int
+    parameters: np.ndarray
+    change: float
+    converged: bool
+
+
+def iterate(
+    rows: DataFrame,
+    summarise: Callable[[pa.RecordBatch, np.ndarray], np.ndarray],
+    update: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    start: Sequence,
+    tolerance: float,
+    max_rounds: int,
+) -> Iterator[Round]:
+    """Yield rounds until the parameters change by at most `tolerance` in all, or `max_rounds`.
+
+    A round adds up `summarise(batch, parameters)` over all batches, and `update(sums, parameters)`
+    gives the next parameters. `summarise` returns an array of one shape for any batch, even an
+    empty one. The rows are cached between rounds, and read again where an executor is lost.
+    """
+    if max_rounds < 1:
+        raise ValueError("max_rounds must be at least 1")
+    parameters = np.asarray(start, dtype=float)
+    no_rows = pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema))
+    shape = np.shape(summarise(no_rows, parameters))
+    rows = rows.select("*").persist()
+    try:
+        for number in range(1, max_rounds + 1):
+            sums = sum_arrays(rows, lambda batch: np.asarray(summarise(batch, parameters)), shape)
+            before, parameters = parameters, np.asarray(update(sums, parameters.copy()), dtype=float)
+            change = float(np.abs(parameters - before).sum())
+            yield Round(number, parameters, change, change <= tolerance)
+            if change <= tolerance:
+                break
+    finally:
+        rows.unpersist()
+
+
+def _identity(key: object) -> Hashable:
+    """What makes keys equal as they are in Spark, where NaN equals NaN."""
+    if isinstance(key, (tuple, list)):
+        return tuple(map(_identity, key))
+    if isinstance(key, dict):
+        return _identity(list(key.items()))
+    return key if key == key else "NaN"
+
+
+def _merge_run(merge: Callable, run: Iterator[tuple]) -> tuple:
+    """Rows of equal keys, each followed by a value and its copies, as the keys and one value."""
+    first = next(run)
+    values = (_merge_copies(merge, *row[-2:]) for row in chain([first], run))
+    return (*first[:-2], reduce(merge, values))
+
+
 def _merge_copies(merge: Callable, value: object, copies: int) -> object:
     result = value
     for bit in f"{copies:b}"[1:]:

@@ -1,25 +1,38 @@
-"""Building typed Parquet archives from the raw lines, and keeping them up to date."""
+"""Building typed Parquet archives from the raw lines, and keeping them up to date.
+
+The `output` of any of these jobs can be the `source` of any job on the typed flights. Where a job
+takes `partitions`, that spreads the typing of an input that few tasks can read, such as a gzip file.
+"""
 
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.flights import COLUMNS, FLIGHT_KEY, PLAIN_LAYOUT, QUOTED_LAYOUT
+from tarmac.flights import (
+    COLUMNS,
+    FLIGHT_DATE,
+    FLIGHT_KEY,
+    PLAIN_LAYOUT,
+    QUOTED_LAYOUT,
+    REPORT_ORDER,
+)
+from tarmac.functions.fields import SENTINEL
 from tarmac.operators.cleaning import fill_nulls
-from tarmac.plans.inputs import LINES, RECORDS, REPORTS, numbered_lines, raw_lines
-from tarmac.runtime import Tallies, observe, scratch_path, spread
+from tarmac.plans.inputs import LINES, REPORTS, flight_records, numbered_lines, raw_lines
+from tarmac.runtime import Tallies, dealt_out, observe, scratch_path
 from tarmac.sources.delimited import BAD, GOOD, HEADER
-from tarmac.sources.folders import Folder, write_parquet
+from tarmac.sources.folders import Folder
 from tarmac.sources.ingest import FileArchive, TriagedTable, load_clean_files
+from tarmac.sources.reopening import write_with_sentinel
 from tarmac.sources.revised_archive import RevisedArchive
 from tarmac.sources.split_archive import SplitArchive
 from tarmac.sources.tables import holds_tables, read_table
 
 log = logging.getLogger(__name__)
 
-# Of several reports on one flight, the greatest in these columns is right.
-REPORT_ORDER = ("received_at", "report_id")
+# The log names this many damaged files of a load. `FileArchive.files` has them all.
+_DAMAGED_FILES_LOGGED = 100
 
 
 def sentinel_records(lines: DataFrame, **tallies: Column) -> tuple[DataFrame, Tallies]:
@@ -39,42 +52,48 @@ def sentinel_records(lines: DataFrame, **tallies: Column) -> tuple[DataFrame, Ta
 
 
 def text_to_parquet_archive(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Convert the raw lines to a Parquet archive without nulls, and reopen it from its folder.
 
-    The log tells which lines were left out and how much space the conversion saves.
+    The archive notes its sentinel, which analyses of it therefore read as null. The log tells which
+    lines were left out and how much space the conversion saves.
     """
     output = output or scratch_path(spark, "archive")
     text_bytes = F.sum(F.octet_length("line") + 1)
-    records, tallies = sentinel_records(spread(raw_lines(spark, source)), n_bytes=text_bytes)
-    write_parquet(records, output)
+    lines = dealt_out(raw_lines(spark, source), partitions)
+    records, tallies = sentinel_records(lines, n_bytes=text_bytes)
+    write_with_sentinel(records, output, SENTINEL)
     log.info("left out %d invalid lines and %d headers", tallies["n_invalid"], tallies["n_headers"])
     log.info("%d bytes as text, %d as Parquet", tallies["n_bytes"], Folder(spark, output).size())
     return spark.read.parquet(output)
 
 
 def typed_ingest_with_quarantine(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Load the raw lines into a typed table with true nulls, setting malformed lines aside.
 
     Returns the typed rows. `TriagedTable.quarantine` opens the lines that were set aside.
     """
-    table = TriagedTable(spark, output or scratch_path(spark, "ingest"), QUOTED_LAYOUT)
-    table.load(spread(numbered_lines(spark, source)))
+    table = TriagedTable(spark, output or scratch_path(spark, "ingest"))
+    table.create(QUOTED_LAYOUT, dealt_out(numbered_lines(spark, source), partitions))
     return table.rows()
 
 
 def strict_file_validation(
-    spark: SparkSession, source: str, output: str | None = None, fail_on_bad: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    fail_on_bad: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Load only the files without a malformed line, and report on every file.
 
     With `fail_on_bad`, one malformed line fails the whole load before anything is written.
     """
     output = output or scratch_path(spark, "accepted")
-    lines = spread(numbered_lines(spark, source))
+    lines = dealt_out(numbered_lines(spark, source), partitions)
     return load_clean_files(lines, QUOTED_LAYOUT, output, fail_on_bad)
 
 
@@ -86,19 +105,32 @@ def archive_append_new_files(
     Run it on every delivery. Files that come again are skipped, and an interrupted run is simply
     repeated.
     """
-    archive = FileArchive(spark, output or scratch_path(spark, "file-archive"), QUOTED_LAYOUT)
+    return archive_contents(load_delivery(spark, source, output or scratch_path(spark, "archive")))
+
+
+def flight_archive(spark: SparkSession, path: str) -> FileArchive:
+    """The archive of delivered files in a folder, which need not exist yet."""
+    return FileArchive(spark, path, QUOTED_LAYOUT, FLIGHT_DATE)
+
+
+def load_delivery(spark: SparkSession, source: str, output: str) -> FileArchive:
+    """Add the new files of a table of lines, or of a folder of text files, to an archive."""
+    archive = flight_archive(spark, output)
     if holds_tables(spark, source):
         report_bad_lines(archive.append(read_table(spark, source, LINES)))
     else:
         report_bad_lines(archive.append_folder(source))
-    return archive_contents(archive)
+    return archive
 
 
 def report_bad_lines(files: DataFrame) -> None:
-    """Log each loaded file that had bad lines. The lines themselves are in the quarantine."""
+    """Log the loaded files with the most bad lines. The lines themselves are in the quarantine."""
     damaged = files.where(F.col("n_bad") > 0).select("file_name", "n_bad", "first_bad_line_id")
-    for file in damaged.toLocalIterator():
+    worst = damaged.orderBy(F.desc("n_bad"), "file_name").take(_DAMAGED_FILES_LOGGED)
+    for file in worst:
         log.info("%s has %d bad lines, of which line %d is the first", *file)
+    if len(worst) == _DAMAGED_FILES_LOGGED:
+        log.info("%d files have bad lines in all; the archive lists them", damaged.count())
 
 
 def archive_contents(archive: FileArchive) -> DataFrame:
@@ -108,21 +140,18 @@ def archive_contents(archive: FileArchive) -> DataFrame:
 
 
 def archive_upsert_reports(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, records: str | None = None
 ) -> DataFrame:
-    """Bring a copy of the archive up to date with new flights and corrections.
+    """Bring the archive in `output` up to date with new flights and corrections.
 
-    The first run makes the copy in `output`; later ones rewrite only the years that reports touch.
-    A flight's latest report wins, and its `report_id` stays with the row. Reports that do not fully
-    identify a flight are set aside.
+    `output` may be an archive of delivered files. If it is new, it starts as a corrected copy of
+    the flights in `records`, by default those of `source`. Later runs rewrite only the days that
+    reports touch. A flight's latest report wins, and its `report_id` stays with the row. Reports
+    that do not fully identify a flight are set aside.
     """
-    output = output or scratch_path(spark, "revised-archive")
-    archive = RevisedArchive(spark, output, FLIGHT_KEY, REPORT_ORDER)
-    reports = read_table(spark, source, REPORTS)
-    if not archive.exists():
-        records = read_table(spark, source, RECORDS)
-        archive.create(records.unionByName(reports.limit(0), allowMissingColumns=True))
-    archive.apply(reports)
+    archive = RevisedArchive(spark, output or scratch_path(spark, "archive"), FLIGHT_DATE)
+    first_rows = None if archive.exists() else flight_records(spark, records or source)
+    archive.correct(read_table(spark, source, REPORTS), FLIGHT_KEY, REPORT_ORDER, first_rows)
     return archive.rows().select(*COLUMNS, "report_id")
 
 
@@ -133,7 +162,7 @@ def split_archive_by_origin(
 
     `SplitArchive.read_one` then opens one airport without touching the others.
     """
-    archive = SplitArchive(spark, output or scratch_path(spark, "by-origin"), "origin")
-    archive.write(read_table(spark, source, RECORDS))
+    archive = SplitArchive(spark, output or scratch_path(spark, "by-origin"))
+    archive.write(flight_records(spark, source), "origin")
     by_origin = archive.read().groupBy(F.nullif("origin", F.lit("")).alias("origin"))
     return by_origin.agg(F.count("*").alias("n"), F.sum("dep_delay").alias("total_dep_delay"))

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tarmac.flights import DEFAULT_AIRPORT, DELAY_SAMPLE, QUOTED_LAYOUT
 from tarmac.operators.counts import null_counts, reconcile_counts
-from tarmac.plans.inputs import RECORDS, numbered_lines
+from tarmac.plans.inputs import flight_records, numbered_lines
 from tarmac.sources.delimited import BAD
-from tarmac.sources.tables import read_table
 
 _COUNTS_BY_VERDICT = {
     "incomplete": "n_incomplete",
@@ -38,7 +37,7 @@ def archive_count_reconcile(
 
     The gap between origins that equal `airport` and origins that contain it shows dirty codes.
     """
-    records = read_table(spark, source, RECORDS)
+    records = flight_records(spark, source)
     return reconcile_counts(records, "origin", airport, F.col("origin").contains(airport)).select(
         "n_rows",
         F.col("n_keys").alias("n_origins"),
@@ -51,7 +50,7 @@ def archive_count_reconcile(
 
 def screen_attrition_counts(spark: SparkSession, source: str) -> DataFrame:
     """Show per year how many flights the regression screen removes, by the first reason to."""
-    verdicts = read_table(spark, source, RECORDS).withColumn("verdict", DELAY_SAMPLE.verdict())
+    verdicts = flight_records(spark, source).withColumn("verdict", DELAY_SAMPLE.verdict())
     counts = [
         F.count_if(F.col("verdict") == verdict).alias(name)
         for verdict, name in _COUNTS_BY_VERDICT.items()
@@ -61,4 +60,4 @@ def screen_attrition_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def missing_values_by_year(spark: SparkSession, source: str) -> DataFrame:
     """Show for each year and column how many values are missing."""
-    return null_counts(read_table(spark, source, RECORDS), ["year"])
+    return null_counts(flight_records(spark, source), ["year"])

@@ -1,17 +1,19 @@
 """Reports on how delays are distributed over carriers, airports and routes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.flights import DELAYS, FLIGHT_KEY, LATE_MINUTES, ROUTE_MONTH
+from tarmac.flights import DELAYS, FLIGHT_DATE, FLIGHT_KEY, LATE_MINUTES, ROUTE_MONTH
+from tarmac.functions.numbers import real_date
 from tarmac.operators.groups import first_per_group, list_values, page_values
 from tarmac.operators.joins import join_lookup
 from tarmac.operators.quantiles import Quantile, approximate_quantiles, exact_quantiles
-from tarmac.plans.inputs import RECORDS
+from tarmac.operators.streaks import with_streaks
+from tarmac.plans.inputs import flight_records
 from tarmac.plans.summaries import DELAY_MEDIANS
-from tarmac.sources.tables import read_table
 
 _ARRIVAL_MEDIAN = {"median_arr": Quantile("arr_delay")}
+_MINUTES_PER_DAY = 1440
 
 
 def carrier_year_punctuality(spark: SparkSession, source: str) -> DataFrame:
@@ -19,7 +21,7 @@ def carrier_year_punctuality(spark: SparkSession, source: str) -> DataFrame:
     n, n_observed = F.count("*"), F.count("arr_delay")
     n_late = F.count_if(F.col("arr_delay") >= LATE_MINUTES)
     return (
-        read_table(spark, source, RECORDS)
+        flight_records(spark, source)
         .groupBy("unique_carrier", "year")
         .agg(
             n.alias("n"),
@@ -34,13 +36,13 @@ def carrier_year_punctuality(spark: SparkSession, source: str) -> DataFrame:
 def origin_delay_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Find the exact quartiles and upper percentiles of each origin's departure delay."""
     wanted = {f"p{pct}": Quantile("dep_delay", pct / 100) for pct in (25, 50, 75, 95, 99)}
-    quantiles = exact_quantiles(read_table(spark, source, RECORDS), ["origin"], wanted)
+    quantiles = exact_quantiles(flight_records(spark, source), ["origin"], wanted)
     return quantiles.select("origin", F.col("n_dep_delay").alias("n_observed"), *wanted)
 
 
 def approx_route_medians(spark: SparkSession, source: str, rank_error: float = 0.01) -> DataFrame:
     """Estimate the median delays per carrier, month and route from sketches of a fixed size."""
-    records = read_table(spark, source, RECORDS)
+    records = flight_records(spark, source)
     medians = approximate_quantiles(records, ROUTE_MONTH, DELAY_MEDIANS, rank_error)
     return medians.withColumnsRenamed({"n_arr_delay": "n_arr", "n_dep_delay": "n_dep"})
 
@@ -53,7 +55,7 @@ def worst_routes_by_median(
     Routes with fewer than `min_flights` arrivals are not ranked. Ties go to the busier route.
     """
     route = ["unique_carrier", "origin", "dest"]
-    arrivals = read_table(spark, source, RECORDS).dropna(subset=[*route, "arr_delay"])
+    arrivals = flight_records(spark, source).dropna(subset=[*route, "arr_delay"])
     medians = exact_quantiles(arrivals, route, _ARRIVAL_MEDIAN).where(F.col("n") >= min_flights)
     worst_first = [F.desc("median_arr"), F.desc("n"), "origin", "dest"]
     ranked = first_per_group(medians, ["unique_carrier"], worst_first, places)
@@ -62,22 +64,60 @@ def worst_routes_by_median(
 
 def excess_over_route_median(spark: SparkSession, source: str) -> DataFrame:
     """Compare every flight's arrival delay with the median of its carrier, month and route."""
-    flights = read_table(spark, source, RECORDS).select(*FLIGHT_KEY, "arr_delay")
+    flights = flight_records(spark, source).select(*FLIGHT_KEY, "arr_delay")
     medians = exact_quantiles(flights, ROUTE_MONTH, _ARRIVAL_MEDIAN)
     compared = join_lookup(flights, medians.select(*ROUTE_MONTH, "median_arr"), ROUTE_MONTH)
     return compared.withColumn("excess", F.col("arr_delay") - F.col("median_arr"))
 
 
+def aircraft_knock_on_delays(
+    spark: SparkSession, source: str, late_minutes: int = LATE_MINUTES
+) -> DataFrame:
+    """Follow every aircraft from leg to leg, to see how long a late arrival is carried over.
+
+    A leg is an aircraft's scheduled departure, with the greatest delays reported for it. It is
+    knocked on if it leaves late, less than a day after the leg before it, which arrived late.
+    `chain_length` counts such legs in a row. Flights without an aircraft, a departure delay, or a
+    real date and time are left out.
+    """
+    clock = F.col("crs_dep_time")
+    date = real_date(*map(F.col, FLIGHT_DATE)).alias("flight_date")
+    usable = (F.col("tail_num") != "") & clock.between(0, 2400) & (clock % 100 < 60)
+    minute = F.unix_date("flight_date").cast("long") * _MINUTES_PER_DAY
+    legs = (
+        flight_records(spark, source)
+        .where(usable & F.isnotnull("dep_delay") & F.isnotnull(date))
+        .groupBy("tail_num", "year", date, clock)
+        .agg(F.max("dep_delay").alias("dep_delay"), F.max("arr_delay").alias("arr_delay"))
+        .withColumn("minute", minute + F.floor(clock / 100) * 60 + clock % 100)
+    )
+
+    def is_knocked_on(before: Column, leg: Column) -> Column:
+        both_late = (leg.dep_delay >= late_minutes) & (before.arr_delay >= late_minutes)
+        return both_late & (leg.minute - before.minute < _MINUTES_PER_DAY)
+
+    order = ["flight_date", "crs_dep_time"]
+    return with_streaks(legs, ["tail_num"], "year", order, is_knocked_on).select(
+        "tail_num",
+        *order,
+        "dep_delay",
+        "arr_delay",
+        F.col("previous.arr_delay").alias("prev_arr_delay"),
+        (F.col("minute") - F.col("previous.minute")).alias("gap_minutes"),
+        F.col("streak").alias("chain_length"),
+    )
+
+
 def group_delay_values(spark: SparkSession, source: str) -> DataFrame:
     """List all delay pairs of each carrier, month and route as sorted text, as in `-4:0,12:NA`.
 
     A list is one value and grows with its group. `group_delay_pages` suits groups of any size.
     """
-    listed = list_values(read_table(spark, source, RECORDS), ROUTE_MONTH, DELAYS)
+    listed = list_values(flight_records(spark, source), ROUTE_MONTH, DELAYS)
     return listed.withColumnRenamed("values", "delays")
 
 
 def group_delay_pages(spark: SparkSession, source: str, page_size: int = 1000) -> DataFrame:
     """List all delay pairs of each carrier, month and route in numbered pages of bounded size."""
-    paged = page_values(read_table(spark, source, RECORDS), ROUTE_MONTH, DELAYS, page_size)
+    paged = page_values(flight_records(spark, source), ROUTE_MONTH, DELAYS, page_size)
     return paged.withColumnRenamed("values", "delays")

@@ -1,5 +1,7 @@
 """The reports on delays, stated in DuckDB SQL."""
 
+from tarmac.plans.inputs_sql import REAL_DATE
+
 CARRIER_YEAR_PUNCTUALITY = """
 SELECT unique_carrier, year,
        count(*) AS n,
@@ -65,3 +67,31 @@ FROM (SELECT *, (row_number() OVER route - 1) // 1000 AS page
       WINDOW route AS (PARTITION BY unique_carrier, month, origin, dest {_PAIR_ORDER}))
 GROUP BY ALL
 """
+
+KNOCK_ON_DELAYS = f"""
+WITH legs AS (
+  SELECT tail_num, {REAL_DATE} AS flight_date, crs_dep_time,
+         max(dep_delay) AS dep_delay, max(arr_delay) AS arr_delay
+  FROM flight_records
+  WHERE tail_num <> '' AND flight_records.dep_delay IS NOT NULL AND flight_date IS NOT NULL
+    AND crs_dep_time BETWEEN 0 AND 2400 AND crs_dep_time % 100 < 60
+  GROUP BY ALL
+),
+timed AS (
+  SELECT *, 1440 * (flight_date - DATE '1970-01-01') + crs_dep_time // 100 * 60
+            + crs_dep_time % 100 AS minutes
+  FROM legs
+),
+followed AS (
+  SELECT * EXCLUDE (minutes),
+         lag(arr_delay) OVER aircraft AS prev_arr_delay,
+         minutes - lag(minutes) OVER aircraft AS gap_minutes,
+         row_number() OVER aircraft AS place
+  FROM timed
+  WINDOW aircraft AS (PARTITION BY tail_num ORDER BY flight_date, crs_dep_time)
+)
+SELECT * EXCLUDE (place),
+       place - max(if(dep_delay >= 15 AND prev_arr_delay >= 15 AND gap_minutes < 1440, 0, place))
+               OVER (PARTITION BY tail_num ORDER BY place) AS chain_length
+FROM followed
+"""

@@ -15,7 +15,7 @@ from tarmac.plans.inputs import (
 )
 from tarmac.regression.descent import StopRule, coordinate_steps, descend, descend_resumably
 from tarmac.regression.effects import fit_effects
-from tarmac.regression.products import design_products
+from tarmac.regression.products import Products, design_products
 from tarmac.runtime import local_frame, scratch_path
 from tarmac.sources.folders import Folder
 
@@ -30,13 +30,14 @@ def delay_regression_coordinate_descent(
     max_sweeps: int = StopRule.max_sweeps,
 ) -> DataFrame:
     """Fit the delay model on the raw lines by coordinate descent. One scan serves all sweeps."""
-    return descent_fit(sample_of_lines(raw_lines(spark, source)), StopRule(tolerance, max_sweeps))
+    products = design_products(sample_of_lines(raw_lines(spark, source)), DELAY_MODEL)
+    return descent_fit(spark, products, StopRule(tolerance, max_sweeps))
 
 
-def descent_fit(sample: DataFrame, rule: StopRule = StopRule()) -> DataFrame:
+def descent_fit(spark: SparkSession, products: Products, rule: StopRule = StopRule()) -> DataFrame:
     """Each term's coefficient where descent from zero stops, whether or not it has converged."""
-    *_, last = descend(design_products(sample, DELAY_MODEL), rule)
-    return last.to_frame(sample.sparkSession, DELAY_MODEL.names)
+    *_, last = descend(products, rule)
+    return last.to_frame(spark, products.names)
 
 
 def descent_trace(

@@ -23,11 +23,10 @@ from tarmac.operators.cleaning import (
     fill_with_flags,
     select_fields,
 )
-from tarmac.plans.inputs import RECORDS, numbered_lines, raw_lines, sample_of_lines
-from tarmac.runtime import scratch_path
+from tarmac.plans.inputs import flight_records, numbered_lines, raw_lines, sample_of_lines
+from tarmac.runtime import dealt_out, scratch_path
 from tarmac.sources import text
 from tarmac.sources.folders import Folder
-from tarmac.sources.tables import read_table
 
 
 def origin_contains(airport: str) -> Column:
@@ -72,11 +71,15 @@ def rebalance_text_files(
 
 
 def export_records_as_text(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, partitions: int | None = None
 ) -> DataFrame:
-    """Write the archive back out as bzip2 text files with headers, and return their flights."""
+    """Write the archive back out as bzip2 text files with headers, and return their flights.
+
+    There is a file for each task that reads the archive, or for each of `partitions`.
+    """
     output = output or scratch_path(spark, "export")
-    text.write_delimited(read_table(spark, source, RECORDS).select(*COLUMNS), output, HEADER_FIELDS)
+    flights = dealt_out(flight_records(spark, source).select(*COLUMNS), partitions)
+    text.write_delimited(flights, output, HEADER_FIELDS)
     return drop_headers(text.read_lines(spark, output), HEADER_START).select("line")
 
 
@@ -104,11 +107,11 @@ def screened_sample(spark: SparkSession, source: str, screen: Screen = DELAY_SAM
 
 def fill_sentinel(spark: SparkSession, source: str, sentinel: int = SENTINEL) -> DataFrame:
     """Replace the archive's nulls by a sentinel, for consumers that cannot hold missing values."""
-    return fill_nulls(read_table(spark, source, RECORDS), sentinel)
+    return fill_nulls(flight_records(spark, source), sentinel)
 
 
 def fill_delays_with_flags(spark: SparkSession, source: str) -> DataFrame:
     """Label each flight with its route, and fill missing delays with 0 beside flags that say so."""
     flags = {"arr_delay": "arr_seen", "dep_delay": "dep_seen"}
     route_key = label(ROUTE_MONTH).alias("route_key")
-    return fill_with_flags(read_table(spark, source, RECORDS).select(route_key, *flags), flags)
+    return fill_with_flags(flight_records(spark, source).select(route_key, *flags), flags)

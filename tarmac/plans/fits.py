@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.flights import COMPLETE_FLIGHTS, DELAY_MODEL, FLIGHT_DATE, LATE_MINUTES
-from tarmac.plans.inputs import RECORDS, raw_lines, sample_of_lines, sample_of_records
+from tarmac.plans.inputs import flight_records, raw_lines, sample_of_lines, sample_of_records
 from tarmac.regression.bootstrap import bootstrap
+from tarmac.regression.conjugate import fit_sparse
 from tarmac.regression.design import Design, Factor, Numeric
 from tarmac.regression.grouped import fit_by_key, fit_clustered
 from tarmac.regression.least_squares import infer, nan_to_none, solve
 from tarmac.regression.newton import LossFit, fit_huber, fit_logistic
 from tarmac.regression.periods import ModelHistory, cross_validate
-from tarmac.regression.products import design_products, products_with_found_levels
-from tarmac.runtime import local_frame, scratch_path
-from tarmac.sources.tables import read_table
+from tarmac.regression.products import Products, design_products, products_with_found_levels
+from tarmac.runtime import TooLargeError, local_frame, scratch_path
 
 FIT_SCHEMA = "term string, coef double, n long"
 
@@ -30,14 +30,14 @@ def flight_design(response: str, numeric: Sequence[str], categorical: Sequence[s
 
 def delay_regression_least_squares(spark: SparkSession, source: str) -> DataFrame:
     """Fit the delay model on the raw lines by least squares; refuse a fit that is not unique."""
-    return least_squares_fit(sample_of_lines(raw_lines(spark, source)))
+    sample = sample_of_lines(raw_lines(spark, source))
+    return least_squares_fit(spark, design_products(sample, DELAY_MODEL))
 
 
-def least_squares_fit(sample: DataFrame) -> DataFrame:
-    """Each term's least-squares coefficient and the size of the sample, from one scan."""
-    products = design_products(sample, DELAY_MODEL)
+def least_squares_fit(spark: SparkSession, products: Products) -> DataFrame:
+    """Each term's least-squares coefficient and the size of the sample."""
     rows = [(name, coef, products.n) for name, coef in zip(products.names, solve(products))]
-    return local_frame(sample.sparkSession, rows, FIT_SCHEMA)
+    return local_frame(spark, rows, FIT_SCHEMA)
 
 
 def design_matrix(spark: SparkSession, source: str, design: Design = DELAY_MODEL) -> DataFrame:
@@ -96,6 +96,7 @@ def regression_with_factors(
 
     Each categorical column is measured against its smallest level. Flights that lack one of the
     model's columns are left out, where an impossible month or an empty carrier counts as lacking.
+    A model with too many levels for a dense matrix is solved from its sparse cross-products.
     """
     flights = sample_of_records(spark, source).withColumns(
         {
@@ -104,7 +105,10 @@ def regression_with_factors(
         }
     )
     wanted = flight_design(response, numeric, categorical)
-    design, products = products_with_found_levels(flights, wanted)
+    try:
+        design, products = products_with_found_levels(flights, wanted)
+    except TooLargeError:
+        return fit_sparse(flights, wanted)
     rows = [(term.predictor, term.level, coef) for term, coef in zip(design.terms, solve(products))]
     return local_frame(spark, rows, "predictor string, level string, coef double")
 
@@ -135,7 +139,7 @@ def late_arrival_logistic(
     spark: SparkSession, source: str, late_minutes: int = LATE_MINUTES
 ) -> DataFrame:
     """Model the chance of a late arrival from distance and weekday, by maximum likelihood."""
-    flights = COMPLETE_FLIGHTS.apply(read_table(spark, source, RECORDS))
+    flights = COMPLETE_FLIGHTS.apply(flight_records(spark, source))
     outcomes = flights.withColumn("late", F.col("arr_delay") >= late_minutes)
     fit = fit_logistic(outcomes, replace(DELAY_MODEL, response="late"))
     return _loss_table(spark, fit, "log_loss")
@@ -145,7 +149,7 @@ def robust_delay_regression(
     spark: SparkSession, source: str, threshold: float = 15.0
 ) -> DataFrame:
     """Fit the delay model on all complete flights, damping extreme delays with Huber's loss."""
-    flights = COMPLETE_FLIGHTS.apply(read_table(spark, source, RECORDS))
+    flights = COMPLETE_FLIGHTS.apply(flight_records(spark, source))
     return _loss_table(spark, fit_huber(flights, DELAY_MODEL, threshold), "mean_loss")
 
 

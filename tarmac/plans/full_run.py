@@ -1,5 +1,6 @@
 """The whole analysis of the raw lines as one restartable job."""
 
+import json
 import logging
 from collections.abc import Callable
 from functools import partial, reduce
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarmac.flights import (
     DEFAULT_AIRPORT,
+    DELAY_MODEL,
     DELAY_SAMPLE,
     DELAYS,
     HEADER_START,
@@ -21,12 +23,15 @@ from tarmac.plans.extracts import origin_contains
 from tarmac.plans.fits import least_squares_fit
 from tarmac.plans.inputs import raw_lines
 from tarmac.plans.summaries import delay_totals, flight_counts, median_delays
+from tarmac.regression.products import design_products
 from tarmac.runtime import run_together, scratch_path
 from tarmac.sources.folders import Folder, write_parquet
 from tarmac.sources.text import write_lines, write_single_file
 
 log = logging.getLogger(__name__)
 
+_ARGUMENTS_NOTE = "_arguments.json"
+
 # Each result's folder, and how it is written.
 WRITERS = {
     "origin_flight_counts": write_parquet,
@@ -45,10 +50,11 @@ def full_analysis_run(
     """Store the counts, totals, subsets, medians and both fits, each in a folder under `output`.
 
     The text is read once for all of them. A folder appears only when its result is complete, so a
-    run that is started again keeps the finished results and redoes the others; another source or
-    airport needs another `output`. Returns the number of rows that each folder holds.
+    run that is started again keeps the finished results and redoes the others; one with another
+    source or airport is refused. Returns the number of rows that each folder holds.
     """
     folder = Folder(spark, output or scratch_path(spark, "analysis"))
+    _claim(folder, {"source": Folder(spark, source).path, "airport": airport})
     finished = folder.names()
     if missing := [name for name in WRITERS if name not in finished]:
         log.info("computing %s", ", ".join(missing))
@@ -63,6 +69,14 @@ def full_analysis_run(
     return reduce(DataFrame.union, [_size(folder, name) for name in WRITERS])
 
 
+def _claim(folder: Folder, arguments: dict[str, str]) -> None:
+    """Note whose results a folder holds, or check that they are those of the same arguments."""
+    if not (folder / _ARGUMENTS_NOTE).exists():
+        folder.write_note(_ARGUMENTS_NOTE, json.dumps(arguments))
+    elif (earlier := json.loads(folder.read_note(_ARGUMENTS_NOTE))) != arguments:
+        raise ValueError(f"{folder.path} holds the results of another run: {earlier}")
+
+
 def _extract(lines: DataFrame, airport: str) -> DataFrame:
     """The fields that any result needs, and the whole `line` where it belongs to the subset."""
     integers = [*DELAYS, *DELAY_SAMPLE.columns]
@@ -73,15 +87,15 @@ def _extract(lines: DataFrame, airport: str) -> DataFrame:
 def _results(extract: DataFrame, airport: str) -> dict[str, Callable[[], DataFrame]]:
     flights = extract.where(F.col("year") != HEADER_START)
     subset = extract.select("line").dropna()
-    sample = DELAY_SAMPLE.apply(flights)
+    spark, products = extract.sparkSession, design_products(DELAY_SAMPLE.apply(flights), DELAY_MODEL)
     return {
         "origin_flight_counts": lambda: flight_counts(extract, airport),
         "origin_delay_totals": lambda: delay_totals(flights),
         "origin_subset_to_text": lambda: subset,
         "origin_subset_to_single_file": lambda: subset,
         "route_month_median_delays": lambda: median_delays(flights),
-        "delay_regression_least_squares": lambda: least_squares_fit(sample),
-        "delay_regression_coordinate_descent": lambda: descent_fit(sample),
+        "delay_regression_least_squares": lambda: least_squares_fit(spark, products),
+        "delay_regression_coordinate_descent": lambda: descent_fit(spark, products),
     }
 
 

@@ -7,18 +7,29 @@ A data folder holds any of these tables, each as `<name>.parquet`:
 * `flight_reports`: new flights and corrections, with `report_id` and `received_at`
 * `delay_features`: a vector of `features` and an `arr_delay` per observation
 * `delay_models`: stored coefficients as `model_name`, `term` and `coef`
+
+A folder of text files can stand in for `flight_lines`, and the output of any job that writes an
+archive for `flight_records`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.flights import DELAY_MODEL, DELAY_SAMPLE, HEADER_START, positions
+from tarmac.flights import DELAY_MODEL, DELAY_SAMPLE, HEADER_START, PROVENANCE, positions
 from tarmac.operators.cleaning import Screen, drop_headers, select_fields
 from tarmac.regression.scoring import coefficients
+from tarmac.sources.folders import Folder
+from tarmac.sources.reopening import open_archive
 from tarmac.sources.tables import holds_tables, read_table, stream_table
-from tarmac.sources.text import read_lines, read_numbered_lines, stream_lines
+from tarmac.sources.text import (
+    paths_of,
+    read_lines,
+    read_numbered_lines,
+    stream_files,
+    stream_lines,
+)
 
 LINES = "flight_lines"
 RECORDS = "flight_records"
@@ -37,18 +48,33 @@ def raw_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def numbered_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Like `raw_lines`, with a unique `line_id`. For text files that takes an extra pass."""
+    """Like `raw_lines`, with a `line_id` that tells lines apart and orders those of a file."""
     if holds_tables(spark, source):
         return read_table(spark, source, LINES)
     return read_numbered_lines(spark, source)
 
 
 def arriving_lines(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
-    """The raw lines as a stream. Lines of text files have a null `line_id`."""
+    """`raw_lines` as a stream."""
+    if holds_tables(spark, source):
+        return stream_table(spark, source, LINES, files_per_batch).select("file_name", "line")
+    return stream_lines(spark, source, files_per_batch)
+
+
+def arriving_numbered_lines(
+    spark: SparkSession, source: str, files_per_batch: int | None
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A stream, and the function that turns each of its batches into `numbered_lines`."""
     if holds_tables(spark, source):
-        return stream_table(spark, source, LINES, files_per_batch)
-    lines = stream_lines(spark, source, files_per_batch)
-    return lines.select(F.lit(None).cast("long").alias("line_id"), "*")
+        return stream_table(spark, source, LINES, files_per_batch), lambda lines: lines
+    files = stream_files(spark, source, files_per_batch)
+    return files, lambda batch: read_numbered_lines(spark, paths_of(batch))
+
+
+def flight_records(spark: SparkSession, source: str) -> DataFrame:
+    """The current flights of a data folder's archive, or of an archive's own folder."""
+    table = Folder(spark, f"{source}/{RECORDS}.parquet")
+    return open_archive(table if table.exists() else Folder(spark, source)).drop(*PROVENANCE)
 
 
 def line_fields(
@@ -71,7 +97,7 @@ def sample_of_lines(
 
 def sample_of_records(spark: SparkSession, source: str) -> DataFrame:
     """The flights of the archive that the delay model is fitted on."""
-    return DELAY_SAMPLE.apply(read_table(spark, source, RECORDS))
+    return DELAY_SAMPLE.apply(flight_records(spark, source))
 
 
 def stored_coefficients(spark: SparkSession, source: str, model_name: str) -> list[float]:

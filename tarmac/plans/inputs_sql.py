@@ -30,6 +30,10 @@ _NUMBERS_FIT = " AND ".join(
     f"coalesce({is_integer(field(name))}, true)" for name in COLUMNS if name not in TEXT_COLUMNS
 )
 
+REAL_DATE = """
+  CASE WHEN year BETWEEN 1 AND 9999 THEN TRY(make_date(year, month, day_of_month)) END
+"""
+
 SPLIT_LINES = "(SELECT *, string_split(line, ',') AS f FROM flight_lines)"
 FLIGHT_LINES = f"(SELECT * FROM {SPLIT_LINES} WHERE f[1] <> 'Year')"
 

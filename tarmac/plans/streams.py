@@ -18,6 +18,7 @@ from tarmac.plans.inputs import (
     RECORDS,
     REPORTS,
     arriving_lines,
+    arriving_numbered_lines,
     line_fields,
     stored_coefficients,
 )
@@ -26,17 +27,13 @@ from tarmac.regression.least_squares import nan_to_none, solve_all
 from tarmac.regression.products import cell_sums, products_from_cells
 from tarmac.regression.scoring import score
 from tarmac.runtime import local_frame, run_together, scratch_path
-from tarmac.sources.ingest import TriagedTable, triage
+from tarmac.sources.folders import Folder
+from tarmac.sources.ingest import TriagedTable
 from tarmac.sources.tables import stream_table
-from tarmac.sources.text import read_lines
+from tarmac.sources.text import read_lines, write_lines
 from tarmac.streaming.job import StreamJob
-from tarmac.streaming.sinks import (
-    Ledger,
-    RunningSums,
-    append_files,
-    publish_aggregate,
-    publish_changes,
-)
+from tarmac.streaming.ledger import Ledger
+from tarmac.streaming.sinks import RunningSums, publish_aggregate, publish_changes
 
 # A report counts for its flight date if it comes in within this many days from the date's start.
 REPORTING_DAYS = 3
@@ -69,10 +66,19 @@ def stream_origin_subset(
     files_per_batch: int | None = None,
     airport: str = DEFAULT_AIRPORT,
 ) -> DataFrame:
-    """Append one airport's departures to a text folder as raw lines arrive, each exactly once."""
+    """Append one airport's departures to a text folder as raw lines arrive, each exactly once.
+
+    Every batch's files appear together, in a subfolder `batch=<number>`.
+    """
     job = StreamJob(spark, output or scratch_path(spark, "departures"), interval)
-    lines = departures(arriving_lines(spark, source, files_per_batch), airport)
-    job.run(append_files(lines, job, "text"))
+    folder = Folder(spark, job.output)
+    folder.create()
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        if not (batch := folder / f"batch={batch_id}").exists():
+            write_lines(lines, batch.path)
+
+    job.run_batches(departures(arriving_lines(spark, source, files_per_batch), airport), append)
     return read_lines(spark, job.output).select("line")
 
 
@@ -85,9 +91,12 @@ def stream_ingest_to_parquet(
 ) -> DataFrame:
     """Convert arriving raw lines to a typed Parquet archive, setting malformed lines aside."""
     job = StreamJob(spark, output or scratch_path(spark, "ingest"), interval)
-    rows = triage(arriving_lines(spark, source, files_per_batch), QUOTED_LAYOUT)
-    job.run(append_files(rows, job, "parquet", partition_by=["status"]))
-    return TriagedTable(spark, job.output, QUOTED_LAYOUT).rows()
+    table = TriagedTable(spark, job.output)
+    if not table.exists():
+        table.create(QUOTED_LAYOUT)
+    arriving, lines_of = arriving_numbered_lines(spark, source, files_per_batch)
+    job.run_batches(arriving, lambda batch, n: table.add_batch(QUOTED_LAYOUT, lines_of(batch), n))
+    return table.rows()
 
 
 def stream_route_medians(

@@ -1,7 +1,6 @@
 """The final results of the streams that have no batch twin, stated in DuckDB SQL."""
 
-from tarmac.plans.inputs_sql import BASELINE, FITTED
-from tarmac.plans.user_functions_sql import REAL_DATE
+from tarmac.plans.inputs_sql import BASELINE, FITTED, REAL_DATE
 
 ROUTE_MEDIANS = """
 SELECT unique_carrier, month, origin, dest,

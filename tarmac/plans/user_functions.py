@@ -1,31 +1,48 @@
 """Analyses written as plain Python functions, one for each way to run such a function on Spark.
 
-Each job takes its function as an argument. `tarmac.operators.custom` does the same for any table.
+Each job takes its functions and the columns that they read as arguments.
+`tarmac.operators.custom` does the same for any table.
 """
 
 import datetime
-from bisect import bisect_right
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate
+import logging
+import re
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tarmac.flights import DELAY_CAUSES, FLIGHT_DATE, ROUTE_MONTH
-from tarmac.functions.columns import named_struct
+from tarmac.flights import COLUMNS, DELAY_CAUSES, DELAYS, FLIGHT_DATE, HEADER_START, ROUTE_MONTH
 from tarmac.operators import custom
-from tarmac.plans.inputs import RECORDS
-from tarmac.runtime import checkpoint
+from tarmac.operators.counted import CountedValues, counted_median
+from tarmac.plans.inputs import flight_records, raw_lines
+from tarmac.regression.descent import StopRule
+from tarmac.runtime import checkpoint, local_frame, scratch_path
+from tarmac.sources.folders import write_parquet
 from tarmac.sources.tables import read_table
 
-_FLIGHT = [*FLIGHT_DATE, "unique_carrier", "flight_num"]
+log = logging.getLogger(__name__)
+
+_FLIGHT = (*FLIGHT_DATE, "unique_carrier", "flight_num")
 _CAUSES_SCHEMA = (
     "year int, month int, day_of_month int, unique_carrier string, flight_num int,"
     " cause string, minutes int"
 )
+_DELAY_SUMMARY = """IF(
+  dep_delay IS NULL,
+  NULL,
+  struct(1L AS n, BIGINT(dep_delay) AS total, dep_delay AS lowest, dep_delay AS highest)
+)"""
+_TRAFFIC = "struct<n_departures long, n_arrivals long, total_dep_delay long, total_arr_delay long>"
+_INTEGER = re.compile("[+-]?[0-9]{1,9}")
+_DELAYS_AND_AIRPORTS = slice(COLUMNS.index("arr_delay"), COLUMNS.index("dest") + 1)
+
+# The weight, mean and standard deviation of punctual and of held-up departures, as first guesses.
+_TWO_POPULATIONS = np.array([[0.5, 0, 5], [0.5, 30, 30]])
 
 
 def minute_of_day(clock_time: int | None) -> int | None:
@@ -37,12 +54,17 @@ def minute_of_day(clock_time: int | None) -> int | None:
 
 
 def user_row_function(
-    spark: SparkSession, source: str, function: Callable = minute_of_day, result_type: str = "int"
+    spark: SparkSession,
+    source: str,
+    function: Callable = minute_of_day,
+    result_type: str = "int",
+    columns: Sequence[str] = ("dep_time",),
+    result_name: str = "dep_minute",
+    keep: Sequence[str] = ("unique_carrier", "flight_num"),
 ) -> DataFrame:
-    """Apply a Python function to every departure time; by default, turn it into minutes."""
-    result = custom.row_function(function, ["dep_time"], result_type).alias("dep_minute")
-    flights = read_table(spark, source, RECORDS)
-    return flights.select("unique_carrier", "flight_num", "dep_time", result)
+    """Apply a Python function to columns of every flight; by default, turn a time into minutes."""
+    result = custom.row_function(function, columns, result_type).alias(result_name)
+    return flight_records(spark, source).select(*dict.fromkeys([*keep, *columns]), result)
 
 
 def contradicts_date(
@@ -58,13 +80,15 @@ def contradicts_date(
 
 
 def user_row_predicate(
-    spark: SparkSession, source: str, test: Callable = contradicts_date
+    spark: SparkSession,
+    source: str,
+    test: Callable = contradicts_date,
+    columns: Sequence[str] = (*FLIGHT_DATE, "day_of_week"),
+    keep: Sequence[str] = ("unique_carrier", "flight_num", "origin"),
 ) -> DataFrame:
-    """Keep the flights whose date and weekday pass a Python test; by default, those at odds."""
-    tested = [*FLIGHT_DATE, "day_of_week"]
-    flights = read_table(spark, source, RECORDS)
-    kept = custom.filter_rows(flights, test, tested)
-    return kept.select(*tested, "unique_carrier", "flight_num", "origin")
+    """Keep the flights whose columns pass a Python test; by default, those with a wrong weekday."""
+    kept = custom.filter_rows(flight_records(spark, source), test, columns)
+    return kept.select(*dict.fromkeys([*columns, *keep]))
 
 
 def merge_summaries(first: tuple, second: tuple) -> tuple:
@@ -74,41 +98,33 @@ def merge_summaries(first: tuple, second: tuple) -> tuple:
 
 
 def user_keyed_reduce(
-    spark: SparkSession, source: str, merge: Callable = merge_summaries
+    spark: SparkSession,
+    source: str,
+    merge: Callable = merge_summaries,
+    value: str = _DELAY_SUMMARY,
+    keys: Sequence[str] = ("unique_carrier",),
+    scope: str = "carrier",
 ) -> DataFrame:
-    """Merge summaries of the departure delay in Python, per carrier and over all flights."""
-    delay = F.col("dep_delay")
-    summary = named_struct(
-        n=F.lit(1).cast("long"), total=delay.cast("long"), lowest=delay, highest=delay
-    )
-    departed = read_table(spark, source, RECORDS).where(delay.isNotNull())
-    values = departed.withColumn("summary", summary)
-    per_carrier = checkpoint(
-        custom.reduce_by_key(values, ["unique_carrier"], "summary", merge, count_copies=True)
-    )
-    overall = custom.reduce_by_key(per_carrier, [], "summary", merge)
-    return (
-        per_carrier.withColumn("scope", F.lit("carrier"))
-        .unionByName(overall.withColumn("scope", F.lit("all")), allowMissingColumns=True)
-        .select("scope", "unique_carrier", "summary.*")
-    )
+    """Merge values in Python, per key and overall; by default, summaries of the departure delay.
+
+    `value` is a column or an expression in SQL, and flights for which it is null are skipped. The
+    rows of the keys are marked with `scope`, and the one for all flights with `all`.
+    """
+    values = flight_records(spark, source).withColumn("value", F.expr(value))
+    per_key = checkpoint(custom.reduce_by_key(values, keys, "value", merge, count_copies=True))
+    merged = custom.reduce_by_key(per_key, [], "value", merge).withColumn("scope", F.lit("all"))
+    if keys:
+        per_key = per_key.withColumn("scope", F.lit(scope))
+        merged = per_key.unionByName(merged, allowMissingColumns=True)
+    return merged.select("scope", *keys, _fields_of(merged, "value"))
 
 
-def median_absolute_deviation(values: Counter) -> tuple[int, float | None]:
+def median_absolute_deviation(values: CountedValues) -> tuple[int, float | None]:
     """The number of values that are not `None`, and their median distance from their median."""
-    observed = [(value, copies) for value, copies in values.items() if value is not None]
-    if not observed:
-        return 0, None
-    centre = _median(observed)
+    observed = [(value, copies) for value, copies in values.counts.items() if value is not None]
+    centre = counted_median(observed)
     distances = [(abs(value - centre), copies) for value, copies in observed]
-    return values.total() - values[None], _median(distances)
-
-
-def _median(counted: Iterable[tuple[float, int]]) -> float:
-    values, copies = zip(*sorted(counted))
-    through = list(accumulate(copies))
-    n = through[-1]
-    return (values[bisect_right(through, (n - 1) // 2)] + values[bisect_right(through, n // 2)]) / 2
+    return len(values) - values.count(None), counted_median(distances)
 
 
 def user_group_function(
@@ -116,10 +132,35 @@ def user_group_function(
     source: str,
     function: Callable = median_absolute_deviation,
     schema: str = "n_observed long, mad double",
+    column: str = "arr_delay",
+    keys: Sequence[str] = ROUTE_MONTH,
+) -> DataFrame:
+    """Apply a Python function to each group's values; by default, find the MAD of route delays."""
+    return custom.apply_to_groups(flight_records(spark, source), keys, column, function, schema)
+
+
+def delays_and_gain(pairs: CountedValues) -> tuple:
+    """The number of delay pairs, both medians, the complete pairs and their median time made up."""
+    counts = pairs.counts.items()
+    gains = [(dep - arr, copies) for (arr, dep), copies in counts if None not in (arr, dep)]
+    medians = [counted_median((pair[side], copies) for pair, copies in counts) for side in (0, 1)]
+    return len(pairs), *medians, sum(copies for _, copies in gains), counted_median(gains)
+
+
+def user_group_measures(
+    spark: SparkSession,
+    source: str,
+    function: Callable = delays_and_gain,
+    schema: str = "n long, median_arr double, median_dep double, n_complete long, median_gain double",
+    measures: Sequence[str] = DELAYS,
+    keys: Sequence[str] = ROUTE_MONTH,
 ) -> DataFrame:
-    """Apply a Python function to the arrival delays of each route; by default, find their MAD."""
-    flights = read_table(spark, source, RECORDS)
-    return custom.apply_to_groups(flights, ROUTE_MONTH, "arr_delay", function, schema)
+    """Apply a Python function to several measures of each group, as one tuple per flight.
+
+    By default it finds each route's median delays and the median time made up after departure.
+    """
+    flights = flight_records(spark, source)
+    return custom.apply_to_groups(flights, keys, list(measures), function, schema)
 
 
 def list_delay_causes(flights: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -135,7 +176,102 @@ def user_batch_function(
     source: str,
     function: Callable = list_delay_causes,
     schema: str = _CAUSES_SCHEMA,
+    columns: Sequence[str] = (*_FLIGHT, *DELAY_CAUSES),
 ) -> DataFrame:
     """Run a Python function over batches of flights; by default, list each one's delay causes."""
-    flights = read_table(spark, source, RECORDS).select(*_FLIGHT, *DELAY_CAUSES)
-    return custom.map_batches(flights, function, schema)
+    return custom.map_batches(flight_records(spark, source).select(*columns), function, schema)
+
+
+def names_both_airports(line: str) -> bool:
+    """Whether a line reaches the destination's field and is no header."""
+    return line.count(",") >= COLUMNS.index("dest") and not line.startswith(f"{HEADER_START},")
+
+
+def airport_traffic(line: str) -> Iterator[tuple[str, tuple]]:
+    """What a line adds to its airports: departures, arrivals and the minutes that each was late."""
+    *delays, origin, dest = line.split(",", _DELAYS_AND_AIRPORTS.stop)[_DELAYS_AND_AIRPORTS]
+    arr_delay, dep_delay = (int(text) if _INTEGER.fullmatch(text) else 0 for text in delays)
+    yield origin, (1, 0, dep_delay, 0)
+    yield dest, (0, 1, 0, arr_delay)
+
+
+def add_entries(first: tuple, second: tuple) -> tuple:
+    return tuple(map(sum, zip(first, second)))
+
+
+def user_line_map_reduce(
+    spark: SparkSession,
+    source: str,
+    test: Callable = names_both_airports,
+    mapper: Callable = airport_traffic,
+    merge: Callable = add_entries,
+    key_name: str = "airport",
+    key_type: str = "string",
+    value_type: str = _TRAFFIC,
+    batched: bool = False,
+    table: str | None = None,
+    columns: Sequence[str] = ("line",),
+    output: str | None = None,
+) -> DataFrame:
+    """Run a Python filter, map and reduce over the raw lines, and store the result in `output`.
+
+    By default it totals each airport's departures, arrivals and delays. With `table`, the functions
+    get that table's `columns` instead of a line. See `custom.map_reduce` for the functions.
+    """
+    rows = read_table(spark, source, table) if table else raw_lines(spark, source)
+    pairs = custom.map_reduce(
+        rows.select(*columns), test, mapper, merge, key_type, value_type, batched
+    )
+    result = pairs.select(F.col("key").alias(key_name), _fields_of(pairs, "value"))
+    return write_parquet(result, output or scratch_path(spark, "map-reduce"))
+
+
+def mixture_sums(values: pa.RecordBatch, components: np.ndarray) -> np.ndarray:
+    """Per normal component: its shares of the values, and their first two moments about its mean."""
+    weight, mean, sd = components.T
+    gaps = np.asarray(values.column(0), dtype=float)[:, None] - mean
+    with np.errstate(divide="ignore"):
+        logs = np.log(weight / sd) - (gaps / sd) ** 2 / 2
+    shares = np.exp(logs - logs.max(axis=1, keepdims=True))
+    shares /= shares.sum(axis=1, keepdims=True)
+    return np.column_stack([(shares * gaps**power).sum(axis=0) for power in range(3)])
+
+
+def refit_mixture(sums: np.ndarray, components: np.ndarray) -> np.ndarray:
+    """The components that `mixture_sums` call for. No standard deviation falls below 1."""
+    shares = sums[:, 0]
+    move, spread = (sums[:, 1:] / np.where(shares > 0, shares, 1)[:, None]).T
+    sd = np.sqrt(np.maximum(spread - move**2, 1))
+    return np.column_stack([shares / shares.sum(), components[:, 1] + move, sd])
+
+
+def user_iterative_fit(
+    spark: SparkSession,
+    source: str,
+    summarise: Callable = mixture_sums,
+    update: Callable = refit_mixture,
+    start: Sequence = _TWO_POPULATIONS,
+    names: Sequence[str] = ("weight", "mean", "sd"),
+    columns: Sequence[str] = ("dep_delay",),
+    tolerance: float = StopRule.tolerance,
+    max_rounds: int = StopRule.max_sweeps,
+) -> DataFrame:
+    """Run a Python estimator until it settles; by default, find punctual and held-up departures.
+
+    It sees the flights that have all `columns`; see `custom.iterate`. The parameters are returned
+    as one row per `component` with the columns `names`, and logged after each round.
+    """
+    rows = flight_records(spark, source).select(*columns).dropna()
+    if not (n := rows.count()):
+        raise ValueError(f"no flight has a value of {', '.join(columns)}")
+    for last in custom.iterate(rows, summarise, update, start, tolerance, max_rounds):
+        log.info("round %d gave %s, a change of %.6g", last.number, *last[1:3])
+    components = enumerate(last.parameters.reshape(-1, len(names)).tolist(), 1)
+    fitted = [(number, *values, n, last.number, last.converged) for number, values in components]
+    fields = "".join(f"`{name}` double, " for name in names)
+    return local_frame(spark, fitted, f"component int, {fields}n long, rounds int, converged boolean")
+
+
+def _fields_of(rows: DataFrame, column: str) -> str:
+    """What selects a column, or each of its fields if it is a struct."""
+    return f"{column}.*" if isinstance(rows.schema[column].dataType, StructType) else column

@@ -1,10 +1,7 @@
 """What the default Python functions compute, stated in DuckDB SQL."""
 
 from tarmac.flights import DELAY_CAUSES
-
-REAL_DATE = """
-  CASE WHEN year BETWEEN 1 AND 9999 THEN TRY(make_date(year, month, day_of_month)) END
-"""
+from tarmac.plans.inputs_sql import FLIGHT_LINES, REAL_DATE, field, integer
 
 DEPARTURE_MINUTES = """
 SELECT unique_carrier, flight_num, dep_time,
@@ -48,3 +45,29 @@ DELAY_MINUTES_BY_CAUSE = " UNION ALL ".join(
     """
     for cause in DELAY_CAUSES
 )
+
+MEDIAN_DELAYS_AND_GAINS = """
+SELECT unique_carrier, month, origin, dest,
+       count(*) AS n,
+       median(CAST(arr_delay AS DOUBLE)) AS median_arr,
+       median(CAST(dep_delay AS DOUBLE)) AS median_dep,
+       count(CAST(dep_delay AS DOUBLE) - arr_delay) AS n_complete,
+       median(CAST(dep_delay AS DOUBLE) - arr_delay) AS median_gain
+FROM flight_records
+GROUP BY ALL
+"""
+
+AIRPORT_TRAFFIC = f"""
+WITH flights AS (FROM {FLIGHT_LINES} WHERE {field("dest")} IS NOT NULL)
+SELECT airport,
+       count(dep_delay) AS n_departures,
+       count(arr_delay) AS n_arrivals,
+       CAST(coalesce(sum(dep_delay), 0) AS BIGINT) AS total_dep_delay,
+       CAST(coalesce(sum(arr_delay), 0) AS BIGINT) AS total_arr_delay
+FROM (SELECT {field("origin")} AS airport, coalesce({integer("dep_delay")}, 0) AS dep_delay
+      FROM flights
+      UNION ALL BY NAME
+      SELECT {field("dest")} AS airport, coalesce({integer("arr_delay")}, 0) AS arr_delay
+      FROM flights)
+GROUP BY ALL
+"""

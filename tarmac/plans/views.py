@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tarmac.flights import DEFAULT_AIRPORT
 from tarmac.plans.archives import sentinel_records
 from tarmac.plans.extracts import origin_contains
-from tarmac.plans.inputs import RECORDS, raw_lines
-from tarmac.runtime import preview, scratch_path, spread
+from tarmac.plans.inputs import flight_records, raw_lines
+from tarmac.runtime import dealt_out, preview, scratch_path
 from tarmac.sources.folders import write_parquet
-from tarmac.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -51,15 +50,20 @@ def query_records(records: DataFrame, statement: str, **parameters: object) -> D
 
 
 def sql_origin_subset(
-    spark: SparkSession, source: str, airport: str = DEFAULT_AIRPORT, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    airport: str = DEFAULT_AIRPORT,
+    output: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Offer the raw lines to SQL as a typed table, and select one airport's departures from it.
 
     Missing values are the sentinel. The log compares the result's size with the number of raw lines
     whose origin contains `airport`, and tells how many lines were invalid. All take one scan.
+    `partitions` spreads the typing of an input that few tasks can read.
     """
     output = output or scratch_path(spark, "departures")
-    lines = spread(raw_lines(spark, source).select("line"))
+    lines = dealt_out(raw_lines(spark, source).select("line"), partitions)
     records, tallies = sentinel_records(lines, n_raw=F.count_if(origin_contains(airport)))
     stored = write_parquet(query_records(records, _DEPARTURES, airport=airport), output)
     n_selected, n_raw = stored.count(), tallies["n_raw"]
@@ -72,4 +76,4 @@ def sql_delay_by_weekday_hour(
     spark: SparkSession, source: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
     """Query the archive in SQL for one airport's delays by weekday and scheduled hour."""
-    return query_records(read_table(spark, source, RECORDS), _WEEKDAY_HOUR_DELAYS, airport=airport)
+    return query_records(flight_records(spark, source), _WEEKDAY_HOUR_DELAYS, airport=airport)

@@ -94,13 +94,12 @@ def input_tasks(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that would leave most cores idle, before work that costs more than that.
+def dealt_out(rows: DataFrame, partitions: int | None) -> DataFrame:
+    """The rows spread evenly over `partitions` tasks, or as they are if no number is given.
 
-    A large input is passed on as it is.
+    That pays before costly work on an input that few tasks read, such as one gzip file.
     """
-    slots = task_slots(rows.sparkSession)
-    return rows.repartition(slots) if 2 * input_tasks(rows) < slots else rows
+    return rows.repartition(partitions) if partitions else rows
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:

@@ -11,7 +11,9 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -57,8 +59,12 @@ class Folder:
         return sorted(status.getPath().toString() for status in matches)
 
     def patterns(self, names: list[str]) -> list[str]:
-        """Paths of entries for Spark's readers, which would take brackets or stars as wildcards."""
-        return [self.path + "/" + re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for name in names]
+        """Paths of entries for Spark's readers."""
+        return [f"{self.path}/{without_wildcards(name)}" for name in names]
+
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._files.mkdirs(self._entry())
 
     def read_note(self, name: str) -> str:
         """The text of a small file."""
@@ -83,7 +89,7 @@ class Folder:
     def workspace(self) -> Iterator["Folder"]:
         """A new hidden subfolder, which is removed with whatever is left in it afterwards."""
         workspace = self / _hidden_name()
-        self._files.mkdirs(workspace._entry())
+        workspace.create()
         try:
             yield workspace
         finally:
@@ -117,11 +123,14 @@ class Versions:
     def __init__(self, folder: Folder, keep: int | None = None):
         self.folder = folder
         self._keep = keep
-        self._published: list[Folder] = []
+        self._published: dict[int, Folder] = {}
 
     def numbers(self) -> list[int]:
         return sorted(int(name[1:]) for name in self.folder.names() if re.fullmatch(r"v\d+", name))
 
+    def has(self, number: int) -> bool:
+        return (self.folder / _version_name(number)).exists()
+
     def path(self, number: int) -> str:
         return f"{self.folder.path}/{_version_name(number)}"
 
@@ -137,10 +146,26 @@ class Versions:
         version = self.folder / _version_name(number)
         with version.publishing() as draft:
             yield draft
-        if self._keep is not None:
-            self._published.append(version)
-            if len(self._published) > self._keep:
-                self._published.pop(0)._discard()
+        self._published[number] = version
+        if self._keep is not None and len(self._published) > self._keep:
+            self.retire(next(iter(self._published)))
+
+    def retire(self, number: int) -> None:
+        """Remove a superseded version if this object published it, and leave it otherwise."""
+        if number in self._published:
+            self._published.pop(number)._discard()
+
+
+def without_wildcards(path: str) -> str:
+    """A path for Spark's readers, which would take its brackets or stars for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def file_system_in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's view of a `Folder.path`, for code that runs where there is no session."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
 
 
 def read_parquet(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Loading raw lines (`line_id`, `file_name`, `line`) into typed Parquet tables."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,9 +10,14 @@ from pyspark.sql.types import StructType
 from tarmac.operators.joins import join_lookup
 from tarmac.runtime import checkpoint, collect_bounded, local_frame
 from tarmac.sources.delimited import BAD, GOOD, Layout
-from tarmac.sources.folders import Folder, Versions, read_parquet, write_parquet
-from tarmac.sources.text import read_numbered_lines, uncompressed_name
+from tarmac.sources.folders import Folder, read_parquet, read_schema, write_parquet, write_schema
+from tarmac.sources.revised_archive import RevisedArchive
+from tarmac.sources.text import content_digests, read_numbered_lines, uncompressed_name
+
+log = logging.getLogger(__name__)
 
+_LINES = "line_id long, file_name string, line string"
+_TRIAGED_NOTE = "_triaged"
 _FILE_REPORT = (
     "file_name string, n_good long, n_bad long, first_bad_line_id long, accepted boolean"
 )
@@ -19,6 +27,10 @@ class MalformedLineError(ValueError):
     """A load that tolerates no bad line met one."""
 
 
+class ConflictingFilesError(ValueError):
+    """Two files of a delivery have one name but for their compression, and different lines."""
+
+
 def triage(lines: DataFrame, layout: Layout, keep_headers: bool = False) -> DataFrame:
     """Good lines typed and the others unchanged, in one table to be partitioned by `status`.
 
@@ -32,26 +44,38 @@ def triage(lines: DataFrame, layout: Layout, keep_headers: bool = False) -> Data
 class TriagedTable:
     """The stored output of `triage`: a typed table with its quarantine beside it."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self._spark = spark
-        self._layout = layout
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
 
-    def load(self, lines: DataFrame) -> None:
-        """Create the table from raw lines."""
-        write_parquet(triage(lines, self._layout), self.path, partition_by="status")
+    def exists(self) -> bool:
+        return (self._folder / _TRIAGED_NOTE).exists()
+
+    def create(self, layout: Layout, lines: DataFrame | None = None) -> None:
+        """Publish the table, with these raw lines or empty for `add_batch`."""
+        with self._folder.publishing() as path:
+            if lines is not None:
+                triage(lines, layout).write.parquet(path, partitionBy="status")
+            draft = Folder(self._folder.spark, path)
+            write_schema(draft, _triaged_schema(layout).add("status", "string"))
+            draft.write_note(_TRIAGED_NOTE, "")
+
+    def add_batch(self, layout: Layout, lines: DataFrame, batch_id: int) -> None:
+        """Add the lines of a stream's batch, unless that batch is there already."""
+        if not (batch := self._folder / f"batch={batch_id}").exists():
+            with batch.publishing() as draft:
+                triage(lines, layout).write.parquet(draft, partitionBy="status")
 
     def rows(self) -> DataFrame:
         """`line_id` and the typed columns of the good lines."""
-        return self._read(GOOD).select("line_id", *self._layout.schema.names)
+        return self._read(GOOD).drop("file_name", "line", "status", "batch")
 
     def quarantine(self) -> DataFrame:
         """The bad lines as they came."""
         return self._read(BAD).select("line_id", "file_name", "line")
 
     def _read(self, status: str) -> DataFrame:
-        schema = _triaged_schema(self._layout).add("status", "string")
-        return self._spark.read.schema(schema).parquet(self.path).where(F.col("status") == status)
+        reader = self._folder.spark.read.schema(read_schema(self._folder))
+        return reader.parquet(self._folder.path).where(F.col("status") == status)
 
 
 def file_report(classified: DataFrame) -> DataFrame:
@@ -89,53 +113,59 @@ class FileArchive:
     """A typed archive that takes each delivered file once, however often it is offered.
 
     A load publishes its rows and the list of its files as one version. An interrupted load
-    therefore leaves neither, and earlier loads are never rewritten.
+    therefore leaves neither, and earlier loads are never rewritten. The folder is a
+    `RevisedArchive` by the columns in `date`, so it can take corrections between loads.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, date: Sequence[str]):
         self._spark = spark
         self._layout = layout
-        self._loads = Versions(Folder(spark, path))
+        self._archive = RevisedArchive(spark, path, date)
+        self._folder = self._archive.versions.folder
 
     def append(self, lines: DataFrame) -> DataFrame:
         """Load the files among `lines` that are new, and return their `file_report`."""
-        if self._loads.numbers():
-            loaded = self.files().select("file_name")
-            lines = join_lookup(lines, loaded, ["file_name"], "left_anti")
-        if lines.isEmpty():
-            return read_parquet(self._spark, [], _FILE_REPORT)
+        if self._archive.exists():
+            lines = join_lookup(lines, self.files().select("file_name"), ["file_name"], "left_anti")
+            if lines.isEmpty():
+                return read_parquet(self._spark, [], _FILE_REPORT)
         # Headers are stored too, so that a file with nothing else is still recorded.
         rows = triage(lines, self._layout, keep_headers=True)
-        with self._loads.publishing() as draft:
-            rows.write.parquet(f"{draft}/rows", partitionBy="status")
+        with self._archive.adding(rows) as draft:
             stored = self._spark.read.schema(rows.schema).parquet(f"{draft}/rows")
             file_report(stored).write.parquet(f"{draft}/files")
-        return read_parquet(self._spark, [f"{self._loads.paths()[-1]}/files"], _FILE_REPORT)
+        return self._spark.read.parquet(f"{self._archive.versions.paths()[-1]}/files")
 
     def append_folder(self, path: str) -> DataFrame:
-        """Like `append` for a folder of text files. Files loaded earlier are not even opened."""
+        """Like `append` for a folder of text files. Files loaded earlier are not even opened.
+
+        `a.csv` and `a.csv.bz2` are one file. If both come with different lines, nothing is loaded.
+        """
         folder = Folder(self._spark, path)
         if not folder.exists():
             raise FileNotFoundError(f"{folder.path} does not exist")
         names = folder.names()
-        offered = local_frame(self._spark, [(name,) for name in names], "name string")
+        offered = local_frame(self._spark, zip(names), "name string")
         new = (
             offered.groupBy(uncompressed_name(F.col("name")).alias("file_name"))
-            .agg(F.min("name").alias("name"))
+            .agg(F.sort_array(F.collect_list("name")).alias("forms"))
             .join(self.files(), "file_name", "left_anti")
         )
-        new_names = collect_bounded(new, len(names), "new files")["name"].to_pylist()
-        if not new_names:
-            return read_parquet(self._spark, [], _FILE_REPORT)
-        return self.append(read_numbered_lines(self._spark, folder.patterns(new_names)))
+        files = collect_bounded(new, len(names), "new files")["forms"].to_pylist()
+        if known := len(names) - sum(map(len, files)):
+            log.info("skipped %d files whose names are in the archive", known)
+        if twins := [name for forms in files if len(forms) > 1 for name in forms]:
+            _refuse_conflicts(new, content_digests(self._spark, folder.patterns(twins)))
+        if not files:
+            return self.append(read_parquet(self._spark, [], _LINES))
+        return self.append(read_numbered_lines(self._spark, folder.patterns([f[0] for f in files])))
 
     def files(self) -> DataFrame:
         """The `file_report` of every file loaded so far."""
-        paths = [f"{load}/files" for load in self._loads.paths()]
-        return read_parquet(self._spark, paths, _FILE_REPORT)
+        return read_parquet(self._spark, self._folder.find("v*/files"), _FILE_REPORT)
 
     def rows(self) -> DataFrame:
-        """`line_id`, `file_name` and the typed columns of all good lines."""
+        """`line_id`, `file_name` and the typed columns of all good lines, as they were loaded."""
         return self._read(GOOD).drop("line")
 
     def quarantine(self) -> DataFrame:
@@ -143,10 +173,18 @@ class FileArchive:
         return self._read(BAD).select("line_id", "file_name", "line")
 
     def _read(self, status: str) -> DataFrame:
-        paths = self._loads.folder.find(f"v*/rows/status={status}")
+        loads = {path.removesuffix("files") for path in self._folder.find("v*/files")}
+        part = f"rows/status={status}"
+        paths = [path for path in self._folder.find(f"v*/{part}") if path.removesuffix(part) in loads]
         return read_parquet(self._spark, paths, _triaged_schema(self._layout))
 
 
+def _refuse_conflicts(files: DataFrame, digests: DataFrame) -> None:
+    """Raise unless all `forms` of each file have the same digest."""
+    alike = digests.groupBy("file_name", "digest").count().join(files, "file_name")
+    if conflict := alike.where(F.col("count") < F.size("forms")).first():
+        raise ConflictingFilesError(f"{' and '.join(conflict.forms)} hold different lines")
+
+
 def _triaged_schema(layout: Layout) -> StructType:
-    source = StructType().add("line_id", "long").add("file_name", "string").add("line", "string")
-    return StructType([*source, *layout.schema])
+    return StructType([*StructType.fromDDL(_LINES), *layout.schema])

@@ -1,31 +1,25 @@
 """Restoring a table of lines to the bzip2 files that it came from.
 
-One file can hold a large share of all lines, and compressing is slow. A bzip2 file may consist of
-many streams, so all tasks compress ranges of lines side by side, and the task that writes a file
-only copies its compressed pieces in order.
+One file can hold a large share of all lines, and compressing is slow. So Spark's own writer
+compresses ranges of lines side by side. A bzip2 file may consist of many streams, so a task then
+makes each file by copying its parts end to end.
 """
 
 import bz2
+import shutil
+import uuid
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-from urllib.parse import quote, unquote
+from urllib.parse import quote, unquote_plus
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.runtime import input_tasks, task_slots
-from tarmac.sources.folders import Folder
+from tarmac.sources.folders import Folder, file_system_in_task
 from tarmac.sources.text import BYTE_ORDER_MARK
 
-# Blocks of 200 kB stay in the processor's cache. They are read about 40% faster than the largest
-# ones, for files that are about 15% larger.
-_LEVEL = 2
-
-# Spark's text writer must put a separator after each piece. An empty stream adds no text.
-_EMPTY_STREAM = bz2.compress(b"")
+_PARTS = "path string, modificationTime timestamp, length long, content binary, file string"
 
 
 def write_named_files(lines: DataFrame, folder: str) -> None:
@@ -35,16 +29,31 @@ def write_named_files(lines: DataFrame, folder: str) -> None:
     that.
     """
     spark = lines.sparkSession
-    writer = _pieces_in_order(lines).write.partitionBy("file").option("maxRecordsPerFile", 0)
-    # Latin-1 maps every byte to itself, so the separator is written as it is, like the pieces.
-    writer = writer.options(encoding="ISO-8859-1", lineSep=_EMPTY_STREAM.decode("latin-1"))
-    with Folder(spark, folder).publishing() as path:
-        draft = Folder(spark, path)
-        with draft.workspace() as workspace:
-            writer.text(f"{workspace.path}/parts")
-            for part in workspace.find("parts/file=*/part-*"):
-                name = unquote(part.split("/")[-2].removeprefix("file="))
-                draft.rename(part.removeprefix(f"{draft.path}/"), name)
+    tasks = max(task_slots(spark), input_tasks(lines))
+    # With a letter before it, an empty name is a partition value like any other.
+    file = F.concat(F.lit("f"), F.url_encode("file_name")).alias("file")
+    in_order = (
+        lines.select(file, "line_id", "line")
+        .repartitionByRange(tasks, "file", "line_id")
+        .sortWithinPartitions("file", "line_id")
+    )
+    writer = in_order.drop("line_id").write.partitionBy("file").option("maxRecordsPerFile", 0)
+    with Folder(spark, folder).publishing() as draft, Folder(spark, draft).workspace() as workspace:
+        scratch = workspace.path
+
+        def join_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    name = _stored_name(unquote_plus(row["file"][1:]))
+                    _join(row["parts"], f"{scratch}/{uuid.uuid4().hex}", f"{draft}/{name}")
+                yield batch.select(["file"])
+
+        writer.text(f"{scratch}/parts", compression="bzip2")
+        parts = spark.read.load(f"{scratch}/parts", "binaryFile", _PARTS)
+        task = F.regexp_extract("path", r"/part-(\d+)[^/]*$", 1).cast("int")
+        paths = F.sort_array(F.collect_list(F.struct(task, "path")))["path"].alias("parts")
+        files = parts.repartition(tasks, "file").groupBy("file").agg(paths)
+        files.mapInArrow(join_files, "file string").count()
 
 
 def original_name(file_name: Column | str) -> Column:
@@ -57,33 +66,15 @@ def _stored_name(file_name: str) -> str:
     return f"+{name}" if name.startswith(("_", ".")) else name
 
 
-def _pieces_in_order(lines: DataFrame) -> DataFrame:
-    tasks = max(task_slots(lines.sparkSession), input_tasks(lines))
-    # Readers drop a byte order mark at the start of a file, so one of the text's own gets a second.
-    opens_file = F.row_number().over(Window.partitionBy("file").orderBy("line_id")) == 1
-    mark = F.lit(bz2.compress(BYTE_ORDER_MARK.encode()))
-    piece = F.when(opens_file & F.col("marked"), F.concat(mark, "piece")).otherwise(F.col("piece"))
-    return (
-        lines.select("file_name", "line_id", "line")
-        .repartitionByRange(tasks, "file_name", "line_id")
-        .sortWithinPartitions("file_name", "line_id")
-        .mapInArrow(_compress, "file string, line_id long, marked boolean, piece binary")
-        .repartition(tasks, "file")
-        .sortWithinPartitions("file", "line_id")
-        .select("file", piece.cast("string").alias("piece"))
-    )
-
-
-def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = zip(*(np.asarray(column).tolist() for column in batch.columns))
-        for file_name, run in groupby(rows, key=itemgetter(0)):
-            _, line_ids, texts = zip(*run)
-            yield pa.record_batch(
-                {
-                    "file": [_stored_name(file_name)],
-                    "line_id": [line_ids[0]],
-                    "marked": [texts[0].startswith(BYTE_ORDER_MARK)],
-                    "piece": [bz2.compress("\n".join([*texts, ""]).encode(), _LEVEL)],
-                }
-            )
+def _join(parts: list[str], temporary: str, target: str) -> None:
+    """Copy compressed parts into one file, which gets its name only when it is complete."""
+    store, temporary = file_system_in_task(temporary)
+    parts, mark = [file_system_in_task(part)[1] for part in parts], BYTE_ORDER_MARK.encode()
+    with store.open_output_stream(temporary) as joined:
+        # Readers drop a byte order mark at a file's start, so one of the text's own gets a second.
+        with store.open_input_stream(parts[0], compression="bz2") as text:
+            joined.write(bz2.compress(mark) if text.read(len(mark)) == mark else b"")
+        for part in parts:
+            with store.open_input_stream(part, compression=None) as compressed:
+                shutil.copyfileobj(compressed, joined)
+    store.move(temporary, file_system_in_task(target)[1])

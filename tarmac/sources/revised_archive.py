@@ -1,75 +1,161 @@
-"""A Parquet archive that takes corrections, rewriting only the partitions that they touch."""
+"""A Parquet archive that takes new rows and corrections, rewriting only the days they correct.
 
-import posixpath
-from collections.abc import Sequence
+Each change is a version that appears whole, so a stop leaves the old archive or the new one. A
+version either *adds* rows or *rewrites* all rows of some days. Every row is stored with its day and
+version, and counts unless a later version has rewritten that day. The newest version notes which
+versions add rows and which last rewrote each day, so no earlier file is ever changed.
+"""
+
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import StructType
 
 from tarmac.functions.columns import all_of
+from tarmac.operators.joins import join_lookup
 from tarmac.operators.upsert import upsert
-from tarmac.runtime import collect_bounded
+from tarmac.runtime import collect_bounded, local_frame
+from tarmac.sources.delimited import GOOD
 from tarmac.sources.folders import Folder, Versions, read_parquet, read_schema, write_schema
 
-MAX_PARTITIONS = 100_000
+_STATE_NOTE = "_state.json"
 
+# Days are numbered below this. Impossible dates share those numbers, which bounds their list.
+_DAYS = 2**22
+
+
+@dataclass
+class _State:
+    """`rewrites` gives each rewritten day's version. `keys` and `order` are those of corrections."""
+
+    date: list[str]
+    keys: list[str] = field(default_factory=list)
+    order: list[str] = field(default_factory=list)
+    additions: list[int] = field(default_factory=list)
+    rewrites: dict[str, int] = field(default_factory=dict)
+    version: int = -1
 
-class RevisedArchive:
-    """Rows identified by `keys`, of which the first is a whole number that partitions them.
 
-    A version holds only the partitions that changed, and the archive is the newest copy of each
-    partition. Versions appear whole, so a stop leaves the old archive or the new one. A corrected
-    row keeps the `order` columns of its update, so updates may come in any order or come again.
-    """
+class RevisedArchive:
+    """To start an archive, `date` must name its columns of year, month and day."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, date: Sequence[str] = ()):
         self._spark = spark
-        self._keys = list(keys)
-        self._order = list(order)
-        self._versions = Versions(Folder(spark, path))
+        self._date = list(date)
+        self.versions = Versions(Folder(spark, path))
 
     def exists(self) -> bool:
-        return bool(self._versions.numbers())
-
-    def create(self, rows: DataFrame) -> None:
-        """Start the archive with `rows`, whose `order` columns are null."""
-        if not isinstance(rows.schema[self._keys[0]].dataType, IntegralType):
-            raise ValueError(f"the first key, {self._keys[0]}, must hold whole numbers")
-        with self._versions.publishing(0) as draft:
-            self._write_partitions(rows, draft)
-            write_schema(Folder(self._spark, draft), rows.schema)
-
-    def apply(self, updates: DataFrame) -> None:
-        """Let each key's latest update replace its rows; set updates with a null key aside."""
-        complete = all_of(F.col(key).isNotNull() for key in self._keys)
+        return (self._folder(0) / _STATE_NOTE).exists()
+
+    @contextmanager
+    def adding(self, rows: DataFrame) -> Iterator[str]:
+        """Write a version with more rows, and yield its draft for files that belong with them.
+
+        The rows are stored under `rows` by their `status`, and only good ones count. Those whose
+        key has been corrected already do not count either: a correction wins whenever it came.
+        """
+        state = self._state()
+        version = F.lit(state.version + 1)
+        if state.rewrites:
+            is_corrected = all_of(F.col(name).isNotNull() for name in state.order)
+            corrected = self._read(state, state.rewrites.values()).where(is_corrected)
+            marks = corrected.select(*state.keys, F.lit(-1).alias("_version"))
+            rows, version = join_lookup(rows, marks, state.keys), F.coalesce("_version", version)
+        state.additions.append(state.version + 1)
+        with self._publishing(state, rows.withColumn("_version", version)) as draft:
+            yield draft
+
+    def correct(
+        self,
+        updates: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        first_rows: DataFrame | None = None,
+    ) -> None:
+        """Let each key's greatest update in `order` replace its rows; set aside those without a key.
+
+        The keys must include the date. A corrected row keeps its `order`, so updates may come in
+        any order or come again. A new archive starts with `first_rows`, corrected as they are written.
+        """
+        state = self._state()
+        if not set(state.date) <= set(keys):
+            raise ValueError(f"the keys must include the date, {', '.join(state.date)}")
+        if (first_rows is None) == (state.version < 0):
+            raise ValueError("first rows are needed to start an archive, and only then")
+        complete = all_of(F.col(key).isNotNull() for key in keys)
         usable = updates.where(complete)
-        names = usable.select(self._partition_name()).distinct()
-        touched = set(collect_bounded(names, MAX_PARTITIONS, "partitions").column(0).to_pylist())
-        stored = self._read([path for name, path in self._partitions().items() if name in touched])
-        with self._versions.publishing() as draft:
-            self._write_partitions(upsert(stored, usable, self._keys, self._order), draft)
+        touched = usable.select(_day_number(state.date)).distinct()
+        days = [str(day) for day in collect_bounded(touched, _DAYS, "days").column(0).to_pylist()]
+
+        if first_rows is None:
+            stored = self._read(state, days=days)
+        else:
+            stored, state.additions = first_rows, [0]
+        stored = stored.unionByName(usable.limit(0), allowMissingColumns=True)
+        usable = usable.unionByName(stored.limit(0), allowMissingColumns=True)
+        stamps = {"status": F.lit(GOOD), "_version": F.lit(state.version + 1)}
+        revised = upsert(stored, usable, keys, order).withColumns(stamps)
+
+        state.keys, state.order = list(keys), list(order)
+        state.rewrites |= dict.fromkeys(days, state.version + 1)
+        with self._publishing(state, revised) as draft:
             updates.where(~complete).write.parquet(f"{draft}/set_aside")
 
     def rows(self) -> DataFrame:
-        return self._read(list(self._partitions().values()))
+        """The rows that count now. No row is shuffled to find them."""
+        return self._read(self._state())
 
     def set_aside(self) -> DataFrame:
-        """The distinct updates whose key was incomplete."""
-        return self._read(self._versions.folder.find("v*/set_aside")).distinct()
-
-    def _partitions(self) -> dict[str, str]:
-        """The newest path of each partition. Paths sort by version, so later ones win."""
-        paths = self._versions.folder.find("v*/rows/part=*")
-        return {posixpath.basename(path).removeprefix("part="): path for path in paths}
-
-    def _partition_name(self) -> Column:
-        return F.coalesce(F.col(self._keys[0]).cast("string"), F.lit("none"))
-
-    def _write_partitions(self, rows: DataFrame, draft: str) -> None:
-        placed = rows.withColumn("part", self._partition_name())
-        placed.write.parquet(f"{draft}/rows", partitionBy="part")
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        schema = read_schema(Folder(self._spark, self._versions.path(0)))
-        return read_parquet(self._spark, paths, schema)
+        """The distinct updates whose key was incomplete. There must have been a correction."""
+        return self._spark.read.parquet(f"{self.versions.folder.path}/v*/set_aside").distinct()
+
+    def _state(self) -> _State:
+        if numbers := self.versions.numbers():
+            return _State(**json.loads(self._folder(numbers[-1]).read_note(_STATE_NOTE)))
+        if self.versions.folder.names():
+            raise FileExistsError(f"{self.versions.folder.path} holds something else")
+        return _State(self._date)
+
+    def _folder(self, version: int) -> Folder:
+        return Folder(self._spark, self.versions.path(version))
+
+    @contextmanager
+    def _publishing(self, state: _State, rows: DataFrame) -> Iterator[str]:
+        known = read_schema(self._folder(state.version)) if state.version >= 0 else StructType()
+        own = rows.drop("status", "line", "_version", *known.names).schema
+        state.version += 1
+        with self.versions.publishing(state.version) as draft:
+            # In this order, Parquet's statistics lead a reader to the few pages of one day.
+            by_day = rows.withColumn("_day", _day_number(state.date))
+            by_day = by_day.sortWithinPartitions("status", "_day")
+            by_day.write.parquet(f"{draft}/rows", partitionBy="status")
+            yield draft
+            write_schema(Folder(self._spark, draft), StructType([*known, *own]))
+            Folder(self._spark, draft).write_note(_STATE_NOTE, json.dumps(asdict(state)))
+
+    def _read(self, state: _State, versions=None, days: list[str] | None = None) -> DataFrame:
+        """The rows that count, optionally only those in some versions or of some days."""
+        if state.version < 0:
+            raise FileNotFoundError(f"{self.versions.folder.path} holds no archive")
+        versions = sorted(set(versions or [*state.additions, *state.rewrites.values()]))
+        paths = [path for n in versions for path in self._folder(n).find(f"rows/status={GOOD}")]
+        schema = read_schema(self._folder(state.version))
+        stamped = StructType([*schema]).add("_day", "integer").add("_version", "integer")
+        rows = read_parquet(self._spark, paths, stamped)
+        if days is not None:
+            rows = rows.where(f"_day IN ({', '.join(days) or 'NULL'})")
+        if state.rewrites:
+            newest = [(int(day), version) for day, version in state.rewrites.items()]
+            newest = local_frame(self._spark, newest, "_day int, _newest int")
+            is_replaced = (rows["_day"] == newest["_day"]) & (F.col("_version") < F.col("_newest"))
+            rows = rows.join(F.broadcast(newest), is_replaced, "left_anti")
+        return rows.select(*schema.names)
+
+
+def _day_number(date: Sequence[str]) -> Column:
+    year, month, day = (F.col(name).cast("long") for name in date)
+    return F.pmod((year * 12 + month) * 31 + day, F.lit(_DAYS)).cast("int")

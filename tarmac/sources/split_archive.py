@@ -9,20 +9,19 @@ SUBFOLDER = "subfolder"
 
 
 class SplitArchive:
-    """Rows split by `column`, so that one value's rows can be read without the others.
+    """Rows split by a column, so that one value's rows can be read without the others.
 
     Null and empty text share a subfolder. The column is also stored in the files, so its values
     come back unchanged whatever the file system does to names.
     """
 
-    def __init__(self, spark: SparkSession, path: str, column: str):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._column = column
         self._versions = Versions(Folder(spark, path))
 
-    def write(self, rows: DataFrame) -> None:
-        """Publish `rows` as the archive's new content."""
-        placed = rows.withColumn(SUBFOLDER, _subfolder_name(F.col(self._column)))
+    def write(self, rows: DataFrame, column: str) -> None:
+        """Publish `rows`, split by `column`, as the archive's new content."""
+        placed = rows.withColumn(SUBFOLDER, _subfolder_name(F.col(column)))
         with self._versions.publishing() as draft:
             # Rebalancing gathers a small value in one file and cuts a large one into many.
             placed.hint("rebalance", SUBFOLDER).write.parquet(draft, partitionBy=SUBFOLDER)

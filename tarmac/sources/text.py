@@ -2,25 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.fields import MISSING
-from tarmac.operators.joins import join_lookup
-from tarmac.runtime import spread, task_slots
-from tarmac.sources.folders import Folder
+from tarmac.sources.folders import Folder, without_wildcards
 from tarmac.sources.tables import paced_reader
 
 COMPRESSION_SUFFIXES = ("bz2", "gz", "deflate", "lz4", "snappy", "zst")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# Numbered lines are read in splits of this size. Another size gives other ids.
+SPLIT_BYTES = 32 * 2**20
+
 # Spark numbers the rows of a partition in the low 33 bits of a monotonically increasing id.
 _ROWS_PER_PARTITION = 2**33
 
-_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
-
-# A table of splits is broadcast up to this size, which is that for several hundred TB of text.
-_MAX_SPLITS_BYTES = 128 * 2**20
+# Above the first id of any file there is room for eight million splits.
+_FIRST_IDS = 2**63 - 2**56
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -34,38 +33,49 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return arriving.select(_file_name(), F.col("value").alias("line"))
 
 
-def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Like `read_lines`, with a `line_id` that counts from 1 through the files in path order.
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a folder as a stream of each new file's `path`, without opening the files."""
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    return paced_reader(spark, files_per_batch).load(folder, "binaryFile", listing).select("path")
+
+
+def paths_of(files: DataFrame) -> list[str]:
+    """The files of one batch of `stream_files`, for `read_numbered_lines`."""
+    return [without_wildcards(path) for path in files.toArrow()["path"].to_pylist()]
+
 
-    The ids do not depend on how Spark splits the files. That takes an extra pass, which counts the
-    lines of each split; the lines themselves are not shuffled.
+def read_numbered_lines(
+    spark: SparkSession, paths: str | list[str], split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Like `read_lines`, with a `line_id` that orders the lines of a file. It takes no extra pass.
 
-    Both passes must split alike, but by default Spark sizes splits by the cores that it has at the
-    moment. That default is therefore fixed for the session at its present value.
+    An id is a hash of the file's name and size, plus the line's split and its place in that split.
+    So it does not depend on other files, on the folder or on the cluster. Two files can share ids
+    only by a chance of about files * lines / 10**19.
     """
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, task_slots(spark))
-    split = ["file_path", "file_block_start", "file_block_length"]
-    lines = spark.read.text(paths).select(
-        _file_name(),
-        F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("row"),
-        *[f"_metadata.{name}" for name in split],
-    )
-    # The window sees one row per split, and Spark itself lists the splits on one machine.
-    through = F.sum(F.col("last") - F.col("first") + 1).over(Window.orderBy(*split))
-    split_key = F.xxhash64(*split).alias("split")
-    splits = (
-        lines.groupBy(*split)
-        .agg(F.min("row").alias("first"), F.max("row").alias("last"))
-        .select(split_key, "first", "last", (through - F.col("last")).alias("shift"))
-    )
-    placed = join_lookup(lines.select("*", split_key), splits, ["split"], "left", _MAX_SPLITS_BYTES)
-    row = F.col("row")
-    line_id = F.when(row.between(F.col("first"), F.col("last")), row + F.col("shift")).otherwise(
-        F.raise_error("the files are split differently from when their lines were counted")
-    )
-    return placed.select(line_id.alias("line_id"), "file_name", "line")
+    lines = _with_fixed_splits(spark, split_bytes).read.text(paths)
+    first_id = F.xxhash64("_metadata.file_name", "_metadata.file_size") % _FIRST_IDS
+    split = F.expr(f"_metadata.file_block_start DIV {split_bytes}")
+    place = split * _ROWS_PER_PARTITION + F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    numbered = lines.select(first_id + place, _file_name(), "value")
+    # A union belongs to the session of its first part, while a scan splits by its own session.
+    return spark.sql("SELECT 0L AS line_id, '' AS file_name, '' AS line LIMIT 0").union(numbered)
+
+
+def _with_fixed_splits(spark: SparkSession, split_bytes: int) -> SparkSession:
+    """A copy of the session in which each task reads one split, whatever the number of cores."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
+def content_digests(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """For each file that has lines: its `file_name`, and a `digest` of those lines in any order."""
+    by_file = spark.read.text(paths).groupBy("_metadata.file_path", _file_name())
+    digest = F.sum(F.xxhash64("value").cast("decimal(38)")).alias("digest")
+    return by_file.agg(digest).select("file_name", "digest")
 
 
 def uncompressed_name(name: Column) -> Column:
@@ -129,7 +139,7 @@ def write_delimited(
         for (name, kind), title in zip(rows.dtypes, header, strict=True)
     ]
     with Folder(rows.sparkSession, folder).publishing() as draft:
-        spread(rows).select(*fields).write.csv(
+        rows.select(*fields).write.csv(
             draft,
             header=True,
             compression=compression,
