@@ -4,19 +4,21 @@ import itertools
 import logging
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.flights import FLIGHT_KEY, QUOTED_LAYOUT
-from tarmac.plans import archives, archives_sql, views
+from tarmac.flights import COLUMNS
+from tarmac.plans import archives, archives_sql, audits, delays, fits, streams, views, workflows
+from tarmac.plans.inputs import flight_records
 from tarmac.plans.inputs_sql import CLASSIFIED_LINES
-from tarmac.sources.ingest import FileArchive, MalformedLineError, TriagedTable
+from tarmac.sources.ingest import ConflictingFilesError, MalformedLineError, TriagedTable
 from tarmac.sources.revised_archive import RevisedArchive
 from tarmac.sources.split_archive import SplitArchive
 from tests import made_up
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, counting_scans, rows_of, run_sql
 from tests.interrupting import stopped_before_publishing
-from tests.made_up import HEADER, flight, line, numbered, report
+from tests.made_up import HEADER, exact_flights, flight, line, numbered, report
 
 BAD_LINES = f"SELECT line_id, file_name, line FROM {CLASSIFIED_LINES} WHERE status = 'bad'"
 FILES = {
@@ -39,7 +41,7 @@ def test_archive_reports_what_it_left_out_and_reopens(spark, three_files, tmp_pa
     with caplog.at_level(logging.INFO, "tarmac"):
         written = archives.text_to_parquet_archive(spark, three_files, str(tmp_path / "out"))
     text_bytes = sum(len(row["line"]) + 1 for row in numbered(FILES))
-    parquet_bytes = sum(path.stat().st_size for path in stored_files(tmp_path / "out"))
+    parquet_bytes = sum(path.stat().st_size for path in (tmp_path / "out").glob("[!.]*"))
     assert caplog.messages == [
         "left out 2 invalid lines and 3 headers",
         f"{text_bytes} bytes as text, {parquet_bytes} as Parquet",
@@ -58,7 +60,7 @@ def test_typed_lines_stay_open_to_sql_and_the_airport_is_only_a_value(spark, thr
 
 def test_bad_lines_are_quarantined_unchanged(spark, odd_tables, tmp_path):
     archives.typed_ingest_with_quarantine(spark, odd_tables, str(tmp_path / "out"))
-    table = TriagedTable(spark, str(tmp_path / "out"), QUOTED_LAYOUT)
+    table = TriagedTable(spark, str(tmp_path / "out"))
     assert_matches_sql(table.quarantine(), odd_tables, BAD_LINES)
 
 
@@ -76,7 +78,7 @@ def test_one_bad_line_can_fail_the_whole_load(spark, three_files, tmp_path):
 
 def test_each_delivered_file_is_loaded_once_whatever_stops(spark, odd_tables, tmp_path):
     lines = spark.read.parquet(f"{odd_tables}/flight_lines.parquet")
-    archive = FileArchive(spark, str(tmp_path), QUOTED_LAYOUT)
+    archive = archives.flight_archive(spark, str(tmp_path))
     first = archive.append(lines.where(F.col("file_name").isin("1987.csv", "headers.csv")))
     assert {row.file_name for row in first.collect()} == {"1987.csv", "headers.csv"}
     earlier = stored_files(tmp_path)
@@ -113,6 +115,28 @@ def test_a_file_that_comes_again_is_not_even_opened(spark, tmp_path):
         assert_same_rows(contents, [("a[1].csv", 2008, 2, 6), ("b.csv", 2008, 1, None)])
 
 
+@pytest.mark.parametrize("other", [[line(arr_delay=n) for n in range(100)], []])
+def test_different_files_of_one_name_are_refused(spark, tmp_path, other):
+    source = made_up.write_text_files(tmp_path / "in", {"b.csv": [line()], "b.csv.bz2": other})
+    with pytest.raises(ConflictingFilesError, match="b.csv and b.csv.bz2"):
+        archives.archive_append_new_files(spark, source, str(tmp_path / "archive"))
+    assert not stored_files(tmp_path)
+
+
+def test_line_ids_are_unique_across_deliveries(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        source = made_up.write_text_files(tmp_path / name, {name: [line()] * 3})
+        archive = archives.load_delivery(spark, source, str(tmp_path / "archive"))
+    assert len(set(rows_of(archive.rows().select("line_id")))) == 6
+
+
+def test_validation_reads_the_text_twice(spark, tmp_path):
+    source = made_up.write_text_files(tmp_path / "delivered", FILES)
+    with counting_scans(spark, "delivered") as scans:
+        archives.strict_file_validation(spark, source).collect()
+    assert len(scans) == 2
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 1, 0)])
 def test_reports_may_come_in_any_order_and_again(spark, odd_tables, tmp_path, order):
     records = made_up.read_rows(odd_tables, "flight_records")
@@ -125,25 +149,86 @@ def test_reports_may_come_in_any_order_and_again(spark, odd_tables, tmp_path, or
     assert_matches_sql(revised, odd_tables, archives_sql.REVISED_ARCHIVE)
 
 
-def test_corrections_rewrite_only_their_year_and_land_whole(spark, tmp_path):
+def test_corrections_rewrite_only_their_day_and_land_whole(spark, tmp_path):
+    def rows_written(version: str) -> int:
+        files = (tmp_path / "archive").glob(f"v*{version}/rows/*/*.parquet")
+        return sum(pq.read_metadata(path).num_rows for path in files)
+
     output = str(tmp_path / "archive")
-    records = [flight(year=1987), flight(), flight(), flight(year=None)]
-    source = made_up.write_tables(tmp_path, flight_records=records, flight_reports=[])
+    others = [flight(year=1987), flight(day_of_month=7), flight(year=None)]
+    records = [flight(), flight(), flight(flight_num=2), *others]
+    first_report = report(9, day_of_month=7, arr_delay=4)
+    source = made_up.write_tables(tmp_path, flight_records=records, flight_reports=[first_report])
     before = rows_of(archives.archive_upsert_reports(spark, source, output))
-    archive = RevisedArchive(spark, output, FLIGHT_KEY, archives.REPORT_ORDER)
+    assert rows_written("") == len(before) == 6
 
     reports = [report(1, hours=2, arr_delay=7), report(2, hours=1), *[report(3, dest=None)] * 2]
-    made_up.write_tables(tmp_path, flight_reports=reports)
+    source = made_up.write_tables(tmp_path / "later", flight_reports=reports)
     with stopped_before_publishing():
         archives.archive_upsert_reports(spark, source, output)
+    archive = RevisedArchive(spark, output)
     assert_same_rows(archive.rows().drop("received_at"), before)
 
     after = archives.archive_upsert_reports(spark, source, output)
-    expected = [(1987, 0, None), (2008, 7, 1), (None, 0, None)]
+    expected = [(1987, 0, None), (2008, 7, 1), (2008, 0, None), (2008, 4, 9), (None, 0, None)]
     assert_same_rows(after.select("year", "arr_delay", "report_id"), expected)
     assert rows_of(archive.set_aside().select("report_id")) == [(3,)]
-    newest = max((tmp_path / "archive").glob("v*"))
-    assert [path.name for path in newest.glob("rows/part=*")] == ["part=2008"]
+    assert rows_written("1") == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "delays_kept"),
+    [
+        (archives.text_to_parquet_archive, [3, 3, None, None]),
+        (archives.typed_ingest_with_quarantine, [3, 3, None, -9999]),
+        (archives.strict_file_validation, [3, 3, -9999]),
+        (archives.archive_append_new_files, [3, 3, None, -9999]),
+        (streams.stream_ingest_to_parquet, [3, 3, None, -9999]),
+    ],
+)
+def test_every_archive_of_lines_reopens_as_its_flights(spark, tmp_path, job, delays_kept):
+    files = FILES | {"odd.csv.bz2": [line(arr_delay=-9999)]}
+    output = str(tmp_path / "out" / "flight_records.parquet")
+    job(spark, made_up.write_text_files(tmp_path / "in", files), output)
+    for source in (output, str(tmp_path / "out")):
+        flights = flight_records(spark.newSession(), source)
+        assert tuple(flights.columns) == COLUMNS
+        assert_same_rows(flights.select("arr_delay", "tail_num"), [(d, None) for d in delays_kept])
+
+
+@pytest.mark.parametrize("job", [archives.split_archive_by_origin, archives.archive_upsert_reports])
+def test_an_archive_that_was_written_twice_reopens_once(spark, tmp_path, job):
+    records = [flight(arr_delay=-9999, origin="QZX"), flight()]
+    source = made_up.write_tables(tmp_path, flight_records=records, flight_reports=[report(1)])
+    for _ in range(2):
+        job(spark, source, str(tmp_path / "out"))
+    assert_same_rows(flight_records(spark, str(tmp_path / "out")), [r.values() for r in records])
+    assert audits.archive_count_reconcile(spark, str(tmp_path / "out")).first().n_rows == 2
+
+
+def test_from_compressed_text_through_loads_and_corrections_to_analyses(spark, tmp_path):
+    flights = [record | {"flight_num": n} for n, record in enumerate(exact_flights())]
+    # One flight of each delivery comes with a wrong delay, and the last flight only as a report.
+    wrong = {0: {"arr_delay": 300}, 20: {"arr_delay": None}}
+    lines = [line(**record | wrong.get(n, {})) for n, record in enumerate(flights[:-1])]
+    first = made_up.write_text_files(tmp_path / "a", {"a.csv.bz2": [HEADER, *lines[:14], "cut"]})
+    second = made_up.write_text_files(tmp_path / "b", {"b.csv.bz2": lines[14:]})
+    reports = [report(n, **flights[n]) for n in (0, 20, 27)] + [report(99, origin=None)]
+    source, output = made_up.write_tables(tmp_path, flight_reports=reports), str(tmp_path / "out")
+
+    archives.archive_append_new_files(spark, first, output)
+    archives.archive_upsert_reports(spark, source, output)
+    archives.archive_append_new_files(spark, second, output)
+
+    later = spark.newSession()
+    mean = 5 + 2 * 1.25 + (-1 + 0 + 2 + 3 - 3 + 1) / 7
+    punctuality = delays.carrier_year_punctuality(later, output)
+    assert_same_rows(punctuality, [("Q7", 2008, 28, 28, mean, 0.0, 0.0)])
+    fit = fits.regression_inference(later, output).collect()
+    assert [term.coef for term in fit] == pytest.approx([5, 2, -1, 0, 2, 3, -3, 1], abs=1e-12)
+
+    again = workflows.load_correct_and_fit(later, source, output, [second, first]).collect()
+    assert again == [(*term, 28, 3) for term in fit]
 
 
 def test_one_origin_is_read_from_its_own_subfolder_with_all_columns(spark, odd_tables, tmp_path):
@@ -152,7 +237,7 @@ def test_one_origin_is_read_from_its_own_subfolder_with_all_columns(spark, odd_t
     assert_same_rows(summary, run_sql(odd_tables, archives_sql.ORIGIN_SUBFOLDERS))
 
     records = made_up.read_rows(odd_tables, "flight_records")
-    archive, subfolders = SplitArchive(spark, str(tmp_path), "origin"), []
+    archive, subfolders = SplitArchive(spark, str(tmp_path)), []
     for origin in ["SFO", "sfo", "SFO ", "a/b", "T" * 3000, None, "nowhere"]:
         found = archive.read_one(origin)
         assert_same_rows(found, [r.values() for r in records if (r["origin"] or None) == origin])

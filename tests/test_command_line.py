@@ -43,6 +43,13 @@ def test_restarted_analysis_keeps_what_was_finished(spark, odd_tables, tmp_path,
     assert_matches_sql(medians, odd_tables, summaries_sql.ROUTE_MONTH_MEDIAN_DELAYS)
 
 
+def test_analysis_refuses_a_folder_with_the_results_of_other_arguments(spark, odd_tables, tmp_path):
+    full_run.full_analysis_run(spark, odd_tables, str(tmp_path))
+    for source, airport in [(odd_tables, "QZX"), (f"{odd_tables}-other", "SFO")]:
+        with pytest.raises(ValueError, match="another run"):
+            full_run.full_analysis_run(spark, source, str(tmp_path), airport)
+
+
 def test_share_estimate_takes_its_chance_and_seed_as_options(spark, odd_tables, tmp_path):
     saved = str(tmp_path / "estimate")
     cli.main(["sampled_share_estimate", odd_tables, "--chance=0.5", "--seed=3", "--save", saved])

@@ -1,18 +1,20 @@
 """Running callers' own functions other than the default ones."""
 
 import math
-from collections import Counter
+import statistics
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
 from tarmac.operators import custom
+from tarmac.operators.counted import CountedValues, counted_median
 from tarmac.plans import user_functions
 from tarmac.runtime import local_frame
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of, settings
-from tests.made_up import flight
+from tests.made_up import HEADER, flight, line
 
 ROWS = [("a", 12), ("a", 18), ("a", 18), ("", 2**62 + 1), (None, 5), (None, 35), ("b", None)]
 
@@ -67,8 +69,8 @@ def test_reduce_merges_vectors_of_a_dominant_key(spark):
 
 
 def test_group_function_sees_every_value_of_its_group(rows):
-    def describe(values: Counter) -> tuple:
-        return values.total(), sorted(map(str, values.elements()))
+    def describe(values: CountedValues) -> tuple:
+        return len(values), sorted(map(str, values))
 
     found = custom.apply_to_groups(rows, ["key"], "value", describe, "n int, seen array<string>")
     assert_same_rows(
@@ -82,6 +84,113 @@ def test_group_function_sees_every_value_of_its_group(rows):
     )
 
 
+def test_an_ordinary_function_sees_the_repeats_of_a_group(spark, tmp_path):
+    records = [flight(arr_delay=delay) for delay in (1, 1, 1, 1, 5, 100)]
+    found = user_functions.user_group_function(
+        spark,
+        made_up.write_tables(tmp_path, flight_records=records),
+        lambda values: (len(values), sum(values), statistics.median(values)),
+        "n int, total int, median double",
+        keys=["origin"],
+    )
+    assert rows_of(found) == [("SFO", 6, 109, 1.0)]
+
+
+def test_counted_values_act_like_a_list_without_being_one():
+    values = CountedValues([(7, 10**12), (None, 2), (3, 1)])
+    assert len(values) == 10**12 + 3 and values[-4:] == [7, None, None, 3] and values[5] == 7
+    assert values.count(None) == 2 and 3 in values and 4 not in values
+    assert counted_median(values.counts.items()) == 7
+    with pytest.raises(IndexError):
+        values[len(values)]
+
+
+def test_group_function_takes_arrays_beside_other_measures(spark):
+    rows = local_frame(spark, [(1, [1, 2], 5), (1, [1, 2], 5), (1, [], 7)], "k int, a array<int>, b int")
+
+    def total(pairs: CountedValues) -> tuple:
+        return (sum(sum(array) + number for array, number in pairs),)
+
+    assert rows_of(custom.apply_to_groups(rows, ["k"], ["a", "b"], total, "n int")) == [(1, 23)]
+
+
+def test_keys_that_are_not_a_number_are_one_key(spark):
+    rows = local_frame(spark, [(math.nan, 1)] * 4 + [(0.0, 1), (-0.0, 1)], "key double, n int")
+    merged = custom.reduce_by_key(rows, ["key"], "n", lambda a, b: a + b)
+    assert_same_rows(merged.selectExpr("isnan(key)", "n"), [(True, 4), (False, 2)])
+
+
+def test_reduce_and_batch_jobs_take_other_functions_and_columns(spark, tmp_path):
+    records = [flight(distance=12), flight(distance=18), flight(distance=8, origin="QZX")]
+    source = made_up.write_tables(tmp_path, flight_records=records)
+    merged = user_functions.user_keyed_reduce(spark, source, math.gcd, "distance", ["origin"], "port")
+    assert_same_rows(merged, [("port", "SFO", 6), ("port", "QZX", 8), ("all", None, 2)])
+
+    def in_lower_case(batch):
+        yield pa.record_batch({"code": pc.utf8_lower(batch["origin"])})
+
+    codes = user_functions.user_batch_function(spark, source, in_lower_case, "code string", ["origin"])
+    assert_same_rows(codes, [("sfo",), ("sfo",), ("qzx",)])
+
+
+def test_map_reduce_reads_compressed_text_and_stores_its_result(spark, tmp_path):
+    lines = [HEADER, line(arr_delay=4, dep_delay=None), line(dep_delay=2)]
+    source = made_up.write_text_files(tmp_path / "in", {"a.csv.bz2": lines})
+    user_functions.user_line_map_reduce(spark, source, output=str(tmp_path / "out"))
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert_same_rows(stored, [("SFO", 2, 0, 2, 0), ("QZX", 0, 2, 0, 4)])
+
+
+def test_map_reduce_takes_columns_of_a_table_in_batches(spark, tmp_path):
+    records = [flight(month=month, distance=10 * month) for month in (1, 1, 2, 12)]
+    found = user_functions.user_line_map_reduce(
+        spark,
+        made_up.write_tables(tmp_path, flight_records=records),
+        test=lambda month, _: month < 12,
+        mapper=lambda batch: zip(*batch.to_pydict().values()),
+        merge=lambda a, b: a + b,
+        key_type="int",
+        value_type="long",
+        batched=True,
+        table="flight_records",
+        columns=["month", "distance"],
+    )
+    assert_same_rows(found, [(1, 20), (2, 20)])
+
+
+def test_iterative_fit_takes_the_steps_of_one_machine(spark, tables):
+    delays = [record["dep_delay"] for record in made_up.read_rows(tables, "flight_records")]
+    x = np.array([delay for delay in delays if delay is not None], dtype=float)[:, None]
+    weight, mean, sd = np.array([[0.5, 0.5], [0, 30], [5, 30]])
+    for _ in range(3):
+        logs = np.log(weight / sd) - ((x - mean) / sd) ** 2 / 2
+        shares = np.exp(logs - np.logaddexp(*logs.T)[:, None])
+        weight, mean = shares.mean(axis=0), (shares * x).sum(axis=0) / shares.sum(axis=0)
+        sd = np.sqrt((shares * (x - mean) ** 2).sum(axis=0) / shares.sum(axis=0)).clip(1)
+    components = enumerate(np.c_[weight, mean, sd].tolist(), 1)
+    expected = [(number, *values, len(x), 3, False) for number, values in components]
+    assert_same_rows(user_functions.user_iterative_fit(spark, tables, max_rounds=3), expected, 1e-7)
+
+
+def test_iterative_fit_takes_another_estimator_and_stops_when_it_settles(spark, tmp_path):
+    source = made_up.write_tables(tmp_path, flight_records=[flight(distance=d) for d in (2, 6, None)])
+    fit = user_functions.user_iterative_fit(
+        spark,
+        source,
+        summarise=lambda batch, mean: [(np.asarray(batch[0]) - mean).sum(), len(batch)],
+        update=lambda sums, mean: mean + sums[0] / sums[1],
+        start=[0],
+        names=["mean"],
+        columns=["distance"],
+    )
+    assert rows_of(fit) == [(1, 4.0, 2, 2, True)]
+
+
+def test_iterative_fit_needs_values(spark, empty_tables):
+    with pytest.raises(ValueError, match="no flight has a value of dep_delay"):
+        user_functions.user_iterative_fit(spark, empty_tables)
+
+
 def test_jobs_take_other_functions(spark, tmp_path):
     records = [flight(dep_time=735, arr_delay=3), flight(day_of_week=6, arr_delay=9)]
     source = made_up.write_tables(tmp_path, flight_records=records)

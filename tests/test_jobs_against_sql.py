@@ -33,6 +33,8 @@ from tarmac.plans import (
     user_functions_sql,
     views,
     views_sql,
+    workflows,
+    workflows_sql,
 )
 from tarmac.regression.least_squares import NotUniqueError
 from tests.comparing import assert_matches_sql, rows_of
@@ -69,11 +71,15 @@ ALWAYS_DEFINED = {
     delays.excess_over_route_median: delays_sql.EXCESS_OVER_ROUTE_MEDIAN,
     delays.group_delay_values: delays_sql.GROUP_DELAY_VALUES,
     delays.group_delay_pages: delays_sql.GROUP_DELAY_PAGES,
+    delays.aircraft_knock_on_delays: delays_sql.KNOCK_ON_DELAYS,
+    workflows.convert_reopen_analyse: workflows_sql.PUNCTUALITY_OF_CONVERTED_LINES,
     user_functions.user_row_function: user_functions_sql.DEPARTURE_MINUTES,
     user_functions.user_row_predicate: user_functions_sql.CONTRADICTED_WEEKDAYS,
     user_functions.user_keyed_reduce: user_functions_sql.DELAY_SUMMARIES,
     user_functions.user_group_function: user_functions_sql.MEDIAN_ABSOLUTE_DEVIATIONS,
     user_functions.user_batch_function: user_functions_sql.DELAY_MINUTES_BY_CAUSE,
+    user_functions.user_group_measures: user_functions_sql.MEDIAN_DELAYS_AND_GAINS,
+    user_functions.user_line_map_reduce: user_functions_sql.AIRPORT_TRAFFIC,
     features.vector_sum: features_sql.VECTOR_SUM,
     features.feature_medians: features_sql.FEATURE_MEDIANS,
     fits.design_matrix: fits_sql.DESIGN_MATRIX,
@@ -108,6 +114,7 @@ FITS = {
     features.wide_regression_descent: features_sql.WIDE_REGRESSION_DESCENT,
     scores.residuals_by_route: scores_sql.RESIDUALS_BY_ROUTE,
     full_run.full_analysis_run: full_run_sql.RESULT_SIZES,
+    workflows.load_correct_and_fit: workflows_sql.FIT_ON_CORRECTED_LINES,
 }
 
 STATEMENTS = ALWAYS_DEFINED | SUMS_PER_TERM | FITS

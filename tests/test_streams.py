@@ -6,10 +6,19 @@ from pathlib import Path
 
 import pytest
 
-from tarmac.flights import QUOTED_LAYOUT
-from tarmac.plans import archives_sql, extracts_sql, fits_sql, streams, streams_sql, summaries_sql
+from tarmac.plans import (
+    archives_sql,
+    extracts,
+    extracts_sql,
+    fits_sql,
+    streams,
+    streams_sql,
+    summaries_sql,
+)
+from tarmac.runtime import local_frame
 from tarmac.sources.ingest import TriagedTable
-from tarmac.streaming import sinks
+from tarmac.sources.text import read_numbered_lines
+from tarmac.streaming import ledger
 from tarmac.streaming.job import StreamJob
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -75,7 +84,7 @@ def test_model_has_no_coefficients_until_its_fit_is_unique(spark, tmp_path):
 
 @pytest.mark.parametrize("max_broadcast", [0, 100])
 def test_untimely_reports_are_set_aside_whole_and_once(spark, tmp_path, monkeypatch, max_broadcast):
-    monkeypatch.setattr(sinks, "MAX_BROADCAST_IDS", max_broadcast)
+    monkeypatch.setattr(ledger, "MAX_BROADCAST_IDS", max_broadcast)
     untimely = [report(1, hours=-0.1), report(2, hours=72), report(3, day_of_month=32)]
     for reports in (untimely, [*untimely, report(4, hours=71.9)]):
         source = made_up.write_tables(tmp_path, flight_reports=reports)
@@ -87,12 +96,40 @@ def test_untimely_reports_are_set_aside_whole_and_once(spark, tmp_path, monkeypa
 
 def test_text_files_are_ingested_as_they_arrive(spark, tmp_path):
     output = str(tmp_path / "job")
-    for name in ("a.csv", "b.csv.bz2"):
+    for name in ("a.csv", "b [1]+%41.csv.bz2"):
         source = made_up.write_text_files(tmp_path / "in", {name: [HEADER, line(), "cut,short"]})
         typed = streams.stream_ingest_to_parquet(spark, source, output)
     assert typed.count() == 2
-    quarantine = TriagedTable(spark, StreamJob(spark, output).output, QUOTED_LAYOUT).quarantine()
-    assert_same_rows(quarantine, [(None, "a.csv", "cut,short"), (None, "b.csv", "cut,short")])
+    quarantine = TriagedTable(spark, StreamJob(spark, output).output).quarantine()
+    lines = read_numbered_lines(spark, source)
+    assert_same_rows(quarantine, lines.where("line = 'cut,short'"))
+    assert_same_rows(typed.select("line_id"), lines.where(lines.line == line()).select("line_id"))
+
+
+def test_a_byte_order_mark_that_opens_a_batch_is_kept(spark, tmp_path):
+    marked = [f"\ufeff{line()}"] * 2
+    source = made_up.write_tables(tmp_path, flight_lines=made_up.numbered({"a.csv": marked}))
+    assert_same_rows(streams.stream_origin_subset(spark, source), zip(marked))
+    assert_same_rows(extracts.origin_subset_to_text(spark, source), zip(marked))
+
+
+def test_a_very_old_resend_opens_no_more_files_as_batches_pile_up(spark, tmp_path, monkeypatch):
+    opened, ids_seen = [], ledger.Ledger.ids_seen
+
+    def watched(*arguments):
+        seen = ids_seen(*arguments)
+        opened.append(len(seen.inputFiles()))
+        return seen
+
+    monkeypatch.setattr(ledger.Ledger, "ids_seen", watched)
+    book = ledger.Ledger(spark, str(tmp_path), "id")
+    for number in range(12):
+        # Two new ids, the last one of the batch before, and the very first one.
+        ids = [2 * number, 2 * number + 1, max(2 * number - 1, 0), 0]
+        book.append(local_frame(spark, zip(ids), "id long").coalesce(1), number)
+    assert_same_rows(book.rows("id long"), zip(range(24)))
+    assert len(opened) == 11 and max(opened) == 2
+    assert len(list((tmp_path / "ids").glob("v*"))) == 3
 
 
 def test_with_an_interval_totals_are_published_until_the_job_is_stopped(spark, tmp_path):

@@ -12,13 +12,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from tarmac.flights import QUOTED_LAYOUT
-from tarmac.plans import archives, descents, extracts, fits, summaries, views
+from tarmac.plans import archives, audits, descents, extracts, fits, samples, summaries, views
 from tarmac.runtime import local_frame
 from tarmac.sources.delimited import Layout
 from tarmac.sources.named_files import write_named_files
 from tarmac.sources.text import read_lines, read_numbered_lines, write_lines
 from tests import made_up
-from tests.comparing import assert_same_rows, rows_of, settings
+from tests.comparing import assert_same_rows, counting_scans, rows_of, settings
 from tests.made_up import HEADER, flight, line, numbered
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 20_000, "spark.sql.files.openCostInBytes": 0}
@@ -46,6 +46,16 @@ def text_folder(sample_tables, tmp_path_factory) -> str:
     return made_up.write_text_files(tmp_path_factory.mktemp("text"), named)
 
 
+@pytest.fixture(scope="module")
+def table_of_text(spark, sample_tables, text_folder, tmp_path_factory) -> str:
+    """The sample lines as a table, each file's counted on from the first id of its text file."""
+    lines = read_numbered_lines(spark, text_folder)
+    ids = {name: itertools.count(n) for name, n in rows_of(lines.groupBy("file_name").min("line_id"))}
+    rows = sorted(made_up.read_rows(sample_tables, "flight_lines"), key=lambda r: r["line_id"])
+    rows = [row | {"line_id": next(ids[row["file_name"]])} for row in rows]
+    return made_up.write_tables(tmp_path_factory.mktemp("table"), flight_lines=rows)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -65,8 +75,8 @@ def text_folder(sample_tables, tmp_path_factory) -> str:
         archives.archive_append_new_files,
     ],
 )
-def test_text_files_give_the_same_result_as_their_table(spark, sample_tables, text_folder, job):
-    assert_same_rows(job(spark, text_folder), job(spark, sample_tables))
+def test_text_files_give_the_same_result_as_their_table(spark, table_of_text, text_folder, job):
+    assert_same_rows(job(spark, text_folder), job(spark, table_of_text))
 
 
 def test_file_names_lose_only_their_compression_suffix(spark, tmp_path):
@@ -76,23 +86,33 @@ def test_file_names_lose_only_their_compression_suffix(spark, tmp_path):
     assert_same_rows(read_lines(spark, str(tmp_path)), expected)
 
 
-def test_line_ids_count_through_the_files_however_they_are_split(spark, tmp_path):
-    files = {"a": noise(3000), "b": [], "c.bz2": noise(50_000), "d": [""]}
-    expected = numbered({name.removesuffix(".bz2"): lines for name, lines in files.items()})
-    with settings(spark, SMALL_SPLITS):
-        found = read_numbered_lines(spark, made_up.write_text_files(tmp_path, files))
-        assert sorted(rows_of(found)) == [tuple(row.values()) for row in expected]
+def test_line_ids_are_unique_and_order_each_file_over_its_splits(spark, tmp_path):
+    files = {"a": noise(3000), "c.bz2": noise(50_000), "d": [""], "e": [""] * 70_000}
+    folder = made_up.write_text_files(tmp_path, files | {"b": []})
+    found = sorted(rows_of(read_numbered_lines(spark, folder, split_bytes=50_000)))
+    assert len({line_id for line_id, _, _ in found}) == sum(map(len, files.values()))
+    for name, lines in files.items():
+        assert [text for _, file, text in found if file == name.removesuffix(".bz2")] == lines
+
 
+def test_line_ids_depend_on_neither_other_files_nor_the_session(spark, tmp_path):
+    session, folder = spark.newSession(), made_up.write_text_files(tmp_path, {"b": noise(3000)})
+    before = session.conf.getAll
+    alone = read_numbered_lines(session, folder, split_bytes=50_000)
+    assert alone.sparkSession is session and session.conf.getAll == before
+    alone = rows_of(alone)
 
-def test_line_ids_survive_a_change_in_the_number_of_cores_and_are_never_wrong(spark, tmp_path):
-    session, files = spark.newSession(), {"a": noise(3000), "b": noise(10)}
-    session.conf.set("spark.sql.files.openCostInBytes", 0)
-    found = read_numbered_lines(session, made_up.write_text_files(tmp_path, files))
-    session.conf.set("spark.sql.leafNodeDefaultParallelism", 37)
-    assert_same_rows(found, [row.values() for row in numbered(files)])
-    with settings(session, {"spark.sql.files.maxPartitionBytes": 500}):
-        with pytest.raises(Exception, match="split differently"):
-            found.select("line_id").collect()
+    made_up.write_text_files(tmp_path, {"a": noise(500)})
+    with settings(session, SMALL_SPLITS):
+        together = read_numbered_lines(session, folder, split_bytes=50_000)
+        assert_same_rows(together.where("file_name = 'b'"), alone)
+
+
+def test_a_sample_of_text_files_reads_them_once(spark, tmp_path):
+    source = made_up.write_text_files(tmp_path / "delivered", {"a.bz2": [line()] * 2000})
+    with counting_scans(spark, "delivered") as scans:
+        [estimate] = samples.sampled_share_estimate(spark, source).collect()
+    assert len(scans) == 1 and 140 < estimate.n_drawn < 260
 
 
 def test_a_data_folder_without_lines_is_not_read_as_text(spark, tmp_path):
@@ -210,6 +230,19 @@ def test_layout_types_other_numbers_and_refuses_what_it_cannot_check(spark):
         Layout(StructType.fromDDL("day date"), "day").parse(rows)
 
 
+def test_each_malformed_line_gets_its_first_reason(spark, tmp_path):
+    reasons = {
+        line(tail_num='T1"Q'): "stray quote",
+        "cut,short": "too few fields",
+        line() + ",": "too many fields",
+        line(month="x", distance="1.5"): "malformed month",
+        line(distance="1234567890"): "malformed distance",
+    }
+    lines = numbered({"a.csv": [*reasons, HEADER, line(tail_num='"T1,spare"')]})
+    found = audits.malformed_line_reasons(spark, made_up.write_tables(tmp_path, flight_lines=lines))
+    assert_same_rows(found, [("a.csv", reason, 1, n) for n, reason in enumerate(reasons.values(), 1)])
+
+
 def test_a_bad_field_rejects_its_line_even_if_no_query_reads_it(spark):
     rows = local_frame(spark, zip([line(), line(security_delay="x")]), "line string")
     assert QUOTED_LAYOUT.parse(rows).select("year").count() == 1
