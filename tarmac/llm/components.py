@@ -1,32 +1,38 @@
 """Connected components of a graph that stays on the cluster."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import named_struct
 from tarmac.runtime import checkpoint
 
+LINKS_IN_LAST_STEP = 100_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, last_step: int = LINKS_IN_LAST_STEP) -> DataFrame:
     """For every `node` that has a link to another, the `root` node that names its component.
 
     `links` has two columns of whole numbers. In each round every node takes the name of its
     neighbour with the least hash, and nodes of one name merge (Łącki, Mirrokni and Włodarczyk,
-    "Connected Components at Scale via Local Contractions", 2018). That takes a logarithmic number
-    of rounds, even for long chains, over ever fewer links. A node's neighbours are never gathered:
-    their minimum is combined before the shuffle, and adaptive execution splits the joins.
+    "Connected Components at Scale via Local Contractions", 2018). That shrinks even long chains
+    geometrically, and once at most `last_step` links are left, a task merges along all of them.
+    A node's neighbours are never gathered: their minimum is combined before the shuffle, and
+    adaptive execution splits the joins.
     """
     a, b = F.col("a"), F.col("b")
     links = checkpoint(links.toDF("a", "b").where(a != b))
     rounds = []
-    while not links.isEmpty():
+    while links.count() > last_step:
         ends = [named_struct(node=node, near=near) for node in (a, b) for near in (a, b)]
         least = F.min_by("near", F.xxhash64(F.lit(len(rounds)), "near")).alias("root")
         rounds.append(checkpoint(links.select(F.inline(F.array(*ends))).groupBy("node").agg(least)))
         merged = renamed(renamed(links, "a", rounds[-1]), "b", rounds[-1]).where(a != b)
         links = checkpoint(merged.select(F.least(a, b), F.greatest(a, b)).toDF("a", "b").distinct())
 
-    roots = rounds.pop() if rounds else links.toDF("node", "root")
+    roots = links.repartition(1).mapInArrow(_union_find, "node long, root long")
     while rounds:
         roots = checkpoint(renamed(rounds.pop(), "root", roots))
     return roots
@@ -37,3 +43,19 @@ def renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     names = roots.select(F.col("node").alias(column), F.col("root").alias("new_name"))
     joined = rows.join(names, column, "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = node = parents[parent]
+        return node
+
+    for batch in batches:
+        for a, b in zip(*batch.to_pydict().values()):
+            low, high = sorted([root(a), root(b)])
+            parents[high] = low
+    if nodes := list(parents):
+        yield pa.record_batch({"node": nodes, "root": [root(node) for node in nodes]})
