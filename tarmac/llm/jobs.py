@@ -78,13 +78,13 @@ def poisson_source_mix(
     return mix_sources(docs, rates, seed=seed)
 
 
-def sentence_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sentence_pieces(
+    spark: SparkSession, source: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them gives its text back."""
     tokenizer = PieceTokenizer(spark, tokenizer_path(PIECE_MODEL, tokenizer_dir))
-    restored = F.xxhash64(tokenizer.decode(F.col("ids"))) == F.col("text_hash")
-    return tokenizer.encode(read_table(spark, source, "documents")).select(
-        "doc_id", "n_chunks", F.size("ids").alias("n_tokens"), "ids", restored.alias("round_trip")
-    )
+    encoded = tokenizer.encode(read_table(spark, source, "documents"), verify=True)
+    return encoded.withColumn("n_tokens", F.size("ids"))
 
 
 def codeword_languages(spark: SparkSession, source: str) -> DataFrame:

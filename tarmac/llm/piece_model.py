@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ SPACE_MARK = "▁"
 START = (0, 0)
 
 _WORD_END = re.compile("[^ ] ")
+_TEXTS_DECODED_AT_ONCE = 128
 
 
 class Window(NamedTuple):
@@ -63,15 +65,16 @@ class PieceModel:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts of lists of ids. Bytes that are not UTF-8 become replacement characters."""
-        flat = ids.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._surfaces)))
-        unknown = pa.scalar(self._lattice.unknown_id, flat.type)
-        data, bounds = utf8_of(self._surfaces.take(pc.if_else(known.fill_null(False), flat, unknown)))
-        bounds = bounds[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
-        texts = [
-            str(data[start:end], "utf-8", "replace").removeprefix(self._added_prefix)
-            for start, end in zip(bounds, bounds[1:])
-        ]
+        texts = []
+        for first in range(0, len(ids), _TEXTS_DECODED_AT_ONCE):
+            some = ids[first : first + _TEXTS_DECODED_AT_ONCE]
+            flat = some.flatten().fill_null(-1).to_numpy()
+            is_known = (flat >= 0) & (flat < len(self._surfaces))
+            surfaces = self._surfaces.take(np.where(is_known, flat, self._lattice.unknown_id))
+            data, bounds = utf8_of(surfaces)
+            bounds = bounds[offsets_of(some.value_lengths().fill_null(0).to_numpy())]
+            texts += (str(data[start:end], "utf-8", "replace") for start, end in pairwise(bounds))
+        texts = [text.removeprefix(self._added_prefix) for text in texts]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     def windows(self, normalised: str, chunk_chars: int) -> list[Window]:

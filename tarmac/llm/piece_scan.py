@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -28,9 +29,8 @@ from tarmac.llm.word_cache import PORTION_BYTES
 
 _STATE = "struct<back int, ahead int>"
 _MATRIX = f"array<struct<entry {_STATE}, exit {_STATE}, score double>>"
-_WINDOWS = "array<struct<text string, start int, end int>>"
-_MATRIX_PORTION_BYTES = 2**18
-_TEXTS_DECODED_AT_ONCE = 256
+_WINDOW = "struct<text string, start int, end int>"
+_MATRIX_PORTION_BYTES = 2**17
 
 
 class PieceTokenizer:
@@ -43,26 +43,31 @@ class PieceTokenizer:
         self,
         docs: DataFrame,
         *,
+        verify: bool = False,
         giant_bytes: int = 2**15,
         chunk_chars: int = 2**12,
         id_column: str = "doc_id",
         text_column: str = "text",
     ) -> DataFrame:
-        """One row per document: its id, `text_hash` (xxhash64), `n_chunks` and `ids`.
+        """One row per document: its id, `n_chunks` and `ids`.
 
         Texts of more than `giant_bytes` are cut into chunks of `chunk_chars` characters. With a BPE
         model the ids are those of the SentencePiece library whatever the two are; with a unigram
-        model they can differ between paths of equal score. No start or end id is added.
+        model they can differ between paths of equal score. No start or end id is added. With
+        `verify`, the column `round_trip` says whether the ids decode to exactly the text.
 
         A null text counts as empty and has no ids. Ids may be null or repeat; repeated rows each
         get their row. Other columns are ignored, and an empty table gives no rows.
         """
-        text = text_or_empty(text_column)
-        rows = docs.select(F.col(id_column), F.xxhash64(text), text).toDF("id", "text_hash", "text")
+        rows = docs.select(F.col(id_column), text_or_empty(text_column)).toDF("id", "text")
         is_giant = F.octet_length("text") > giant_bytes
-        ordinary = self._backtraced(rows.where(~is_giant).withColumn("n_chunks", F.lit(1)))
+        ordinary = rows.where(~is_giant).withColumn("n_chunks", F.lit(1))
+        ordinary = self._backtraced(ordinary, whole_texts=True, verify=verify)
+
+        restored = fingerprint(F.col("id"), self.decode(F.col("ids"))) == F.col("document")
         giants = self._scanned(self._chunks(rows.where(is_giant), chunk_chars))
-        return ordinary.unionByName(giants).withColumnRenamed("id", id_column)
+        giants = giants.withColumn("round_trip", restored).select(*ordinary.columns)
+        return ordinary.union(giants).withColumnRenamed("id", id_column)
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids: what was encoded, as the model normalises it.
@@ -74,39 +79,39 @@ class PieceTokenizer:
 
         @F.arrow_udf("string")
         def decoded(lists: pa.Array) -> pa.Array:
-            starts = range(0, len(lists) + 1, _TEXTS_DECODED_AT_ONCE)
-            parts = (lists[start : start + _TEXTS_DECODED_AT_ONCE] for start in starts)
-            return pa.concat_arrays([model.get().decode(part) for part in parts])
+            return model.get().decode(lists)
 
         return decoded(ids)
 
     def _chunks(self, giants: DataFrame, chunk_chars: int) -> DataFrame:
-        """Spread the chunks over tasks. A repeated row is worked on once, and keeps its `copies`."""
-        model, kind = self._model, _arrow_type(_WINDOWS)
-
-        @F.arrow_udf(_WINDOWS)
-        def windows(texts: pa.Array) -> pa.Array:
-            normalised = (model.get().normalize(text.as_py()) for text in texts)
-            return pa.array([model.get().windows(text, chunk_chars) for text in normalised], kind)
+        """Spread the chunks over tasks. Repeated rows are worked on once, as `copies` of one."""
+        model, kind = self._model, _arrow_type(_WINDOW)
 
-        document = fingerprint(F.col("id"), F.col("text")).alias("document")
-        named = giants.select(document, "id", "text_hash", windows("text").alias("windows"))
-        chunks = named.select(*named.columns[:3], F.posexplode("windows").alias("chunk", "window"))
-        alike = [F.first(name).alias(name) for name in ("id", "text_hash", "window")]
-        return chunks.groupBy("document", "chunk").agg(*alike, F.count("*").alias("copies"))
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, text in enumerate(batch["text"]):
+                    windows = model.get().windows(model.get().normalize(text.as_py()), chunk_chars)
+                    chunks = batch.select(["document", "id"]).take([row] * len(windows))
+                    chunks = chunks.append_column("chunk", np.arange(len(windows), dtype=np.int32))
+                    yield chunks.append_column("window", pa.array(windows, kind))
+
+        named = giants.select(fingerprint(F.col("id"), F.col("text")).alias("document"), "*")
+        schema = f"{named.drop('text').schema.toDDL()}, chunk int, window {_WINDOW}"
+        chunks = named.mapInArrow(cut, schema).groupBy("document", "chunk")
+        alike = [F.first(name).alias(name) for name in ("id", "window")]
+        return chunks.agg(*alike, F.count("*").alias("copies"))
 
     def _scanned(self, chunks: DataFrame) -> DataFrame:
         start, end = F.col("window.start") + F.col("skip"), F.col("window.end") + F.col("extend")
         owned = F.substring("window.text", start + 1, end - start).alias("text")
-        carried = ["document", "id", "text_hash", "copies"]
+        carried = ["document", "id", "copies"]
         spans = chunks.join(self._boundaries(chunks), ["document", "chunk"])
-        traced = self._backtraced(spans.select(*carried, "chunk", owned), normalised=True)
+        traced = self._backtraced(spans.select(*carried, "chunk", owned), whole_texts=False)
         in_order = F.sort_array(F.collect_list(F.struct("chunk", "ids")))["ids"]
         return (
             traced.groupBy(*carried)
             .agg(F.count("*").cast("int").alias("n_chunks"), F.flatten(in_order).alias("ids"))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select("id", "text_hash", "n_chunks", "ids")
         )
 
     def _boundaries(self, chunks: DataFrame) -> DataFrame:
@@ -132,20 +137,27 @@ class PieceTokenizer:
         schema = "document binary, chunk int, skip int, extend int"
         return matrices.groupBy("document").applyInArrow(resolve, schema)
 
-    def _backtraced(self, spans: DataFrame, normalised: bool = False) -> DataFrame:
-        """Replace `text` by the `ids` of the best path from its start to its end."""
-        model = self._model
+    def _backtraced(self, spans: DataFrame, whole_texts: bool, verify: bool = False) -> DataFrame:
+        """Replace `text`, a whole one or a normalised span, by the `ids` of its best path.
+
+        Verifying here, and not in a second step, spares each task a second Python worker.
+        """
+        shared = self._model
 
         def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in portions(batch["text"], PORTION_BYTES):
-                    texts = batch["text"][part].to_pylist()
-                    texts = texts if normalised else list(map(model.get().normalize, texts))
-                    ids = model.get().encode(texts)
-                    yield batch[part].drop_columns("text").append_column("ids", ids)
-
-        schema = spans.drop("text").withColumn("ids", F.lit(None).cast("array<int>")).schema
-        return spans.mapInArrow(trace, schema)
+                    model, texts = shared.get(), batch["text"][part]
+                    prepare = model.normalize if whole_texts else str
+                    ids = model.encode([prepare(text.as_py()) for text in texts])
+                    traced = batch[part].drop_columns("text").append_column("ids", ids)
+                    if verify:
+                        restored = pc.equal(model.decode(ids), texts)
+                        traced = traced.append_column("round_trip", restored)
+                    yield traced
+
+        added = "ids array<int>, round_trip boolean" if verify else "ids array<int>"
+        return spans.mapInArrow(trace, f"{spans.drop('text').schema.toDDL()}, {added}")
 
 
 def _arrow_type(ddl: str) -> pa.DataType:

@@ -6,51 +6,80 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tarmac.llm.batches import offsets_of, portions
+from tarmac.llm.batches import offsets_of, portions, utf8_of
 
 ID_LISTS = pa.list_(pa.int32())
 
 # How much text to pass to `WordCache.encode` at a time.
-PORTION_BYTES = 6 * 2**20
+PORTION_BYTES = 4 * 2**20
 
-_NEW_WORDS_BYTES = 2**17
+_NEW_WORDS_BYTES = 2**16
 
 
 class WordCache:
     """Wraps a tokenizer whose ids for a word do not depend on the word's neighbours.
 
-    When the cache outgrows `max_bytes` it forgets its later half: frequent words come early.
+    It takes a fixed 40 bytes for each of `max_words`. When they are used up it forgets its later
+    half, since frequent words come early.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], max_bytes: int = 48 * 2**20):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], max_words: int = 1_400_000):
         self._encode_words = encode_words
-        self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], ID_LISTS)
+        self._max_words = max_words
+        self._spellings = _Runs(max_words, 12 * max_words, np.uint8)
+        self._ids = _Runs(max_words, 5 * max_words, np.int32)
+        self._count = 0
+
+    def __reduce__(self):
+        """A cache travels empty."""
+        return WordCache, (self._encode_words, self._max_words)
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """The ids of texts that are given as lists of words."""
+        pa.default_memory_pool().release_unused()
         occurrences = texts.flatten().cast(pa.string()).dictionary_encode()
         per_word = self._ids_of(occurrences.dictionary).take(occurrences.indices)
         first_words = offsets_of(texts.value_lengths().to_numpy())
         return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        asked_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(asked_as >= 0)
-        slots = np.full(len(words), -1)
-        slots[asked_as[hits]] = hits
-        missing = np.flatnonzero(slots < 0)
-        slots[missing] = len(self._words) + np.arange(len(missing))
+        spellings, ids = self._spellings.first(self._count), self._ids.first(self._count)
+        known = pa.StringArray.from_buffers(self._count, *map(pa.py_buffer, spellings))
+        asked_as = pc.index_in(known, value_set=words)
+        hits = asked_as.drop_null().to_numpy()
+        found = [pa.ListArray.from_arrays(*ids).filter(asked_as.is_valid())]
 
+        missing = np.delete(np.arange(len(words)), hits)
         new_words = words.take(missing)
-        parts = portions(new_words, _NEW_WORDS_BYTES)
-        new_ids = [self._encode_words(new_words[part]) for part in parts]
-        known_words = pa.concat_arrays([self._words, new_words])
-        known_ids = pa.concat_arrays([self._ids, *new_ids])
-        ids = known_ids.take(slots)
-        while len(known_words) and known_words.nbytes + known_ids.nbytes > self._max_bytes:
-            half = len(known_words) // 2
-            known_words, known_ids = known_words[:half], known_ids[:half]
-        self._words, self._ids = known_words, known_ids
-        return ids
+        for part in portions(new_words, _NEW_WORDS_BYTES):
+            found.append(self._encode_words(new_words[part]))
+            self._remember(new_words[part], found[-1])
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate([hits, missing])))
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        id_runs = ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())
+        for kept in (self._count, self._count // 2):
+            if self._spellings.fit(kept, *utf8_of(words)) and self._ids.fit(kept, *id_runs):
+                self._spellings.put(kept, *utf8_of(words))
+                self._ids.put(kept, *id_runs)
+                self._count = kept + len(words)
+                return
+
+
+class _Runs:
+    """Runs of values laid end to end, in arrays that never grow."""
+
+    def __init__(self, max_runs: int, max_values: int, dtype: type):
+        self._offsets, self._values = np.zeros(max_runs + 1, np.int32), np.empty(max_values, dtype)
+
+    def first(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        return self._offsets[: count + 1], self._values[: self._offsets[count]]
+
+    def fit(self, kept: int, values: np.ndarray, offsets: np.ndarray) -> bool:
+        has_room = len(values) <= len(self._values) - self._offsets[kept]
+        return has_room and kept + len(offsets) <= len(self._offsets)
+
+    def put(self, kept: int, values: np.ndarray, offsets: np.ndarray) -> None:
+        start = self._offsets[kept]
+        self._values[start : start + len(values)] = values
+        self._offsets[kept : kept + len(offsets)] = start + offsets

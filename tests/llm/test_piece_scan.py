@@ -92,7 +92,7 @@ def test_giant_and_odd_documents_get_the_ids_of_one_pass(spark, tokenizer, bpe_f
     rows = [(None, giant), (1, None), (2, giant), (2, giant), (2, "same id"), (3, "ab" * 700)]
     rows += [*enumerate(awkward_texts(16), 10), (10, "")]
     docs = with_clashes(texts_frame(spark, rows))
-    encoded = tokenizer.encode(docs, giant_bytes=100, chunk_chars=200)
+    encoded = tokenizer.encode(docs, verify=True, giant_bytes=100, chunk_chars=200)
     found = encoded.withColumn("text", tokenizer.decode(F.col("ids"))).collect()
 
     library = SentencePieceProcessor(model_file=bpe_file)
@@ -100,6 +100,7 @@ def test_giant_and_odd_documents_get_the_ids_of_one_pass(spark, tokenizer, bpe_f
     expected = Counter((row[0], tuple(some), library.decode(some)) for row, some in zip(rows, ids))
     assert Counter((row.doc_id, tuple(row.ids), row.text) for row in found) == expected
     assert max(row.n_chunks for row in found) == (len(giant) + 1) // 200
+    assert sum(not row.round_trip for row in found) == sum("▁" in (text or "") for _, text in rows)
 
 
 def test_an_empty_table_has_no_ids(spark, tokenizer):

@@ -47,11 +47,12 @@ def test_a_damaged_chunk_is_noticed():
         read_chunk(io.BytesIO(chunk))
 
 
-def test_a_full_word_cache_forgets_words_but_stays_right():
+@pytest.mark.parametrize("max_words", [10, 200])
+def test_a_full_word_cache_forgets_words_but_stays_right(max_words):
     def spell(words: pa.Array) -> pa.Array:
         return pa.array([list(word.encode()) for word in words.to_pylist()], ID_LISTS)
 
-    cache = WordCache(spell, max_bytes=600)
+    cache = WordCache(spell, max_words)
     for seed in range(6):
         texts = [prose(seed).split(), [], prose(seed + 1).split()]
         assert cache.encode(pa.array(texts)).to_pylist() == [list("".join(t).encode()) for t in texts]
