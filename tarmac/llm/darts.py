@@ -89,12 +89,11 @@ def _hits(bags: Bags, chosen: np.ndarray, limits: np.ndarray, coordinates: int)
             inside = inside[limit[inside] > bottom]
             if not len(inside):
                 break
-            columns = np.minimum(np.ceil((weight[inside] - left) / width), 2.0**up).astype(np.int64)
-            rows = np.minimum(np.ceil((limit[inside] - bottom) * width), 2.0**across).astype(np.int64)
+            columns = np.int64(np.ceil((weight[inside] - left) / width).clip(max=2.0**up))
             of, column = np.repeat(inside, columns), ranges(0, columns)
             row = np.zeros_like(column)
             if across:
-                rows = np.repeat(rows, columns)
+                rows = np.int64(np.ceil((limit[of] - bottom) * width).clip(max=2.0**across))
                 of, column, row = np.repeat(of, rows), np.repeat(column, rows), ranges(0, rows)
             place = (column << 40) + (row << 16) + (across << 8 | up)
             cells = mix(element[of] + place.view(np.uint64) * ODD)
@@ -103,6 +102,7 @@ def _hits(bags: Bags, chosen: np.ndarray, limits: np.ndarray, coordinates: int)
             cell = np.repeat(np.arange(len(cells)), darts_in)
             number = np.arange(len(cell)) - offsets_of(darts_in).take(cell)
             darts = mix(cells.take(cell) + number.view(np.uint64) * ODD).view(np.int64)
+            # A dart's hash gives its height in the cell, its place across it, and its coordinate.
             of = of.take(cell)
             rank = bottom + (row.take(cell) + (darts & 0xFFFFFFF) * 2.0**-28) / width
             dart_weight = left + (column.take(cell) + (darts >> 28 & 0xFFFF) * 2.0**-16) * width

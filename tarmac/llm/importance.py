@@ -5,8 +5,8 @@ raw text. A document's weight is the ratio of its likelihoods, and the k documen
 log weight plus Gumbel noise are a sample without replacement by those weights (Xie and others,
 "Data Selection for Language Models via Importance Resampling", 2023).
 
-That method compares passages of one length. So a document's log ratio, taken over its whole text, is
-scaled to such a passage; otherwise a long text would lose to junk for the slightest tilt.
+That method compares passages of one length. So a document's log ratio, taken over its whole text,
+is scaled to such a passage; otherwise a long text would lose to junk for the slightest tilt.
 """
 
 import math

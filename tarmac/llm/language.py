@@ -29,7 +29,7 @@ _WINDOW = 2**18
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _EXHAUSTIVE_UP_TO = 6
 _COST, _EPOCHS = 4.0, 4
-_VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())])
+_VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
 
 
 @dataclass(frozen=True)

@@ -77,7 +77,7 @@ def _digests(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _classes(digests: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """Per distinct text: its `digest`, `class_size`, and the id and digest of its class's `head`."""
+    """Per distinct text: `digest`, `class_size`, and the id and digest of its class's `head`."""
     nodes = _nodes(digests, similarity)
     members = _bucket_members(nodes, similarity)
     anchored, anchors = _anchors(members, block_bytes)
@@ -90,7 +90,7 @@ def _classes(digests: DataFrame, similarity: Similarity, block_bytes: int) -> Da
     labelled = renamed(placed, "label", connected_components(aliases.union(crossing)))
 
     own = F.struct(F.isnull("id").alias("unnamed"), "id", "digest")
-    linked = checkpoint(labelled.join(nodes, "node").select("node", "label", "copies", own.alias("own")))
+    linked = checkpoint(labelled.join(nodes.select("node", "copies", own.alias("own")), "node"))
     sums = linked.groupBy("label").agg(F.min("own").alias("head"), F.sum("copies").alias("size"))
     return checkpoint(
         nodes.join(linked.select("node", "label").join(checkpoint(sums), "label"), "node", "left")
@@ -150,7 +150,9 @@ def _with_texts(wanted: DataFrame, digests: DataFrame) -> DataFrame:
     return checkpoint(found.dropDuplicates(["key"]).drop("key"))
 
 
-def _link_within_blocks(suspects: DataFrame, anchors: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_within_blocks(
+    suspects: DataFrame, anchors: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Each node's `block`, and as its `label` a node that it is connected to: the anchor, if so."""
 
     def link(rows):
@@ -172,7 +174,9 @@ def _link_within_blocks(suspects: DataFrame, anchors: DataFrame, similarity: Sim
     return checkpoint(blocks.applyInArrow(link, "node long, block long, label long"))
 
 
-def _link_across_blocks(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_across_blocks(
+    members: DataFrame, suspects: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Links between labels, from all pairs that share a bucket but neither block nor label."""
 
     def link(rows):

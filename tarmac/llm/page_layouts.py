@@ -10,7 +10,14 @@ import random
 from tarmac.llm.page_tree import HINT_WORDS
 
 # The element that HTML has for a part of a page, where it has one.
-_OWN_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
+_OWN_TAGS = {
+    "menu": "nav",
+    "header": "header",
+    "footer": "footer",
+    "sidebar": "aside",
+    "form": "form",
+}
+_ARTICLE_BLOCKS = ["p"] * 10 + ["div", "h2", "h3", "ul", "ol", "table", "blockquote", "pre"]
 
 
 def labelled_layouts(count: int = 400, seed: int = 0) -> list[tuple[str, list[str]]]:
@@ -46,16 +53,18 @@ class _Layout:
         longest = self._draws.choice([60, 150] if bare else [3, 20, 60, 150, 600])
         blocks = [self._article_block(longest) for _ in range(self._size(1 + 2 * bare, 14))]
         for part in ("advert", "sidebar", "sharing", "form", "notice", "menu", "hidden"):
-            blocks.insert(self._draws.randint(0, len(blocks)), self._some(part, chance=0.08 * (not bare)))
+            place = self._draws.randint(0, len(blocks))
+            blocks.insert(place, self._some(part, chance=0 if bare else 0.08))
         body = "".join(blocks)
         body = self._marked("article", body, "div") if self._chance(0.25) else body
-        around = [self._some(*parts, chance=0.12 * (not bare)) for parts in (["header"], ["footer", "comments"])]
+        before = self._some("header", chance=0 if bare else 0.12)
+        after = self._some("footer", "comments", chance=0 if bare else 0.12)
         if self._chance(0.1):
             return title + self._marked("article", body, "article")
-        return self._marked("article", around[0] + title + body + around[1], "article")
+        return self._marked("article", before + title + body + after, "article")
 
     def _article_block(self, longest: int) -> str:
-        kind = self._draws.choice([*"pppppppppp", "div", "h2", "h3", "ul", "ol", "table", "blockquote", "pre"])
+        kind = self._draws.choice(_ARTICLE_BLOCKS)
         if kind in ("ul", "ol"):
             return f"<{kind}>{''.join(f'<li>{self._kept(1, 20)}' for _ in range(3))}</{kind}>"
         if kind == "table":
@@ -70,8 +79,8 @@ class _Layout:
     def _part(self, kind: str) -> str:
         """A part that is not main text. On a page without marks it is short or made of links."""
         longest = 10 if self._style == "bare" else self._draws.choice([10, 40, 120])
-        prose = self._text(2, longest)
-        prose = self._draws.choice([prose, f"<p>{prose}</p>", f"<p>{prose}<p>{self._text(2, longest)}"])
+        first, second = self._text(2, longest), self._text(2, longest)
+        prose = self._draws.choice([first, f"<p>{first}</p>", f"<p>{first}<p>{second}"])
         if kind == "comments" and self._style != "bare":
             said = (self._text(3, 2 * longest) for _ in range(self._size(1, 8)))
             said = [f"<p>{text}</p>" for text in said]

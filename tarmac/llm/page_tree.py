@@ -15,7 +15,8 @@ BLOCK_TAGS = tuple(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset(
-    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+    """audio canvas iframe noscript object script select style svg template textarea title
+    video""".split()
 )
 _PAGE_TAGS = frozenset({"html", "head", "body"})
 
@@ -54,7 +55,7 @@ _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass
 class Node:
-    """An element, or with the tag `TEXT` a block of text. `parent` is a place in the page's list."""
+    """An element, or with the tag `TEXT` a block of text. `parent` is a place in the page."""
 
     parent: int
     depth: int

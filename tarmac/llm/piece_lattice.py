@@ -166,5 +166,6 @@ class _Merges:
             apart[undecided[joined]] = False
             going_on = np.flatnonzero(~joined & (np.maximum(in_left, in_right) > -np.inf))
             left_first = (in_left >= in_right)[going_on]
-            a, b, undecided = a[going_on] + left_first, b[going_on] + ~left_first, undecided[going_on]
+            a, b = a[going_on] + left_first, b[going_on] + ~left_first
+            undecided = undecided[going_on]
         return apart[pair_of]

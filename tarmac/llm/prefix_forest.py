@@ -125,7 +125,8 @@ class _Forest:
         low = high = np.searchsorted(labels, own)
         while True:
             # The labels next to the ranges covered so far share the longest prefix that is left.
-            free_bits = int(np.minimum(own ^ labels[low - 1], own ^ labels[high]).min()).bit_length()
+            differences = np.minimum(own ^ labels[low - 1], own ^ labels[high])
+            free_bits = int(differences.min()).bit_length()
             depth = _LABEL_BITS - free_bits
             may_stop = len(best) == self._k and free_bits > 0
             if depth < 0 or may_stop and self._is_sure(radius, distances[-1], depth + 1):

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tarmac.llm.batches import offsets_of, portions, ranges
+from tarmac.llm.batches import offsets_of, portions, ranges, utf8_of
 from tarmac.llm.darts import Bags, shingle_bags, sketches
 
 _PORTION_BYTES = 2**20
@@ -44,7 +44,7 @@ class Similarity:
         Rows of one side are not compared, nor are rows that already have one label. The likeliest
         partners are measured first, so a row of a tight group costs a single exact comparison.
         """
-        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rows), -1)
+        sketch = utf8_of(rows["sketch"].combine_chunks())[0].reshape(len(rows), -1)
         padding = [(0, 0), (0, 0), (0, 8 - self.band_width)]
         bands = np.pad(sketch.reshape(len(rows), self.bands, -1), padding).view(np.uint64)[..., 0]
         error = math.sqrt(self.threshold * (1 - self.threshold) / sketch.shape[1])

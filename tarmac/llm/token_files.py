@@ -12,15 +12,12 @@ tasks may be lost or repeated. The folder must be on a file system that PyArrow
 """
 
 import os
-import re
 from collections.abc import Callable, Iterator
 from itertools import accumulate
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +28,7 @@ from tarmac.llm.columns import shuffle_partitions, text_or_empty
 from tarmac.llm.plane_codec import PLANE_BITS, pack_chunk, read_chunk
 from tarmac.llm.word_cache import ID_LISTS, PORTION_BYTES, WordCache
 from tarmac.runtime import checkpoint, collect_bounded, local_frame
-from tarmac.sources.folders import Folder
+from tarmac.sources.folders import Folder, file_system_in_task
 
 _INDEX = (
     "file string, offset long, size long, start long, n_ids long, "
@@ -105,7 +102,7 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _file_system(folder)
+        store, root = file_system_in_task(folder)
         for batch in batches:
             for row in range(len(batch)):
                 (entry,) = batch.slice(row, 1).to_pylist()
@@ -167,7 +164,7 @@ def _write_file(folder: str, blocks, plane_bits: int, level: int) -> Iterator[pa
         return
     task = TaskContext.get()
     name = f"ids-{task.partitionId():06d}-{task.taskAttemptId()}.planes"
-    store, root = _file_system(folder)
+    store, root = file_system_in_task(folder)
     store.create_dir(root)
     offset = start = 0
     with store.open_output_stream(f"{root}/{name}") as file:
@@ -210,10 +207,3 @@ def _read_documents(file, entry: dict, packed: bool) -> pa.RecordBatch:
     doc_ids = pa.array([document["id"] for document in documents], pa.int64())
     starts = entry["start"] + offsets[:-1]
     return pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": lengths, "ids": ids})
-
-
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's view of a qualified Hadoop path."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe=":/@"))

@@ -72,10 +72,11 @@ class TreeField(NamedTuple):
 def fit_tree_field(
     forest: Forest, features: np.ndarray, labels: np.ndarray, states: int, penalty: float = 0.1
 ) -> TreeField:
-    """Maximise the likelihood of the nodes' labels, less `penalty` times half the squared weights."""
+    """Maximise the labels' log likelihood, less `penalty` times half the squared weights."""
     observed = np.eye(states)[labels]
     children = np.flatnonzero(forest.parents >= 0)
-    seen = np.vstack([features.T @ observed, observed[forest.parents[children]].T @ observed[children]])
+    pair_counts = observed[forest.parents[children]].T @ observed[children]
+    seen = np.vstack([features.T @ observed, pair_counts])
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         beliefs = TreeField(weights[:-states], weights[-states:]).infer(forest, features)
@@ -105,11 +106,11 @@ def _minimise(loss: Callable, point: np.ndarray, steps: int = 120) -> np.ndarray
         direction, shares = -slope, []
         for step, change in reversed(history):
             shares.append(np.vdot(step, direction) / np.vdot(step, change))
-            direction = direction - shares[-1] * change
+            direction -= shares[-1] * change
         if history:
             direction *= np.vdot(*history[-1]) / np.vdot(history[-1][1], history[-1][1])
         for (step, change), share in zip(history, reversed(shares)):
-            direction = direction + (share - np.vdot(change, direction) / np.vdot(step, change)) * step
+            direction += (share - np.vdot(change, direction) / np.vdot(step, change)) * step
 
         direction /= max(1.0, np.abs(direction).max())
         while (reached := loss(point + direction))[0] > value + 1e-4 * np.vdot(slope, direction):

@@ -6,7 +6,6 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tarmac.llm import jobs
 from tarmac.llm.hashing import lower_case_words, words_and_signs
@@ -60,7 +59,7 @@ def test_exactly_the_k_highest_keys_are_selected(spark, log_ratios, k):
 
 
 def test_a_small_sample_follows_the_weights(spark, log_ratios):
-    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.expr("IF(id % 2 = 0, 'a', '') text"))
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'a', '') AS text")
     # Each token has a unigram and a bigram, so any word weighs three times as much as no text.
     thrice = np.full_like(log_ratios, math.log(3) / 2 / PASSAGE_TOKENS)
     drawn = resample(docs, thrice, k=1000).collect()

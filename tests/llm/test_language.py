@@ -37,7 +37,7 @@ def test_codewords_lie_far_apart(count, least_distance):
 
 def test_rare_languages_are_learned_beside_a_dominant_one(spark, model):
     assert model.languages == tuple(SYLLABLES)
-    rows = [(n, prose(5000 + n, 8, language), language) for language in SYLLABLES for n in range(30)]
+    rows = [(n, prose(5000 + n, 8, lang), lang) for lang in SYLLABLES for n in range(30)]
     found = identify_language(local_frame(spark, rows, SCHEMA), model).collect()
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in found)
 
@@ -56,7 +56,7 @@ def test_odd_texts_get_their_stated_results(spark, model):
     expected = {
         None: ("und", True),
         "": ("und", True),
-        "12 ½ ?! 😀 ́": ("und", True),
+        "12 ½ ?! 😀 \u0301": ("und", True),
         "漢字": (None, True),
         prose(1, 3, "ka") + " 7" * 200_000 + prose(2, 200, "ру"): ("ру", False),
         prose(3).upper(): ("th", False),

@@ -55,7 +55,8 @@ def test_messages_give_the_marginals_of_all_assignments():
         weight = np.exp(np.vdot(features @ field.node_weights, chosen) + np.vdot(field[1], used))
         marginals, pairs = marginals + weight * chosen, pairs + weight * used
 
-    beliefs, total = field.infer(Forest(parents, np.r_[0, 1, 2, 2, 1, 0, 1]), features), marginals[0].sum()
+    beliefs = field.infer(Forest(parents, depths=np.r_[0, 1, 2, 2, 1, 0, 1]), features)
+    total = marginals[0].sum()
     assert beliefs.marginals == pytest.approx(marginals / total)
     assert beliefs.pair_counts == pytest.approx(pairs / total)
     assert beliefs.log_partition == pytest.approx(np.log(total))
@@ -91,7 +92,8 @@ def test_hand_written_and_odd_pages(spark, model):
     expected += [(None, ""), ("", ""), (f"<nav>{LINKS}</nav><footer>Fine print</footer>", "")]
     expected += [(f"<article>{OTHER * 3000}", " ".join([prose(3, 120)] * 3000))]
     expected += [("<div>" * 3000 + PAGES[0], MAIN_TEXT)]
-    pages = with_clashes(local_frame(spark, [(p, "mine") for p, _ in expected], "html string, text string"))
+    rows = [(page, "mine") for page, _ in expected]
+    pages = with_clashes(local_frame(spark, rows, "html string, text string"))
     assert rows_of(extract_main_text(pages, model).select("html", "text")) == expected
     assert extract_main_text(pages.limit(0), model).count() == 0
 

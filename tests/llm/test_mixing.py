@@ -14,7 +14,6 @@ from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import with_clashes
 
 SCHEMA = "doc_id long, text string, source string"
-RATES = "source string, rate double"
 
 
 def test_counts_are_the_quantiles_of_the_poisson_distribution(spark):
@@ -47,7 +46,8 @@ def test_sources_get_their_target_shares_in_one_repeatable_random_order(spark):
 
 def test_a_tiny_source_with_a_huge_rate_numbers_its_copies_without_gaps(spark):
     docs = local_frame(spark, [(1, "rare", "a")], SCHEMA)
-    copies = [row.copy for row in mix_sources(docs, local_frame(spark, [("a", 4e3)], RATES)).collect()]
+    rates = local_frame(spark, [("a", 4000.0)], "source string, rate double")
+    copies = [row.copy for row in mix_sources(docs, rates).collect()]
     assert sorted(copies) == list(range(len(copies))) and 3700 < len(copies) < 4300
 
 

@@ -22,7 +22,8 @@ def awkward_texts(count: int) -> list[str]:
     """Runs without spaces, of spaces only, and of characters that have no piece."""
     draw = random.Random(1)
     alphabets = itertools.cycle(["ab ", "a", "= -", " ", "the r\n\r", "é①😀▁ x\0", "0. a", "etaoin"])
-    return ["", *("".join(draw.choices(next(alphabets), k=draw.randrange(150))) for _ in range(count))]
+    texts = ["".join(draw.choices(next(alphabets), k=draw.randrange(150))) for _ in range(count)]
+    return ["", *texts]
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +55,7 @@ def test_the_scan_finds_the_best_of_all_paths(length):
     chain = [{a: {b: draw.randrange(999) for b in states} for a in states} for _ in range(length)]
 
     def score(path) -> int:
-        return sum(matrix[a][b] for matrix, (a, b) in zip(chain, itertools.pairwise(path), strict=True))
+        return sum(matrix[a][b] for matrix, a, b in zip(chain, path[:-1], path[1:], strict=True))
 
     best = max(score((0, *rest)) for rest in itertools.product(states, repeat=length))
     assert score(boundary_states(chain, 0)) == best
@@ -70,8 +71,8 @@ def test_chunks_cut_anywhere_give_the_library_s_segmentation(request, kind):
     def same_path(found: list[int], text: str) -> bool:
         expected = library.encode(text)
         tied = sum(library.get_score(found)) == sum(library.get_score(expected))
-        alike = kind == "unigram_file" and tied and library.decode(found) == library.decode(expected)
-        return found == expected or alike
+        as_good = tied and library.decode(found) == library.decode(expected)
+        return as_good if kind == "unigram_file" else found == expected
 
     texts = [*awkward_texts(48), prose(1), prose(2, language="ру")]
     whole = model.encode([model.normalize(text) for text in texts])

@@ -46,7 +46,8 @@ def test_each_filter_drops_its_own_cases_and_nothing_else(stages):
 def test_mixing_lifts_the_small_source(stages):
     before, after = (table["source"].to_pylist() for table in stages[3:5])
     assert set(rows_of(stages[4])) < set(rows_of(stages[3]))
-    assert after.count("small") > 2 * before.count("small") and after.count("hub") < before.count("hub")
+    assert after.count("small") > 2 * before.count("small")
+    assert after.count("hub") < before.count("hub")
 
 
 def test_every_row_of_the_mix_is_tokenised(stages):

@@ -23,7 +23,7 @@ ODD_ROWS = [
     (-5, None),
     (1, ""),
     (2, " \t\n\x0b\x0c\r "),
-    (3, "It's  WE'LL x y ́e é ΟΔΟΣ İ 😀 <|endoftext|>a\x00b\x1cc 12.5!?"),
+    (3, "It's  WE'LL\u00a0x\u2028y \u0301e e\u0301 ΟΔΟΣ İ. 😀 <|endoftext|>a\x00b\x1cc 12.5!?"),
     (4, "twice"),
     (4, "twice"),
     (7, prose(7, 20_000)),
@@ -55,7 +55,8 @@ def test_a_full_word_cache_forgets_words_but_stays_right(max_words):
     cache = WordCache(spell, max_words)
     for seed in range(6):
         texts = [prose(seed).split(), [], prose(seed + 1).split()]
-        assert cache.encode(pa.array(texts)).to_pylist() == [list("".join(t).encode()) for t in texts]
+        expected = [list("".join(words).encode()) for words in texts]
+        assert cache.encode(pa.array(texts)).to_pylist() == expected
 
 
 @pytest.mark.parametrize(
@@ -82,7 +83,8 @@ def test_odd_documents_come_back_in_id_order(spark, tmp_path, vocabulary, by_wor
 
 
 def test_an_empty_table_gives_an_empty_folder_that_is_never_overwritten(spark, tmp_path):
-    arguments = texts_frame(spark, []), str(tmp_path / "out"), jobs.tokenizer_path(jobs.WORD_VOCABULARY)
+    vocabulary = jobs.tokenizer_path(jobs.WORD_VOCABULARY)
+    arguments = texts_frame(spark, []), str(tmp_path / "out"), vocabulary
     write_token_files(*arguments, 2)
     assert read_token_files(spark, str(tmp_path / "out")).count() == 0
     with pytest.raises(FileExistsError):

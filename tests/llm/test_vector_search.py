@@ -61,11 +61,12 @@ def test_a_stored_forest_finds_clustered_neighbours_in_a_small_part_of_the_rows(
 
 
 def test_forest_job_reaches_its_recall_with_exact_scores(spark, sample_tables):
-    exact = {(q, n): d for q, _, n, d in rows_of(run_sql(sample_tables, jobs_sql.NEAREST_EMBEDDINGS))}
+    nearest = run_sql(sample_tables, jobs_sql.NEAREST_EMBEDDINGS)
+    exact = {(q, n): d for q, _, n, d in rows_of(nearest)}
     found = {(q, n): d for q, _, n, d, _ in rows_of(jobs.forest_neighbours(spark, sample_tables))}
     hits = exact.keys() & found.keys()
     assert len(found) == len(exact) and len(hits) >= 0.9 * len(exact)
-    assert [found[pair] for pair in hits] == pytest.approx([exact[pair] for pair in hits], rel=1e-12)
+    assert all(math.isclose(found[pair], exact[pair], rel_tol=1e-12) for pair in hits)
 
 
 def test_bit_slices_give_the_highest_inner_products(spark):
