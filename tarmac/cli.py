@@ -78,8 +78,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, save, show, spark_ui = (options.pop(key) for key in ("job", "save", "show", "spark_ui"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tarmac").setLevel(logging.INFO)
-    settings = {"spark.ui.enabled": spark_ui, "spark.cleaner.referenceTracking.cleanCheckpoints": True}
-    spark = SparkSession.builder.appName(f"tarmac {name}").config(map=settings).getOrCreate()
+    builder = SparkSession.builder.appName(f"tarmac {name}").config("spark.ui.enabled", spark_ui)
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
 
     result = jobs()[name](spark, **options)
     if save:

@@ -192,7 +192,8 @@ def iterate(
     try:
         for number in range(1, max_rounds + 1):
             sums = sum_arrays(rows, lambda batch: np.asarray(summarise(batch, parameters)), shape)
-            before, parameters = parameters, np.asarray(update(sums, parameters.copy()), dtype=float)
+            before = parameters
+            parameters = np.array(update(sums, parameters.copy()), dtype=float)
             change = float(np.abs(parameters - before).sum())
             yield Round(number, parameters, change, change <= tolerance)
             if change <= tolerance:

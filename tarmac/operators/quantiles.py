@@ -94,8 +94,8 @@ def continuous_quantiles(
     """
     _check_fractions(wanted.values())
     value = F.col("_value")
-    weight = (F.col(copies) if copies else F.lit(1)).alias("_copies")
-    values = rows.select(*keys, finite_or_null(F.col(column).cast("double")).alias("_value"), weight)
+    finite = finite_or_null(F.col(column).cast("double")).alias("_value")
+    values = rows.select(*keys, finite, (F.col(copies) if copies else F.lit(1)).alias("_copies"))
     values = values.withColumn("_range", to_significant_bits(value, _FIRST_RANGE_BITS))
     is_wanted = _holds_position(wanted.values())
     is_open = F.coalesce(F.col("_low") < F.col("_high"), F.lit(False))

@@ -1,7 +1,7 @@
 """Building typed Parquet archives from the raw lines, and keeping them up to date.
 
 The `output` of any of these jobs can be the `source` of any job on the typed flights. Where a job
-takes `partitions`, that spreads the typing of an input that few tasks can read, such as a gzip file.
+takes `partitions`, that spreads the typing of an input that few tasks can read, like a gzip file.
 """
 
 import logging

@@ -87,7 +87,8 @@ def _extract(lines: DataFrame, airport: str) -> DataFrame:
 def _results(extract: DataFrame, airport: str) -> dict[str, Callable[[], DataFrame]]:
     flights = extract.where(F.col("year") != HEADER_START)
     subset = extract.select("line").dropna()
-    spark, products = extract.sparkSession, design_products(DELAY_SAMPLE.apply(flights), DELAY_MODEL)
+    spark = extract.sparkSession
+    products = design_products(DELAY_SAMPLE.apply(flights), DELAY_MODEL)
     return {
         "origin_flight_counts": lambda: flight_counts(extract, airport),
         "origin_delay_totals": lambda: delay_totals(flights),

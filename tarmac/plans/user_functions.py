@@ -32,6 +32,7 @@ _CAUSES_SCHEMA = (
     "year int, month int, day_of_month int, unique_carrier string, flight_num int,"
     " cause string, minutes int"
 )
+_GAINS_SCHEMA = "n long, median_arr double, median_dep double, n_complete long, median_gain double"
 _DELAY_SUMMARY = """IF(
   dep_delay IS NULL,
   NULL,
@@ -151,7 +152,7 @@ def user_group_measures(
     spark: SparkSession,
     source: str,
     function: Callable = delays_and_gain,
-    schema: str = "n long, median_arr double, median_dep double, n_complete long, median_gain double",
+    schema: str = _GAINS_SCHEMA,
     measures: Sequence[str] = DELAYS,
     keys: Sequence[str] = ROUTE_MONTH,
 ) -> DataFrame:
@@ -227,7 +228,7 @@ def user_line_map_reduce(
 
 
 def mixture_sums(values: pa.RecordBatch, components: np.ndarray) -> np.ndarray:
-    """Per normal component: its shares of the values, and their first two moments about its mean."""
+    """Per normal component: its shares of the values, and their two moments about its mean."""
     weight, mean, sd = components.T
     gaps = np.asarray(values.column(0), dtype=float)[:, None] - mean
     with np.errstate(divide="ignore"):
@@ -268,8 +269,9 @@ def user_iterative_fit(
         log.info("round %d gave %s, a change of %.6g", last.number, *last[1:3])
     components = enumerate(last.parameters.reshape(-1, len(names)).tolist(), 1)
     fitted = [(number, *values, n, last.number, last.converged) for number, values in components]
-    fields = "".join(f"`{name}` double, " for name in names)
-    return local_frame(spark, fitted, f"component int, {fields}n long, rounds int, converged boolean")
+    parameters = ", ".join(f"`{name}` double" for name in names)
+    schema = f"component int, {parameters}, n long, rounds int, converged boolean"
+    return local_frame(spark, fitted, schema)
 
 
 def _fields_of(rows: DataFrame, column: str) -> str:

@@ -25,8 +25,8 @@ class Components:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per `component`, counted from 1, and position `pos`, counted from 0."""
         rows = [
-            (number + 1, self.eigenvalues[number], pos, self.means[pos], self.deviations[pos], value)
-            for (pos, number), value in np.ndenumerate(self.loadings)
+            (n + 1, self.eigenvalues[n], pos, self.means[pos], self.deviations[pos], loading)
+            for (pos, n), loading in np.ndenumerate(self.loadings)
         ]
         schema = "component int, eigenvalue double, pos int, mean double, sd double, loading double"
         return local_frame(spark, rows, schema).coalesce(1)

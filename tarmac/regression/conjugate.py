@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tarmac.regression.design import INTERCEPT, Design
 from tarmac.regression.least_squares import NotUniqueError
-from tarmac.regression.sparse import named_terms, sparse_products
+from tarmac.regression.sparse import LABELLED_COEFS, named_terms, sparse_products
 from tarmac.regression.sparse_terms import SparseTerms
 from tarmac.runtime import local_frame
 
@@ -42,7 +42,7 @@ def fit_sparse(rows: DataFrame, design: Design) -> DataFrame:
 
     moments = terms.times(np.append(np.zeros(len(lengths)), 1.0))[:-1]
     coefs = zip(terms.labels, _solve(gram_times, moments / lengths) / lengths)
-    return named_terms(local_frame(rows.sparkSession, coefs, "label string, coef double"), predictors)
+    return named_terms(local_frame(rows.sparkSession, coefs, LABELLED_COEFS), predictors)
 
 
 def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:

@@ -5,7 +5,8 @@ same result as one after the other. Those updates need only the sparse cross-pro
 often two levels occur together, so the table is scanned once whatever the number of sweeps.
 
 The *wide* factor, the one with the most levels, never leaves Spark, and each sweep updates it with
-one job. Only the coefficients of the other, *narrow* terms are held on one machine.
+one job. Only the coefficients of the other, *narrow* terms are held on one machine, and if those
+are too many as well, everything stays in Spark.
 """
 
 import logging
@@ -23,7 +24,7 @@ from tarmac.operators.joins import join_lookup
 from tarmac.regression.descent import StopRule
 from tarmac.regression.design import INTERCEPT, Design
 from tarmac.regression.least_squares import NotUniqueError
-from tarmac.regression.sparse import named_terms, sparse_products
+from tarmac.regression.sparse import LABELLED_COEFS, named_terms, sparse_products
 from tarmac.regression.sparse_terms import MAX_FETCHED_ENTRIES, MAX_TERMS, SparseTerms
 from tarmac.runtime import TooLargeError, checkpoint, local_frame, scratch_path
 from tarmac.sources.folders import write_parquet
@@ -80,7 +81,7 @@ def _descend(
         if _has_settled(sweeps, sum(map(update, range(blocks))), rule):
             break
     levels, known = wide.coefs(), zip(narrow.labels[:-1], coefs)
-    return local_frame(levels.sparkSession, known, "label string, coef double").union(levels), sweeps
+    return local_frame(levels.sparkSession, known, LABELLED_COEFS).union(levels), sweeps
 
 
 def _descend_in_spark(
@@ -90,9 +91,9 @@ def _descend_in_spark(
     left, right = F.col("left"), F.col("right")
     entries = entries.groupBy("left", "right").agg(F.sum("value").alias("value"))
     entries = checkpoint(entries.union(entries.where(left != right).select(right, left, "value")))
-    start = F.when(left == f"{len(predictors)}:", -1.0).otherwise(0.0)
-    terms = entries.where(left == right).select(left, "value", start).toDF("label", "square", "coef")
     unknown = F.col("label") != f"{len(predictors)}:"
+    terms = entries.where(left == right).select(left, "value").toDF("label", "square")
+    terms = terms.withColumn("coef", F.when(unknown, 0.0).otherwise(-1.0))
     if zero := terms.where(unknown & (F.col("square") == 0)).first():
         raise NotUniqueError(f"the term {predictors[int(zero.label[:-1])]} is zero in every row")
 
@@ -164,7 +165,7 @@ class _WideFactor:
                 coefs = _best_coefs(levels, narrow)
                 yield pa.record_batch({"label": levels["label"], "coef": coefs})
 
-        return self._levels.mapInArrow(fit, "label string, coef double")
+        return self._levels.mapInArrow(fit, LABELLED_COEFS)
 
 
 def _links(levels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -15,6 +15,8 @@ from tarmac.regression.design import Design
 from tarmac.regression.products import measure_sums, sum_name
 from tarmac.runtime import checkpoint
 
+LABELLED_COEFS = "label string, coef double"
+
 
 class SparseProducts(NamedTuple):
     """`entries` has the labels `left` and `right` and a `value`; left is never the later block.

@@ -173,9 +173,9 @@ class FileArchive:
         return self._read(BAD).select("line_id", "file_name", "line")
 
     def _read(self, status: str) -> DataFrame:
-        loads = {path.removesuffix("files") for path in self._folder.find("v*/files")}
         part = f"rows/status={status}"
-        paths = [path for path in self._folder.find(f"v*/{part}") if path.removesuffix(part) in loads]
+        of_loads = {path.removesuffix("files") + part for path in self._folder.find("v*/files")}
+        paths = [path for path in self._folder.find(f"v*/{part}") if path in of_loads]
         return read_parquet(self._spark, paths, _triaged_schema(self._layout))
 
 

@@ -29,12 +29,14 @@ def open_archive(folder: Folder) -> DataFrame:
         return open_archive(folder / "output")
     if (triaged := TriagedTable(spark, path)).exists():
         return triaged.rows()
+    if (revised := RevisedArchive(spark, path)).exists():
+        return revised.rows()
     if Versions(folder).has(0):
-        revised = RevisedArchive(spark, path)
-        return revised.rows() if revised.exists() else SplitArchive(spark, path).read().drop(SUBFOLDER)
+        return SplitArchive(spark, path).read().drop(SUBFOLDER)
 
     rows = spark.read.parquet(path)
     if not (folder / _SENTINEL_NOTE).exists():
         return rows
     sentinel = F.lit(folder.read_note(_SENTINEL_NOTE))
-    return rows.withColumns({c.name: F.nullif(c.name, sentinel.cast(c.dataType)) for c in rows.schema})
+    nulls = {name: F.nullif(name, sentinel.cast(kind)) for name, kind in rows.dtypes}
+    return rows.withColumns(nulls)

@@ -30,7 +30,7 @@ _DAYS = 2**22
 
 @dataclass
 class _State:
-    """`rewrites` gives each rewritten day's version. `keys` and `order` are those of corrections."""
+    """`rewrites` gives each rewritten day's version; `keys` and `order` are the corrections'."""
 
     date: list[str]
     keys: list[str] = field(default_factory=list)
@@ -76,10 +76,11 @@ class RevisedArchive:
         order: Sequence[str],
         first_rows: DataFrame | None = None,
     ) -> None:
-        """Let each key's greatest update in `order` replace its rows; set aside those without a key.
+        """Let each key's greatest update in `order` replace its rows.
 
-        The keys must include the date. A corrected row keeps its `order`, so updates may come in
-        any order or come again. A new archive starts with `first_rows`, corrected as they are written.
+        The keys must include the date, and updates with a null in them are set aside. A corrected
+        row keeps its `order`, so updates may come in any order or come again. A new archive starts
+        with `first_rows`, which are corrected as they are written.
         """
         state = self._state()
         if not set(state.date) <= set(keys):

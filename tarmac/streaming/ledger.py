@@ -30,7 +30,6 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str, id_column: str):
         self._spark = spark
         self._id = id_column
-        self._ids_schema = f"`{id_column}` long"
         self._batches = Versions(Folder(spark, path))
         self._runs = Versions(Folder(spark, path) / "ids")
 
@@ -68,7 +67,7 @@ class Ledger:
                     nearest = bisect_left(spans, first, key=lambda span: span[2])
                     if nearest < len(spans) and spans[nearest][1] <= last:
                         paths.append(f"{folder.path}/{name}")
-        seen = read_parquet(self._spark, paths, self._ids_schema)
+        seen = self._ids_in(paths)
         # A small batch is sent to the files, so that their ids need not be shuffled.
         return seen.join(F.broadcast(ids), self._id, "semi") if count <= MAX_BROADCAST_IDS else seen
 
@@ -79,14 +78,17 @@ class Ledger:
         replaced = set(_runs_over(batches - 1)) - set(_runs_over(batches))
         paths = [self._batches.path(batches - 1), *map(self._runs.path, replaced)]
         with self._runs.publishing(batches) as draft:
-            read_parquet(self._spark, paths, self._ids_schema).orderBy(self._id).write.parquet(draft)
-            files = read_parquet(self._spark, [draft], self._ids_schema).groupBy("_metadata.file_name")
+            self._ids_in(paths).orderBy(self._id).write.parquet(draft)
+            files = self._ids_in([draft]).groupBy("_metadata.file_name")
             ranges = files.agg(F.min(self._id), F.max(self._id)).dropna().collect()
             Folder(self._spark, draft).write_note(_RANGES_NOTE, json.dumps(ranges))
         for run in replaced:
             self._runs.retire(run)
 
+    def _ids_in(self, paths: list[str]) -> DataFrame:
+        return read_parquet(self._spark, paths, f"`{self._id}` long")
+
 
 def _runs_over(batches: int) -> list[int]:
-    """The runs that cover so many batches. Run n ends with batch n - 1, and starts after the next."""
+    """The runs that cover so many batches, newest first. Run n ends with batch n - 1."""
     return [batches, *_runs_over(batches & (batches - 1))] if batches else []

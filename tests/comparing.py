@@ -26,7 +26,7 @@ def settings(spark: SparkSession, changes: dict) -> Iterator[None]:
 
 @contextmanager
 def counting_scans(spark: SparkSession, name: str) -> Iterator[list]:
-    """Yields a list that afterwards has an item for each scan of a path with `name` in the block."""
+    """Yields a list that ends up with an item for each of the block's scans of `name`."""
     store = spark._jsparkSession.sharedState().statusStore()
 
     def executions() -> dict:

@@ -36,7 +36,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds the data folder sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -106,7 +106,8 @@ def test_counted_values_act_like_a_list_without_being_one():
 
 
 def test_group_function_takes_arrays_beside_other_measures(spark):
-    rows = local_frame(spark, [(1, [1, 2], 5), (1, [1, 2], 5), (1, [], 7)], "k int, a array<int>, b int")
+    values = [(1, [1, 2], 5), (1, [1, 2], 5), (1, [], 7)]
+    rows = local_frame(spark, values, "k int, a array<int>, b int")
 
     def total(pairs: CountedValues) -> tuple:
         return (sum(sum(array) + number for array, number in pairs),)
@@ -123,13 +124,17 @@ def test_keys_that_are_not_a_number_are_one_key(spark):
 def test_reduce_and_batch_jobs_take_other_functions_and_columns(spark, tmp_path):
     records = [flight(distance=12), flight(distance=18), flight(distance=8, origin="QZX")]
     source = made_up.write_tables(tmp_path, flight_records=records)
-    merged = user_functions.user_keyed_reduce(spark, source, math.gcd, "distance", ["origin"], "port")
+    merged = user_functions.user_keyed_reduce(
+        spark, source, math.gcd, value="distance", keys=["origin"], scope="port"
+    )
     assert_same_rows(merged, [("port", "SFO", 6), ("port", "QZX", 8), ("all", None, 2)])
 
     def in_lower_case(batch):
         yield pa.record_batch({"code": pc.utf8_lower(batch["origin"])})
 
-    codes = user_functions.user_batch_function(spark, source, in_lower_case, "code string", ["origin"])
+    codes = user_functions.user_batch_function(
+        spark, source, in_lower_case, "code string", columns=["origin"]
+    )
     assert_same_rows(codes, [("sfo",), ("sfo",), ("qzx",)])
 
 
@@ -173,7 +178,8 @@ def test_iterative_fit_takes_the_steps_of_one_machine(spark, tables):
 
 
 def test_iterative_fit_takes_another_estimator_and_stops_when_it_settles(spark, tmp_path):
-    source = made_up.write_tables(tmp_path, flight_records=[flight(distance=d) for d in (2, 6, None)])
+    records = [flight(distance=miles) for miles in (2, 6, None)]
+    source = made_up.write_tables(tmp_path, flight_records=records)
     fit = user_functions.user_iterative_fit(
         spark,
         source,

@@ -97,8 +97,8 @@ def test_effects_of_other_factors_stop_early_if_they_converge(spark, odd_tables,
 def test_effects_are_the_same_if_products_or_all_terms_stay_in_spark(spark, odd_tables, max_narrow):
     factors = ["origin", "tail_num", "dest"]
     design = fits.flight_design("arr_delay", ["distance"], factors)
-    sample = sample_of_records(spark, odd_tables)
-    found = fit_effects(sample, design, StopRule(max_sweeps=2), max_fetched=0, max_narrow=max_narrow)
+    sample, rule = sample_of_records(spark, odd_tables), StopRule(max_sweeps=2)
+    found = fit_effects(sample, design, rule, max_fetched=0, max_narrow=max_narrow)
     assert_same_rows(found, effects_by_brute_force(odd_tables, factors, max_sweeps=2))
 
 

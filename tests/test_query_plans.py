@@ -75,7 +75,11 @@ def test_job_stays_in_compiled_code_with_few_shuffles(spark, odd_tables, job):
 
 @pytest.mark.parametrize(
     "job",
-    [scores.residuals_by_route, scores.candidate_model_errors, fits.regression_year_cross_validation],
+    [
+        scores.residuals_by_route,
+        scores.candidate_model_errors,
+        fits.regression_year_cross_validation,
+    ],
 )
 def test_fitting_and_scoring_share_one_scan(spark, odd_tables, job):
     with counting_scans(spark, "flight_records") as scans:

@@ -49,8 +49,8 @@ def text_folder(sample_tables, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def table_of_text(spark, sample_tables, text_folder, tmp_path_factory) -> str:
     """The sample lines as a table, each file's counted on from the first id of its text file."""
-    lines = read_numbered_lines(spark, text_folder)
-    ids = {name: itertools.count(n) for name, n in rows_of(lines.groupBy("file_name").min("line_id"))}
+    firsts = read_numbered_lines(spark, text_folder).groupBy("file_name").min("line_id")
+    ids = {name: itertools.count(first) for name, first in rows_of(firsts)}
     rows = sorted(made_up.read_rows(sample_tables, "flight_lines"), key=lambda r: r["line_id"])
     rows = [row | {"line_id": next(ids[row["file_name"]])} for row in rows]
     return made_up.write_tables(tmp_path_factory.mktemp("table"), flight_lines=rows)
@@ -240,7 +240,8 @@ def test_each_malformed_line_gets_its_first_reason(spark, tmp_path):
     }
     lines = numbered({"a.csv": [*reasons, HEADER, line(tail_num='"T1,spare"')]})
     found = audits.malformed_line_reasons(spark, made_up.write_tables(tmp_path, flight_lines=lines))
-    assert_same_rows(found, [("a.csv", reason, 1, n) for n, reason in enumerate(reasons.values(), 1)])
+    expected = [("a.csv", reason, 1, n) for n, reason in enumerate(reasons.values(), 1)]
+    assert_same_rows(found, expected)
 
 
 def test_a_bad_field_rejects_its_line_even_if_no_query_reads_it(spark):
