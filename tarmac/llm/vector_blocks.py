@@ -1,12 +1,15 @@
 """Searching a sharded vector index with a set of queries of any size.
 
 Rows are dealt into shards by a hash of their id, so copies of one vector spread evenly. Queries are
-dealt into blocks in the same way. Each shard meets each block once, through a shuffle: nothing is
-broadcast, and a task holds one shard and one block at a time.
+dealt into blocks in the same way, and the blocks into *lanes*. A shuffle brings each shard to each
+lane, whose blocks then stream past it. Nothing is broadcast, and a task holds one shard and one
+block at a time.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,8 @@ from tarmac.functions.numbers import is_finite
 from tarmac.llm.columns import shuffle_partitions
 from tarmac.runtime import checkpoint, task_slots
 
-_QUERIES_PER_BLOCK = 2**14
+_QUERIES_PER_BLOCK = 2**13
+_QUERIES_PER_LANE = 2**17
 
 # Given a query's id and vector, the columns of its best rows in one shard.
 ShardSearch = Callable[[int, np.ndarray], dict[str, np.ndarray]]
@@ -55,24 +59,30 @@ def search_shards(
     """Each query's `k` best rows over all shards of its length, ties to the smaller `vec_id`."""
     spark = index.sparkSession
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    blocks = math.ceil(max(queries.count() / _QUERIES_PER_BLOCK, task_slots(spark) / shards))
+    count = queries.count()
+    lanes = max(math.ceil(count / _QUERIES_PER_LANE), task_slots(spark) // shards, 1)
+    blocks = lanes * max(math.ceil(count / lanes / _QUERIES_PER_BLOCK), 1)
     asked = _packed(queries, blocks, lambda matrix: {"queries": matrix.tobytes()}, "queries binary")
-    asked = asked.withColumnsRenamed({"part": "block", "ids": "query_ids"})
+    asked = asked.withColumn("lane", F.col("part") % lanes).drop("part")
 
-    tile = ["dims", "shard", "block"]
-    tasks = min(2 * shards * blocks, shuffle_partitions(spark))
-
-    def copied(side: DataFrame, name: str, count: int) -> DataFrame:
-        numbers = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-        return side.withColumn(name, numbers).repartition(tasks, *tile)
+    def copied(side: DataFrame, name: str, copies: int) -> DataFrame:
+        return side.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield _search_tile(batch.slice(row, 1).to_pylist()[0], open_shard)
-
-    tiles = copied(index, "block", blocks).join(copied(asked, "shard", shards).hint("merge"), tile)
-    found = tiles.mapInArrow(search, f"query_id long, {schema}")
+        rows = (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch)))
+        for _, lane in groupby(rows, itemgetter("shard", "lane", "dims")):
+            if (shard := next(lane))["queries"] is None:
+                search_shard = open_shard(shard)
+                yield from (_search_block(block, search_shard) for block in lane)
+
+    tasks = min(shards * lanes, max(shuffle_partitions(spark), task_slots(spark)))
+    found = (
+        copied(index, "lane", lanes)
+        .unionByName(copied(asked, "shard", shards), allowMissingColumns=True)
+        .repartitionById(tasks, F.col("shard") * lanes + F.col("lane"))
+        .sortWithinPartitions("shard", "lane", "dims", F.isnotnull("queries"))
+        .mapInArrow(search, f"query_id long, {schema}")
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), *found.columns[1:])
     return ranked.where(F.col("rank") <= k)
@@ -92,10 +102,9 @@ def _packed(vectors: DataFrame, parts: int, build: Callable, schema: str) -> Dat
     return packed.withColumn("part", F.col("part").cast("int"))
 
 
-def _search_tile(tile: dict, open_shard: Callable[[dict], ShardSearch]) -> pa.RecordBatch:
-    search = open_shard(tile)
-    query_ids = np.frombuffer(tile["query_ids"], np.int64)
-    queries = np.frombuffer(tile["queries"]).reshape(len(query_ids), tile["dims"])
+def _search_block(block: dict, search: ShardSearch) -> pa.RecordBatch:
+    query_ids = np.frombuffer(block["ids"], np.int64)
+    queries = np.frombuffer(block["queries"]).reshape(len(query_ids), block["dims"])
     found = [search(query_id, query) for query_id, query in zip(query_ids, queries)]
     columns = {name: np.concatenate([rows[name] for rows in found]) for name in found[0]}
     counts = [len(rows["vec_id"]) for rows in found]
