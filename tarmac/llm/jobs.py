@@ -55,7 +55,7 @@ def token_plane_files(
     output = output or scratch_path(spark, "token-planes")
     vocabulary = tokenizer_path(WORD_VOCABULARY, tokenizer_dir)
     docs = read_table(spark, source, "documents")
-    write_token_files(docs, output, vocabulary, end_id=2, by_word=True)
+    write_token_files(docs, output, vocabulary, end_id=2, by_word=True, fold_words=True)
     stored = read_token_files(spark, output, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from tarmac.llm.batches import WorkerCopy, offsets_of, portions
 from tarmac.llm.columns import shuffle_partitions, text_or_empty
 from tarmac.llm.plane_codec import PLANE_BITS, pack_chunk, read_chunk
-from tarmac.llm.word_cache import ID_LISTS, PORTION_BYTES, WordCache
+from tarmac.llm.word_cache import ID_LISTS, PORTION_BYTES, WordCache, once_per_word
 from tarmac.runtime import checkpoint, collect_bounded, local_frame
 from tarmac.sources.folders import Folder, file_system_in_task
 
@@ -36,6 +36,10 @@ _INDEX = (
 )
 _DOCUMENTS = pa.list_(pa.struct([(name, pa.int64()) for name in ("id", "at", "n_tokens")]))
 
+# Only Latin-1 letters are folded: they stay single letters in lower case, and never combine.
+_CLOSING_SIGNS = "[!#$%&*,.:;?]+$"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+($|{_CLOSING_SIGNS})"
+
 
 def write_token_files(
     docs: DataFrame,
@@ -44,6 +48,7 @@ def write_token_files(
     end_id: int,
     *,
     by_word: bool = False,
+    fold_words: bool = False,
     block_ids: int = 2**17,
     plane_bits: int = 8,
     level: int = 3,
@@ -55,7 +60,8 @@ def write_token_files(
 
     Each of up to `files` files (default: the shuffle partitions) takes a range of documents, in
     chunks of `block_ids` ids; only its last chunk is shorter. Set `by_word` for a tokenizer that
-    drops white space and never joins across it: each distinct word is then encoded only once.
+    drops white space and never joins across it: each distinct word is then encoded only once. Add
+    `fold_words` if it also ignores case and parts letters from signs, so `Word,` holds `word`.
 
     A null text counts as empty and gives just the end id. A long text spans chunks. Null ids come
     first, equal ids are ordered by a hash of their text, and repeated rows are written each time.
@@ -65,7 +71,7 @@ def write_token_files(
         raise ValueError(f"plane_bits must be one of {PLANE_BITS}, and block_ids positive")
     spark = docs.sparkSession
     files = files or shuffle_partitions(spark)
-    encoder = WorkerCopy(spark, _encoder(Tokenizer.from_file(tokenizer_file), by_word))
+    encoder = WorkerCopy(spark, _encoder(Tokenizer.from_file(tokenizer_file), by_word, fold_words))
     ordered = (
         docs.select(F.col(id_column).cast("long"), text_or_empty(text_column))
         .toDF("id", "text")
@@ -113,7 +119,8 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     return entries.mapInArrow(read, f"doc_id long, start long, n_tokens long, ids {ids}")
 
 
-def _encoder(tokenizer: Tokenizer, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
+def _encoder(tokenizer: Tokenizer, by_word: bool, fold_words: bool) -> Callable:
+    """A function from an Arrow array of texts to their lists of ids."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
@@ -126,7 +133,21 @@ def _encoder(tokenizer: Tokenizer, by_word: bool) -> Callable[[pa.Array], pa.Lis
     if not by_word:
         return encode
     cache = WordCache(encode)
-    return lambda texts: cache.encode(pc.ascii_split_whitespace(texts))
+
+    def encode_by_word(texts: pa.Array) -> pa.ListArray:
+        words = pc.ascii_split_whitespace(texts)
+        if not fold_words:
+            return cache.encode(words)
+        return once_per_word(words, lambda distinct: cache.encode(_folded(distinct)))
+
+    return encode_by_word
+
+
+def _folded(words: pa.Array) -> pa.ListArray:
+    """Plain words as their letters in lower case and their closing signs; others as they are."""
+    parted = pc.replace_substring_regex(words, _CLOSING_SIGNS, r" \0")
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    return pc.ascii_split_whitespace(pc.if_else(is_plain, pc.utf8_lower(parted), words))
 
 
 def _encoded(batches, encode, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:

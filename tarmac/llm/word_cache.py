@@ -16,6 +16,14 @@ PORTION_BYTES = 4 * 2**20
 _NEW_WORDS_BYTES = 2**16
 
 
+def once_per_word(texts: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+    """The ids of texts that are lists of words, from `encode` of their distinct words."""
+    occurrences = texts.flatten().cast(pa.string()).dictionary_encode()
+    per_word = encode(occurrences.dictionary).take(occurrences.indices)
+    first_words = offsets_of(texts.value_lengths().to_numpy())
+    return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
+
+
 class WordCache:
     """Wraps a tokenizer whose ids for a word do not depend on the word's neighbours.
 
@@ -37,10 +45,7 @@ class WordCache:
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """The ids of texts that are given as lists of words."""
         pa.default_memory_pool().release_unused()
-        occurrences = texts.flatten().cast(pa.string()).dictionary_encode()
-        per_word = self._ids_of(occurrences.dictionary).take(occurrences.indices)
-        first_words = offsets_of(texts.value_lengths().to_numpy())
-        return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
+        return once_per_word(texts, self._ids_of)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         spellings, ids = self._spellings.first(self._count), self._ids.first(self._count)

@@ -26,6 +26,7 @@ ODD_ROWS = [
     (3, "It's  WE'LL\u00a0x\u2028y \u0301e e\u0301 ΟΔΟΣ İ. 😀 <|endoftext|>a\x00b\x1cc 12.5!?"),
     (4, "twice"),
     (4, "twice"),
+    (5, " ".join(f"{chr(n)} A{chr(n)}?! {chr(n)}b.'s {chr(n)}\u030c," for n in range(33, 400))),
     (7, prose(7, 20_000)),
     (8, "x" * 5000),
     *((n, prose(n)) for n in range(10, 40)),
@@ -60,14 +61,17 @@ def test_a_full_word_cache_forgets_words_but_stays_right(max_words):
 
 
 @pytest.mark.parametrize(
-    ("vocabulary", "by_word", "plane_bits"),
-    [(jobs.WORD_VOCABULARY, True, 8), ("byte_bpe_50k.json", False, 1)],
+    ("vocabulary", "options"),
+    [
+        (jobs.WORD_VOCABULARY, {"by_word": True, "fold_words": True}),
+        (jobs.WORD_VOCABULARY, {"by_word": True}),
+        ("byte_bpe_50k.json", {"plane_bits": 1}),
+    ],
 )
-def test_odd_documents_come_back_in_id_order(spark, tmp_path, vocabulary, by_word, plane_bits):
+def test_odd_documents_come_back_in_id_order(spark, tmp_path, vocabulary, options):
     path, file = str(tmp_path / "a b%20"), jobs.tokenizer_path(vocabulary)
     docs = with_clashes(texts_frame(spark, ODD_ROWS[::-1]))
-    options = {"by_word": by_word, "plane_bits": plane_bits, "block_ids": 500, "files": 3}
-    write_token_files(docs, path, file, 2, **options)
+    write_token_files(docs, path, file, 2, block_ids=500, files=3, **options)
 
     tokenizer = Tokenizer.from_file(file)
     ids = [tokenizer.encode(text or "", add_special_tokens=False).ids + [2] for _, text in ODD_ROWS]
