@@ -46,7 +46,8 @@ def test_sketches_agree_as_often_as_the_weighted_similarity_says(size, scale):
     elements = numbers.integers(0, 2**63, size).astype(np.uint64)
     first = numbers.random(size) * scale
     second = first * numbers.uniform(0.5, 1.5, size)
-    both = sketches(Bags(np.tile(elements, 2), np.r_[first, second], np.r_[0, size, 2 * size]), 4000)
+    bags = Bags(np.tile(elements, 2), np.r_[first, second], np.r_[0, size, 2 * size])
+    both = sketches(bags, 4000)
     similarity = np.minimum(first, second).sum() / np.maximum(first, second).sum()
     assert (both[0] == both[1]).mean() == pytest.approx(similarity, abs=0.025)
     assert (sketches(Bags(elements, second, np.r_[0, size]), 4000) == both[1]).all()
