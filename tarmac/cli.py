@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,21 +47,21 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """By name, every function of the plans that turns `(spark, source)` into a DataFrame."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """By name, every function of the modules that turns `(spark, source)` into a DataFrame."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and _is_job(inspect.signature(function))
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tarmac", description="Run a job on on-time records.")
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tarmac", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("source", help="a folder of Parquet tables or of text files")
@@ -72,16 +73,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one job. The cluster and its settings are those of `spark-submit`."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, save, show, spark_ui = (options.pop(key) for key in ("job", "save", "show", "spark_ui"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tarmac").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"tarmac {name}").config("spark.ui.enabled", spark_ui)
     spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
 
-    result = jobs()[name](spark, **options)
+    result = jobs(modules)[name](spark, **options)
     if save:
         result = write_parquet(result, save)
     result.show(show, truncate=60)
