@@ -3,7 +3,7 @@
 Each tree labels a vector with the sides on which it lies of 56 random hyperplanes through the
 shard's mean, and is stored as the sorted array of its labels (Bawa, Condie and Ganesan, "LSH
 Forest", 2005). A query descends to its longest matching prefix in every tree. All trees then ascend
-together, one prefix length at a time, and every row met is measured exactly.
+together, one prefix length at a time, and the rows met are ranked by exact distance.
 
 The ascent has no limit on candidates. It ends once a row nearer than the current k-th would have
 been met with the wanted probability (Aumüller and others, "PUFFINN", 2019), at the roots if need
@@ -102,6 +102,12 @@ def _labels(centred: np.ndarray, planes: np.ndarray) -> np.ndarray:
     return labels.view(">u8")[:, :, 0].astype(np.uint64)
 
 
+def _polar(centred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths of vectors, and their directions in single precision."""
+    radii = np.linalg.norm(centred, axis=-1)
+    return radii, np.float32(centred / np.where(radii > 0, radii, 1)[..., None])
+
+
 class _Forest:
     """One shard, opened for searching."""
 
@@ -110,8 +116,8 @@ class _Forest:
         self._ids = np.frombuffer(shard["ids"], np.int64)
         self._vectors = np.frombuffer(shard["vectors"]).reshape(len(self._ids), -1)
         self._centre = self._vectors.mean(axis=0)
-        radii = np.linalg.norm(self._vectors - self._centre, axis=1)
-        self._radii = float(radii.min()), float(radii.max())
+        self._radii, self._directions = _polar(self._vectors - self._centre)
+        self._innermost, self._outermost = float(self._radii.min()), float(self._radii.max())
         self._planes = _hyperplanes(shard["dims"], self._trees, shard["seed"])
         first, last = np.array([[0], [2**64 - 1]], np.uint64)
         self._labels = np.concatenate([first, np.frombuffer(shard["labels"], np.uint64), last])
@@ -119,7 +125,7 @@ class _Forest:
 
     def search(self, query_id: int, query: np.ndarray) -> dict[str, np.ndarray]:
         labels, centred = self._labels, query - self._centre
-        own, radius = _labels(centred[None], self._planes)[0], float(np.linalg.norm(centred))
+        own, (radius, direction) = _labels(centred[None], self._planes)[0], _polar(centred)
         unseen = self._ids != query_id
         best, distances = np.empty(0, np.int64), np.empty(0)
         low = high = np.searchsorted(labels, own)
@@ -139,21 +145,26 @@ class _Forest:
             met[self._rows[ranges(high, higher - high)]] = True
             fresh = np.flatnonzero(met & unseen)
             unseen[fresh] = False
+            fresh = self._contenders(radius, direction, fresh, distances)
             best, distances = self._nearest(query, fresh, best, distances)
             low, high = lower, higher
         searched = np.full(len(best), 1 - unseen.mean())
         return {"vec_id": self._ids[best], "score": distances, "searched": searched}
 
+    def _contenders(self, radius, direction, fresh, distances) -> np.ndarray:
+        """The fresh rows that may be among the k nearest, allowing for single precision's error."""
+        if len(fresh) + len(distances) <= self._k:
+            return fresh
+        radii, cosines = self._radii.take(fresh), self._directions.take(fresh, axis=0) @ direction
+        squares = radius**2 + radii * (radii - 2 * radius * cosines)
+        kth = np.partition(np.concatenate([squares, distances**2]), self._k - 1)[self._k - 1]
+        error = (len(direction) + 4) * 2.0**-23 * (radius + self._outermost) ** 2
+        return fresh[squares <= kth + error]
+
     def _nearest(self, query, fresh, best, distances) -> tuple[np.ndarray, np.ndarray]:
-        """Measure the fresh rows, and keep the k nearest of them and the best so far."""
-        gaps = self._vectors.take(fresh, axis=0)
-        gaps -= query
-        gaps *= gaps
-        rows = np.concatenate([best, fresh])
-        distances = np.concatenate([distances, np.sqrt(gaps.sum(axis=1))])
-        if len(rows) > self._k:
-            close = distances <= np.partition(distances, self._k - 1)[self._k - 1]
-            rows, distances = rows[close], distances[close]
+        """Measure the fresh rows exactly, and keep the k nearest of them and the best so far."""
+        measured = np.sqrt(((self._vectors[fresh] - query) ** 2).sum(axis=1))
+        rows, distances = np.concatenate([best, fresh]), np.concatenate([distances, measured])
         order = np.lexsort((rows, distances))[: self._k]
         return rows[order], distances[order]
 
@@ -164,7 +175,7 @@ class _Forest:
         from the centre the shard's rows lie. A hyperplane parts the two with chance angle / pi.
         """
         tangent = math.sqrt(max(radius**2 - distance**2, 0))
-        other = min(max(tangent, self._radii[0]), self._radii[1])
+        other = min(max(tangent, self._innermost), self._outermost)
         if radius * other == 0:
             return False
         cosine = (radius**2 + other**2 - distance**2) / (2 * radius * other)
