@@ -21,6 +21,7 @@ from pyspark.sql.types import NumericType
 from tarmac.functions.numbers import finite_or_null
 from tarmac.llm.selection import Search, weighted_cuts
 from tarmac.runtime import checkpoint, collect_bounded, local_frame
+from tarmac.sources.folders import write_parquet
 
 # A sort key is a coordinate followed by a hash that breaks ties; a double holds both exactly.
 _STEPS, _TIES = 2**20, 2**32
@@ -96,6 +97,11 @@ def fit_kd_tree(
     return KdTree(tuple(dimensions), shards, tuple(filter(None, levels)), sort_keys)
 
 
+def write_shards(rows: DataFrame, tree: KdTree, path: str) -> DataFrame:
+    """Publish the rows with a subfolder per shard. A large shard is written by several tasks."""
+    return write_parquet(tree.assign(rows).hint("rebalance", "shard"), path, partition_by="shard")
+
+
 def with_slots(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add or replace `slot`, which numbers the rows of each `shard` from 0 in the given order.
 

@@ -1,5 +1,6 @@
 """K-d tree shards: equal bytes, compact boxes and gapless slots."""
 
+import re
 import zlib
 from collections import defaultdict
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm import jobs
-from tarmac.llm.kd_shards import fit_kd_tree, with_slots
+from tarmac.llm.kd_shards import fit_kd_tree, with_slots, write_shards
 from tarmac.llm.selection import Search, weighted_cuts
 from tarmac.runtime import local_frame
 from tests.comparing import assert_same_rows, plan_of, rows_of
@@ -30,14 +31,17 @@ def test_cuts_leave_the_nearest_possible_weight_below_them(spark):
         assert abs(weights[keys < cuts[group]].sum() - weight) == np.abs(possible - weight).min()
 
 
-def test_a_grid_is_cut_into_its_quarters(spark):
+def test_a_grid_is_cut_into_its_quarters(spark, tmp_path):
     grid = with_clashes(spark.range(400).selectExpr("id AS n", "id % 20 AS x", "id DIV 20 AS y"))
     dimensions = {"x": F.col("x"), "y": F.col("y") * 1000}
     tree = fit_kd_tree(grid, dimensions, F.lit(10), ["n"], target_bytes=1000)
     placed = with_slots(tree.assign(grid), ["n"]).collect()
     assert all(row.shard == 2 * (row.x // 10) + row.y // 10 for row in placed)
     assert all(row.slot == row.y % 10 * 10 + row.x % 10 and row.weight == "mine" for row in placed)
-    assert "Python" not in plan_of(tree.assign(grid))
+    assert not re.search("Python|NestedLoop|Exchange hash", plan_of(tree.assign(grid), "simple"))
+    write_shards(grid, tree, str(tmp_path / "out"))
+    last = spark.read.parquet(str(tmp_path / "out" / "shard=3"))
+    assert_same_rows(last, grid.where("x >= 10 AND y >= 10").drop("shard"))
 
 
 def test_odd_rows_and_a_dominant_text_are_spread_evenly(spark, tmp_path):
