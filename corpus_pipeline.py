@@ -46,7 +46,10 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenising_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `n_tokens` and the SentencePiece `ids` of every row; a null text has none."""
+    """`doc_id`, `n_tokens` and the SentencePiece `ids` of every row; a null text has none.
+
+    The few texts that are large enough to be shared among tasks come after the others.
+    """
     encoded = PieceTokenizer(spark, tokenizer_path(PIECE_MODEL)).encode(docs)
     return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids")
 
