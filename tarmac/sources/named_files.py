@@ -19,8 +19,6 @@ from tarmac.runtime import input_tasks, task_slots
 from tarmac.sources.folders import Folder, file_system_in_task
 from tarmac.sources.text import BYTE_ORDER_MARK
 
-_PARTS = "path string, modificationTime timestamp, length long, content binary, file string"
-
 
 def write_named_files(lines: DataFrame, folder: str) -> None:
     """Publish one bzip2 file per `file_name`, with its lines in `line_id` order.
@@ -39,21 +37,10 @@ def write_named_files(lines: DataFrame, folder: str) -> None:
     )
     writer = in_order.drop("line_id").write.partitionBy("file").option("maxRecordsPerFile", 0)
     with Folder(spark, folder).publishing() as draft, Folder(spark, draft).workspace() as workspace:
-        scratch = workspace.path
-
-        def join_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    name = _stored_name(unquote_plus(row["file"][1:]))
-                    _join(row["parts"], f"{scratch}/{uuid.uuid4().hex}", f"{draft}/{name}")
-                yield batch.select(["file"])
-
-        writer.text(f"{scratch}/parts", compression="bzip2")
-        parts = spark.read.load(f"{scratch}/parts", "binaryFile", _PARTS)
-        task = F.regexp_extract("path", r"/part-(\d+)[^/]*$", 1).cast("int")
-        paths = F.sort_array(F.collect_list(F.struct(task, "path")))["path"].alias("parts")
-        files = parts.repartition(tasks, "file").groupBy("file").agg(paths)
-        files.mapInArrow(join_files, "file string").count()
+        parts = workspace / "parts"
+        writer.text(parts.path, compression="bzip2")
+        if parts.size():
+            _join_files(parts, draft, tasks)
 
 
 def original_name(file_name: Column | str) -> Column:
@@ -66,6 +53,23 @@ def _stored_name(file_name: str) -> str:
     return f"+{name}" if name.startswith(("_", ".")) else name
 
 
+def _join_files(parts: Folder, target: str, tasks: int) -> None:
+    """Let tasks make a file in `target` of each subfolder of `parts`."""
+    scratch = parts.path
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                name = _stored_name(unquote_plus(row["file"][1:]))
+                _join(row["paths"], f"{scratch}/_{uuid.uuid4().hex}", f"{target}/{name}")
+            yield batch.select(["file"])
+
+    listed = parts.spark.read.load(parts.path, "binaryFile").repartition(tasks, "file")
+    number = F.regexp_extract("path", r"/part-(\d+)[^/]*$", 1).cast("int")
+    paths = F.sort_array(F.collect_list(F.struct(number, "path")))["path"].alias("paths")
+    listed.groupBy("file").agg(paths).mapInArrow(join, "file string").count()
+
+
 def _join(parts: list[str], temporary: str, target: str) -> None:
     """Copy compressed parts into one file, which gets its name only when it is complete."""
     store, temporary = file_system_in_task(temporary)
