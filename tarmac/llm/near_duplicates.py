@@ -6,21 +6,20 @@ Every pair in a bucket has to be settled, but no pair is ever a row and no bucke
 1. A node's *anchor* is the most central node that it shares a bucket with. The nodes of an anchor
    are dealt into *blocks* of bounded size, and the anchor visits them all. One task per block links
    what it finds there. That settles small groups, and ties a huge one together in linear work.
-2. A bucket is still open if it spans blocks and not all its nodes are known to be connected. Its
-   *strays*, which are not connected to its most central node, then meet its other nodes, one pair
-   of blocks to a task. This costs in proportion to the blocks that have strays, and drops no pair.
+2. Where a bucket spans blocks and not all its nodes are connected yet, the nodes concerned meet,
+   one pair of blocks to a task (see `open_buckets`). No pair is dropped.
 3. The connected components of what is left to merge are the classes.
 
 Joins are plain ones between stored tables, which adaptive execution splits where a key is hot.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.columns import fingerprint, text_or_empty, unused_name
 from tarmac.llm.components import connected_components, renamed
+from tarmac.llm.open_buckets import link_across_blocks
 from tarmac.llm.similarity import Similarity
 from tarmac.runtime import checkpoint
 
@@ -86,7 +85,7 @@ def _classes(digests: DataFrame, similarity: Similarity, block_bytes: int) -> Da
 
     # An anchor's name labels nodes in other blocks, whatever label it got in its own.
     aliases = placed.join(anchors, placed.node == anchors.anchor, "semi").select("node", "label")
-    crossing = _link_across_blocks(members.join(placed, "node"), suspects, similarity)
+    crossing = link_across_blocks(members.join(placed, "node"), suspects, similarity, block_bytes)
     labelled = renamed(placed, "label", connected_components(aliases.union(crossing)))
 
     own = F.struct(F.isnull("id").alias("unnamed"), "id", "digest")
@@ -172,39 +171,3 @@ def _link_within_blocks(
     )
     blocks = suspects.withColumn("resident", F.lit(True)).union(visits).groupBy("block")
     return checkpoint(blocks.applyInArrow(link, "node long, block long, label long"))
-
-
-def _link_across_blocks(
-    members: DataFrame, suspects: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Links between labels, from all pairs that share a bucket but neither block nor label."""
-
-    def link(rows):
-        before = rows["label"].to_numpy()
-        after = similarity.link(rows, before, rows["block"].to_numpy())
-        old, new = np.unique(np.stack([before, after])[:, before != after], axis=1)
-        return pa.table({"a": old, "b": new})
-
-    members = checkpoint(members)
-    is_open = (F.min("block") < F.max("block")) & (F.min("label") < F.max("label"))
-    buckets = members.groupBy("bucket").agg(
-        is_open.alias("open"), F.max_by("label", "centrality").alias("main")
-    )
-    stray = (F.col("label") != F.col("main")).alias("stray")
-    unsettled = members.join(checkpoint(buckets.where("open")), "bucket")
-    unsettled = checkpoint(unsettled.select("bucket", "node", "block", "label", stray))
-
-    # Every block of a bucket invites its strays; one that has strays invites the others too.
-    invitations = checkpoint(
-        unsettled.groupBy("bucket", F.col("block").alias("host"))
-        .agg(F.array_distinct(F.array(F.lit(True), ~F.bool_or("stray"))).alias("invited"))
-        .select("bucket", "host", F.explode("invited").alias("stray"))
-    )
-    trips = (
-        unsettled.join(invitations, ["bucket", "stray"])
-        .where(F.col("host") != F.col("block"))
-        .select("node", "label", F.least("block", "host"), F.greatest("block", "host"))
-        .toDF("node", "label", "low", "high")
-        .distinct()
-    )
-    return trips.join(suspects, "node").groupBy("low", "high").applyInArrow(link, "a long, b long")

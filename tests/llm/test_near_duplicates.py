@@ -8,10 +8,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tarmac.llm import jobs
+from tarmac.llm import jobs, open_buckets
 from tarmac.llm.components import connected_components
 from tarmac.llm.darts import Bags, sketches
 from tarmac.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from tarmac.llm.similarity import Similarity
 from tarmac.runtime import local_frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import edited, prose, texts_frame, with_clashes
@@ -64,7 +65,9 @@ def test_components_of_a_long_chain_and_a_star(spark, last_step):
     assert sorted(map(sorted, members.values())) == [list(range(40)), list(range(100, 400))]
 
 
-def test_no_link_is_lost_when_groups_are_split_over_many_blocks(spark):
+@pytest.mark.parametrize("crowded_blocks", [0, 1000])
+def test_no_link_is_lost_when_groups_are_split_over_many_blocks(spark, monkeypatch, crowded_blocks):
+    monkeypatch.setattr(open_buckets, "CROWDED_BLOCKS", crowded_blocks)
     base, passage, drifting = prose(1, 150), prose(2, 60), [prose(3, 100)]
     for step in range(12):
         drifting.append(edited(drifting[-1], 1, 1000 + step))
@@ -82,6 +85,16 @@ def test_no_link_is_lost_when_groups_are_split_over_many_blocks(spark):
     assert_same_rows(found, classes_of_all_pairs(rows))
 
 
+def test_texts_that_only_share_a_passage_leave_a_crowded_bucket_unpaired(spark):
+    texts = [f"{prose(0, 60)} {prose(n, 30)}" for n in range(1, 200)]
+    texts.append(edited(texts[7], 1, 1))
+    rows = [(1, node, 1000, node % 9, node, node > 0, text) for node, text in enumerate(texts)]
+    schema = "bucket long, node long, load int, block long, label long, stray boolean, text string"
+    nodes = local_frame(spark, rows, schema)
+    kept = open_buckets.without_hopeless_strays(nodes.drop("text"), nodes, Similarity(), 10_000)
+    assert_same_rows(kept.select("node"), [(0,), (7,), (199,)])
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     rows = [(9, prose(1)), (4, edited(prose(1), 1, 1)), (5, prose(2)), (5, prose(2)), (None, None)]
     docs = with_clashes(texts_frame(spark, rows))
