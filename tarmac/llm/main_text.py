@@ -158,14 +158,15 @@ def _described(pages: list[list[Node]]) -> tuple[Forest, np.ndarray, np.ndarray]
     is_other = np.delete(hints, _HINT_COLUMNS["article"], axis=1).any(axis=1)
     is_article = hints[:, _HINT_COLUMNS["article"]] * ~is_other
     marks = np.column_stack([is_other, is_article, tags[:, _TAG_COLUMNS["article"]]]) > 0
-    inside, holds = forest.inherited(marks), forest.subtree_sums(marks) > 0
-    outside_articles = (holds[roots] & ~holds & ~inside)[:, 1:]
+    inside, counts = forest.inherited(marks), forest.subtree_sums(marks)
+    outside_articles = ((counts[roots] > 0) & (counts == 0) & ~inside)[:, 1:]
+    has_title = forest.subtree_sums(tags[:, _TAG_COLUMNS["h1"]]) > 0
 
     plain = chars - link_chars
-    own = [chars, plain, plain * ~inside[:, 0], chars > 0, tags[:, _TAG_COLUMNS["h1"]], is_article]
-    chars, plain, unmarked, blocks, titles, articles = forest.subtree_sums(np.column_stack(own)).T
-    largest_child = np.zeros(len(nodes))
-    np.maximum.at(largest_child, above[parents >= 0], unmarked[parents >= 0])
+    own = np.column_stack([chars, plain, plain * ~inside[:, 0], chars > 0])
+    chars, plain, unmarked, blocks = forest.subtree_sums(own).T
+    # Prose is unmarked text in children that are single blocks, as an article's paragraphs are.
+    prose = np.bincount(above, unmarked * (blocks == 1) * (parents >= 0), len(nodes))
     measures = [
         np.log1p(chars) / 5,
         np.log1p(plain / np.maximum(blocks, 1)) / 5,
@@ -176,11 +177,20 @@ def _described(pages: list[list[Node]]) -> tuple[Forest, np.ndarray, np.ndarray]
         (chars == chars[roots]) & is_other,
         unmarked / np.maximum(unmarked[roots], 1),
         unmarked / np.maximum(unmarked[above], 1),
-        largest_child / np.maximum(unmarked[roots], 1),
-        titles > 0,
-        (titles > 0) & is_other,
-        articles > is_article,
+        _greatest(unmarked * (parents >= 0), above) / np.maximum(unmarked[roots], 1),
+        prose / np.maximum(_greatest(prose, roots)[roots], 1),
+        has_title,
+        has_title & is_other,
+        np.bincount(above, has_title & (blocks == 1) & ~is_other, len(nodes)) > 0,
+        counts[:, 1] > is_article,
         is_article,
         is_other,
     ]
     return forest, roots, np.column_stack([tags, hints, outside_articles, *measures])
+
+
+def _greatest(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each node, the greatest of the values that belong to its place; 0 if none does."""
+    greatest = np.zeros(len(values))
+    np.maximum.at(greatest, places, values)
+    return greatest

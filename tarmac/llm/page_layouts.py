@@ -28,7 +28,7 @@ def labelled_layouts(count: int = 400, seed: int = 0) -> list[tuple[str, list[st
 class _Layout:
     def __init__(self, draws: random.Random):
         self._draws = draws
-        self._style = draws.choice(["tags", "tags", "names", "names", "bare"])
+        self._style = draws.choice(["tags", "names", "bare"])
         self._blocks = 0
         self._content: list[str] = []
 
@@ -78,14 +78,11 @@ class _Layout:
 
     def _part(self, kind: str) -> str:
         """A part that is not main text. On a page without marks it is short or made of links."""
-        longest = 10 if self._style == "bare" else self._draws.choice([10, 40, 120])
+        longest = 25 if self._style == "bare" else self._draws.choice([10, 40, 120])
         first, second = self._text(2, longest), self._text(2, longest)
         prose = self._draws.choice([first, f"<p>{first}</p>", f"<p>{first}<p>{second}"])
-        if kind == "comments" and self._style != "bare":
-            said = (self._text(3, 2 * longest) for _ in range(self._size(1, 8)))
-            said = [f"<p>{text}</p>" for text in said]
-            if self._chance(0.6):
-                said = [self._marked(kind, f"<b>{self._text(1, 2)}</b>{text}") for text in said]
+        if kind == "comments":
+            said = [self._comment(2 * longest) for _ in range(self._size(1, 8))]
             return self._marked(kind, self._heading() + "".join(said))
         if kind == "form":
             prose += f"<label>{self._text(1, 3)}</label><input><button>{self._text(1, 2)}</button>"
@@ -99,12 +96,23 @@ class _Layout:
             return f"<div>{prose}</div>"
         return self._marked(kind, prose, _OWN_TAGS.get(kind))
 
+    def _comment(self, longest: int) -> str:
+        """A reader's comment. On a page without marks, its shape gives it away."""
+        said = f"<p>{self._text(3, longest)}</p>"
+        if self._style != "bare" and self._chance(0.3):
+            return said
+        name = self._text(1, 2)
+        author = self._draws.choice([f"<b>{name}</b>", f"<a href=x>{name}</a> today"])
+        reply = f"<a href=x>{self._text(1, 1)}</a>" if self._chance(0.4) else ""
+        return self._marked("comments", author + said + reply)
+
     def _marked(self, kind: str, inner: str, own_tag: str | None = None) -> str:
         if self._style == "tags" and own_tag:
             return f"<{own_tag}>{inner}</{own_tag}>"
         tag = self._draws.choice(["div", "div", "div", "section"])
         name = self._draws.choice(["", "", "", "post-"]) + HINT_WORDS[kind].split()[0]
-        return f"<{tag} class='{'' if self._style == 'bare' else name}'>{inner}</{tag}>"
+        is_bare = self._style == "bare" or kind == "comments" and self._chance(0.1)
+        return f"<{tag} class='{'' if is_bare else name}'>{inner}</{tag}>"
 
     def _maybe_wrapped(self, inner: str) -> str:
         if self._chance(0.15):
