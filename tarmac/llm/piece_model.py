@@ -1,7 +1,7 @@
 """A SentencePiece model inside a task: encoding, decoding and the transfer matrices of chunks."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from tarmac.llm.batches import offsets_of, ranges, utf8_of
+from tarmac.llm.batches import offsets_of, portions, ranges, utf8_of
 from tarmac.llm.max_plus import Matrix
 from tarmac.llm.piece_lattice import Lattice
 from tarmac.llm.word_cache import WordCache
@@ -23,6 +23,7 @@ START = (0, 0)
 
 _WORD_END = re.compile("[^ ] ")
 _TEXTS_DECODED_AT_ONCE = 128
+_MATRIX_PORTION_BYTES = 2**16
 
 
 class Window(NamedTuple):
@@ -88,14 +89,21 @@ class PieceModel:
             windows.append(Window(normalised[first : end + reach - 1], start - first, end - first))
         return windows
 
-    def transfer_matrices(self, windows: Sequence[Window]) -> list[Matrix]:
+    def transfer_matrices(self, windows: Iterable[Window]) -> list[Matrix]:
         """Per chunk, the best score from each state of its start to each state of its end.
 
         A chunk owns the pieces that begin in it. Its whole words add the same to every entry and
-        cannot change the best path, so they are left out.
+        cannot change the best path, so they are left out. Equal chunks are worked on once.
         """
+        trimmed = [_without_whole_words(window) for window in windows]
+        distinct, matrices = list(dict.fromkeys(trimmed)), {}
+        texts = pa.array([window.text for window in distinct], pa.string())
+        for part in portions(texts, _MATRIX_PORTION_BYTES):
+            matrices.update(zip(distinct[part], self._matrices(distinct[part])))
+        return [matrices[window] for window in trimmed]
+
+    def _matrices(self, windows: list[Window]) -> list[Matrix]:
         lattice = self._lattice
-        windows = [_without_whole_words(window) for window in windows]
         entries = [(n, state) for n, window in enumerate(windows) for state in self._states(window)]
         texts = [windows[n].text[windows[n].start - back :] for n, (back, _) in entries]
         first = np.array([back + ahead for _, (back, ahead) in entries])

@@ -30,7 +30,6 @@ from tarmac.llm.word_cache import PORTION_BYTES
 _STATE = "struct<back int, ahead int>"
 _MATRIX = f"array<struct<entry {_STATE}, exit {_STATE}, score double>>"
 _WINDOW = "struct<text string, start int, end int>"
-_MATRIX_PORTION_BYTES = 2**17
 
 
 class PieceTokenizer:
@@ -120,11 +119,8 @@ class PieceTokenizer:
 
         @F.arrow_udf(_MATRIX)
         def transfer(windows: pa.Array) -> pa.Array:
-            matrices = []
-            for part in portions(windows.field("text"), _MATRIX_PORTION_BYTES):
-                some = [Window(**window) for window in windows[part].to_pylist()]
-                matrices += map(_cells, model.get().transfer_matrices(some))
-            return pa.array(matrices, kind)
+            each = (Window(**window.as_py()) for window in windows)
+            return pa.array(map(_cells, model.get().transfer_matrices(each)), kind)
 
         def resolve(document):
             document = document.sort_by("chunk")
