@@ -1,9 +1,15 @@
-"""A web page as a tree of its block elements, whose leaves are the blocks of text."""
+"""A web page as a tree of its block elements, whose leaves are the blocks of text.
+
+Tags are found with one pattern, in time proportional to the page. The standard library's parser
+takes quadratic time on some malformed pages, which would stall a task.
+"""
 
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
+
+from tarmac.sources.text import BYTE_ORDER_MARK
 
 TEXT = "#text"
 
@@ -18,6 +24,10 @@ _UNREAD_TAGS = frozenset(
     """audio canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("iframe", "script", "style", "textarea", "title")
+}
 _PAGE_TAGS = frozenset({"html", "head", "body"})
 
 # Elements whose end tag may be left out, and the start tags that end them.
@@ -52,6 +62,15 @@ _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A comment, a declaration, or a tag as its slash, name and attributes. Each may run to the end.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
+      | <(/?) ([a-zA-Z][^\s/>]*) ((?: [^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | = )*) >?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
+
 
 @dataclass
 class Node:
@@ -67,34 +86,45 @@ class Node:
 
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, the root first. Missing and stray end tags are tolerated."""
-    builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    builder.close()
+    html, builder, place = html.removeprefix(BYTE_ORDER_MARK), _TreeBuilder(), 0
+    while found := _MARKUP.search(html, place):
+        builder.add_text(html[place : found.start()])
+        (slash, name, attributes), place = found.groups(), found.end()
+        if not name:
+            continue
+        tag = name.lower()
+        if not slash:
+            builder.start_tag(tag, attributes)
+        if slash or tag in _UNREAD_TAGS and attributes.endswith("/"):
+            builder.end_tag(tag)
+        elif tag in _RAW_TEXT_ENDS:
+            place = _RAW_TEXT_ENDS[tag].search(html, place).start()
+    builder.add_text(html[place:])
     builder.end_block()
     return builder.nodes
 
 
-def _hints(attributes: list[tuple[str, str | None]]) -> frozenset[str]:
+def _hints(attributes: str) -> frozenset[str]:
     found = set()
-    for name, value in attributes:
-        if name in ("class", "id", "role", "itemprop") and value:
-            words = _WORD.findall(_ABOUT_OTHERS.sub("", value))
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name in ("class", "id", "role", "itemprop"):
+            words = _WORD.findall(_ABOUT_OTHERS.sub("", value.strip("\"'")))
             found.update(_HINT_OF.get(word.lower()) for word in words)
-        elif name == "hidden" or name == "style" and _NOT_SHOWN.search(value or ""):
+        elif name == "hidden" or name == "style" and _NOT_SHOWN.search(value):
             found.add("hidden")
     return frozenset(found - {None})
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.nodes = [Node(-1, 0, "html")]
         self._open, self._open_tags = [0], Counter()
         self._parts: list[str] = []
         self._link_chars, self._in_link = 0, False
         self._unread, self._unread_depth = "", 0
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def start_tag(self, tag: str, attributes: str) -> None:
         if self._unread_depth:
             self._unread_depth += tag == self._unread
         elif tag in _UNREAD_TAGS:
@@ -102,13 +132,13 @@ class _TreeBuilder(HTMLParser):
         elif tag in _VOID_TAGS:
             self._parts.append(" " if tag in ("br", "hr") else "")
         elif tag not in _PAGE_TAGS:
-            hints = _hints(attrs) if attrs else frozenset()
+            hints = _hints(attributes) if attributes else frozenset()
             # An inline element is part of its block, unless it is marked as something else.
             if tag in _BLOCKS or hints - {"article"}:
                 self._start_element(tag, hints)
             self._in_link |= tag == "a"
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if self._unread_depth:
             self._unread_depth -= tag == self._unread
             return
@@ -119,14 +149,12 @@ class _TreeBuilder(HTMLParser):
                 pass
         self._in_link &= tag != "a" and tag not in ("li", "p", "td", "div", "nav")
 
-    def handle_data(self, data: str) -> None:
-        if not self._unread_depth:
-            self._parts.append(data)
-            self._link_chars += len(data) * self._in_link
-
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Read `<![...>` as a comment, as browsers do; the base class raises on unknown kinds."""
-        return self.parse_bogus_comment(i, report)
+    def add_text(self, text: str) -> None:
+        if text and not self._unread_depth:
+            if "&" in text:
+                text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            self._parts.append(text)
+            self._link_chars += len(text) * self._in_link
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):

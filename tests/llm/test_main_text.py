@@ -76,6 +76,12 @@ def test_blocks_of_sloppy_markup(page, blocks):
     assert [node.text for node in parse_page(page) if node.text] == blocks
 
 
+@pytest.mark.parametrize("damage", ["<a ", "<!--", "<p a='", "<title>", "&#" + "9" * 5000], ids=len)
+def test_endlessly_repeated_damage_is_read_in_one_pass(damage):
+    page = "<p>Intact</p>" + damage * (500_000 // len(damage))
+    assert parse_page(page)[2].text == "Intact"
+
+
 def test_layouts_that_were_not_learned_from(model):
     layouts = labelled_layouts(150, seed=1)
     marginals = content_marginals(model, [page for page, _ in layouts])
