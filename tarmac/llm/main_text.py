@@ -155,16 +155,19 @@ def _described(pages: list[list[Node]]) -> tuple[Forest, np.ndarray, np.ndarray]
     for row, node in enumerate(nodes):
         for hint in _hints(node):
             hints[row, _HINT_COLUMNS[hint]] = 1
+    own = np.column_stack([chars, chars - link_chars, chars > 0, tags[:, _TAG_COLUMNS["h1"]]])
+    chars, plain, blocks, titles = forest.subtree_sums(own).T
+    has_title = titles > 0
+    # A mark on the whole of a page, such as a form around it all, says nothing about its parts.
+    wraps_page = (chars == chars[roots]) & (has_title | (tags[:, _TAG_COLUMNS["form"]] > 0))
     is_other = np.delete(hints, _HINT_COLUMNS["article"], axis=1).any(axis=1)
+    hints[is_other & wraps_page], is_other = 0, is_other & ~wraps_page
     is_article = hints[:, _HINT_COLUMNS["article"]] * ~is_other
+
     marks = np.column_stack([is_other, is_article, tags[:, _TAG_COLUMNS["article"]]]) > 0
     inside, counts = forest.inherited(marks), forest.subtree_sums(marks)
     outside_articles = ((counts[roots] > 0) & (counts == 0) & ~inside)[:, 1:]
-    has_title = forest.subtree_sums(tags[:, _TAG_COLUMNS["h1"]]) > 0
-
-    plain = chars - link_chars
-    own = np.column_stack([chars, plain, plain * ~inside[:, 0], chars > 0])
-    chars, plain, unmarked, blocks = forest.subtree_sums(own).T
+    unmarked = forest.subtree_sums(own[:, 1] * ~inside[:, 0])
     # Prose is unmarked text in children that are single blocks, as an article's paragraphs are.
     prose = np.bincount(above, unmarked * (blocks == 1) * (parents >= 0), len(nodes))
     measures = [
@@ -173,8 +176,7 @@ def _described(pages: list[list[Node]]) -> tuple[Forest, np.ndarray, np.ndarray]
         np.minimum(blocks, 8) / 8,
         chars == 0,
         1 - (plain + 1) / (chars + 1),
-        plain / (plain[roots] + 1),
-        (chars == chars[roots]) & is_other,
+        chars == chars[roots],
         unmarked / np.maximum(unmarked[roots], 1),
         unmarked / np.maximum(unmarked[above], 1),
         _greatest(unmarked * (parents >= 0), above) / np.maximum(unmarked[roots], 1),
@@ -185,6 +187,7 @@ def _described(pages: list[list[Node]]) -> tuple[Forest, np.ndarray, np.ndarray]
         counts[:, 1] > is_article,
         is_article,
         is_other,
+        forest.inherited(is_other & ~has_title),
     ]
     return forest, roots, np.column_stack([tags, hints, outside_articles, *measures])
 

@@ -17,7 +17,7 @@ _OWN_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
-_ARTICLE_BLOCKS = ["p"] * 10 + ["div", "h2", "h3", "ul", "ol", "table", "blockquote", "pre"]
+_ARTICLE_BLOCKS = ["p"] * 12 + "div h2 h3 h4 ul ol table blockquote pre section".split()
 
 
 def labelled_layouts(count: int = 400, seed: int = 0) -> list[tuple[str, list[str]]]:
@@ -33,16 +33,29 @@ class _Layout:
         self._content: list[str] = []
 
     def page(self) -> tuple[str, list[str]]:
+        return self._note() if self._chance(0.1) else self._site(), self._content
+
+    def _note(self) -> str:
+        """A little unmarked text or none, and otherwise only parts that say what they are."""
+        self._style = "tags"
+        if self._chance(0.3):
+            return self._part(self._draws.choice(["menu", "advert", "notice", "footer"]))
+        tag = self._draws.choice(["p", "p", "div", "h1", "span"])
+        count = 1 if tag == "span" else self._size(1, 3)
+        text = "".join(f"<{tag}>{self._kept(1, 30)}</{tag}>" for _ in range(count))
+        return self._some("menu") + self._maybe_wrapped(text) + self._some("footer")
+
+    def _site(self) -> str:
         top = self._some("notice", "header", "menu", "advert", chance=0.6)
         column = self._some("menu", "advert") + self._article()
-        column = self._maybe_wrapped(column + self._some("sharing", "advert", "comments", "form"))
-        column += self._some("other")
+        column += self._some("sharing", "advert", "comments", "form") + self._unmarked_comments()
+        column = self._maybe_wrapped(column) + self._some("other")
         columns = self._draws.sample([column, self._some("sidebar", chance=0.5)], 2)
         if self._chance(0.1):
             columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
         bottom = self._some("form", "notice") + self._some("footer", chance=0.9)
         body = self._maybe_wrapped(top + self._maybe_wrapped("".join(columns)) + bottom)
-        return (f"<form>{body}</form>" if self._chance(0.04) else body), self._content
+        return f"<form>{body}</form>" if self._chance(0.04) else body
 
     def _article(self) -> str:
         bare = self._style == "bare"
@@ -67,6 +80,8 @@ class _Layout:
         kind = self._draws.choice(_ARTICLE_BLOCKS)
         if kind in ("ul", "ol"):
             return f"<{kind}>{''.join(f'<li>{self._kept(1, 20)}' for _ in range(3))}</{kind}>"
+        if kind == "section":
+            return f"<section><h2>{self._kept(1, 8)}</h2>{self._article_block(longest)}</section>"
         if kind == "table":
             return f"<table><tr><th>{self._kept(1, 3)}<td>{self._kept(1, 9)}</table>"
         text = self._kept(1, 8) if kind[0] == "h" else self._kept(longest // 4 + 1, longest)
@@ -96,6 +111,11 @@ class _Layout:
             return f"<div>{prose}</div>"
         return self._marked(kind, prose, _OWN_TAGS.get(kind))
 
+    def _unmarked_comments(self) -> str:
+        style, self._style = self._style, "bare"
+        comments, self._style = self._some("comments", chance=0.2), style
+        return comments
+
     def _comment(self, longest: int) -> str:
         """A reader's comment. On a page without marks, its shape gives it away."""
         said = f"<p>{self._text(3, longest)}</p>"
@@ -111,8 +131,7 @@ class _Layout:
             return f"<{own_tag}>{inner}</{own_tag}>"
         tag = self._draws.choice(["div", "div", "div", "section"])
         name = self._draws.choice(["", "", "", "post-"]) + HINT_WORDS[kind].split()[0]
-        is_bare = self._style == "bare" or kind == "comments" and self._chance(0.1)
-        return f"<{tag} class='{'' if is_bare else name}'>{inner}</{tag}>"
+        return f"<{tag} class='{'' if self._style == 'bare' else name}'>{inner}</{tag}>"
 
     def _maybe_wrapped(self, inner: str) -> str:
         if self._chance(0.15):

@@ -96,6 +96,7 @@ def test_layouts_that_were_not_learned_from(model):
 def test_hand_written_and_odd_pages(spark, model):
     expected = [(page, MAIN_TEXT) for page in [*PAGES, PAGES[0]]]
     expected += [(None, ""), ("", ""), (f"<nav>{LINKS}</nav><footer>Fine print</footer>", "")]
+    expected += [("No tags at all", "No tags at all"), (f"<nav>{LINKS}</nav><p>Hi</p>", "Hi")]
     expected += [(f"<article>{OTHER * 3000}", " ".join([prose(3, 120)] * 3000))]
     expected += [("<div>" * 3000 + PAGES[0], MAIN_TEXT)]
     rows = [(page, "mine") for page, _ in expected]
