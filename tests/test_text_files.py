@@ -139,6 +139,11 @@ def test_named_files_hold_their_lines_in_order_and_can_be_read_in_splits(spark,
         assert_same_rows(read_lines(spark, str(tmp_path / "out")), [row[1:] for row in rows])
 
 
+def test_no_lines_make_an_empty_folder(spark, tmp_path):
+    write_named_files(local_frame(spark, [], LINES_SCHEMA), str(tmp_path / "out"))
+    assert data_files(tmp_path / "out") == []
+
+
 @pytest.mark.parametrize("compression", [None, "bzip2", "gzip"])
 def test_lines_come_back_as_they_were_written(spark, tmp_path, compression):
     lines = [(text,) for text in ("\ufeffmarked", *made_up.ODD_TEXT)]
