@@ -106,6 +106,11 @@ def test_text_files_are_ingested_as_they_arrive(spark, tmp_path):
     assert_same_rows(typed.select("line_id"), lines.where(lines.line == line()).select("line_id"))
 
 
+def test_a_batch_of_only_empty_files_adds_nothing(spark, tmp_path):
+    source = made_up.write_text_files(tmp_path / "in", {"empty.csv": []})
+    assert streams.stream_ingest_to_parquet(spark, source).count() == 0
+
+
 def test_a_byte_order_mark_that_opens_a_batch_is_kept(spark, tmp_path):
     marked = [f"\ufeff{line()}"] * 2
     source = made_up.write_tables(tmp_path, flight_lines=made_up.numbered({"a.csv": marked}))
