@@ -145,14 +145,17 @@ def apply_to_groups(
 
     The values are those of one column or, if `measures` is a list, tuples of those columns. They
     come as a sequence with an item per row, nulls and repeats included. It is backed by counts, so
-    a group takes memory for its distinct values only, whatever its size.
+    a group takes memory for its distinct values only, whatever its size. Groups become Python
+    values one at a time; the others wait in their Arrow batch, whose size Spark limits by
+    `spark.sql.execution.arrow.maxBytesPerBatch`.
     """
     struct = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(struct)
 
     @F.arrow_udf(struct)
     def apply(groups: pa.Array) -> pa.Array:
-        return pa.array([function(CountedValues(pairs)) for pairs in _lists(groups)], arrow_type)
+        results = [function(CountedValues(_in_slices(group.values))) for group in groups]
+        return pa.array(results, arrow_type)
 
     value = F.col(measures) if isinstance(measures, str) else F.struct(*measures)
     counted = rows.groupBy(*keys, value.alias("_value")).agg(F.count("*").alias("_copies"))
@@ -256,7 +259,7 @@ def _to_python(values: pa.Array) -> list:
     return tuples
 
 
-def _lists(lists: pa.ListArray) -> Iterator[list]:
-    items = iter(_to_python(lists.flatten()))
-    for length in lists.value_lengths().to_pylist():
-        yield list(islice(items, length))
+def _in_slices(values: pa.Array) -> Iterator:
+    """Like `_to_python`, but a slice at a time, as Python values take many times Arrow's memory."""
+    for start in range(0, len(values), _ROWS_PER_BATCH):
+        yield from _to_python(values.slice(start, _ROWS_PER_BATCH))

@@ -2,6 +2,7 @@
 
 import math
 import statistics
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +116,39 @@ def test_group_function_takes_arrays_beside_other_measures(spark):
     assert rows_of(custom.apply_to_groups(rows, ["k"], ["a", "b"], total, "n int")) == [(1, 23)]
 
 
+def test_groups_of_a_batch_are_not_all_held_as_python_values(spark):
+    n_groups, size = 201, 500
+    rows = spark.range(n_groups * size).selectExpr(f"id % {n_groups} AS k", "id AS a", "-id AS b")
+
+    def live_objects(pairs: CountedValues) -> tuple:
+        return len(pairs), sys.getallocatedblocks()
+
+    # One worker gets a batch of many groups and a batch of a single one, to compare them.
+    two_batches = {
+        "spark.sql.shuffle.partitions": 1,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": n_groups - 1,
+    }
+    with settings(spark, two_batches):
+        found = custom.apply_to_groups(rows, ["k"], ["a", "b"], live_objects, "n int, live long")
+        _, sizes, live = zip(*rows_of(found))
+    assert sizes == (size,) * n_groups
+    assert max(live) - min(live) < 50 * size
+
+
+def test_group_of_many_distinct_pairs_arrives_whole_among_small_ones(spark):
+    values = [(0, n, None if n % 7 == 0 else -n) for n in range(25_001)] * 2
+    values += [(key, None, key) for key in range(1, 20)]
+    rows = local_frame(spark, values, "k int, a int, b int")
+
+    def listed(pairs: CountedValues) -> tuple:
+        return (list(pairs),)
+
+    found = custom.apply_to_groups(rows, ["k"], ["a", "b"], listed, "seen array<array<int>>")
+    seen = [(key, *pair) for key, pairs in rows_of(found) for pair in pairs]
+    assert found.count() == 20
+    assert_same_rows(seen, values)
+
+
 def test_keys_that_are_not_a_number_are_one_key(spark):
     rows = local_frame(spark, [(math.nan, 1)] * 4 + [(0.0, 1), (-0.0, 1)], "key double, n int")
     merged = custom.reduce_by_key(rows, ["key"], "n", lambda a, b: a + b)
