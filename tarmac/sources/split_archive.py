@@ -1,12 +1,22 @@
 """A Parquet archive with one subfolder per value of a text column."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import key_hash
+from tarmac.runtime import observe
 from tarmac.sources.folders import Folder, Versions, read_parquet, read_schema, write_schema
 
 SUBFOLDER = "subfolder"
 
+# Every reading task keeps a file open for each large value. Their number bounds the task's memory,
+# and their least share of the rows keeps those files from being tiny.
+_MAX_LARGE_VALUES = 16
+_LARGE_SHARE = 0.01
+
+# An open file buffers a page per column. With small pages, all take less memory than a sort would.
+_SMALL_PAGES = {"parquet.page.size": 32 * 2**10}
+
 
 class SplitArchive:
     """Rows split by a column, so that one value's rows can be read without the others.
@@ -20,11 +30,18 @@ class SplitArchive:
         self._versions = Versions(Folder(spark, path))
 
     def write(self, rows: DataFrame, column: str) -> None:
-        """Publish `rows`, split by `column`, as the archive's new content."""
-        placed = rows.withColumn(SUBFOLDER, _subfolder_name(F.col(column)))
+        """Publish `rows`, split by `column`, as the archive's new content.
+
+        A large value takes many files anyway, so its rows are written by the tasks that read them.
+        Only the other values are shuffled, to gather each in few files. `rows` are read once for
+        either part and must be the same both times.
+        """
+        is_large = _has_large_value(rows, column)
+        large = _written_without_sort(rows.where(is_large))
+        small = rows.where(~is_large).hint("rebalance", column)
         with self._versions.publishing() as draft:
-            # Rebalancing gathers a small value in one file and cuts a large one into many.
-            placed.hint("rebalance", SUBFOLDER).write.parquet(draft, partitionBy=SUBFOLDER)
+            _into_subfolders(large, column).options(**_SMALL_PAGES).parquet(draft)
+            _into_subfolders(small, column).mode("append").parquet(draft)
             write_schema(Folder(self._spark, draft), rows.schema)
 
     def read(self) -> DataFrame:
@@ -47,6 +64,29 @@ class SplitArchive:
         return Folder(self._spark, paths[-1])
 
 
+def _has_large_value(rows: DataFrame, column: str) -> Column:
+    """Whether a row's value is a large one; never null. Finding those reads only `column`."""
+    digest = key_hash([column])
+    digests, total = observe(rows.select(digest.alias("digest")), n=F.count("*"))
+    counts = digests.groupBy("digest").count()
+    largest = counts.orderBy(F.desc("count"), "digest").take(_MAX_LARGE_VALUES)
+    return digest.isin([value for value, n in largest if n >= _LARGE_SHARE * total["n"]])
+
+
+def _written_without_sort(rows: DataFrame) -> DataFrame:
+    """The rows in a copy of their session whose tasks write all large values side by side."""
+    spark = rows.sparkSession
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    # A task falls back to sorting as soon as it has this many files open.
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", _MAX_LARGE_VALUES + 1)
+    # A union belongs to the session of its first part.
+    return read_parquet(session, [], rows.schema).union(rows)
+
+
+def _into_subfolders(rows: DataFrame, column: str) -> DataFrameWriter:
+    return rows.withColumn(SUBFOLDER, _subfolder_name(F.col(column))).write.partitionBy(SUBFOLDER)
+
+
 def _subfolder_name(value: Column) -> Column:
     """A plain upper-case code names itself; any other text is named by its digest.
 

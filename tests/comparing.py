@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -43,6 +44,25 @@ def counting_scans(spark: SparkSession, name: str) -> Iterator[list]:
         scans += [text for text in described if text.startswith("FileScan") and name in text]
 
 
+@contextmanager
+def recording_stages(spark: SparkSession) -> Iterator[list]:
+    """Yields a list that ends up with Spark's counters for each stage of the block."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    ids = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    stages += map(context._jsc.sc().statusStore().lastStageAttempt, ids)
+
+
+def shuffled_rows(stages: list) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain(mode)

@@ -14,9 +14,17 @@ from tarmac.plans.inputs import flight_records
 from tarmac.plans.inputs_sql import CLASSIFIED_LINES
 from tarmac.sources.ingest import ConflictingFilesError, MalformedLineError, TriagedTable
 from tarmac.sources.revised_archive import RevisedArchive
-from tarmac.sources.split_archive import SplitArchive
+from tarmac.sources.split_archive import SUBFOLDER, SplitArchive
 from tests import made_up
-from tests.comparing import assert_matches_sql, assert_same_rows, counting_scans, rows_of, run_sql
+from tests.comparing import (
+    assert_matches_sql,
+    assert_same_rows,
+    counting_scans,
+    recording_stages,
+    rows_of,
+    run_sql,
+    shuffled_rows,
+)
 from tests.interrupting import stopped_before_publishing
 from tests.made_up import HEADER, exact_flights, flight, line, numbered, report
 
@@ -244,3 +252,41 @@ def test_one_origin_is_read_from_its_own_subfolder_with_all_columns(spark, odd_t
         subfolders.append({Path(name).parent.name.lower() for name in found.inputFiles()})
     assert all(len(names) <= 1 for names in subfolders)
     assert not any(first & second for first, second in itertools.combinations(subfolders, 2))
+
+
+def test_large_origins_are_written_without_a_shuffle_or_a_sort(spark, tmp_path):
+    large = [None, "", "sfo", *(f"L{n}" for n in range(13))]
+    small = [f"S{n}" for n in range(10)]
+    records = [flight(origin=origin) for origin in large * 50 + small]
+    for _ in range(3):
+        source = made_up.write_tables(tmp_path, flight_records=records)
+    archive, settings_before = SplitArchive(spark, str(tmp_path / "out")), spark.conf.getAll
+    with recording_stages(spark) as stages:
+        archive.write(flight_records(spark, source), "origin")
+
+    assert shuffled_rows(stages) < 3 * len(records) / 10
+    (direct,) = [stage for stage in stages if stage.inputRecords() and stage.outputRecords()]
+    assert (direct.outputRecords(), direct.peakExecutionMemory()) == (3 * 50 * len(large), 0)
+    assert len(archive.read_one("S0").inputFiles()) == 1
+    assert_same_rows(archive.read().drop(SUBFOLDER), [r.values() for r in 3 * records])
+    assert spark.conf.getAll == settings_before
+
+
+@pytest.mark.parametrize(
+    "origins",
+    [
+        [],
+        [None, None, ""],
+        ["SFO"] * 300 + [None, ""],
+        [None] * 300 + ["", "SFO"],
+        [f"L{n}" for n in range(20)] * 2,
+        [f"S{n}" for n in range(101)],
+    ],
+    ids=["no rows", "no origins", "rare null", "frequent null", "many large", "none large"],
+)
+def test_split_keeps_every_row_whatever_the_sizes_of_the_origins(spark, tmp_path, origins):
+    records = [flight(origin=origin) for origin in origins]
+    source, output = made_up.write_tables(tmp_path, flight_records=records), str(tmp_path / "out")
+    summary = archives.split_archive_by_origin(spark, source, output)
+    assert_same_rows(summary, run_sql(source, archives_sql.ORIGIN_SUBFOLDERS))
+    assert_same_rows(flight_records(spark, output), [r.values() for r in records])
