aircraft_knock_on_delays: group and order legs in one shuffle

Symptom: Following the aircraft through 46 MB of flights shuffled 111 MB.
Evidence: Every leg crossed the network twice: 33 MB to merge repeated reports, which removed hardly a row, then 64 MB for the window. The yearly summaries were shuffled twice as well.
Fix: Legs and yearly summaries are shuffled once, by the key of the window that follows, and grouped there. A first scan finds aircraft whose reports repeat or would crowd a task; those are still combined beforehand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 423 -> 395 s, shuffle 1.04 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.23 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 1444 -> 1159 s, shuffle 6.11 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.36 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 396 -> 379 s, shuffle 1.04 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.22 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import key_hash
 from tarmac.functions.fields import label
+from tarmac.runtime import shuffle_partitions
 
 _MAX_TEXT_BYTES = 2**31 - 2**10
 
+_KEY_BUCKETS = 256
+_DISTINCT_ERROR = 0.1
+
 
 def gather(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Group by `keys` for aggregates such as lists and sketches, for which Spark sorts the rows."""
@@ -17,6 +21,46 @@ def gather(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFr
     return rows.groupBy(key_hash(keys).alias("_hash"), *keys).agg(*named).drop("_hash")
 
 
+def worth_combining(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Column:
+    """Whether to combine a key's rows that agree in `columns` before they meet in one task.
+
+    That takes a shuffle of its own, which pays only where rows mostly repeat or would crowd the
+    task. One scan estimates both for a fixed number of buckets of keys. The answer is never null,
+    and the same for all rows of a key.
+    """
+    bucket, row = F.pmod(key_hash(keys), _KEY_BUCKETS), key_hash([*keys, *columns])
+    in_task = F.xxhash64(row, F.spark_partition_id())
+    hashes = rows.select(bucket.alias("bucket"), row.alias("row"), in_task.alias("in_task"))
+    # The first shuffle would carry each task's distinct rows, and the second those of the table.
+    first, second = (F.approx_count_distinct(name, _DISTINCT_ERROR) for name in ("in_task", "row"))
+    sizes = hashes.groupBy("bucket").agg(F.count("*"), first + second).collect()
+
+    total = sum(n for _, n, _ in sizes)
+    largest_key = total / max(_KEY_BUCKETS, shuffle_partitions(rows.sparkSession))
+    crowded = total / _KEY_BUCKETS + largest_key
+    return bucket.isin([number for number, n, combined in sizes if combined < n or n > crowded])
+
+
+def greatest_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """One row per value of `keys` and `order`, with the greatest value of each measure.
+
+    The rows are left partitioned by `keys` and sorted, so a window over them needs no shuffle.
+    """
+    group = [*keys, *order]
+    early = worth_combining(rows, keys, order)
+    combined = rows.where(early).groupBy(*group).agg(*map(F.max, measures))
+    by_key = rows.where(~early).select(*group, *measures).union(combined).repartition(*keys)
+
+    # An aggregate here would hold hash tables beside the sort that the next window needs anyway.
+    peers = Window.partitionBy(*group).orderBy(*order)
+    all_peers = peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    greatest = [F.max(name).over(all_peers).alias(name) for name in measures]
+    numbered = by_key.select(*group, *greatest, F.row_number().over(peers).alias("_copy"))
+    return numbered.where(F.col("_copy") == 1).drop("_copy")
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -35,7 +35,9 @@ def with_streaks(
         .withColumn("_break", F.max(F.when(breaks, place)).over(within))
     )
 
-    ends = ordered.where((place == 1) | F.col("_is_last")).groupBy(*stretch)
+    # A period has two ends at most, so one shuffle by key serves its summary and the hand-over.
+    ends = ordered.where((place == 1) | F.col("_is_last"))
+    ends = (ends.repartition(*keys) if keys else ends).groupBy(*stretch)
     across = Window.partitionBy(*keys).orderBy(period)
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     before, handed_on = F.col("_before"), F.col("_handed_on")

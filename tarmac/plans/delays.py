@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.flights import DELAYS, FLIGHT_DATE, FLIGHT_KEY, LATE_MINUTES, ROUTE_MONTH
 from tarmac.functions.numbers import real_date
-from tarmac.operators.groups import first_per_group, list_values, page_values
+from tarmac.operators.groups import first_per_group, greatest_per_group, list_values, page_values
 from tarmac.operators.joins import join_lookup
 from tarmac.operators.quantiles import Quantile, approximate_quantiles, exact_quantiles
 from tarmac.operators.streaks import with_streaks
@@ -84,19 +84,19 @@ def aircraft_knock_on_delays(
     date = real_date(*map(F.col, FLIGHT_DATE)).alias("flight_date")
     usable = (F.col("tail_num") != "") & clock.between(0, 2400) & (clock % 100 < 60)
     minute = F.unix_date("flight_date").cast("long") * _MINUTES_PER_DAY
-    legs = (
+    flights = (
         flight_records(spark, source)
         .where(usable & F.isnotnull("dep_delay") & F.isnotnull(date))
-        .groupBy("tail_num", "year", date, clock)
-        .agg(F.max("dep_delay").alias("dep_delay"), F.max("arr_delay").alias("arr_delay"))
-        .withColumn("minute", minute + F.floor(clock / 100) * 60 + clock % 100)
+        .select("tail_num", "year", date, clock, *DELAYS)
     )
+    order = ["flight_date", "crs_dep_time"]
+    legs = greatest_per_group(flights, ["tail_num", "year"], order, DELAYS)
+    legs = legs.withColumn("minute", minute + F.floor(clock / 100) * 60 + clock % 100)
 
     def is_knocked_on(before: Column, leg: Column) -> Column:
         both_late = (leg.dep_delay >= late_minutes) & (before.arr_delay >= late_minutes)
         return both_late & (leg.minute - before.minute < _MINUTES_PER_DAY)
 
-    order = ["flight_date", "crs_dep_time"]
     return with_streaks(legs, ["tail_num"], "year", order, is_knocked_on).select(
         "tail_num",
         *order,

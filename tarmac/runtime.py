@@ -89,6 +89,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts a shuffle cuts its rows, before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_tasks(rows: DataFrame) -> int:
     """How many tasks read an input. No job runs, as long as `rows` involve no shuffle."""
     return rows.rdd.getNumPartitions()

@@ -3,7 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.operators.groups import first_per_group, list_values, page_values
+from tarmac.operators.groups import (
+    first_per_group,
+    greatest_per_group,
+    list_values,
+    page_values,
+    worth_combining,
+)
 from tarmac.operators.joins import join_lookup
 from tarmac.operators.upsert import upsert
 from tarmac.runtime import local_frame
@@ -23,6 +29,22 @@ def lookup(spark):
     return local_frame(spark, names, "key string, name string")
 
 
+def test_only_keys_that_repeat_or_crowd_a_task_are_worth_combining(skewed):
+    rows = skewed.withColumn("same", F.lit(1)).coalesce(2)
+    assert rows.where(worth_combining(rows, ["key"], ["same"])).count() == 60_000
+    crowded = rows.where(worth_combining(rows, ["key"], ["id"]))
+    assert crowded.where(F.isnull("key")).count() == 20_000
+    assert crowded.count() < 22_000
+
+
+def test_greatest_values_of_each_group_with_nulls_anywhere(skewed):
+    rows = skewed.selectExpr(
+        "key", "nullif(id % 29, 0) AS step", "nullif(id % 7, 6) AS a", "IF(id > 99, -id, NULL) AS b"
+    )
+    plain = rows.groupBy("key", "step").max("a", "b")
+    assert_same_rows(greatest_per_group(rows, ["key"], ["step"], ["a", "b"]), plain)
+
+
 @pytest.mark.parametrize("count", [1, 7, 1500])
 def test_first_rows_of_each_group(skewed, count):
     groups = {}

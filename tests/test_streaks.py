@@ -2,11 +2,19 @@
 
 import random
 
+import pytest
+
 from tarmac.operators.streaks import with_streaks
-from tarmac.plans import delays
+from tarmac.plans import delays, delays_sql
 from tarmac.runtime import local_frame
 from tests import made_up
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import (
+    assert_matches_sql,
+    assert_same_rows,
+    recording_stages,
+    rows_of,
+    shuffled_rows,
+)
 from tests.made_up import flight
 
 
@@ -41,3 +49,33 @@ def test_a_late_arrival_carries_over_new_year(spark, tmp_path):
     source = made_up.write_tables(tmp_path, flight_records=records)
     legs = [leg[-3:] for leg in sorted(rows_of(delays.aircraft_knock_on_delays(spark, source)))]
     assert legs == [(None, None, 0), (45, 90, 1), (30, 0, 2), (30, 1440, 0)]
+
+
+@pytest.mark.parametrize("copies", [0, 30_000], ids=["even", "one leg reported very often"])
+def test_legs_are_shuffled_once(spark, tmp_path, copies):
+    n_aircraft, n_legs = 2000, 60_000
+    legs = spark.range(n_legs + copies).selectExpr("id", f"IF(id < {n_legs}, id, 0) AS leg")
+    legs.selectExpr(
+        f"concat('T', leg % {n_aircraft}) AS tail_num",
+        *("2008 AS year", "1 AS month", f"int(1 + leg DIV {n_aircraft}) AS day_of_month"),
+        *("900 AS crs_dep_time", "int(id % 41) AS dep_delay", "int(id % 43) AS arr_delay"),
+    ).write.parquet(str(tmp_path / "flight_records.parquet"))
+    with recording_stages(spark) as stages:
+        found = delays.aircraft_knock_on_delays(spark, str(tmp_path)).toArrow()
+    assert shuffled_rows(stages) < 1.25 * n_legs
+    assert_matches_sql(found, str(tmp_path), delays_sql.KNOCK_ON_DELAYS)
+
+
+def test_a_leg_has_the_greatest_delays_of_its_usable_reports(spark, tmp_path):
+    leg = {"tail_num": "T1", "crs_dep_time": 900}
+    faults = [{"tail_num": None}, {"tail_num": ""}, {"year": None}, {"dep_delay": None}]
+    unusable = [flight(**leg | fault, arr_delay=99) for fault in faults]
+    source = made_up.write_tables(tmp_path, flight_records=unusable)
+    assert rows_of(delays.aircraft_knock_on_delays(spark, source)) == []
+
+    reported = [(20, None), (5, 30), (5, 30), (-3, 10)]
+    records = [flight(**leg, dep_delay=dep, arr_delay=arr) for dep, arr in reported]
+    records += [flight(tail_num="T1", crs_dep_time=1000, dep_delay=15, arr_delay=None)] * 2
+    made_up.write_tables(tmp_path, flight_records=records)
+    legs = [leg[2:] for leg in rows_of(delays.aircraft_knock_on_delays(spark, source))]
+    assert_same_rows(legs, [(900, 20, 30, None, None, 0), (1000, 15, None, 30, 60, 1)])
