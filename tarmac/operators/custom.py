@@ -18,10 +18,15 @@ from pyspark.sql.types import DataType, StructType
 
 from tarmac.operators.arrays import sum_arrays
 from tarmac.operators.counted import CountedValues
-from tarmac.operators.groups import gather
+from tarmac.operators.groups import gather, worth_combining
+from tarmac.runtime import input_tasks, task_slots
 
 _ROWS_PER_BATCH = 10_000
 
+# Counting after a shuffle takes two hash tables, and whole groups fill tasks unevenly. With this
+# many tasks for each one that reads, they need no more memory than counting before the shuffle.
+_TASKS_PER_INPUT_TASK = 4
+
 
 def row_function(function: Callable, columns: Sequence[str], result_type: str) -> Column:
     """The column `function(*columns)`. It is called once per distinct input of a batch."""
@@ -140,6 +145,7 @@ def apply_to_groups(
     measures: str | Sequence[str],
     function: Callable[[CountedValues], tuple],
     schema: str,
+    few_repeats: bool = False,
 ) -> DataFrame:
     """Call `function` with all values of each group; it returns a tuple that fits `schema`.
 
@@ -148,6 +154,10 @@ def apply_to_groups(
     a group takes memory for its distinct values only, whatever its size. Groups become Python
     values one at a time; the others wait in their Arrow batch, whose size Spark limits by
     `spark.sql.execution.arrow.maxBytesPerBatch`.
+
+    Equal values are counted in a shuffle of their own. Where `few_repeats` are expected, a first
+    scan finds the groups that still need it, and the others are shuffled only once. `rows` must
+    then be the same each time that they are read.
     """
     struct = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(struct)
@@ -158,8 +168,18 @@ def apply_to_groups(
         return pa.array(results, arrow_type)
 
     value = F.col(measures) if isinstance(measures, str) else F.struct(*measures)
-    counted = rows.groupBy(*keys, value.alias("_value")).agg(F.count("*").alias("_copies"))
-    groups = gather(counted, keys, _values=F.collect_list(F.struct("_value", "_copies")))
+
+    def groups_of(part: DataFrame) -> DataFrame:
+        counted = part.groupBy(*keys, value.alias("_value")).agg(F.count("*").alias("_copies"))
+        return gather(counted, keys, _values=F.collect_list(F.struct("_value", "_copies")))
+
+    if few_repeats:
+        early = worth_combining(rows, keys, [measures] if isinstance(measures, str) else measures)
+        tasks = max(_TASKS_PER_INPUT_TASK * input_tasks(rows), task_slots(rows.sparkSession))
+        by_key = rows.where(~early).repartition(tasks, *keys)
+        groups = groups_of(rows.where(early)).union(groups_of(by_key))
+    else:
+        groups = groups_of(rows)
     return groups.select(*keys, apply("_values").alias("_result")).select(*keys, "_result.*")
 
 

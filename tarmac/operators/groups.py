@@ -28,7 +28,10 @@ def worth_combining(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     task. One scan estimates both for a fixed number of buckets of keys. The answer is never null,
     and the same for all rows of a key.
     """
-    bucket, row = F.pmod(key_hash(keys), _KEY_BUCKETS), key_hash([*keys, *columns])
+    # Spark groups by maps but does not hash them.
+    kinds = zip(columns, rows.select(*columns).dtypes)
+    hashable = [F.col(name).cast("string") if "map<" in kind else name for name, (_, kind) in kinds]
+    bucket, row = F.pmod(key_hash(keys), _KEY_BUCKETS), F.xxhash64(key_hash(keys), *hashable)
     in_task = F.xxhash64(row, F.spark_partition_id())
     hashes = rows.select(bucket.alias("bucket"), row.alias("row"), in_task.alias("in_task"))
     # The first shuffle would carry each task's distinct rows, and the second those of the table.
@@ -38,7 +41,9 @@ def worth_combining(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     total = sum(n for _, n, _ in sizes)
     largest_key = total / max(_KEY_BUCKETS, shuffle_partitions(rows.sparkSession))
     crowded = total / _KEY_BUCKETS + largest_key
-    return bucket.isin([number for number, n, combined in sizes if combined < n or n > crowded])
+    chosen = [number for number, n, combined in sizes if combined < n or n > crowded]
+    # Where most buckets are chosen, the rest would not repay a scan of their own.
+    return F.lit(True) if len(chosen) > len(sizes) / 2 else bucket.isin(chosen)
 
 
 def greatest_per_group(

@@ -161,7 +161,7 @@ def user_group_measures(
     By default it finds each route's median delays and the median time made up after departure.
     """
     flights = flight_records(spark, source)
-    return custom.apply_to_groups(flights, keys, list(measures), function, schema)
+    return custom.apply_to_groups(flights, keys, list(measures), function, schema, few_repeats=True)
 
 
 def list_delay_causes(flights: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

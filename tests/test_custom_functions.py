@@ -11,10 +11,18 @@ import pytest
 
 from tarmac.operators import custom
 from tarmac.operators.counted import CountedValues, counted_median
-from tarmac.plans import user_functions
+from tarmac.plans import user_functions, user_functions_sql
 from tarmac.runtime import local_frame
 from tests import made_up
-from tests.comparing import assert_same_rows, rows_of, settings
+from tests.comparing import (
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    recording_stages,
+    rows_of,
+    settings,
+    shuffled_rows,
+)
 from tests.made_up import HEADER, flight, line
 
 ROWS = [("a", 12), ("a", 18), ("a", 18), ("", 2**62 + 1), (None, 5), (None, 35), ("b", None)]
@@ -149,6 +157,58 @@ def test_group_of_many_distinct_pairs_arrives_whole_among_small_ones(spark):
     assert_same_rows(seen, values)
 
 
+@pytest.mark.parametrize("copies", [0, 30_000], ids=["even", "one dominant route"])
+def test_delay_pairs_are_shuffled_once(spark, tmp_path, copies):
+    n_routes, n_flights = 3001, 60_000
+    flights = spark.range(n_flights + copies).selectExpr("id", f"IF(id < {n_flights}, id, 0) AS n")
+    flights.selectExpr(
+        *("'Q7' AS unique_carrier", "1 AS month", "'SFO' AS origin"),
+        f"string(nullif(n % {n_routes}, 0)) AS dest",
+        *("int(nullif(n % 17, 0)) AS arr_delay", "int(nullif(id % 3, 0)) AS dep_delay"),
+    ).write.parquet(str(tmp_path / "flight_records.parquet"))
+    result = user_functions.user_group_measures(spark, str(tmp_path))
+    with recording_stages(spark) as stages:
+        found = result.toArrow()
+    written = [stage.shuffleWriteBytes() for stage in stages]
+    assert max(written) > 0.9 * sum(written)
+    assert shuffled_rows(stages) < 1.1 * n_flights
+    assert_matches_sql(found, str(tmp_path), user_functions_sql.MEDIAN_DELAYS_AND_GAINS)
+
+
+def test_values_that_repeat_against_expectation_are_still_counted_first(spark):
+    rows = spark.range(200_000, numPartitions=2).selectExpr("id % 1001 AS k", "id % 2 AS a")
+
+    def size(values: CountedValues) -> tuple:
+        return (len(values),)
+
+    with recording_stages(spark) as stages:
+        found = custom.apply_to_groups(rows, ["k"], "a", size, "n int", few_repeats=True)
+        assert plan_of(found, "simple").count("Range") == 1
+        assert sum(n for _, n in rows_of(found)) == 200_000
+    assert shuffled_rows(stages) < 10_000
+
+
+@pytest.mark.parametrize("n_rows", [0, 6000])
+@pytest.mark.parametrize("keys", [["text", "number"], []])
+def test_odd_groups_are_the_same_whether_or_not_repeats_are_expected(spark, keys, n_rows):
+    rows = spark.range(n_rows).selectExpr(
+        "string(nullif(id % 1001, 0)) AS text",
+        "array(double('NaN'), 0D, -0D, NULL)[int(id % 4)] AS number",
+        "array(nullif(id % 5, 0)) AS a",
+        "IF(id % 3 = 0, NULL, map(1, id)) AS b",
+    )
+    rows = rows.union(rows.where("b IS NULL"))
+
+    def listed(pairs: CountedValues) -> tuple:
+        return (sorted(map(repr, pairs)),)
+
+    found, expected = (
+        custom.apply_to_groups(rows, keys, ["a", "b"], listed, "seen array<string>", few_repeats)
+        for few_repeats in (True, False)
+    )
+    assert sorted(map(repr, rows_of(found))) == sorted(map(repr, rows_of(expected)))
+
+
 def test_keys_that_are_not_a_number_are_one_key(spark):
     rows = local_frame(spark, [(math.nan, 1)] * 4 + [(0.0, 1), (-0.0, 1)], "key double, n int")
     merged = custom.reduce_by_key(rows, ["key"], "n", lambda a, b: a + b)
